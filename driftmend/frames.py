@@ -26,7 +26,7 @@ def total(value: Column | str) -> Column:
 
 def totals(*columns: str) -> list[Column]:
     """The ``total`` of each column, under the column's own name."""
-    return [total(column).alias(column) for column in columns]
+    return [F.expr(f"zeroifnull(sum(`{column}`)) AS `{column}`") for column in columns]
 
 
 def look_up(rows: DataFrame, summary: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from driftmend.errors import VerificationError
 from driftmend.functions.keys import key_between
 from driftmend.functions.literals import key_values, typed_key
-from driftmend.operators.chunk_compare import ChunkComparison, compare_chunks
+from driftmend.operators.chunk_compare import ChunkComparison, compare_chunks, comparison_ranges
 from driftmend.plans.chunks import plan_chunks
 from driftmend.sources.reports import (
     CHUNK,
@@ -90,7 +90,8 @@ def _run_attempt(
     chunks_done: int,
 ) -> ChunkComparison:
     spec.check(pair)
-    plan = plan_chunks(pair.source, spec)
+    ranges = comparison_ranges(pair, spec)
+    plan = plan_chunks(pair.source, spec, ranges.leading(len(spec.working_key)))
     if max_rounds is None:
         plan = materialize(plan)
     else:
@@ -98,7 +99,7 @@ def _run_attempt(
         pair = _up_to_end_of(plan, pair, spec)
     chunks, differences = (
         part.withColumn("chunk_idx", F.col("chunk_idx") + chunks_done)
-        for part in compare_chunks(pair, spec, plan)
+        for part in compare_chunks(pair, spec, plan, ranges)
     )
     chunks = materialize(chunks)
     write_reports(chunks, differences, pair, spec, output, attempt)
@@ -106,8 +107,10 @@ def _run_attempt(
 
 
 def _up_to_end_of(plan: DataFrame, pair: TablePair, spec: CompareSpec) -> TablePair:
-    """Both sides without the rows that lie behind a shortened plan."""
+    """Both sides without the rows that a shortened plan leaves to a later attempt."""
     upper = key_values(plan.schema, [*spec.working_key[:-1], "upper"]).cast("array<string>")
     end = plan.agg(F.max_by(upper, "chunk_idx")).first()[0]
     planned = key_between(pair.source.schema, spec.working_key, upper=end) if end else F.lit(False)
+    if spec.restrict(pair.source).where(~planned).isEmpty():
+        return pair
     return pair.map(lambda table: table.where(planned))

@@ -50,8 +50,8 @@ def compare_live(
     source: LiveTable, target: LiveTable, spec: CompareSpec, output: str
 ) -> LiveComparison:
     """Compare two tables in their servers and write the reports ``chunk`` and ``rowlevel``."""
-    tables = (side.database.table(side.name) for side in (source, target))
-    pair = TablePair(*tables, source.name, target.name)
+    layouts = (side.database.table(side.name, ["FALSE"]) for side in (source, target))
+    pair = TablePair(*layouts, source.name, target.name)
     row_hash = f"CRC32(CONCAT_WS('#', {name_list(spec.compared_columns(pair))}))"
     cut = spec.working_key[0]
     ranges = _plan_ranges(source, cut, spec.chunk_size, _scope(pair.source, spec))

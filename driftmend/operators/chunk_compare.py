@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from driftmend.frames import stack, totals
 from driftmend.functions.crc import advance_crc
-from driftmend.operators.diff import hashed_rows, pairing
+from driftmend.operators.diff import hashed_rows, pairing, rows_in_scope
 from driftmend.plans.intervals import AFTER, AMONG, BEFORE, EDGE
 from driftmend.plans.ordering import RANGE, KeyRanges, running_totals
 from driftmend.sources.workspace import materialize
@@ -41,18 +41,28 @@ class ChunkComparison(NamedTuple):
     differences: DataFrame
 
 
-def compare_chunks(pair: TablePair, spec: CompareSpec, plan: DataFrame) -> ChunkComparison:
+def comparison_ranges(pair: TablePair, spec: CompareSpec) -> KeyRanges:
+    """Ranges that share both sides' rows out evenly; their leading columns are the working key."""
+    rows = rows_in_scope(pair, spec).withColumn(EDGE, F.lit(AMONG))
+    return KeyRanges.sample(rows, [*spec.working_key, EDGE, *spec.tie_breakers])
+
+
+def compare_chunks(
+    pair: TablePair, spec: CompareSpec, plan: DataFrame, ranges: KeyRanges
+) -> ChunkComparison:
     """Count, hash and compare both sides' rows in each chunk of a materialized ``plan``.
 
     A chunk's hash is the CRC-32 of its decimal row hashes in key order, separated by commas,
     and 0 without rows.
     """
-    pieces = materialize(_gather_pieces(_place_in_chunks(pair, spec, plan), spec))
+    pieces = materialize(_gather_pieces(_place_in_chunks(pair, spec, plan, ranges), spec))
     chunks = _combine_pieces(pieces, spec).join(plan, "chunk_idx", "left")
     return ChunkComparison(chunks, _page_differences(pieces))
 
 
-def _place_in_chunks(pair: TablePair, spec: CompareSpec, plan: DataFrame) -> DataFrame:
+def _place_in_chunks(
+    pair: TablePair, spec: CompareSpec, plan: DataFrame, ranges: KeyRanges
+) -> DataFrame:
     """Every paired key, once for each chunk that holds it."""
     *prefix, last = spec.working_key
 
@@ -61,13 +71,13 @@ def _place_in_chunks(pair: TablePair, spec: CompareSpec, plan: DataFrame) -> Dat
         return plan.select(*position, F.lit(1).alias(weight))
 
     rows = hashed_rows(pair, spec, F.lit(AMONG).alias(EDGE))
-    order = [*spec.working_key, EDGE, *spec.tie_breakers]
+    order = ranges.key_type.names
     scan = running_totals(
         stack(rows, chunk_end("lower", BEFORE, "_opens"), chunk_end("upper", AFTER, "_closes")),
         order,
         {"_opened": "_opens", "_closed": "_closes"},
         merge=[*pairing(spec), *totals("_opens", "_closes")],
-        ranges=KeyRanges.sample(rows, order),
+        ranges=ranges,
     )
     outside = "array(greatest(_opened, 1))" if spec.coverage == "full" else "NULL"
     holders = F.expr(f"explode(IF(_closed < _opened, sequence(_closed + 1, _opened), {outside}))")

@@ -52,8 +52,8 @@ def gap_free_chunk(source_rank: str, chunk_size: int | str) -> Column:
     return F.expr(f"greatest({source_rank} - 1, 0) div {chunk_size} + 1")
 
 
-def plan_chunks(source: DataFrame, spec: CompareSpec) -> DataFrame:
-    """Cut the source into chunks.
+def plan_chunks(source: DataFrame, spec: CompareSpec, ranges: KeyRanges | None = None) -> DataFrame:
+    """Cut the source into chunks, sorting in the given ``ranges`` of the working key, if any.
 
     Returns ``chunk_idx``, ``round_no``, the leading working key columns, the ``lower`` and
     ``upper`` end of the last one, and ``row_count``. ``lower`` is null, meaning unbounded,
@@ -62,7 +62,7 @@ def plan_chunks(source: DataFrame, spec: CompareSpec) -> DataFrame:
     Raises ``OptionError`` unless the chunk size exceeds the largest group of tied rows.
     """
     *prefix, last = spec.working_key
-    rounds = _cut_rounds(source, spec, grow=False)
+    rounds = _cut_rounds(source, spec, ranges, grow=False)
     chunks = rounds.members.groupBy("round_no", *prefix).agg(
         F.min(F.when(F.col("opens_round"), F.col(last))).alias("lower"),
         F.max(last).alias(last),
@@ -100,7 +100,7 @@ def plan_rounds(source: DataFrame, spec: CompareSpec) -> DataFrame:
     Returns ``round_no``, the ``chunk_size`` used, the working keys ``lower`` and ``upper`` as
     structs, and ``row_count``, which ties at the upper end can lift above the chunk size.
     """
-    rounds = _cut_rounds(source, spec, grow=True)
+    rounds = _cut_rounds(source, spec, ranges=None, grow=True)
     key = F.struct(*spec.working_key)
     return rounds.members.groupBy("round_no").agg(
         F.lit(rounds.chunk_size).cast("bigint").alias("chunk_size"),
@@ -110,16 +110,18 @@ def plan_rounds(source: DataFrame, spec: CompareSpec) -> DataFrame:
     )
 
 
-def _cut_rounds(source: DataFrame, spec: CompareSpec, grow: bool) -> _Rounds:
+def _cut_rounds(
+    source: DataFrame, spec: CompareSpec, ranges: KeyRanges | None, grow: bool
+) -> _Rounds:
     keys = spec.restrict(source).select(*spec.working_key)
     if spec.tie_breakers:
-        return _tied_rounds(keys, spec.chunk_size, grow)
-    return _distinct_rounds(keys, spec.chunk_size)
+        return _tied_rounds(keys, spec.chunk_size, ranges, grow)
+    return _distinct_rounds(keys, spec.chunk_size, ranges)
 
 
-def _distinct_rounds(keys: DataFrame, chunk_size: int) -> _Rounds:
+def _distinct_rounds(keys: DataFrame, chunk_size: int, ranges: KeyRanges | None) -> _Rounds:
     """Without ties, every (chunk_size - 1)th key is a boundary, so ranks say it all."""
-    scan = rank_rows(keys, keys.columns, "_rank")
+    scan = rank_rows(keys, keys.columns, "_rank", ranges=ranges)
     marked = scan.rows.withColumns(
         {
             "row_count": F.lit(1),
@@ -131,7 +133,7 @@ def _distinct_rounds(keys: DataFrame, chunk_size: int) -> _Rounds:
     return _Rounds(_spread_over_rounds(marked, count), count, chunk_size, scan.ranges)
 
 
-def _tied_rounds(keys: DataFrame, chunk_size: int, grow: bool) -> _Rounds:
+def _tied_rounds(keys: DataFrame, chunk_size: int, ranges: KeyRanges | None, grow: bool) -> _Rounds:
     """With ties, a round starts at the first row of the group in which the last one ended."""
     order = keys.columns
     groups = materialize(keys.groupBy(*order).agg(F.count("*").alias("row_count")))
@@ -143,7 +145,7 @@ def _tied_rounds(keys: DataFrame, chunk_size: int, grow: bool) -> _Rounds:
         )
     chunk_size = max(chunk_size, largest + 1)
 
-    ranges = KeyRanges.sample(groups, order, size=group_count)
+    ranges = ranges or KeyRanges.sample(groups, order, size=group_count)
     scan = running_totals(groups, order, {"last_rank": "row_count"}, ranges=ranges)
     size = scan.grand_totals["last_rank"]
     ranked = materialize(scan.rows.withColumn("node", F.expr("last_rank - row_count + 1")))

@@ -6,14 +6,13 @@ the total of the ranges before it. Splits and offsets are constants of the plan,
 ``MAX_RANGES`` of each, so a task that runs again after a lost executor gives the same answer.
 """
 
-import json
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,11 +30,11 @@ MAX_SAMPLES = 1 << 20
 
 @dataclass(frozen=True)
 class KeyRanges:
-    """``count`` ranges of the order of ``columns``; range i + 1 starts at ``splits[i]``."""
+    """``count`` ranges of the order of the columns in ``key_type``."""
 
-    columns: Sequence[str]
+    key_type: T.StructType
     count: int
-    splits: Column
+    splits_json: str
 
     @classmethod
     def sample(
@@ -67,27 +66,35 @@ class KeyRanges:
             .first()[0]
         )
         key_type = T.StructType([T.StructField(f.name, f.dataType) for f in keys.schema])
-        return cls(columns, count, F.from_json(F.lit(splits), T.ArrayType(key_type), JSON_TIMES))
+        return cls(key_type, count, splits)
+
+    @property
+    def splits(self) -> Column:
+        """The keys at which the second and all later ranges start, as a constant array."""
+        return F.from_json(F.lit(self.splits_json), T.ArrayType(self.key_type), JSON_TIMES)
+
+    def leading(self, length: int) -> Self:
+        """Nearly the same ranges, for rows that have only the first ``length`` columns."""
+        return replace(self, key_type=self.key_type[:length])
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's range number, by a binary search unrolled so that it is compiled."""
-        key, found = F.struct(*self.columns), F.col(RANGE)
-        rows = rows.withColumn(RANGE, F.lit(0))
-        for bit in reversed(range((self.count - 1).bit_length())):
-            step = 1 << bit
-            reached = F.get(self.splits, found + (step - 1)) <= key
-            rows = rows.withColumn(RANGE, found + F.when(reached, step).otherwise(0))
-        return rows
+        key = ", ".join(f"`{name}`" for name in self.key_type.names)
+        rows = rows.withColumns({RANGE: F.lit(0), "_splits": self.splits})
+        for step in (1 << bit for bit in reversed(range((self.count - 1).bit_length()))):
+            reached = f"get(_splits, {RANGE} + {step - 1}) <= struct({key})"
+            rows = rows.withColumn(RANGE, F.expr(f"{RANGE} + IF({reached}, {step}, 0)"))
+        return rows.drop("_splits")
 
     def offsets(self, assigned: DataFrame, weights: Sequence[str]) -> dict[str, list[int]]:
         """For each weight, its total before every range, followed by its grand total."""
         # The filter lets Spark skip whole inputs of a union that carry no weight.
         weighed = assigned.where(" OR ".join(f"{weight} <> 0" for weight in weights))
-        found = {row[RANGE]: row for row in weighed.groupBy(RANGE).agg(*totals(*weights)).collect()}
-        return {
-            weight: [0, *accumulate(found[i][weight] if i in found else 0 for i in range(self.count))]
-            for weight in weights
-        }
+        sums = {weight: [0] * self.count for weight in weights}
+        for row in weighed.groupBy(RANGE).agg(*totals(*weights)).collect():
+            for weight in weights:
+                sums[weight][row[RANGE]] = row[weight]
+        return {weight: [0, *accumulate(sums[weight])] for weight in weights}
 
 
 def _range_count(size: int, parallelism: int) -> int:
@@ -128,10 +135,13 @@ def running_totals(
     rows = rows.repartitionById(ranges.count, RANGE)
     if merge:
         rows = rows.groupBy(RANGE, *order).agg(*merge)
-    so_far = Window.partitionBy(RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    sort_order = ", ".join(f"`{column}`" for column in order)
+    so_far = f"PARTITION BY {RANGE} ORDER BY {sort_order} ROWS UNBOUNDED PRECEDING"
     running = {
-        name: F.get(F.from_json(F.lit(json.dumps(offsets[weight])), "array<bigint>"), RANGE)
-        + F.sum(F.zeroifnull(weight)).over(so_far)
+        name: F.expr(f"""
+            get(from_json('{offsets[weight]}', 'array<bigint>'), {RANGE})
+            + sum(zeroifnull({weight})) OVER ({so_far})
+        """)
         for name, weight in weights.items()
     }
     grand_totals = {name: offsets[weight][-1] for name, weight in weights.items()}
@@ -146,14 +156,16 @@ def rank_rows(
     return scan._replace(rows=scan.rows.drop("_one"))
 
 
-def rank_within(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def rank_within(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
     """Number the rows of each group from 1, spreading a large group over many tasks.
 
     A closing row at the end of each group weighs minus the group's size, which brings one
     running count over the whole table back to zero.
     """
-    members = rows.withColumns({"_closes": F.lit(False), "_weight": F.lit(1)})
-    closers = rows.groupBy(*group).agg(F.lit(True).alias("_closes"), (-F.count("*")).alias("_weight"))
+    members = rows.selectExpr("*", "false AS _closes", "1 AS _weight")
+    closers = rows.groupBy(*group).agg(F.expr("true AS _closes"), F.expr("-count(*) AS _weight"))
     full_order = [*group, "_closes", *order]
     ranges = KeyRanges.sample(members, full_order)
     scan = running_totals(stack(members, closers), full_order, {name: "_weight"}, ranges=ranges)

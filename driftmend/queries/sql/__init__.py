@@ -6,6 +6,7 @@ use the helpers in ``views`` by their file names, and ``crc32(<column>)``, which
 
 import re
 import zlib
+from functools import cache
 from pathlib import Path
 
 _FOLDER = Path(__file__).parent
@@ -18,6 +19,7 @@ _CRC32 = rf"""xor({_ALL_ONES}, list_reduce(
     {_ALL_ONES}))"""
 
 
+@cache
 def _read_all(folder: Path) -> dict[str, str]:
     return {file.stem: file.read_text(encoding="utf-8") for file in sorted(folder.glob("*.sql"))}
 
@@ -28,13 +30,14 @@ def _views_used(sql: str, views: dict[str, str]) -> list[str]:
     return [used for name in named for used in (*_views_used(views[name], views), name)]
 
 
-def expected_results() -> dict[str, str]:
-    """One self-contained statement per query name."""
+def with_views(sql: str) -> str:
+    """A statement made self-contained, with the views and the CRC-32 that it uses spelled out."""
     views = _read_all(_FOLDER / "views")
+    used = [f"{name} AS (\n{views[name]})" for name in dict.fromkeys(_views_used(sql, views))]
+    statement = f"WITH {', '.join(used)}\nSELECT * FROM (\n{sql})" if used else sql
+    return re.sub(r"\bcrc32\(([\w.]+)\)", _CRC32, statement)
 
-    def complete(sql: str) -> str:
-        used = [f"{name} AS (\n{views[name]})" for name in dict.fromkeys(_views_used(sql, views))]
-        statement = f"WITH {', '.join(used)}\nSELECT * FROM (\n{sql})" if used else sql
-        return re.sub(r"\bcrc32\(([\w.]+)\)", _CRC32, statement)
 
-    return {name: complete(sql) for name, sql in _read_all(_FOLDER).items()}
+def expected_results() -> dict[str, str]:
+    """One self-contained statement per query name."""
+    return {name: with_views(sql) for name, sql in _read_all(_FOLDER).items()}
