@@ -29,7 +29,7 @@ from driftmend.operators.reports import progress_lines
 from driftmend.session import build_session
 from driftmend.sources.jdbc import Database
 from driftmend.sources.reports import CHUNK, ROWLEVEL, read_report
-from driftmend.sources.workspace import child_names
+from driftmend.sources.workspace import exists, output_writer
 from driftmend.spec import DEFAULT_CHUNK_SIZE, OPS, CompareSpec, TablePair, chosen_ops
 
 CATALOG_PREFIX = "catalog:"
@@ -62,7 +62,7 @@ def _compare(spark: SparkSession, args: argparse.Namespace) -> int:
     if args.progress:
         lines = progress_lines(read_report(spark, f"{args.output}/{CHUNK}", CHUNK))
         in_order = lines.orderBy("line_no").select("progress_line")
-        in_order.write.mode("overwrite").text(f"{args.output}/progress")
+        output_writer(in_order, args.output, "progress").save(format="text")
     chunks, mismatching = comparison.chunks.selectExpr("count(*)", "count_if(NOT is_match)").first()
     print(f"{mismatching} of {chunks} chunks mismatch; the reports are in {args.output}")
     return 1 if mismatching else 0
@@ -164,7 +164,7 @@ def _open(spark: SparkSession, location: str, table: str, side: str) -> DataFram
         return _database(spark, location, side).table(table)
     if location.startswith(CATALOG_PREFIX):
         return spark.table(f"{location.removeprefix(CATALOG_PREFIX)}.{table}")
-    suffix = "" if table in child_names(spark, location) else ".parquet"
+    suffix = "" if exists(spark, f"{location}/{table}") else ".parquet"
     return spark.read.parquet(f"{location}/{table}{suffix}")
 
 

@@ -29,17 +29,6 @@ def totals(*columns: str) -> list[Column]:
     return [F.expr(f"zeroifnull(sum(`{column}`)) AS `{column}`") for column in columns]
 
 
-def look_up(rows: DataFrame, summary: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left-join rows to a summary with one row per ``on``, in a way that survives a hot group.
-
-    Adaptive execution splits a skewed join only if both inputs come straight from a shuffle.
-    An aggregate that is already partitioned by ``on`` does not, so the join runs on a derived
-    key, which gives the summary a shuffle of its own.
-    """
-    keyed = summary.withColumn("_group", F.struct(*on)).drop(*on)
-    return rows.withColumn("_group", F.struct(*on)).join(keyed, "_group", "left").drop("_group")
-
-
 def latest(rows: DataFrame, keys: Sequence[str], version: Column | str) -> DataFrame:
     """The row with the highest ``version`` per key.
 

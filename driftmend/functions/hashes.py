@@ -38,6 +38,10 @@ def _tokens(value: Column, data_type: T.DataType) -> list[Column]:
     match data_type:
         case T.StructType():
             nested = [t for field in data_type for t in _tokens(value[field.name], field.dataType)]
+        case T.ArrayType(elementType=T.StringType()):
+            # The two texts differ exactly at the nulls. Unlike a lambda, this is compiled.
+            marked = [F.array_join(value, ",", null_mark) for null_mark in "01"]
+            nested = [F.array_size(value), value, *marked]
         case T.ArrayType(elementType=element_type):
             elements = F.transform(value, lambda item: F.struct(*_tokens(item, element_type)))
             nested = [F.array_size(value), elements]

@@ -24,6 +24,9 @@ JSON_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+_MICROSECOND = "INTERVAL 1 MICROSECOND"
+
 
 def time_text(value: Column, data_type: T.DataType) -> Column:
     """A time in UTC as ``yyyy-MM-dd HH:mm:ss.SSSSSS``.
@@ -32,11 +35,9 @@ def time_text(value: Column, data_type: T.DataType) -> Column:
     that fall into a daylight-saving gap.
     """
     if isinstance(data_type, T.TimestampType):
-        since_epoch = F.unix_micros(value) * F.expr("INTERVAL 1 MICROSECOND")
-        value = F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch
-    text = value.cast("string")
-    fraction = F.rpad(F.split_part(text, F.lit("."), F.lit(2)), 6, "0")
-    return F.concat(F.substring_index(text, ".", 1), F.lit("."), fraction)
+        value = F.expr(_EPOCH) + F.unix_micros(value) * F.expr(_MICROSECOND)
+    # The cast leaves out trailing zeros, which the template supplies.
+    return F.overlay(F.lit("0000-00-00 00:00:00.000000"), value.cast("string"), 1)
 
 
 def value_text(value: Column, data_type: T.DataType) -> Column:
@@ -83,7 +84,8 @@ def fold_text(text: Column) -> Column:
 
 def whole_seconds(time: Column) -> Column:
     """A TIMESTAMP_NTZ without its fraction; ``date_trunc`` would involve the session zone."""
-    return time - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), time) % 1)
+    since_epoch = F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), time)
+    return time - F.pmod(since_epoch, 1_000_000) * F.expr(_MICROSECOND)
 
 
 def sorted_entries(value: Column, data_type: T.MapType) -> tuple[Column, T.ArrayType]:

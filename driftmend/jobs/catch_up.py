@@ -34,7 +34,8 @@ def catch_up(pair: TablePair, keys: Sequence[str], changes: DataFrame, output: s
     def write_and_verify() -> None:
         staged = stage_rows(pair.source, initial, keys)
         synced = apply_inserts(apply_deletes(pair.target, initial, keys), staged)
-        target = write_table(apply_changes(synced, daily.where("op IS NOT NULL"), keys, ["change_date"]), output, "target")
+        caught_up = apply_changes(synced, daily.where("op IS NOT NULL"), keys, ["change_date"])
+        target = write_table(caught_up, output, "target")
         source = apply_changes(pair.source, changes, keys, ["change_date", "change_id"])
         verify_sync(TablePair(source, target, pair.source_name, pair.target_name), spec)
 

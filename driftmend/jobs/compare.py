@@ -18,7 +18,7 @@ from driftmend.sources.reports import (
     read_report,
     write_reports,
 )
-from driftmend.sources.workspace import child_names, materialize
+from driftmend.sources.workspace import exists, materialize
 from driftmend.spec import CompareSpec, TablePair
 
 
@@ -42,7 +42,7 @@ def resume_comparison(
     The boundary becomes a pushed filter, so finished chunks are neither read nor reported again.
     """
     spark = pair.source.sparkSession
-    if CHUNK not in child_names(spark, output):
+    if not exists(spark, f"{output}/{CHUNK}"):
         return compare_tables(pair, spec, output, max_rounds)
     progress = (
         chunk_records(read_report(spark, f"{output}/{CHUNK}", CHUNK))

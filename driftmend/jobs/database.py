@@ -13,7 +13,7 @@ from driftmend.functions.keys import key_is_complete
 from driftmend.functions.text import JSON_TIMES
 from driftmend.operators.catalog import describe_tables, primary_keys, schema_diff
 from driftmend.operators.diff import both_sides, op_counts, pair_keys
-from driftmend.sources.workspace import concurrently, materialize, write_table
+from driftmend.sources.workspace import concurrently, materialize, output_writer, write_table
 from driftmend.spec import CompareSpec, TablePair
 
 logger = logging.getLogger(__name__)
@@ -119,4 +119,4 @@ def _layout_differences(pair: TablePair) -> DataFrame:
 
 
 def _write_json(rows: DataFrame, folder: str, name: str) -> None:
-    rows.write.mode("overwrite").options(**JSON_TIMES).json(f"{folder}/{name}")
+    output_writer(rows, folder, name).save(format="json", **JSON_TIMES)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from driftmend.operators.scripts import script_batches
 from driftmend.sources.reports import quarantine_unreadable
-from driftmend.sources.workspace import concurrently, materialize
+from driftmend.sources.workspace import concurrently, output_writer
 from driftmend.spec import OPS, chosen_ops
 
 
@@ -21,10 +21,10 @@ def write_scripts(
     ops = chosen_ops(ops)
     batches, _ = concurrently(
         lines.sparkSession,
-        lambda: materialize(script_batches(lines, definitions, ops)),
+        lambda: script_batches(lines, definitions, ops),
         lambda: quarantine_unreadable(lines, output),
     )
     in_order = batches.orderBy("run_id", "op_order", "table_name", "batch_no")
-    writer = in_order.select("run_id", "sql_text").write.partitionBy("run_id")
-    writer.mode("overwrite").text(f"{output}/scripts")
+    writer = output_writer(in_order.select("run_id", "sql_text"), output, "scripts")
+    writer.partitionBy("run_id").save(format="text")
     return batches

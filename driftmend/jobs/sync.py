@@ -80,7 +80,9 @@ def sync_tables(
         if action_column:
             table = apply_updates(table, labelled(colliding.target, CONFLICT), keys)
     if DELETE in ops:
-        table = apply_deletes(table, differences.where(F.col("op") == DELETE), keys)
+        # Only a sync that merely deletes accepts a target with repeated keys.
+        deletes = differences.where(F.col("op") == DELETE)
+        table = apply_deletes(table, deletes, keys, may_repeat=not staged_ops)
     if INSERT in ops:
         table = apply_inserts(table, labelled(staging[INSERT], "inserted"))
     if UPDATE in ops:
@@ -150,10 +152,11 @@ def repair_copy(
     staging = write_staging(pair.source, pair.source_name, differences, keys, output)
 
     addressable = pair.target.where(key_is_complete(keys))
-    repeats = addressable.join(differences.where("op IS NULL"), list(keys), "left_semi")
     own_values = F.struct(*keys, *_kept_columns(pair, spec, keep_ignored=False))
-    table = apply_deletes(addressable, differences, keys)
-    table = apply_inserts(table, latest(repeats, keys, own_values))
+    # Aggregating comes first, so a hot key shrinks early; Spark moves a broadcast join ahead.
+    repeated = differences.where("op IS NULL")
+    survivors = latest(addressable, keys, own_values).join(repeated, list(keys), "left_semi")
+    table = apply_inserts(apply_deletes(addressable, differences, keys, may_repeat=True), survivors)
     for rows in staging.values():
         table = apply_inserts(table, rows.withColumns(dict(stamps or {})))
 

@@ -8,14 +8,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from driftmend.skew import salted_join
+
 
 def stage_rows(source: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The source's whole rows for the listed keys, once per listed ``op``."""
     return source.join(listed.select(*keys, "op"), list(keys)).select("op", *source.columns)
 
 
-def apply_deletes(table: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The table without any row of the listed keys. Rows with a null key column stay."""
+def apply_deletes(
+    table: DataFrame, listed: DataFrame, keys: Sequence[str], *, may_repeat: bool = False
+) -> DataFrame:
+    """The table without any row of the listed keys. Rows with a null key column stay.
+
+    If the table ``may_repeat`` keys, it is sampled for hot ones first.
+    """
+    if may_repeat:
+        return salted_join(table, listed.select(*keys), keys, "left_anti").select(*table.columns)
     return table.join(listed.select(*keys), list(keys), "left_anti").select(*table.columns)
 
 

@@ -105,7 +105,7 @@ def schema_diff(columns: DataFrame, source_schema: str, target_schema: str) -> D
     """Tables and columns that only one schema has, and columns of another type or position."""
 
     def side(schema: str, name: str) -> DataFrame:
-        definition = F.struct("data_type", F.col("ordinal_position").cast("string").alias("position"))
+        definition = F.expr("struct(data_type, string(ordinal_position) AS position)")
         in_schema = columns.where(F.col("table_schema") == schema)
         return in_schema.select("table_name", "column_name", definition.alias(name))
 

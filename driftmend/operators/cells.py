@@ -9,19 +9,21 @@ from driftmend.frames import literal_rows, stack, totals
 from driftmend.functions.hashes import strict_digest
 from driftmend.functions.text import value_text
 from driftmend.operators.diff import needed_op
+from driftmend.skew import salted_join
 from driftmend.spec import CompareSpec, TablePair
 
 
-def _changed_pairs(pair: TablePair, spec: CompareSpec, how: str = "inner") -> DataFrame:
-    """The key and the structs ``src`` and ``tgt``, per target row that differs from the source.
-
-    The source holds a key once, so a key that the target repeats is plain join skew, which
-    adaptive execution splits.
-    """
+def _as_structs(pair: TablePair, spec: CompareSpec) -> tuple[DataFrame, DataFrame]:
+    """Each side's key, with its compared columns as the struct ``src`` or ``tgt``."""
     row = F.struct(*spec.compared_columns(pair))
     source = spec.restrict(pair.source).select(*spec.keys, row.alias("src"))
-    target = spec.restrict(pair.target).select(*spec.keys, row.alias("tgt"))
-    return target.join(source, list(spec.keys), how).where("NOT src <=> tgt")
+    return source, spec.restrict(pair.target).select(*spec.keys, row.alias("tgt"))
+
+
+def _changed_pairs(pair: TablePair, spec: CompareSpec) -> DataFrame:
+    """The key, ``src`` and ``tgt`` of every target row that differs from its source row."""
+    source, target = _as_structs(pair, spec)
+    return salted_join(target, source, spec.keys, "inner").where("src <> tgt")
 
 
 def _differs(column: str) -> Column:
@@ -36,7 +38,9 @@ def changed_columns(pair: TablePair, spec: CompareSpec) -> DataFrame:
     """Each differing key of two keyed tables, its ``op``, and an update's ``changed`` columns."""
     in_both = F.isnotnull("src") & F.isnotnull("tgt")
     changed = F.when(in_both, _changed_names(spec.value_columns(pair))).alias("changed")
-    return _changed_pairs(pair, spec, "full").select(*spec.keys, needed_op("src", "tgt"), changed)
+    source, target = _as_structs(pair, spec)
+    differing = source.join(target, list(spec.keys), "full").where("NOT src <=> tgt")
+    return differing.select(*spec.keys, needed_op("src", "tgt"), changed)
 
 
 def cell_diff(pair: TablePair, spec: CompareSpec) -> DataFrame:

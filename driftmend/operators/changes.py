@@ -38,8 +38,9 @@ def daily_differences(table: DataFrame, changes: DataFrame, keys: Sequence[str])
         table.join(changed_keys, list(keys), "left_semi").select(*keys, values.alias("state")),
         days.select(*keys, "change_date", F.when(F.col("op") != DELETE, values).alias("state")),
     )
+    day_by_day = Window.partitionBy(*keys).orderBy("change_date")
     return (
-        states.withColumn("before", F.lag("state").over(Window.partitionBy(*keys).orderBy("change_date")))
+        states.withColumn("before", F.lag("state").over(day_by_day))
         .where("change_date IS NOT NULL")
         .select("change_date", needed_op("state", "before"), *keys, "state.*")
     )

@@ -81,8 +81,9 @@ def _place_in_chunks(
     )
     outside = "array(greatest(_opened, 1))" if spec.coverage == "full" else "NULL"
     holders = F.expr(f"explode(IF(_closed < _opened, sequence(_closed + 1, _opened), {outside}))")
+    position = F.row_number().over(Window.partitionBy(RANGE).orderBy(*order))
     return (
-        scan.rows.withColumn("_position", F.row_number().over(Window.partitionBy(RANGE).orderBy(*order)))
+        scan.rows.withColumn("_position", position)
         .where(F.col(EDGE) == AMONG)
         .withColumn("chunk_idx", holders)
     )
@@ -94,9 +95,8 @@ def _gather_pieces(rows: DataFrame, spec: CompareSpec) -> DataFrame:
     A piece's hashes follow a comma unless they are the chunk's first, which is not known yet,
     so the piece keeps its CRC both ways.
     """
-    entry = F.struct(
-        F.struct(*spec.keys).alias("key"), "op", F.coalesce("hash_src", "hash_tgt").alias("row_hash")
-    )
+    listed_hash = F.coalesce("hash_src", "hash_tgt").alias("row_hash")
+    entry = F.struct(F.struct(*spec.keys).alias("key"), "op", listed_hash)
     pieces = rows.groupBy(RANGE, "chunk_idx", F.expr(f"_position div {PIECE_ROWS} AS piece")).agg(
         F.sum("source_rows").alias("rowcnt_src"),
         F.sum("target_rows").alias("rowcnt_tgt"),
@@ -124,8 +124,8 @@ def _combine_pieces(pieces: DataFrame, spec: CompareSpec) -> DataFrame:
     placed = {}
     for s in SIDES:
         through = F.sum(f"bytes_{s}").over(so_far)
-        is_first = through == F.col(f"bytes_{s}")
-        placed[f"crc_{s}"] = F.when(is_first, F.col(f"crc_first_{s}")).otherwise(F.col(f"crc_later_{s}"))
+        if_first = F.when(through == F.col(f"bytes_{s}"), F.col(f"crc_first_{s}"))
+        placed[f"crc_{s}"] = if_first.otherwise(F.col(f"crc_later_{s}"))
         placed[f"after_{s}"] = F.sum(f"bytes_{s}").over(whole) - through
 
     is_match = "rowcnt_src = rowcnt_tgt AND hash_src = hash_tgt"

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftmend.frames import literal_rows, look_up, stack, total
+from driftmend.frames import literal_rows, stack, total
 from driftmend.operators.diff import pair_keys_in_order
 from driftmend.plans.chunks import gap_free_chunk
 from driftmend.plans.ordering import KeyRanges, running_totals
+from driftmend.skew import salted_join
 from driftmend.spec import CompareSpec, TablePair
 
 
@@ -40,14 +41,15 @@ def uncovered_target_rows(pair: TablePair, spec: CompareSpec) -> DataFrame:
     source, target = (spec.restrict(side).select(*spec.keys) for side in (pair.source, pair.target))
     key = F.struct(*spec.working_key)
     span = source.agg(F.struct(F.min(key).alias("first"), F.max(key).alias("last"))).scalar()
-    target = target.withColumn("_span", span)
     reason = F.when(F.isnull("_span.first") | (key < F.col("_span.first")), "before_first")
     reason = reason.when(key > F.col("_span.last"), "after_last")
     if prefix:
-        target = look_up(target, source.groupBy(*prefix).agg(F.max(last).alias("_end")), prefix)
+        group_ends = source.groupBy(*prefix).agg(F.max(last).alias("_end"))
+        target = salted_join(target, group_ends, prefix)
         reason = reason.when(F.isnull("_end"), "unknown_prefix")
         reason = reason.when(F.col(last) > F.col("_end"), "after_group_end")
-    return target.select(*spec.keys, reason.alias("reason")).where("reason IS NOT NULL")
+    judged = target.withColumn("_span", span).select(*spec.keys, reason.alias("reason"))
+    return judged.where("reason IS NOT NULL")
 
 
 def chunk_size_tradeoff(pair: TablePair, spec: CompareSpec, sizes: Sequence[int]) -> DataFrame:
@@ -59,7 +61,10 @@ def chunk_size_tradeoff(pair: TablePair, spec: CompareSpec, sizes: Sequence[int]
         pair_keys_in_order(pair, spec)
         .rows.withColumn("chunk_size", F.explode(F.lit(list(sizes))))
         .groupBy("chunk_size", gap_free_chunk("source_rank", "chunk_size").alias("chunk_idx"))
-        .agg(F.expr("count(op) > 0 AS mismatches"), F.expr("sum(source_rows + target_rows) AS size"))
+        .agg(
+            F.expr("count(op) > 0 AS mismatches"),
+            F.expr("sum(source_rows + target_rows) AS size"),
+        )
     )
     every_size = [{"chunk_size": size} for size in sizes]
     return (

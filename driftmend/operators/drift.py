@@ -22,7 +22,7 @@ def drift_ranges(pair: TablePair, spec: CompareSpec) -> DataFrame:
     """
     order = [*spec.working_key, *spec.tie_breakers]
     paired = pair_keys_in_order(pair, spec)
-    differing = paired.rows.where("op IS NOT NULL").select(*order, "op", "source_rows", "source_rank")
+    differing = paired.rows.where("op IS NOT NULL").drop("hash_src", "hash_tgt")
     scan = running_totals(
         materialize(differing), order, {"differing_rank": "source_rows"}, ranges=paired.ranges
     )

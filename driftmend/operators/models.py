@@ -19,8 +19,9 @@ def fit_chunk_times(lines: DataFrame, predict_for: int) -> DataFrame:
     prediction ``ms_at_<predict_for>``, are null if all chunks are equally large.
     """
     sides = "stack(2, 'src', rowcnt_src, elapsed_ms_src, 'tgt', rowcnt_tgt, elapsed_ms_tgt)"
+    fields = ["table_name", "rowcnt_src", "rowcnt_tgt", "elapsed_ms_src", "elapsed_ms_tgt"]
     return (
-        distinct_chunks(lines, "table_name", "rowcnt_src", "rowcnt_tgt", "elapsed_ms_src", "elapsed_ms_tgt")
+        distinct_chunks(lines, *fields)
         .selectExpr("table_name", f"{sides} AS (side, size, ms)")
         .groupBy("table_name", "side")
         .agg(

@@ -72,7 +72,7 @@ def _group_sizes(
 
 def _per_choice(groups: DataFrame, choices: int, *aggregates: Column) -> DataFrame:
     """Sum up ``_group_sizes``, with a row for every choice even if the table is empty."""
-    every = literal_rows(groups.sparkSession, [{"choice": i} for i in range(choices)], "choice: int")
+    every = groups.sparkSession.range(0, choices, numPartitions=1).selectExpr("int(id) AS choice")
     return stack(groups, every).groupBy("choice").agg(*aggregates)
 
 

@@ -130,9 +130,9 @@ def rerun_ranges(lines: DataFrame) -> DataFrame:
     Within a stretch, line number and rank among the mismatching lines rise together.
     """
     boundaries = [plain_key(F.col(end), ",").alias(end) for end in ("lower", "upper")]
-    mismatching = distinct_chunks(lines, "is_match", "rowcnt_src", *boundaries).where("NOT is_match")
+    chunks = distinct_chunks(lines, "is_match", "rowcnt_src", *boundaries)
     return (
-        rank_rows(materialize(mismatching), ["run_id", "line_no"], "rank")
+        rank_rows(materialize(chunks.where("NOT is_match")), ["run_id", "line_no"], "rank")
         .rows.groupBy("run_id", F.expr("line_no - rank AS stretch"))
         .agg(
             F.min("line_no").alias("first_line"),
@@ -178,4 +178,5 @@ def audit(lines: DataFrame) -> DataFrame:
         "no_chunk": row_lines.join(chunk_lines, same_chunk, "left_anti"),
         "empty_diff": row_lines.where("listed = 0"),
     }
-    return stack(*(rows.select(*line, F.lit(name).alias("finding")) for name, rows in findings.items()))
+    named = [rows.select(*line, F.lit(name).alias("finding")) for name, rows in findings.items()]
+    return stack(*named)

@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftmend.frames import look_up, stack, totals
+from driftmend.frames import stack, totals
 from driftmend.functions.parsing import parse_int, parse_time, parse_wall_clock
 from driftmend.operators.cells import changed_columns
 from driftmend.plans.intervals import chunk_ends, totals_in_ranges
+from driftmend.skew import salted_join
 from driftmend.sources.workspace import materialize
 from driftmend.spec import (
     DEFAULT_CHUNK_SIZE,
@@ -94,7 +95,7 @@ def resolve_columns(requests: DataFrame, definitions: DataFrame) -> DataFrame:
         .where("table_name IS NOT NULL")
     )
     return (
-        look_up(named, definitions, ["table_name"])
+        salted_join(named, definitions, ["table_name"])
         .withColumns({"positions": positions, "ignored": _ignored_names()})
         .withColumn("status", status)
         .selectExpr(

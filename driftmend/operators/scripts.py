@@ -10,9 +10,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftmend.frames import look_up, stack
+from driftmend.frames import stack
 from driftmend.functions.literals import sql_name, sql_row
 from driftmend.plans.ordering import rank_within
+from driftmend.skew import salted_join
 from driftmend.sources.reports import listed_keys
 from driftmend.sources.workspace import materialize
 from driftmend.spec import DELETE, INSERT, OPS, UPDATE, chosen_ops
@@ -55,8 +56,8 @@ def script_batches(
     ``definitions`` are the source's ``table_definitions``. Keys keep the order of their first
     listing. An op without keys gives one row whose ``key_rows`` is '<empty>'.
     """
-    batches = look_up(_key_batches(lines, chosen_ops(ops), batch_size), definitions, ["table_name"])
-    return batches.select(
+    batches = materialize(_key_batches(lines, chosen_ops(ops), batch_size))
+    return salted_join(batches, definitions, ["table_name"]).select(
         "run_id",
         "table_name",
         "op",
@@ -79,7 +80,8 @@ def _key_batches(lines: DataFrame, ops: list[str], batch_size: int) -> DataFrame
             F.min("target_name").alias("target_name"),
         )
     )
-    ranked = rank_within(listings.where("literal IS NOT NULL"), script, ["first_listed", "literal"], "rank")
+    keys = listings.where("literal IS NOT NULL")
+    ranked = rank_within(keys, script, ["first_listed", "literal"], "rank")
     # An empty list joins batch 1 without adding a key, so that every op has that batch.
     placeholders = listings.where("literal IS NULL").withColumn("rank", F.lit(1))
     literals = "array_join(sort_array(collect_list(struct(rank, literal))).literal, ',')"
@@ -111,9 +113,11 @@ def _sql_text() -> Column:
         "assignments": F.array_join(assignments, ", "),
         "key_rows": F.col("key_rows"),
     }
-    parts["create_staging"] = F.when(F.col("batch_no") == 1, _fill(_CREATE_STAGING, parts)).otherwise("")
-    text = F.when(F.col("key_count") == 0, F.format_string(f"-- %s: {NO_KEYS}", "op"))
-    text = text.when(F.isnull("primary_key"), F.format_string("-- %s: no primary key in the catalog", "op"))
+    create_staging = _fill(_CREATE_STAGING, parts)
+    parts["create_staging"] = F.when(F.col("batch_no") == 1, create_staging).otherwise("")
+    no_keys = F.format_string(f"-- %s: {NO_KEYS}", "op")
+    no_definition = F.format_string("-- %s: the catalog has no primary key for this table", "op")
+    text = F.when(F.col("key_count") == 0, no_keys).when(F.isnull("primary_key"), no_definition)
     for op, template in _STATEMENTS.items():
         text = text.when(F.col("op") == op, _fill(template, parts))
     return text

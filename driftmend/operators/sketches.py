@@ -47,7 +47,8 @@ def even_splits(table: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
     before its ideal rank, about a 64th of a part away.
     """
     ranges = KeyRanges.sample(table, keys, count=parts * CANDIDATES_PER_SPLIT, samples_per_range=4)
-    *starts, size = ranges.offsets(ranges.assign(table).withColumn("_one", F.lit(1)), ["_one"])["_one"]
+    assigned = ranges.assign(table).withColumn("_one", F.lit(1))
+    *starts, size = ranges.offsets(assigned, ["_one"])["_one"]
     chosen = [
         {"split_no": i, "candidate": max(bisect_right(starts, i * size / parts - 1) - 2, 0)}
         for i in range(1, parts if size else 0)
@@ -94,7 +95,10 @@ def heavy_groups(
     return (
         table.select(_merge_lane().alias("lane"), F.inline(F.array(*groups)))
         .groupBy("key_sequence", "lane")
-        .agg(F.expr("count(*) AS size"), F.expr(f"approx_top_k_accumulate(group_key, {tracked}) AS sketch"))
+        .agg(
+            F.expr("count(*) AS size"),
+            F.expr(f"approx_top_k_accumulate(group_key, {tracked}) AS sketch"),
+        )
         .groupBy("key_sequence")
         .agg(F.expr("sum(size) AS size"), F.expr(f"{merged} AS top"))
         .selectExpr("key_sequence", "size", "inline(top) AS (group_key, est_rows)")

@@ -73,7 +73,7 @@ def plan_chunks(source: DataFrame, spec: CompareSpec, ranges: KeyRanges | None =
         chunks = rank_rows(materialize(chunks), order, "chunk_idx", ranges=rounds.ranges).rows
     else:
         chunks = chunks.withColumn("chunk_idx", F.col("round_no"))
-    chunks = _stretch_to_boundaries(chunks.withColumn("upper", F.col(last)), spec, rounds.last_round)
+    chunks = _stretch_to_boundaries(chunks, spec, rounds.last_round)
     return chunks.select("chunk_idx", "round_no", *prefix, "lower", "upper", "row_count")
 
 
@@ -85,6 +85,7 @@ def _stretch_to_boundaries(chunks: DataFrame, spec: CompareSpec, last_round: int
         same_prefix = key_between(chunks.schema, prefix, boundary[:-1], boundary[:-1])
         return F.when(same_prefix, boundary_literal(boundary[-1], chunks.schema[last]))
 
+    chunks = chunks.withColumn("upper", F.col(last))
     if spec.lower:
         stretched = F.when(F.col("round_no") == 1, last_value(spec.lower))
         chunks = chunks.withColumn("lower", stretched.otherwise(F.col("lower")))
@@ -189,8 +190,9 @@ def _round_links(ranked: DataFrame, size: int, chunk_size: int) -> DataFrame:
 
 def _spread_over_rounds(marked: DataFrame, count: int) -> DataFrame:
     """A key is in the round of the last boundary so far; a boundary also ends the round before."""
+    rounds = F.expr("sequence(boundaries - is_boundary, boundaries)")
     return (
-        marked.withColumn("round_no", F.expr("explode(sequence(boundaries - is_boundary, boundaries))"))
+        marked.withColumn("round_no", F.explode(rounds))
         .where(f"round_no BETWEEN 1 AND {count}")
         .withColumn("opens_round", F.expr("is_boundary = 1 AND round_no = boundaries"))
     )

@@ -23,7 +23,10 @@ def approx_diff_size(spark: SparkSession, data_dir: str) -> DataFrame:
     def estimate(name: str) -> DataFrame:
         pair = load_pair(spark, data_dir, name)
         summaries = sides(pair.map(partial(sketches.summarize_rows, columns=pair.source.columns)))
-        writes = [partial(write_table, rows, output, f"{name}_{s}") for s, rows in summaries.items()]
+        writes = [
+            partial(write_table, summary, output, f"{name}_{side}")
+            for side, summary in summaries.items()
+        ]
         distance = sketches.estimate_distance(*concurrently(spark, *writes))
         return distance.select(F.lit(name).alias("table_name"), "*")
 

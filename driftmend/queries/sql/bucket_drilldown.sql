@@ -1,5 +1,6 @@
 WITH bucketed AS (
-    SELECT *, crc32(digits) % (SELECT greatest((count(*) + 24) // 25, 1) FROM employees_src) AS bucket
+    SELECT *,
+           crc32(digits) % (SELECT greatest((count(*) + 24) // 25, 1) FROM employees_src) AS bucket
     FROM (SELECT *, emp_no::VARCHAR AS digits FROM employee_rows))
 SELECT bucket, count(*) FILTER (side = 'src') AS rowcnt_src,
        count(*) FILTER (side = 'tgt') AS rowcnt_tgt,

@@ -7,7 +7,7 @@ sizes (table_name, source_rows, target_rows, null_key_rows) AS (
     UNION ALL SELECT 'titles', (SELECT count(*) FROM titles_src), count(*), 0 FROM titles_tgt
     UNION ALL
     SELECT 'payroll', (SELECT count(*) FROM payroll_src), count(*),
-           count(*) FILTER (dept_no IS NULL OR emp_no IS NULL OR posted_at IS NULL OR line_no IS NULL)
+           count(*) FILTER (dept_no || emp_no || posted_at || line_no IS NULL)
     FROM payroll_tgt)
 SELECT sizes.*, count(*) FILTER (op = 'insert') AS inserts,
        count(*) FILTER (op = 'delete') AS deletes, count(*) FILTER (op = 'update') AS updates,

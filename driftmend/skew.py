@@ -1,0 +1,47 @@
+"""Joining a table in which one key may hold a large share of all rows.
+
+Most operators aggregate, which shrinks a hot key before the shuffle. These are the joins for
+the few that must bring every row of a key together with its partner.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Keys with about this many rows are spread, as far as a sample of this fraction shows them.
+HOT_KEY_ROWS = 50_000
+SAMPLE_FRACTION = 0.001
+
+# Only the hottest keys are listed. Any others are joined like all the rest.
+MAX_HOT_KEYS = 200
+
+
+def salted_join(
+    rows: DataFrame, partners: DataFrame, on: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join ``rows`` to ``partners``, which hold each key once, spreading hot keys over all tasks.
+
+    Rows of a hot key are salted with the number of the input partition that they come from,
+    which spreads even identical rows and is the same when a task runs again. Their partner is
+    repeated for every salt. ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
+    """
+    key_hash = F.xxhash64(*(F.col(column).try_cast(rows.schema[column].dataType) for column in on))
+    hot_keys = (
+        rows.select(*on)
+        .sample(SAMPLE_FRACTION, seed=0)
+        .groupBy(key_hash.alias("key"))
+        .count()
+        .where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
+        .orderBy(F.desc("count"))
+        .take(MAX_HOT_KEYS)
+    )
+    if not hot_keys:
+        return rows.join(partners, list(on), how)
+
+    is_hot = key_hash.isin([row.key for row in hot_keys])
+    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    repeated = partners.withColumn("_salt", F.explode(every_salt))
+    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from driftmend.functions.keys import key_is_complete
 from driftmend.functions.parsing import csv_fields, csv_value, parse_date, parse_int, parse_time
 from driftmend.functions.text import JSON_TIMES, TIME_TYPES, time_text
+from driftmend.sources.workspace import output_writer
 
 HEADER_RECORD = 0
 
@@ -63,7 +64,7 @@ def _from_field(text: Column, data_type: T.DataType) -> Column:
 def write_dump(table: DataFrame, folder: str, name: str) -> None:
     """Write a table as the CSV files ``name`` in ``folder``, replacing an earlier dump."""
     fields = [_to_field(F.col(f.name), f.dataType).alias(f.name) for f in table.schema]
-    table.select(*fields).write.mode("overwrite").options(**_DIALECT).csv(f"{folder}/{name}")
+    output_writer(table.select(*fields), folder, name).save(format="csv", **_DIALECT)
 
 
 def read_dump(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from driftmend.functions.literals import key_value, key_values
 from driftmend.functions.parsing import parse_time
-from driftmend.sources.workspace import write_table
+from driftmend.sources.workspace import output_writer, write_table
 from driftmend.spec import DELETE, INSERT, UPDATE, CompareSpec, TablePair
 
 CHUNK = "chunk"
@@ -48,7 +48,8 @@ CHUNK_FIELDS = {
 DIFF_LISTS = (INSERT, UPDATE, DELETE)
 _ENTRIES = "array<struct<rowhash: bigint, allpkcolumnvalues: array<variant>>>"
 _DIFF = f"struct<{', '.join(f'{op}: {_ENTRIES}' for op in DIFF_LISTS)}>"
-_RECORD = f"struct<{', '.join(f'{name}: {kind}' for name, kind in CHUNK_FIELDS.items())}, diff: {_DIFF}>"
+_FIELDS = ", ".join(f"{name}: {kind}" for name, kind in CHUNK_FIELDS.items())
+_RECORD = f"struct<{_FIELDS}, diff: {_DIFF}>"
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -77,11 +78,10 @@ def write_reports(
     }
     for report, lines in records.items():
         (
-            lines.withColumn("attempt", F.lit(attempt))
-            .write.mode("overwrite")
+            output_writer(lines.withColumn("attempt", F.lit(attempt)), output, report)
             .option("partitionOverwriteMode", "static" if attempt == 1 else "dynamic")
             .partitionBy("attempt")
-            .json(f"{output}/{report}", ignoreNullFields=False)
+            .save(format="json", ignoreNullFields=False)
         )
 
 
@@ -121,11 +121,12 @@ def _diff_field(differences: DataFrame) -> Column:
 
     def listing(entry: Column) -> Column:
         values = [key_value(entry["key"][field.name], field.dataType) for field in key_type]
-        return F.struct(entry["row_hash"].alias("rowhash"), F.array(*values).alias("allpkcolumnvalues"))
+        key = F.array(*values).alias("allpkcolumnvalues")
+        return F.struct(entry["row_hash"].alias("rowhash"), key)
 
     def listed(op: str) -> Column:
-        entries = f"IF(array_contains(entries.op, '{op}'), filter(entries, e -> e.op = '{op}'), NULL)"
-        return F.transform(F.expr(entries), listing).alias(op)
+        entries = F.transform(F.expr(f"filter(entries, entry -> entry.op = '{op}')"), listing)
+        return F.when(F.array_contains("entries.op", op), entries).alias(op)
 
     return F.struct(*map(listed, DIFF_LISTS))
 
@@ -183,7 +184,8 @@ def quarantine_unreadable(lines: DataFrame, output: str) -> DataFrame:
 
 def chunk_records(lines: DataFrame) -> DataFrame:
     """The readable chunk lines, typed and with both boundaries whole; repeats stay in."""
-    records = _records(lines, CHUNK).withColumn("compared_at", parse_time(F.col("record.timestampsrc")))
+    compared_at = parse_time(F.col("record.timestampsrc"))
+    records = _records(lines, CHUNK).withColumn("compared_at", compared_at)
     return records.selectExpr(
         "* EXCEPT (record)",
         "record.tablesrc AS table_name",
@@ -221,5 +223,6 @@ def listed_keys(lines: DataFrame, keep_empty_lists: bool = False) -> DataFrame:
             f"stack({len(DIFF_LISTS)}, {lists}) AS (op, entries)",
         )
         .selectExpr("* EXCEPT (entries)", f"{explode}(entries) AS (position, entry)")
-        .selectExpr("* EXCEPT (entry)", "entry.rowhash AS row_hash", "entry.allpkcolumnvalues AS key")
+        .selectExpr("*", "entry.rowhash AS row_hash", "entry.allpkcolumnvalues AS key")
+        .drop("entry")
     )

@@ -9,14 +9,18 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from driftmend.errors import OptionError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The sub-folder that lists which outputs of a folder this library wrote. Spark's readers skip it.
+CLAIMS = "_driftmend"
+
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -44,15 +48,37 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def output_writer(rows: DataFrame, folder: str, name: str) -> DataFrameWriter:
+    """A writer for the output ``name`` in ``folder``, which replaces that of an earlier run.
+
+    Raises ``OptionError`` rather than replace anything that this library did not write, or
+    anything that ``rows`` are read from.
+    """
+    spark, path, claim = rows.sparkSession, f"{folder}/{name}", f"{folder}/{CLAIMS}/{name}"
+    if not exists(spark, path):
+        touch(spark, claim)
+    elif not exists(spark, claim):
+        raise OptionError(f"{path} exists and is not an earlier output; choose another folder")
+    elif _reads_from(rows, path):
+        raise OptionError(f"{path} is an input of this job; choose another folder")
+    return rows.write.mode("overwrite").option("path", path)
+
+
+def _reads_from(rows: DataFrame, location: str) -> bool:
+    file_system, path = _hadoop_path(rows.sparkSession, location)
+    folder = urlsplit(file_system.makeQualified(path).toUri().toString() + "/")
+    files = map(urlsplit, rows.inputFiles())
+    return any(file.netloc == folder.netloc and file.path.startswith(folder.path) for file in files)
+
+
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write the Parquet table ``name`` in ``folder``, replacing an earlier one, and read it back.
 
     Spark knows the true size of the returned table, so it broadcasts it in a join exactly when
     that size is under ``spark.sql.autoBroadcastJoinThreshold``.
     """
-    path = f"{folder}/{name}"
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    output_writer(rows, folder, name).save(format="parquet")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
@@ -62,6 +88,18 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
         return [future.result() for future in futures]
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a location."""
+    file_system, path = _hadoop_path(spark, location)
+    return file_system.exists(path)
+
+
+def count_part_files(spark: SparkSession, folder: str) -> int:
+    """How many data files Spark wrote into a folder."""
+    file_system, pattern = _hadoop_path(spark, f"{folder}/part-*")
+    return len(file_system.globStatus(pattern))
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     file_system, path = _hadoop_path(spark, folder)

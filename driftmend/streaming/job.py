@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from driftmend.sources.workspace import concurrently, write_table
+from driftmend.sources.workspace import concurrently, count_part_files, write_table
 
 
 class StreamJob(ABC):
@@ -68,8 +68,9 @@ def replay(job: StreamJob, *tables: DataFrame, deliveries: Sequence[int] = (2, 1
     def land(number: int, index: int) -> int:
         table = tables[number]
         in_slice = F.pmod(F.xxhash64(F.lit(number), *table.columns), F.lit(slice_count)) == index
-        landed = write_table(table.where(in_slice), f"{job.output}/feed/{number}", f"slice-{index}")
-        return len(landed.inputFiles())
+        feed, name = f"{job.output}/feed/{number}", f"slice-{index}"
+        write_table(table.where(in_slice), feed, name)
+        return count_part_files(job.spark, f"{feed}/{name}")
 
     for first, end in pairwise(accumulate(deliveries, initial=0)):
         slices = product(range(len(tables)), range(first, end))

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftmend.frames import look_up
 from driftmend.functions.hashes import fingerprint
 from driftmend.functions.keys import key_is_complete
 from driftmend.operators.checksums import compare_group_checksums, group_checksums
 from driftmend.operators.diff import both_sides, needed_op
+from driftmend.skew import salted_join
 from driftmend.sources.workspace import write_table
 from driftmend.streaming.job import StreamJob
 from driftmend.streaming.tables import FoldedLog, UpsertTable, write_once
@@ -45,7 +45,7 @@ class CheckArrivals(StreamJob):
         # A small batch's keys are broadcast here, which spares the source a shuffle.
         known = self._expected.join(batch.select(*self._keys).distinct(), self._keys, "left_semi")
         flagged = (
-            look_up(batch, known, self._keys)
+            salted_join(batch, known, self._keys)
             .select(*self._keys, *self._carried, verdict.alias("verdict"))
             .where("verdict IS NOT NULL")
         )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from driftmend.errors import DriftmendError
 from driftmend.frames import latest, stack
 from driftmend.operators.apply import apply_deletes
-from driftmend.sources.workspace import child_names, touch, write_table
+from driftmend.sources.workspace import child_names, exists, touch, write_table
 
 COMPACT_EVERY = 16
 
@@ -104,7 +104,7 @@ class UpsertTable:
 def write_once(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """``write_table`` on a job's first start; a restart reads what that one wrote."""
     spark = rows.sparkSession
-    if name not in child_names(spark, f"{folder}/committed"):
+    if not exists(spark, f"{folder}/committed/{name}"):
         write_table(rows, folder, name)
         touch(spark, f"{folder}/committed/{name}")
     return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")

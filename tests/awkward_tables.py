@@ -94,7 +94,8 @@ def _titles():
 
 def posting(line, dept="d128", at=NIGHT, amount="-0.50", hours=1.0, **others):
     values = {"approved": True, "memo": None, "receipt": None, "labels": None, "bank": None}
-    return (dept, 10000, at, line, "BASE", amount and Decimal(amount), hours, *(values | others).values())
+    key = (dept, 10000, at, line)
+    return (*key, "BASE", amount and Decimal(amount), hours, *(values | others).values())
 
 
 def _payroll():
@@ -154,7 +155,8 @@ def _report_lines():
     titles = report_line(
         "titles", 123456, keeper[1:], "1970-01-01", insert=[keeper, keeper], update=[keeper]
     )
-    numeric = report_line("titles", 7, ["123", "1965-02-03"], "1966-01-01", insert=[[BEYOND_DOUBLE, "123", "1965-02-03"]])
+    digits = [BEYOND_DOUBLE, "123", "1965-02-03"]
+    numeric = report_line("titles", 7, digits[1:], "1966-01-01", insert=[digits])
     rerun = report_line("employees", 1, [9], 2, late, delete=[[7], [9]], update=[[9], [2], [8]])
     no_keys = report_line("employees", 2, [2], 2, late, update=[])
     lines = [
@@ -175,7 +177,8 @@ def _report_lines():
         (3, "rowlevel", 1, rerun),
         (3, "rowlevel", 2, no_keys),
     ]
-    broken = ["", "null", "7", f"[{first}]", f"{first},{first}", f"{first} x", first.replace('"', "'")]
+    single_quoted = first.replace('"', "'")
+    broken = ["", "null", "7", f"[{first}]", f"{first},{first}", f"{first} x", single_quoted]
     lines += [(3, "rowlevel", 3 + i, text) for i, text in enumerate(broken)]
     # Runs whose first gap lies on either side of a multiple of 64.
     for run, gap in ((4, 64), (5, 65), (6, 129)):

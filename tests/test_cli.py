@@ -27,7 +27,8 @@ def test_compare_script_sync_transfer_and_compare_again(spark, tmp_path, capsys)
     assert written_text(f"{tmp_path}/reports/progress") == progress
 
     report = f"{tmp_path}/reports/rowlevel"
-    run(f"script --source {tmp_path} --table people -k id -f {report} --ops delete -o {tmp_path}/sql")
+    people = f"--source {tmp_path} --table people -k id"
+    run(f"script {people} -f {report} --ops delete -o {tmp_path}/sql")
     assert written_text(f"{tmp_path}/sql/scripts") == (
         "-- target\n"
         "DELETE t FROM `people_copy` AS t JOIN (VALUES ROW(5)) AS listed (`id`) USING (`id`);\n"
@@ -36,7 +37,8 @@ def test_compare_script_sync_transfer_and_compare_again(spark, tmp_path, capsys)
     assert run(f"sync {drifted} -o {tmp_path}/synced") == (0, "1 inserts, 1 updates, 1 deletes\n")
     run(f"transfer --source {tmp_path}/synced --table people -o {tmp_path}/far")
     assert rows_of(spark.read.parquet(f"{tmp_path}/far/people_diff_insert")) == [(3, "c", None)]
-    assert run(f"compare {scope} --target {tmp_path}/synced -t target -o {tmp_path}/reports")[0] == 0
+    repaired = f"{scope} --target {tmp_path}/synced -t target"
+    assert run(f"compare {repaired} -o {tmp_path}/reports")[0] == 0
 
 
 @pytest.mark.parametrize(

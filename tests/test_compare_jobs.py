@@ -20,6 +20,7 @@ from driftmend.errors import KeyViolation, OptionError
 from driftmend.operators import chunk_compare
 from driftmend.plans import chunks
 from driftmend.sources.reports import CHUNK_FIELDS
+from driftmend.sources.workspace import output_writer
 from tests.support import crc, frame, pair_of, rows_of, written_json
 
 SCHEMA = "a int, b string, c int, value string"
@@ -85,12 +86,14 @@ def test_reports_have_their_format_and_replace_earlier_ones(spark, output):
     pair = pair_of(spark, "id bigint, value string", source, target)
     spec = CompareSpec(["id"], chunk_size=2, coverage="source", where="id <> 2")
     for report in ("chunk", "rowlevel"):
-        pair.source.write.json(f"{output}/{report}/attempt=2")
+        earlier = pair.source.selectExpr("id", "2 AS attempt")
+        output_writer(earlier, output, report).partitionBy("attempt").save(format="json")
     compare_tables(pair, spec, output)
 
     first, second = sorted(written_json(f"{output}/chunk"), key=lambda line: line["chunkidx"])
     assert list(first) == list(CHUNK_FIELDS)
-    assert (first["match"], first["lowerboundary"], first["lastpkfieldupperboundary"]) == (True, [1], 5)
+    assert first["match"]
+    assert (first["lowerboundary"], first["lastpkfieldupperboundary"]) == ([1], 5)
     assert (first["tablesrc"], first["tabletgt"]) == ("items", "items_copy")
     assert (first["pkcolumnsequence"], first["additionalfilter"]) == ([""], "id <> 2")
     update = [{"rowhash": crc(big, "c"), "allpkcolumnvalues": [big]}]
@@ -118,8 +121,9 @@ def test_a_flooded_chunk_is_reported_in_lines_of_bounded_length(spark, output, m
 
 def test_a_chunk_size_that_tied_rows_would_fill_is_refused(spark, output):
     rows = [(1, "x", c, None) for c in range(3)]
+    pair = pair_of(spark, SCHEMA, rows, rows)
     with pytest.raises(OptionError, match="must exceed the 3 rows"):
-        compare_tables(pair_of(spark, SCHEMA, rows, rows), CompareSpec(KEYS, [1], chunk_size=3), output)
+        compare_tables(pair, CompareSpec(KEYS, [1], chunk_size=3), output)
 
 
 def test_instalments_add_up_to_one_whole_comparison(spark, output):
@@ -172,4 +176,5 @@ def test_tables_without_a_usable_key_are_skipped(spark, output):
     )
     summary = compare_database(pairs, indexes, "s", output)
     assert rows_of(summary) == [("sound", 1, 1, 0, 0, 0, 0, True)]
-    assert [line["table_name"] for line in written_json(f"{output}/skipped")] == ["keyless", "renamed"]
+    skipped = [line["table_name"] for line in written_json(f"{output}/skipped")]
+    assert skipped == ["keyless", "renamed"]

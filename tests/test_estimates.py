@@ -46,7 +46,8 @@ def test_group_counts_are_within_five_percent(spark, data_dir):
     assert [row[0] for row in found] == sorted(sequences)
     for sequence, row_count, estimate in found:
         columns = ", ".join(sequences[sequence])
-        [(rows, groups)] = exactly(data_dir, f"SELECT count(*), count(DISTINCT ({columns})) FROM payroll_src")
+        counts = f"SELECT count(*), count(DISTINCT ({columns})) FROM payroll_src"
+        [(rows, groups)] = exactly(data_dir, counts)
         assert row_count == rows >= estimate
         assert abs(estimate - groups) <= 0.05 * groups + 2
 
@@ -119,11 +120,13 @@ def test_risk_ranks_held_out_chunks_as_well_as_the_overlap_rate(spark, sample_ta
     baseline = exactly(
         folder,
         """WITH chunks AS (
-               SELECT *, try_cast(lower_text AS BIGINT) AS low, try_cast(upper_text AS BIGINT) AS high
+               SELECT *, try_cast(lower_text AS BIGINT) AS low,
+                      try_cast(upper_text AS BIGINT) AS high
                FROM chunk_lines WHERE table_name = 'employees')
            SELECT c.run_id, c.line_no, NOT c.is_match, coalesce(avg((NOT h.is_match)::INT), 0.5)
            FROM chunks c
-           LEFT JOIN chunks h ON h.compared_at < '2025-03-10' AND h.low <= c.high AND c.low <= h.high
+           LEFT JOIN chunks h
+               ON h.compared_at < '2025-03-10' AND h.low <= c.high AND c.low <= h.high
            WHERE c.compared_at >= '2025-03-10'
            GROUP BY ALL ORDER BY ALL""",
     )

@@ -74,13 +74,15 @@ def test_advanced_crcs_of_pieces_give_the_crc_of_the_whole(spark):
     chance = random.Random(1)
     pieces = [chance.randbytes(size) for size in (5, 0, 1, 3_000_001, 255, 11)]
     rows = [(zlib.crc32(p), sum(map(len, pieces[i + 1 :]))) for i, p in enumerate(pieces)]
-    combined = frame(spark, "crc bigint, rest bigint", rows).agg(F.bit_xor(advance_crc("crc", "rest")))
+    table = frame(spark, "crc bigint, rest bigint", rows)
+    combined = table.agg(F.bit_xor(advance_crc("crc", "rest")))
     assert combined.first()[0] == zlib.crc32(b"".join(pieces))
 
 
 def test_keys_of_any_type_survive_a_report(spark):
     moment = datetime(2024, 3, 10, 2, 30, 0, 1)
-    key = (2**63 - 1, "007", date(1965, 2, 3), moment, moment.replace(tzinfo=UTC), Decimal("1.50"), b"\0")
+    instant = moment.replace(tzinfo=UTC)
+    key = (2**63 - 1, "007", date(1965, 2, 3), moment, instant, Decimal("1.50"), b"\0")
     schema = "a bigint, b string, c date, d timestamp_ntz, e timestamp, f decimal(5,2), g binary"
     table = frame(spark, schema, [key])
     reread = F.from_json(F.to_json(key_values(table.schema, table.columns)), "array<variant>")
@@ -97,5 +99,6 @@ def test_literals_escape_quotes_and_backslashes(spark):
 
 def test_folding_drops_only_case_and_trailing_spaces(spark):
     texts = [" ÉTÉ  ", "İI", "ΟΔΟΣ", "Tab\t"]
-    folded = frame(spark, "text string", [(text,) for text in texts]).select(fold_text(F.col("text")))
+    table = frame(spark, "text string", [(text,) for text in texts])
+    folded = table.select(fold_text(F.col("text")))
     assert [row[0] for row in folded.collect()] == [text.rstrip(" ").lower() for text in texts]

@@ -46,7 +46,7 @@ class StandIn(Database):
         return self.connection.sql(sql)
 
     def query(self, sql, partitions=None):
-        selects = [f"SELECT * FROM ({sql}) WHERE {predicate}" for predicate in partitions or ["TRUE"]]
+        selects = [f"SELECT * FROM ({sql}) WHERE {part}" for part in partitions or ["TRUE"]]
         rows = self.run(" UNION ALL ".join(selects)).to_arrow_table()
         self.fetched += len(rows)
         return self.spark.createDataFrame(rows)

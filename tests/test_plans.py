@@ -16,7 +16,8 @@ from tests.support import frame, rows_of
 @pytest.mark.parametrize("range_count", [2, 37])
 def test_running_totals_do_not_depend_on_the_ranges(spark, range_count):
     chance = random.Random(range_count)
-    rows = [(name, n, chance.choice([None, -3, 5])) for name in (None, "", "a", "é") for n in range(6)]
+    names = (None, "", "a", "é")
+    rows = [(name, n, chance.choice([None, -3, 5])) for name in names for n in range(6)]
     table = frame(spark, "name string, n int, weight int", chance.sample(rows, len(rows)))
     ranges = KeyRanges.sample(table, ["name", "n"], count=range_count)
     scan = running_totals(table, ["name", "n"], {"so_far": "weight"}, ranges=ranges)
@@ -50,7 +51,8 @@ def test_a_chain_is_followed_across_blocks(spark, monkeypatch, reach):
     while successors[expected[-1]] in successors:
         expected.append(successors[expected[-1]])
     links = frame(spark, "node bigint, successor bigint", successors.items())
-    assert rows_of(chains.follow_chain(links, size, reach, len(expected))) == [(n,) for n in expected]
+    chain = chains.follow_chain(links, size, reach, len(expected))
+    assert [node for (node,) in rows_of(chain)] == expected
 
 
 def test_overlapping_and_reversed_ranges_are_totalled(spark):
@@ -63,13 +65,14 @@ def test_overlapping_and_reversed_ranges_are_totalled(spark):
         "k",
         ["size"],
     )
-    expected = [(i, low, high, sum(keys[k] for k in range(low, high + 1))) for i, low, high in ranges]
-    assert rows_of(totalled) == expected
+    sizes = [sum(keys[k] for k in range(low, high + 1)) for _, low, high in ranges]
+    assert rows_of(totalled) == [(*bounds, size) for bounds, size in zip(ranges, sizes)]
 
 
 def test_the_next_boundary_of_a_composite_key(spark):
-    keys = frame(spark, "a string, b int", [("x", 1), ("x", 9), ("y", 0), ("z", 5)])
-    starts = frame(spark, "id int, a string, b int, size int", [(1, "x", 2, 2), (2, "y", 0, 9), (3, "zz", 0, 2)])
     key = F.struct("a", "b")
-    ends = chunk_ends(keys.select(key.alias("key")), starts.select("id", key.alias("lower"), "size"), "key")
-    assert rows_of(ends, "id", "row_count", "upper.*") == [(1, 2, "y", 0), (2, 2, "z", 5), (3, 0, None, None)]
+    keys = frame(spark, "a string, b int", [("x", 1), ("x", 9), ("y", 0), ("z", 5)])
+    starts = frame(spark, "a string, b int, size int", [("x", 2, 2), ("y", 0, 9), ("zz", 0, 2)])
+    ends = chunk_ends(keys.select(key.alias("k")), starts.select(key.alias("lower"), "size"), "k")
+    expected = [("x", 2, "y", 0), ("y", 2, "z", 5), ("zz", 0, None, None)]
+    assert rows_of(ends, "lower.a", "row_count", "upper.*") == expected

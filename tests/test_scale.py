@@ -8,19 +8,15 @@ from pyspark.sql import functions as F
 
 from driftmend import CompareSpec, TablePair, row_diff
 from driftmend.errors import OptionError
-from driftmend.frames import look_up
 from driftmend.operators.apply import apply_deletes, apply_inserts, apply_updates
 from driftmend.operators.checksums import narrow_to_mismatches
 from driftmend.queries import chunking, differences, hashing
+from driftmend.skew import salted_join
 from driftmend.sources.workspace import shared_root
 from tests.support import rows_of, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-EAGER_SKEW_SPLITS = {
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-}
+NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @pytest.fixture
@@ -65,12 +61,17 @@ def test_applying_all_changes_shuffles_the_table_once(spark, plan_of):
     assert sum("payload" in columns for columns in shuffles) <= 1
 
 
-def test_a_hot_group_is_split_when_looked_up(spark, plan_of):
-    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, id % 50, 7) AS team")
-    with settings(spark, NO_BROADCASTS | EAGER_SKEW_SPLITS):
-        found = look_up(rows, rows.groupBy("team").count(), ["team"]).where("coalesce(count, 0) = id + 1")
-        found.collect()
-        assert "skew=true" in plan_of(found)
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_identical_rows_of_a_hot_key_are_joined_in_many_tasks(spark, how):
+    ids = spark.range(0, 400_000, numPartitions=16)
+    rows = ids.selectExpr("IF(id % 4 = 0, id, id % 2) AS team")
+    partners = spark.range(0, 1000, 8).union(spark.range(1, 2)).selectExpr("int(id) AS team")
+    with settings(spark, NO_BROADCASTS | NO_COALESCING):
+        joined = salted_join(rows, partners, ["team"], how)
+        per_task = joined.withColumn("task", F.spark_partition_id()).groupBy("team", "task").count()
+        joined_rows, most_in_one_task = per_task.selectExpr("sum(count)", "max(count)").first()
+    assert joined_rows == rows.join(partners, "team", how).count()
+    assert most_in_one_task < 100_000
 
 
 def test_narrowing_drops_nearly_all_of_a_healthy_copy(spark):

@@ -64,7 +64,11 @@ def test_ops_come_in_sync_order_and_at_least_one_is_needed():
         (date(1965, 2, 3), T.DateType(), "1965-02-03"),
         ("2020-01-31", T.TimestampNTZType(), "2020-01-31 00:00:00"),
         ("2020-01-31T08:30:00Z", T.TimestampType(), "2020-01-31 08:30:00"),
-        ("2020-01-31 08:30:00.123456789 -0500 EST", T.TimestampType(), "2020-01-31 13:30:00.123456"),
+        (
+            "2020-01-31 08:30:00.123456789 -0500 EST",
+            T.TimestampType(),
+            "2020-01-31 13:30:00.123456",
+        ),
         (datetime(2020, 1, 31, 8, tzinfo=UTC), T.TimestampNTZType(), "2020-01-31 08:00:00"),
     ],
 )

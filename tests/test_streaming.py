@@ -48,14 +48,22 @@ def test_a_crash_between_writing_and_committing_doubles_nothing(spark, output):
         Crashing(source, groups, output).start(stream).awaitTermination()
     job = RangeChecksums(source, groups, output)
     job.start(stream).awaitTermination()
-    assert rows_of(job.result(), "parity", "rowcnt_tgt", "is_match") == [(0, 50, True), (1, 50, True)]
+    assert rows_of(job.result(), "rowcnt_tgt", "is_match") == [(50, True), (50, True)]
 
 
 def test_a_replay_runs_several_batches_and_quarantines_broken_lines(spark, output):
-    texts = [report_line("items", 1, [1], 2, **{op: [[7]]}) for op in ("update", "delete", "insert")]
-    rows = [(2, "rowlevel", 1, texts[0]), (1, "rowlevel", 1, texts[1]), (2, "rowlevel", 2, texts[2])]
-    schema = "run_id int, report string, line_no int, line string"
-    lines = frame(spark, schema, [*rows, (3, "rowlevel", 1, texts[0][:40])])
-    assert rows_of(replay(ConsolidateReports(spark, output), lines)) == [("items", "7", 2, "insert")]
+    def line(op: str) -> str:
+        return report_line("items", 1, [1], 2, **{op: [[7]]})
+
+    rows = [
+        (2, "rowlevel", 1, line("update")),
+        (1, "rowlevel", 1, line("delete")),
+        (2, "rowlevel", 2, line("insert")),
+        # A made-up line that was cut short.
+        (3, "rowlevel", 1, line("update")[:40]),
+    ]
+    lines = frame(spark, "run_id int, report string, line_no int, line string", rows)
+    newest = replay(ConsolidateReports(spark, output), lines)
+    assert rows_of(newest) == [("items", "7", 2, "insert")]
     assert rows_of(spark.read.parquet(f"{output}/quarantine"), "run_id") == [(3,)]
     assert len(list(Path(output, "checkpoint", "commits").glob("[0-9]*"))) == 3

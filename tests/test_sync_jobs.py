@@ -15,6 +15,7 @@ from driftmend.jobs.recovery import sync_in_phases
 from driftmend.jobs.staging import load_dumps, transfer_staging
 from driftmend.jobs.sync import verify_sync
 from driftmend.queries.sync_jobs import sync_script_job
+from driftmend.sources.workspace import write_table
 from tests.awkward_tables import report_line, write_awkward_tables
 from tests.support import assert_same_rows, frame, pair_of, rows_of, written_text
 
@@ -35,6 +36,16 @@ def test_a_second_sync_changes_nothing_and_replaces_the_staging_tables(spark, ou
     assert rows_of(spark.read.parquet(f"{output}/items_diff_update")) == []
 
 
+def test_neither_a_foreign_folder_nor_an_input_is_replaced(spark, output):
+    table = frame(spark, SCHEMA, TARGET)
+    table.write.parquet(f"{output}/foreign")
+    written = write_table(table, output, "own one")
+    for rows, name in ((table, "foreign"), (written.where("id > 1"), "own one")):
+        with pytest.raises(OptionError, match="choose another folder"):
+            write_table(rows, output, name)
+        assert rows_of(spark.read.parquet(f"{output}/{name}")) == TARGET
+
+
 def test_updates_keep_the_columns_that_only_the_target_has(spark, output):
     target = frame(spark, "note string, value string, id int", [("mine", "wrong", 3)])
     synced = sync_tables(TablePair(frame(spark, SCHEMA, SOURCE[1:]), target), SPEC, output)
@@ -49,7 +60,8 @@ def test_verification_fails_on_a_wrong_target(spark, target):
 
 def test_a_repaired_copy_keeps_its_layout_and_holds_each_row_once(spark, output):
     copied = [(5, "same", 1), (6, "same", 1), (5, "right", 3), (5, "wrong", 3), (5, "lost", None)]
-    pair = TablePair(frame(spark, SCHEMA, SOURCE), frame(spark, "load int, value string, id int", copied))
+    target = frame(spark, "load int, value string, id int", copied)
+    pair = TablePair(frame(spark, SCHEMA, SOURCE), target)
     repaired = repair_copy(pair, ["id"], output, {"load": F.lit(9)})
     assert rows_of(repaired.target) == [(6, "same", 1), (9, "new", 2), (9, "right", 3)]
     assert rows_of(spark.read.parquet(f"{output}/quarantine")) == [(5, "lost", None)]
@@ -58,7 +70,7 @@ def test_a_repaired_copy_keeps_its_layout_and_holds_each_row_once(spark, output)
 def test_an_interrupted_sync_goes_on_from_its_stored_state(spark, output):
     pair = pair_of(spark, SCHEMA, SOURCE, TARGET)
     assert sync_in_phases(pair, ["id"], output, interrupt_after="insert") is None
-    assert sorted(file.name for file in Path(output, "journal").glob("[a-z]*")) == ["delete", "stage"]
+    assert {file.name for file in Path(output, "journal").glob("[a-z]*")} == {"stage", "delete"}
     finished = {file for file in Path(output).rglob("part-*") if "phase=insert" not in str(file)}
 
     assert rows_of(sync_in_phases(pair, ["id"], output).target) == SOURCE
@@ -66,7 +78,8 @@ def test_an_interrupted_sync_goes_on_from_its_stored_state(spark, output):
 
 
 def test_every_value_survives_the_transfer_through_csv(spark, output):
-    texts = [None, "", "NULL", " ", '"', '""', ",", "\\", '\\"', "#", "\n", "\r", "a\r\nb", "\0", "﻿é"]
+    texts = [None, "", "NULL", " ", '"', '""', ",", "\\", '\\"', "#"]
+    texts += ["\n", "\r", "a\r\nb", "\0", "﻿é"]
     moment = datetime(2024, 3, 10, 2, 30, 0, 1)
     filled = (
         Decimal("-0.10"),
@@ -102,7 +115,10 @@ def test_a_load_leaves_staging_tables_quarantine_and_counts(spark, output):
     expected = {
         "items_diff_insert": [],
         "items_diff_update": [(1, "a")],
-        "quarantine": [(7, 2, "update", "duplicate_key", "1,b"), (7, 3, "update", "bad_key", "x,c")],
+        "quarantine": [
+            (7, 2, "update", "duplicate_key", "1,b"),
+            (7, 3, "update", "bad_key", "x,c"),
+        ],
         "load_counts": [(7, "update", 1, 2)],
     }
     assert {name: rows_of(spark.read.parquet(f"{output}/{name}")) for name in expected} == expected
@@ -113,6 +129,7 @@ def test_scripts_list_keys_in_batches_by_first_appearance(spark, output):
     texts = [
         report_line("items", 1, [1], 2, insert=keys[:1500], delete=[[0]]),
         report_line("items", 2, [2], 3, insert=keys[1400:]),
+        # A made-up line that was cut short.
         '{"match":fal',
     ]
     lines = frame(
