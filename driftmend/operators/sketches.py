@@ -49,12 +49,10 @@ def even_splits(table: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
     ranges = KeyRanges.sample(table, keys, count=parts * CANDIDATES_PER_SPLIT, samples_per_range=4)
     assigned = ranges.assign(table).withColumn("_one", F.lit(1))
     *starts, size = ranges.offsets(assigned, ["_one"])["_one"]
-    chosen = [
-        {"split_no": i, "candidate": max(bisect_right(starts, i * size / parts - 1) - 2, 0)}
-        for i in range(1, parts if size else 0)
-    ]
-    splits = literal_rows(table.sparkSession, chosen, "split_no: int, candidate: int")
-    return splits.withColumn("key", F.get(ranges.splits, "candidate")).select("split_no", "key.*")
+    holders = [bisect_right(starts, i * size / parts - 1) - 1 for i in range(1, parts) if size]
+    chosen = ranges.constant([ranges.splits[max(holder - 1, 0)] for holder in holders])
+    numbered = table.sparkSession.range(1).select(F.posexplode(chosen).alias("position", "key"))
+    return numbered.selectExpr("position + 1 AS split_no", "key.*")
 
 
 def estimate_group_counts(table: DataFrame, keys: Sequence[str]) -> DataFrame:

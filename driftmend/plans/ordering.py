@@ -30,11 +30,13 @@ MAX_SAMPLES = 1 << 20
 
 @dataclass(frozen=True)
 class KeyRanges:
-    """``count`` ranges of the order of the columns in ``key_type``."""
+    """Ranges of the order of the columns in ``key_type``.
+
+    ``splits`` are the keys, as JSON, at which the second and all later ranges start.
+    """
 
     key_type: T.StructType
-    count: int
-    splits_json: str
+    splits: Sequence[str]
 
     @classmethod
     def sample(
@@ -55,35 +57,42 @@ class KeyRanges:
         size = keys.count() if size is None else size
         count = count or _range_count(size, rows.sparkSession.sparkContext.defaultParallelism)
         one_in = max(1, math.ceil(size / min(count * samples_per_range, MAX_SAMPLES)))
-        evenly_spaced = F.expr(
-            f"transform(sequence(1L, {count - 1}), i -> "
-            f"get(sampled, int(i * size(sampled) div {count})))"
-        )
-        splits = (
+        sampled = (
             keys.where(F.xxhash64(*columns) % one_in == 0)
-            .agg(F.sort_array(F.collect_set(F.struct(*columns))).alias("sampled"))
-            .select(F.to_json(evenly_spaced, JSON_TIMES))
-            .first()[0]
+            .agg(F.sort_array(F.collect_set(F.struct(*columns))).alias("keys"))
+            .selectExpr(
+                f"transform(sequence(1L, {count - 1}), i -> "
+                f"get(keys, int(i * size(keys) div {count}))) AS splits"
+            )
         )
+        splits = sampled.select(F.transform("splits", lambda key: F.to_json(key, JSON_TIMES)))
         key_type = T.StructType([T.StructField(f.name, f.dataType) for f in keys.schema])
-        return cls(key_type, count, splits)
+        return cls(key_type, [split or "null" for split in splits.first()[0]])
 
     @property
-    def splits(self) -> Column:
-        """The keys at which the second and all later ranges start, as a constant array."""
-        return F.from_json(F.lit(self.splits_json), T.ArrayType(self.key_type), JSON_TIMES)
+    def count(self) -> int:
+        """The number of ranges."""
+        return len(self.splits) + 1
+
+    def constant(self, splits: Sequence[str]) -> Column:
+        """Some of the splits as a constant array of keys."""
+        return F.from_json(F.lit(f"[{','.join(splits)}]"), T.ArrayType(self.key_type), JSON_TIMES)
 
     def leading(self, length: int) -> Self:
         """Nearly the same ranges, for rows that have only the first ``length`` columns."""
         return replace(self, key_type=self.key_type[:length])
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's range number, by a binary search unrolled so that it is compiled."""
+        """Add each row's range number, by a binary search unrolled so that it is compiled.
+
+        Each step carries only the splits that it can meet, so the plan holds each split once.
+        """
         key = ", ".join(f"`{name}`" for name in self.key_type.names)
-        rows = rows.withColumns({RANGE: F.lit(0), "_splits": self.splits})
-        for step in (1 << bit for bit in reversed(range((self.count - 1).bit_length()))):
-            reached = f"get(_splits, {RANGE} + {step - 1}) <= struct({key})"
-            rows = rows.withColumn(RANGE, F.expr(f"{RANGE} + IF({reached}, {step}, 0)"))
+        next_bit = F.expr(f"2 * {RANGE} + IF(get(_splits, {RANGE}) <= struct({key}), 1, 0)")
+        rows = rows.withColumn(RANGE, F.lit(0))
+        for stride in (1 << bit for bit in reversed(range(len(self.splits).bit_length()))):
+            rows = rows.withColumn("_splits", self.constant(self.splits[stride - 1 :: 2 * stride]))
+            rows = rows.withColumn(RANGE, next_bit)
         return rows.drop("_splits")
 
     def offsets(self, assigned: DataFrame, weights: Sequence[str]) -> dict[str, list[int]]:
