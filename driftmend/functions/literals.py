@@ -31,6 +31,11 @@ def key_values(schema: T.StructType, keys: Sequence[str]) -> Column:
     return F.array(*(key_value(F.col(key), schema[key].dataType) for key in keys))
 
 
+def key_texts(schema: T.StructType, keys: Sequence[str]) -> Column:
+    """The key columns of a row as a list of texts that a spec accepts as a boundary."""
+    return key_values(schema, keys).cast("array<string>")
+
+
 def typed_key(values: Column, schema: T.StructType, keys: Sequence[str]) -> list[Column]:
     """The inverse of ``key_values``: one column per key, typed as in ``schema``."""
     texts = values.cast("array<string>")

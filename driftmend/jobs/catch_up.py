@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from driftmend.frames import stack
-from driftmend.jobs.sync import verify_sync
+from driftmend.jobs.verify import verify_sync
 from driftmend.operators.apply import apply_deletes, apply_inserts, stage_rows
 from driftmend.operators.changes import apply_changes, daily_differences
 from driftmend.operators.diff import op_counts, row_diff

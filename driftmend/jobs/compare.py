@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from driftmend.errors import VerificationError
 from driftmend.functions.keys import key_between
-from driftmend.functions.literals import key_values, typed_key
-from driftmend.operators.chunk_compare import ChunkComparison, compare_chunks, comparison_ranges
-from driftmend.plans.chunks import plan_chunks
+from driftmend.functions.literals import key_texts, typed_key
+from driftmend.operators.chunk_compare import ChunkComparison, compare_chunks
+from driftmend.plans.rounds import source_rounds
 from driftmend.sources.reports import (
     CHUNK,
     ROWLEVEL,
@@ -18,7 +18,7 @@ from driftmend.sources.reports import (
     read_report,
     write_reports,
 )
-from driftmend.sources.workspace import exists, materialize
+from driftmend.sources.workspace import exists
 from driftmend.spec import CompareSpec, TablePair
 
 
@@ -90,27 +90,23 @@ def _run_attempt(
     chunks_done: int,
 ) -> ChunkComparison:
     spec.check(pair)
-    ranges = comparison_ranges(pair, spec)
-    plan = plan_chunks(pair.source, spec, ranges.leading(len(spec.working_key)))
-    if max_rounds is None:
-        plan = materialize(plan)
-    else:
-        plan = materialize(plan.where(F.col("round_no") <= max_rounds))
-        pair = _up_to_end_of(plan, pair, spec)
-    chunks, differences = (
+    if max_rounds is not None:
+        pair = _first_rounds(pair, spec, max_rounds)
+    chunks, mismatches = (
         part.withColumn("chunk_idx", F.col("chunk_idx") + chunks_done)
-        for part in compare_chunks(pair, spec, plan, ranges)
+        for part in compare_chunks(pair, spec)
     )
-    chunks = materialize(chunks)
-    write_reports(chunks, differences, pair, spec, output, attempt)
-    return ChunkComparison(chunks, differences)
+    write_reports(chunks, mismatches, pair, spec, output, attempt)
+    return ChunkComparison(chunks, mismatches)
 
 
-def _up_to_end_of(plan: DataFrame, pair: TablePair, spec: CompareSpec) -> TablePair:
-    """Both sides without the rows that a shortened plan leaves to a later attempt."""
-    upper = key_values(plan.schema, [*spec.working_key[:-1], "upper"]).cast("array<string>")
-    end = plan.agg(F.max_by(upper, "chunk_idx")).first()[0]
-    planned = key_between(pair.source.schema, spec.working_key, upper=end) if end else F.lit(False)
-    if spec.restrict(pair.source).where(~planned).isEmpty():
+def _first_rounds(pair: TablePair, spec: CompareSpec, count: int) -> TablePair:
+    """Both sides without the rows that lie beyond the source's first ``count`` rounds."""
+    if count < 1:
+        return pair.map(lambda table: table.limit(0))
+    rounds = source_rounds(pair.source, spec)
+    if count >= rounds.last_round:
         return pair
-    return pair.map(lambda table: table.where(planned))
+    boundary = rounds.rows.where(f"_passed = {count} AND _reached = {count + 1}")
+    [(end,)] = boundary.select(key_texts(boundary.schema, spec.working_key)).collect()
+    return pair.map(replace(spec, upper=end).restrict)

@@ -76,7 +76,8 @@ def compare_live(
     differences = materialize(_drill_down(source, target, spec, row_hash, mismatching))
 
     reported_as = replace(spec, key_sequence=[spec.keys.index(cut) + 1], lower=(), upper=())
-    write_reports(chunks, _pages(differences, spec.keys), pair, reported_as, output)
+    pages = chunks.where("NOT is_match").join(_pages(differences, spec.keys), "chunk_idx", "left")
+    write_reports(chunks, pages, pair, reported_as, output)
     return LiveComparison(chunks, differences, list(mismatching.values()))
 
 

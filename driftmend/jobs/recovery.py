@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftmend.jobs.staging import staging_name, write_staging
-from driftmend.jobs.sync import SyncResult, sync_tables, verify_sync
+from driftmend.jobs.sync import SyncResult, sync_tables
+from driftmend.jobs.verify import verify_sync
 from driftmend.operators.apply import apply_deletes, apply_inserts
 from driftmend.operators.diff import row_diff
 from driftmend.sources.workspace import child_names, touch, write_table

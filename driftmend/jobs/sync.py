@@ -6,19 +6,27 @@ folder, and compares what it wrote with the source before it returns.
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftmend.errors import VerificationError
 from driftmend.frames import latest, totals
 from driftmend.functions.keys import key_is_complete
 from driftmend.jobs.compare import compare_tables, reported_differences
 from driftmend.jobs.database import quarantine_null_keys, unsettled_keys
-from driftmend.jobs.staging import STAGED_OPS, reported_keys, write_staging
-from driftmend.operators.apply import apply_deletes, apply_inserts, apply_updates, keep_columns
-from driftmend.operators.diff import both_sides, mark_hidden, pair_keys, row_diff
+from driftmend.jobs.staging import STAGED_OPS, reported_keys, with_ops, write_staging
+from driftmend.jobs.verify import verify_deletes, verify_sync
+from driftmend.joins import salted_join
+from driftmend.operators.apply import (
+    apply_deletes,
+    apply_inserts,
+    apply_ops,
+    keep_columns,
+    stage_rows,
+)
+from driftmend.operators.diff import both_sides, mark_hidden, row_diff
 from driftmend.operators.profile import require_key
 from driftmend.operators.reports import newest_listings
 from driftmend.sources.reports import quarantine_unreadable
@@ -28,6 +36,9 @@ from driftmend.spec import DELETE, INSERT, OPS, UPDATE, CompareSpec, TablePair,
 # An insert whose key the target holds in a row that fails the filter.
 CONFLICT = "conflict"
 
+# How the action column names the rows that an operation wrote.
+_ACTIONS = {INSERT: "inserted", UPDATE: "updated"}
+
 
 class SyncResult(NamedTuple):
     """The written target, and the written differences that led to it."""
@@ -68,33 +79,20 @@ def sync_tables(
     staged_ops = [op for op in STAGED_OPS if op in ops]
     staging = write_staging(pair.source, pair.source_name, differences, keys, output, staged_ops)
 
-    def labelled(rows: DataFrame, action: str) -> DataFrame:
-        return rows.withColumn(action_column, F.lit(action)) if action_column else rows
-
-    table = labelled(pair.target, "kept")
-    may_conflict = bool(spec.where) and INSERT in ops
-    if may_conflict:
-        conflicts = differences.where(F.col("op") == CONFLICT)
-        colliding = pair.map(lambda side: side.join(conflicts, keys, "left_semi"))
-        write_table(colliding.source, output, "quarantine")
-        if action_column:
-            table = apply_updates(table, labelled(colliding.target, CONFLICT), keys)
-    if DELETE in ops:
-        # Only a sync that merely deletes accepts a target with repeated keys.
-        deletes = differences.where(F.col("op") == DELETE)
-        table = apply_deletes(table, deletes, keys, may_repeat=not staged_ops)
-    if INSERT in ops:
-        table = apply_inserts(table, labelled(staging[INSERT], "inserted"))
-    if UPDATE in ops:
-        kept = _kept_columns(pair, spec, keep_ignored)
-        updates = keep_columns(staging[UPDATE], pair.target, keys, kept)
-        table = apply_updates(table, labelled(updates, "updated"), keys)
-
-    target = write_table(table, output, "target")
-    verify_sync(pair.with_target(target), spec, ops)
-    if may_conflict:
-        require_key(target, keys, f"the synced {pair.target_name}")
-    return SyncResult(target, differences)
+    table, changes = pair.target, _changes(pair, spec, differences, staging, ops, keep_ignored)
+    if action_column:
+        table = _label_target(table, differences, spec, action_column)
+        for op in staged_ops:
+            changes[op] = changes[op].withColumn(action_column, F.lit(_ACTIONS[op]))
+    # Only a sync that merely deletes accepts a target with repeated keys.
+    synced = apply_ops(table, changes, keys, may_repeat=not staged_ops)
+    written = pair.with_target(write_table(synced, output, "target"))
+
+    if staged_ops:
+        _conclude(written, spec, ops, differences, staging, output)
+    else:
+        verify_deletes(written, spec)
+    return SyncResult(written.target, differences)
 
 
 def _find_differences(
@@ -111,26 +109,60 @@ def _find_differences(
     return differences.select(*spec.keys, "op")
 
 
+def _changes(
+    pair: TablePair,
+    spec: CompareSpec,
+    differences: DataFrame,
+    staging: Mapping[str, DataFrame],
+    ops: Sequence[str] = OPS,
+    keep_ignored: bool = False,
+) -> dict[str, DataFrame]:
+    """For each of ``ops``, the keys to delete or the rows to write."""
+    changes = {DELETE: differences.where(F.col("op") == DELETE), **staging}
+    if UPDATE in ops:
+        kept = _kept_columns(pair, spec, keep_ignored)
+        changes[UPDATE] = keep_columns(staging[UPDATE], pair.target, spec.keys, kept)
+    return {op: changes[op] for op in ops}
+
+
 def _kept_columns(pair: TablePair, spec: CompareSpec, keep_ignored: bool) -> list[str]:
     """The target's columns that an update leaves alone."""
     overwritten = spec.compared_columns(pair) if keep_ignored else pair.source.columns
     return [column for column in pair.target.columns if column not in (*overwritten, *spec.keys)]
 
 
-def verify_sync(pair: TablePair, spec: CompareSpec, ops: Sequence[str] = OPS) -> None:
-    """Raise ``VerificationError`` if one of ``ops`` is still needed.
+def _label_target(
+    target: DataFrame, differences: DataFrame, spec: CompareSpec, column: str
+) -> DataFrame:
+    """The target's present rows, labelled 'conflict' or 'kept'."""
+    if not spec.where:
+        return target.withColumn(column, F.lit("kept"))
+    conflicts = differences.where(F.col("op") == CONFLICT)
+    label = F.coalesce("op", F.lit("kept")).alias(column)
+    return target.join(conflicts, list(spec.keys), "left").select(*target.columns, label)
 
-    After a sync that added or replaced rows, a repeated target key fails as well.
-    """
-    wrong = F.col("op").isin(list(ops))
-    if set(ops) & set(STAGED_OPS):
-        wrong |= F.col("target_rows") > 1
-    remaining = pair_keys(pair, spec).where(wrong).select(*spec.keys, "op", "target_rows")
-    if spec.where:
-        conflict = F.expr(f"op <=> '{INSERT}' AND hidden_by_filter")
-        remaining = mark_hidden(remaining, pair, spec).where(~conflict)
-    if example := remaining.first():
-        raise VerificationError(f"{pair.target_name} still differs, as in {example.asDict()}")
+
+def _conclude(
+    written: TablePair,
+    spec: CompareSpec,
+    ops: list[str],
+    differences: DataFrame,
+    staging: Mapping[str, DataFrame],
+    output: str,
+) -> None:
+    """Check that only differences which were not applied remain, and quarantine any conflicts."""
+    may_conflict = bool(spec.where) and INSERT in ops
+    is_partial = may_conflict or len(ops) < len(OPS)
+    not_applied = differences.where(~F.col("op").isin(ops)) if is_partial else None
+    steps = [
+        partial(require_key, with_ops(staging), spec.keys, written.source_name),
+        partial(verify_sync, written, spec, not_applied),
+    ]
+    if may_conflict:
+        held_back = stage_rows(written.source, differences.where(f"op = '{CONFLICT}'"), spec.keys)
+        steps.append(partial(write_table, held_back.drop("op"), output, "quarantine"))
+        steps.append(partial(require_key, written.target, spec.keys, written.target_name))
+    concurrently(written.source.sparkSession, *steps)
 
 
 def repair_copy(
@@ -143,9 +175,9 @@ def repair_copy(
     updated rows. The differences keep ``source_rows`` and ``target_rows``, and list merely
     repeated keys with a null ``op``.
     """
-    spec = CompareSpec(keys)
+    spark, spec = pair.source.sparkSession, CompareSpec(keys)
     differences, _ = concurrently(
-        pair.source.sparkSession,
+        spark,
         lambda: write_table(unsettled_keys(pair, spec), output, "differences"),
         lambda: quarantine_null_keys(pair.target, keys, output),
     )
@@ -153,15 +185,18 @@ def repair_copy(
 
     addressable = pair.target.where(key_is_complete(keys))
     own_values = F.struct(*keys, *_kept_columns(pair, spec, keep_ignored=False))
-    # Aggregating comes first, so a hot key shrinks early; Spark moves a broadcast join ahead.
-    repeated = differences.where("op IS NULL")
-    survivors = latest(addressable, keys, own_values).join(repeated, list(keys), "left_semi")
+    repeated = differences.where("op IS NULL").select(*keys)
+    survivors = latest(salted_join(addressable, repeated, keys, "left_semi"), keys, own_values)
     table = apply_inserts(apply_deletes(addressable, differences, keys, may_repeat=True), survivors)
     for rows in staging.values():
         table = apply_inserts(table, rows.withColumns(dict(stamps or {})))
 
     target = write_table(table, output, "target")
-    verify_sync(pair.with_target(target), spec)
+    concurrently(
+        spark,
+        lambda: require_key(target, keys, f"the repaired {pair.target_name}"),
+        lambda: verify_sync(pair.with_target(target), spec),
+    )
     return SyncResult(target, differences)
 
 
@@ -181,11 +216,8 @@ def sync_from_reports(
     )
     applied = outcomes.where("outcome = 'applied'")
     staging = write_staging(pair.source, pair.source_name, applied, keys, output)
-    kept = _kept_columns(pair, spec, keep_ignored=False)
-    table = apply_deletes(pair.target, applied.where(F.col("op") == DELETE), keys)
-    table = apply_inserts(table, staging[INSERT])
-    table = apply_updates(table, keep_columns(staging[UPDATE], pair.target, keys, kept), keys)
-    target = write_table(table, output, "target")
+    synced = apply_ops(pair.target, _changes(pair, spec, applied, staging), keys)
+    target = write_table(synced, output, "target")
 
     listed_rows = pair.with_target(target).map(lambda side: side.join(outcomes, keys, "left_semi"))
     remaining = row_diff(listed_rows, spec).select(*keys, F.lit(True).alias("still_differs"))

@@ -1,12 +1,13 @@
-"""Joining a table in which one key may hold a large share of all rows.
+"""Joins for the two cases that Spark's own planning handles badly.
 
-Most operators aggregate, which shrinks a hot key before the shuffle. These are the joins for
-the few that must bring every row of a key together with its partner.
+Most operators aggregate, which shrinks a hot key before the shuffle. ``salted_join`` is for the
+few that must bring every row of a key together with its partner. ``narrow_to_batch`` keeps a
+stream from shuffling a whole table for every small batch.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Keys with about this many rows are spread, as far as a sample of this fraction shows them.
@@ -16,6 +17,9 @@ SAMPLE_FRACTION = 0.001
 # Only the hottest keys are listed. Any others are joined like all the rest.
 MAX_HOT_KEYS = 200
 
+# The most key hashes of a batch that are broadcast: 16 MB.
+MAX_BROADCAST_KEYS = 1 << 21
+
 
 def salted_join(
     rows: DataFrame, partners: DataFrame, on: Sequence[str], how: str = "left"
@@ -26,7 +30,7 @@ def salted_join(
     which spreads even identical rows and is the same when a task runs again. Their partner is
     repeated for every salt. ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
     """
-    key_hash = F.xxhash64(*(F.col(column).try_cast(rows.schema[column].dataType) for column in on))
+    key_hash = _key_hash(on, like=rows)
     hot_keys = (
         rows.select(*on)
         .sample(SAMPLE_FRACTION, seed=0)
@@ -45,3 +49,21 @@ def salted_join(
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     repeated = partners.withColumn("_salt", F.explode(every_salt))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+
+def narrow_to_batch(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Rows of ``table`` that include all those with a key of ``batch``.
+
+    The keys of a batch that is counted to be small are broadcast, as hashes, and filter the scan.
+    A large batch leaves the table whole.
+    """
+    if batch.count() > MAX_BROADCAST_KEYS:
+        return table
+    key_hash = _key_hash(on, like=table)
+    wanted = F.broadcast(batch.select(key_hash.alias("_wanted")))
+    return table.join(wanted, key_hash == F.col("_wanted"), "left_semi")
+
+
+def _key_hash(columns: Sequence[str], like: DataFrame) -> Column:
+    """A hash on which both sides of a join agree, even if their integers differ in width."""
+    return F.xxhash64(*(F.col(name).try_cast(like.schema[name].dataType) for name in columns))

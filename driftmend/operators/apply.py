@@ -4,11 +4,12 @@ Chained, the three steps still shuffle the table at most once, since all join on
 and not at all where the changes are small enough to be broadcast.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from driftmend.skew import salted_join
+from driftmend.joins import salted_join
+from driftmend.spec import DELETE, INSERT, UPDATE
 
 
 def stage_rows(source: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -38,6 +39,23 @@ def apply_updates(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> Dat
     return apply_inserts(apply_deletes(table, rows, keys), rows)
 
 
+def apply_ops(
+    table: DataFrame,
+    changes: Mapping[str, DataFrame],
+    keys: Sequence[str],
+    *,
+    may_repeat: bool = False,
+) -> DataFrame:
+    """The table after the deletes, then the inserts, then the updates, of those in ``changes``."""
+    if DELETE in changes:
+        table = apply_deletes(table, changes[DELETE], keys, may_repeat=may_repeat)
+    if INSERT in changes:
+        table = apply_inserts(table, changes[INSERT])
+    if UPDATE in changes:
+        table = apply_updates(table, changes[UPDATE], keys)
+    return table
+
+
 def keep_columns(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], kept: Sequence[str]
 ) -> DataFrame:

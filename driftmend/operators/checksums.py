@@ -27,6 +27,13 @@ TREE_BITS_PER_LEVEL = 8
 
 _MISMATCH = "rowcnt_src <> rowcnt_tgt OR sum_src <> sum_tgt"
 
+# Equal rows cancel in the exclusive ors. The signed sum notices rows that only repeat; it takes
+# 22 bits of each, so that two trillion rows do not overflow it.
+_ROWS_CANCEL = """(
+    bit_xor(print_a) = 0 AND bit_xor(print_b) = 0
+    AND sum((source_rows - target_rows) * (shiftrightunsigned(print_a, 42) + 1)) = 0
+) IS NOT FALSE"""
+
 
 def _count_and_sum(sum_type: str = "bigint") -> list[Column]:
     """Each side's row count and sum of row hashes, over ``hashed_rows``."""
@@ -97,6 +104,27 @@ def mismatching_buckets(pair: TablePair, spec: CompareSpec, rows_per_bucket: int
     )
 
 
+def _printed_rows(pair: TablePair, spec: CompareSpec) -> DataFrame:
+    """``rows_in_scope`` with a fingerprint of key and values together in place of the values."""
+    rows = rows_in_scope(pair, spec)
+    print_a, print_b = fingerprint(rows.schema, [*spec.keys, *spec.value_columns(pair)])
+    prints = [print_a.alias("print_a"), print_b.alias("print_b")]
+    return rows.select(*spec.keys, "source_rows", "target_rows", *prints)
+
+
+def table_checksums(
+    pair: TablePair, spec: CompareSpec, excused: DataFrame | None = None
+) -> DataFrame:
+    """One row: ``source_rows``, ``target_rows`` and whether these are the same (``is_match``).
+
+    The keys in ``excused`` are left out. Without them, each task sends on a single row.
+    """
+    rows = _printed_rows(pair, spec)
+    if excused is not None:
+        rows = rows.join(excused, list(spec.keys), "left_anti")
+    return rows.agg(*totals("source_rows", "target_rows"), F.expr(f"{_ROWS_CANCEL} AS is_match"))
+
+
 def narrow_to_mismatches(pair: TablePair, spec: CompareSpec, buckets: int = 1 << 14) -> TablePair:
     """The pair without the key buckets in which both sides agree; its differences are the same.
 
@@ -105,21 +133,13 @@ def narrow_to_mismatches(pair: TablePair, spec: CompareSpec, buckets: int = 1 <<
     """
     if not 1 <= buckets <= MAX_FILTER_BUCKETS:
         raise OptionError(f"buckets must lie from 1 to {MAX_FILTER_BUCKETS}")
-    rows = rows_in_scope(pair, spec)
+    rows = _printed_rows(pair, spec)
     widened_keys = [F.col(key).cast(rows.schema[key].dataType) for key in spec.keys]
     bucket = F.pmod(F.xxhash64(*widened_keys), F.lit(buckets))
-    print_a, print_b = fingerprint(rows.schema, [*spec.keys, *spec.value_columns(pair)])
-    # Equal rows cancel in the exclusive ors; the signed sum notices rows that only repeat.
-    residues = [
-        F.bit_xor("_a").alias("xor_a"),
-        F.bit_xor("_b").alias("xor_b"),
-        F.expr("sum((source_rows - target_rows) * (shiftrightunsigned(_a, 42) + 1)) AS balance"),
-    ]
     suspects = materialize(
-        rows.withColumns({"_a": print_a, "_b": print_b})
-        .groupBy(bucket.alias("_bucket"))
-        .agg(*residues)
-        .where("xor_a <> 0 OR xor_b <> 0 OR balance <> 0")
+        rows.groupBy(bucket.alias("_bucket"))
+        .agg(F.expr(f"{_ROWS_CANCEL} AS is_match"))
+        .where("NOT is_match")
         .select("_bucket")
     )
     is_suspect = bucket == F.col("_bucket")

@@ -1,24 +1,25 @@
-"""Comparing two tables chunk by chunk, along a chunk plan.
+"""Comparing two tables chunk by chunk.
 
-The ends of the chunks are sorted in among both sides' keys and hashes, so counting the ends
-passed so far tells every row its chunks. That one shuffle yields the checksums and the
-differing keys together; no chunk is read a second time.
+Both sides' keys and hashes are sorted together, once. That one shuffle yields the chunks' bounds,
+their checksums and their differing keys; no chunk is read a second time.
 
-The plan bounds only the source's rows per chunk: a target may hold any number of rows between
-two source keys. Rows are therefore gathered in pieces of bounded size, and the pieces' CRCs are
-combined arithmetically into the hash of the whole chunk.
+The chunk size bounds only the source's rows: a target may hold any number of rows between two
+source keys. Rows are therefore gathered in *pieces* of bounded size. Nearly every chunk is one
+piece. For the others, the pieces' CRCs are combined arithmetically into the hash of the whole.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftmend.frames import stack, totals
+from driftmend.frames import totals
 from driftmend.functions.crc import advance_crc
-from driftmend.operators.diff import hashed_rows, pairing, rows_in_scope
-from driftmend.plans.intervals import AFTER, AMONG, BEFORE, EDGE
-from driftmend.plans.ordering import RANGE, KeyRanges, running_totals
+from driftmend.operators.diff import hashed_rows, pairing
+from driftmend.plans.chunks import number_across_ranges, place_in_chunks, stretch_to_boundaries
+from driftmend.plans.ordering import RANGE
+from driftmend.plans.rounds import Rounds, cut_rounds
 from driftmend.sources.workspace import materialize
 from driftmend.spec import CompareSpec, TablePair
 
@@ -26,131 +27,146 @@ PIECE_ROWS = 1 << 15
 
 SIDES = ("src", "tgt")
 
+_PIECE = ["chunk_idx", RANGE, "_piece"]
+_CHUNK = [
+    "chunk_idx",
+    "round_no",
+    "lower",
+    "upper",
+    "rowcnt_src",
+    "rowcnt_tgt",
+    "hash_src",
+    "hash_tgt",
+    "differing_keys",
+]
+
 
 class ChunkComparison(NamedTuple):
     """The outcome of a chunked comparison.
 
     Attributes:
-        chunks: The plan's columns with ``rowcnt_src``, ``rowcnt_tgt``, ``hash_src``,
-            ``hash_tgt`` and ``is_match``.
-        differences: ``chunk_idx`` and ``entries``, a list of ``key``, ``op`` and ``row_hash``
-            in key order. A chunk with very many differences has several rows.
+        chunks: ``chunk_idx``, ``round_no``, the bounds as in ``plan_chunks``, ``rowcnt_src``,
+            ``rowcnt_tgt``, ``hash_src``, ``hash_tgt``, ``differing_keys`` and ``is_match``.
+        mismatches: The mismatching chunks with ``entries``, a list of ``key``, ``op`` and
+            ``row_hash`` in key order. A chunk with very many differences has several rows.
     """
 
     chunks: DataFrame
-    differences: DataFrame
-
+    mismatches: DataFrame
 
-def comparison_ranges(pair: TablePair, spec: CompareSpec) -> KeyRanges:
-    """Ranges that share both sides' rows out evenly; their leading columns are the working key."""
-    rows = rows_in_scope(pair, spec).withColumn(EDGE, F.lit(AMONG))
-    return KeyRanges.sample(rows, [*spec.working_key, EDGE, *spec.tie_breakers])
 
-
-def compare_chunks(
-    pair: TablePair, spec: CompareSpec, plan: DataFrame, ranges: KeyRanges
-) -> ChunkComparison:
-    """Count, hash and compare both sides' rows in each chunk of a materialized ``plan``.
+def compare_chunks(pair: TablePair, spec: CompareSpec) -> ChunkComparison:
+    """Cut the source into chunks, and count, hash and compare both sides' rows in each.
 
     A chunk's hash is the CRC-32 of its decimal row hashes in key order, separated by commas,
     and 0 without rows.
     """
-    pieces = materialize(_gather_pieces(_place_in_chunks(pair, spec, plan, ranges), spec))
-    chunks = _combine_pieces(pieces, spec).join(plan, "chunk_idx", "left")
-    return ChunkComparison(chunks, _page_differences(pieces))
-
-
-def _place_in_chunks(
-    pair: TablePair, spec: CompareSpec, plan: DataFrame, ranges: KeyRanges
-) -> DataFrame:
-    """Every paired key, once for each chunk that holds it."""
-    *prefix, last = spec.working_key
-
-    def chunk_end(bound: str, edge: int, weight: str) -> DataFrame:
-        position = [*prefix, F.col(bound).alias(last), F.lit(edge).alias(EDGE)]
-        return plan.select(*position, F.lit(1).alias(weight))
-
-    rows = hashed_rows(pair, spec, F.lit(AMONG).alias(EDGE))
-    order = ranges.key_type.names
-    scan = running_totals(
-        stack(rows, chunk_end("lower", BEFORE, "_opens"), chunk_end("upper", AFTER, "_closes")),
-        order,
-        {"_opened": "_opens", "_closed": "_closes"},
-        merge=[*pairing(spec), *totals("_opens", "_closes")],
-        ranges=ranges,
-    )
-    outside = "array(greatest(_opened, 1))" if spec.coverage == "full" else "NULL"
-    holders = F.expr(f"explode(IF(_closed < _opened, sequence(_closed + 1, _opened), {outside}))")
-    position = F.row_number().over(Window.partitionBy(RANGE).orderBy(*order))
-    return (
-        scan.rows.withColumn("_position", position)
-        .where(F.col(EDGE) == AMONG)
-        .withColumn("chunk_idx", holders)
+    rounds = cut_rounds(hashed_rows(pair, spec), spec, merge=pairing(spec))
+    pieces = number_across_ranges(materialize(_gather_pieces(rounds, spec)), rounds, spec)
+    whole, partial = pieces.where("NOT _at_border"), pieces.where("_at_border")
+    combined = materialize(_combine_pieces(partial.drop("entries")))
+    chunks = whole.select(*_CHUNK).union(combined.where("_is_first").select(*_CHUNK))
+    pages = whole.select(*_CHUNK, "entries").union(_paged_entries(partial, combined))
+    return ChunkComparison(
+        _judge(chunks, rounds, spec),
+        _judge(pages, rounds, spec, ["sort_array(entries) AS entries"]).where("NOT is_match"),
     )
 
 
-def _gather_pieces(rows: DataFrame, spec: CompareSpec) -> DataFrame:
+def _gather_pieces(rounds: Rounds, spec: CompareSpec) -> DataFrame:
     """Sum up runs of at most ``PIECE_ROWS`` keys of a chunk, in the task that sorted them.
 
-    A piece's hashes follow a comma unless they are the chunk's first, which is not known yet,
-    so the piece keeps its CRC both ways.
+    Only a piece that touches a border can be part of a larger chunk. There its hashes follow a
+    comma unless they are the chunk's first, which is not known yet, so it keeps both CRCs.
     """
+    in_order = rounds.ranges.window
+    positioned = rounds.rows.withColumns(
+        {
+            "_position": F.row_number().over(in_order) - 1,
+            "_is_last": F.lead(RANGE).over(in_order).isNull(),
+        }
+    )
     listed_hash = F.coalesce("hash_src", "hash_tgt").alias("row_hash")
     entry = F.struct(F.struct(*spec.keys).alias("key"), "op", listed_hash)
-    pieces = rows.groupBy(RANGE, "chunk_idx", F.expr(f"_position div {PIECE_ROWS} AS piece")).agg(
-        F.sum("source_rows").alias("rowcnt_src"),
-        F.sum("target_rows").alias("rowcnt_tgt"),
-        F.expr("sort_array(collect_list(struct(_position, hash_src, hash_tgt))) AS hashes"),
-        F.collect_list(F.when(F.isnotnull("op"), entry)).alias("entries"),
+    pieces = (
+        place_in_chunks(rounds._replace(rows=positioned), spec)
+        .withColumn("_piece", F.expr(f"_position div {PIECE_ROWS}"))
+        .groupBy(*_PIECE)
+        .agg(
+            F.expr("max(round_no) AS round_no"),
+            F.expr(f"min(IF(_opens_round, `{spec.working_key[-1]}`, NULL)) AS lower"),
+            F.max(F.when(F.col("source_rows") > 0, F.struct(*spec.working_key))).alias("upper"),
+            F.expr("sum(source_rows) AS rowcnt_src"),
+            F.expr("sum(target_rows) AS rowcnt_tgt"),
+            F.expr("sort_array(collect_list(struct(_position, hash_src, hash_tgt))) AS hashes"),
+            F.collect_list(F.when(F.isnotnull("op"), entry)).alias("entries"),
+            F.expr(f"bool_or(_is_last OR (_position + 1) % {PIECE_ROWS} <= 1) AS _at_border"),
+            *totals("_ends_group"),
+        )
     )
     texts = [f"array_join(CAST(hashes.hash_{s} AS array<string>), ',') AS text_{s}" for s in SIDES]
     checksums = [
         checksum
         for s in SIDES
         for checksum in (
-            f"crc32(text_{s}) AS crc_first_{s}",
-            f"IF(text_{s} = '', 0, crc32(',' || text_{s})) AS crc_later_{s}",
-            f"IF(text_{s} = '', 0, octet_length(text_{s}) + 1) AS bytes_{s}",
+            f"crc32(text_{s}) AS hash_{s}",
+            f"IF(_at_border AND text_{s} <> '', crc32(',' || text_{s}), 0) AS later_hash_{s}",
+            f"IF(_at_border AND text_{s} <> '', octet_length(text_{s}) + 1, 0) AS bytes_{s}",
         )
     ]
-    pieces = pieces.selectExpr("*", *texts).selectExpr("*", *checksums)
-    return pieces.drop("hashes", "text_src", "text_tgt")
+    return (
+        pieces.selectExpr("*", *texts)
+        .selectExpr("*", "bigint(size(entries)) AS differing_keys", *checksums)
+        .drop("hashes", "text_src", "text_tgt")
+    )
 
 
-def _combine_pieces(pieces: DataFrame, spec: CompareSpec) -> DataFrame:
-    in_order = Window.partitionBy("chunk_idx").orderBy(RANGE, "piece")
+def _combine_pieces(pieces: DataFrame) -> DataFrame:
+    """Give each piece the figures of its whole chunk, and the ``_page`` that its entries go on."""
+    in_order = Window.partitionBy("chunk_idx").orderBy(RANGE, "_piece")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = {}
+    placed = {
+        "_is_first": F.row_number().over(in_order) == 1,
+        "_listed": F.sum("differing_keys").over(so_far),
+    }
+    figures = {"lower": F.min("lower"), "upper": F.max("upper")}
+    figures |= {count: F.sum(count) for count in ("rowcnt_src", "rowcnt_tgt", "differing_keys")}
     for s in SIDES:
         through = F.sum(f"bytes_{s}").over(so_far)
-        if_first = F.when(through == F.col(f"bytes_{s}"), F.col(f"crc_first_{s}"))
-        placed[f"crc_{s}"] = if_first.otherwise(F.col(f"crc_later_{s}"))
+        if_first = F.when(through == F.col(f"bytes_{s}"), F.col(f"hash_{s}"))
+        placed[f"crc_{s}"] = if_first.otherwise(F.col(f"later_hash_{s}"))
         placed[f"after_{s}"] = F.sum(f"bytes_{s}").over(whole) - through
-
-    is_match = "rowcnt_src = rowcnt_tgt AND hash_src = hash_tgt"
-    if spec.match_on == "values":
-        is_match += " AND differing = 0"
+        figures[f"hash_{s}"] = F.bit_xor(advance_crc(f"crc_{s}", f"after_{s}"))
     return (
-        pieces.withColumn("differing", F.size("entries"))
-        .withColumns(placed)
-        .groupBy("chunk_idx")
-        .agg(
-            *totals("rowcnt_src", "rowcnt_tgt", "differing"),
-            *(F.bit_xor(advance_crc(f"crc_{s}", f"after_{s}")).alias(f"hash_{s}") for s in SIDES),
-        )
-        .withColumn("is_match", F.expr(is_match))
-        .drop("differing")
+        pieces.withColumns(placed)
+        .withColumns({name: figure.over(whole) for name, figure in figures.items()})
+        .withColumn("_page", F.expr(f"greatest(_listed - 1, 0) div {PIECE_ROWS}"))
     )
 
 
-def _page_differences(pieces: DataFrame) -> DataFrame:
-    """Join the entries of a chunk's pieces into lists of under twice ``PIECE_ROWS``."""
-    listed = F.sum(F.size("entries")).over(Window.partitionBy("chunk_idx").orderBy(RANGE, "piece"))
+def _paged_entries(pieces: DataFrame, combined: DataFrame) -> DataFrame:
+    """The entries of a chunk's pieces, in lists of under twice ``PIECE_ROWS``."""
     return (
-        pieces.where("size(entries) > 0")
-        .withColumn("listed", listed)
-        .groupBy("chunk_idx", F.expr(f"(listed - 1) div {PIECE_ROWS}"))
-        .agg(F.sort_array(F.flatten(F.collect_list("entries"))).alias("entries"))
-        .select("chunk_idx", "entries")
+        combined.join(pieces.select(*_PIECE, "entries"), _PIECE)
+        .groupBy(*_CHUNK, "_page")
+        .agg(F.flatten(F.collect_list("entries")).alias("entries"))
+        .drop("_page")
+    )
+
+
+def _judge(
+    chunks: DataFrame, rounds: Rounds, spec: CompareSpec, carried: Sequence[str] = ()
+) -> DataFrame:
+    """Spell the chunks' bounds out and add ``is_match``."""
+    *prefix, last = spec.working_key
+    is_match = "rowcnt_src = rowcnt_tgt AND hash_src = hash_tgt"
+    if spec.match_on == "values":
+        is_match += " AND differing_keys = 0"
+    judged = chunks.selectExpr(
+        *(f"upper.`{last}` AS upper" if column == "upper" else column for column in _CHUNK),
+        *(f"upper.`{column}` AS `{column}`" for column in prefix),
+        f"{is_match} AS is_match",
+        *carried,
     )
+    return stretch_to_boundaries(judged, rounds, spec)

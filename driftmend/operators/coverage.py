@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftmend.frames import literal_rows, stack, total
+from driftmend.joins import salted_join
 from driftmend.operators.diff import pair_keys_in_order
 from driftmend.plans.chunks import gap_free_chunk
 from driftmend.plans.ordering import KeyRanges, running_totals
-from driftmend.skew import salted_join
 from driftmend.spec import CompareSpec, TablePair
 
 

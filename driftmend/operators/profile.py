@@ -4,6 +4,7 @@ Files declare no primary key, and a copy may have lost its own, so keys are test
 """
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from driftmend.frames import literal_rows, stack, total
 from driftmend.functions.hashes import fingerprint
 from driftmend.functions.keys import key_is_complete
 from driftmend.functions.text import value_text
-from driftmend.spec import MIN_CHUNK_SIZE
+from driftmend.spec import MIN_CHUNK_SIZE, CompareSpec
 
 
 def require_key(table: DataFrame, keys: Sequence[str], name: str) -> None:
@@ -31,6 +32,12 @@ def largest_group(table: DataFrame, columns: Sequence[str]) -> int:
     return table.groupBy(*columns).count().agg(F.zeroifnull(F.max("count"))).first()[0]
 
 
+def with_room_for_ties(spec: CompareSpec, source: DataFrame) -> CompareSpec:
+    """The spec with its chunk size raised, if need be, above the largest group of tied rows."""
+    tied = largest_group(spec.restrict(source), spec.working_key)
+    return replace(spec, chunk_size=max(spec.chunk_size, tied + 1))
+
+
 def key_span(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row: ``row_count``, and ``first_key`` and ``last_key`` written as boundaries."""
     key = F.when(key_is_complete(keys), F.struct(*keys))

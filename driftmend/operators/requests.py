@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from driftmend.frames import stack, totals
 from driftmend.functions.parsing import parse_int, parse_time, parse_wall_clock
+from driftmend.joins import salted_join
 from driftmend.operators.cells import changed_columns
 from driftmend.plans.intervals import chunk_ends, totals_in_ranges
-from driftmend.skew import salted_join
 from driftmend.sources.workspace import materialize
 from driftmend.spec import (
     DEFAULT_CHUNK_SIZE,

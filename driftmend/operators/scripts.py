@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from driftmend.frames import stack
 from driftmend.functions.literals import sql_name, sql_row
+from driftmend.joins import salted_join
 from driftmend.plans.ordering import rank_within
-from driftmend.skew import salted_join
 from driftmend.sources.reports import listed_keys
 from driftmend.sources.workspace import materialize
 from driftmend.spec import DELETE, INSERT, OPS, UPDATE, chosen_ops

@@ -17,8 +17,7 @@ from driftmend.frames import literal_rows
 from driftmend.sources.workspace import materialize
 
 # How many consecutive node numbers one task handles; a link takes 16 bytes.
-MIN_BLOCK_SPAN = 1 << 16
-MAX_BLOCK_SPAN = 1 << 21
+BLOCK_SPAN = 1 << 21
 
 
 def follow_chain(links: DataFrame, size: int, reach: int, max_length: int) -> DataFrame:
@@ -31,9 +30,7 @@ def follow_chain(links: DataFrame, size: int, reach: int, max_length: int) -> Da
         reach: How far a link leads at most.
         max_length: How many nodes the chain has at most.
     """
-    spark = links.sparkSession
-    per_core = math.ceil(size / spark.sparkContext.defaultParallelism)
-    span = min(max(per_core, MIN_BLOCK_SPAN), MAX_BLOCK_SPAN)
+    spark, span = links.sparkSession, BLOCK_SPAN
     block = F.expr(f"(node - 1) div {span}")
 
     # Nested functions are pickled by value, so executors need not have this package installed.

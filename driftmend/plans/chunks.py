@@ -1,47 +1,26 @@
-"""Chunk plans: the key ranges in which a table is compared and reported.
+"""Chunks: the key ranges in which a table is compared and reported.
 
-The source is cut into *rounds* of ``chunk_size`` rows along the working key. Both ends of a
-round are inclusive and each round starts at the key where the one before ended, so a reported
-upper boundary is always a valid place to resume. A round is split further into *chunks*, one
-per value of the working key's leading columns, so that a chunk is always "these leading
-values, and the last column between two bounds": a range that an index serves directly.
+A round (see ``driftmend.plans.rounds``) is split into one chunk per *group*, a value of the
+working key's leading columns. A chunk is thus always "these leading values, and the last column
+between two bounds": a range that a database index serves directly.
+
+Each new round and each new group starts a chunk, so a chunk's number is its round's plus the
+number of groups that ended before it.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftmend.errors import OptionError
-from driftmend.frames import stack, totals
+from driftmend.frames import totals
 from driftmend.functions.keys import key_between
 from driftmend.functions.parsing import boundary_literal
-from driftmend.plans.chains import follow_chain
-from driftmend.plans.ordering import KeyRanges, rank_rows, running_totals
+from driftmend.plans.ordering import RANGE, offset_of_range
+from driftmend.plans.rounds import Rounds, source_rounds
 from driftmend.sources.workspace import materialize
 from driftmend.spec import CompareSpec
 
-# Ranks per window when looking up the group of tied rows that holds a rank.
-RANK_LOOKUP_SPAN = 1 << 14
-
-
-class _Rounds(NamedTuple):
-    """Each distinct working key, once per round that holds it.
-
-    ``members`` has the working key, ``row_count``, ``round_no`` and ``opens_round``.
-    """
-
-    members: DataFrame
-    last_round: int
-    chunk_size: int
-    ranges: KeyRanges
-
-
-def round_count(rows: int, chunk_size: int) -> int:
-    """How many rounds cover that many rows with distinct working keys."""
-    return min(rows, 1) if rows < 2 else (rows - 2) // (chunk_size - 1) + 1
-
 
 def gap_free_chunk(source_rank: str, chunk_size: int | str) -> Column:
     """The number of a key's chunk, where chunks neither overlap nor leave gaps.
@@ -52,8 +31,8 @@ def gap_free_chunk(source_rank: str, chunk_size: int | str) -> Column:
     return F.expr(f"greatest({source_rank} - 1, 0) div {chunk_size} + 1")
 
 
-def plan_chunks(source: DataFrame, spec: CompareSpec, ranges: KeyRanges | None = None) -> DataFrame:
-    """Cut the source into chunks, sorting in the given ``ranges`` of the working key, if any.
+def plan_chunks(source: DataFrame, spec: CompareSpec) -> DataFrame:
+    """Cut the source into chunks, without comparing anything.
 
     Returns ``chunk_idx``, ``round_no``, the leading working key columns, the ``lower`` and
     ``upper`` end of the last one, and ``row_count``. ``lower`` is null, meaning unbounded,
@@ -62,137 +41,101 @@ def plan_chunks(source: DataFrame, spec: CompareSpec, ranges: KeyRanges | None =
     Raises ``OptionError`` unless the chunk size exceeds the largest group of tied rows.
     """
     *prefix, last = spec.working_key
-    rounds = _cut_rounds(source, spec, ranges, grow=False)
-    chunks = rounds.members.groupBy("round_no", *prefix).agg(
-        F.min(F.when(F.col("opens_round"), F.col(last))).alias("lower"),
-        F.max(last).alias(last),
-        *totals("row_count"),
+    chunk = ["chunk_idx", "round_no", *prefix]
+    extent = [F.min("lower").alias("lower"), F.max("upper").alias("upper"), *totals("row_count")]
+    rounds = source_rounds(source, spec)
+    parts = place_in_chunks(rounds, spec).withColumns(
+        {
+            "lower": F.when(F.col("_opens_round"), F.col(last)),
+            "upper": F.col(last),
+            "row_count": F.col("source_rows"),
+        }
     )
     if prefix:
-        order = [*spec.working_key, "round_no"]
-        chunks = rank_rows(materialize(chunks), order, "chunk_idx", ranges=rounds.ranges).rows
+        parts = parts.groupBy(RANGE, *chunk).agg(*extent, *totals("_ends_group"))
+        parts = number_across_ranges(materialize(parts), rounds, spec)
+    return stretch_to_boundaries(parts.groupBy(*chunk).agg(*extent), rounds, spec)
+
+
+def place_in_chunks(rounds: Rounds, spec: CompareSpec) -> DataFrame:
+    """Each row of ``rounds`` once per chunk that holds it, without another shuffle.
+
+    ``chunk_idx`` counts only the groups that end in the row's own range. Aggregate the rows by
+    range and chunk, summing ``_ends_group``, and ``number_across_ranges`` completes it.
+    """
+    prefix = spec.working_key[:-1]
+    if prefix:
+        rows = _mark_groups(rounds, prefix)
     else:
-        chunks = chunks.withColumn("chunk_idx", F.col("round_no"))
-    chunks = _stretch_to_boundaries(chunks, spec, rounds.last_round)
-    return chunks.select("chunk_idx", "round_no", *prefix, "lower", "upper", "row_count")
+        whole_table = [f"{rounds.last_round > 0} AS _has_group", "0 AS _ends_group", "0 AS _ended"]
+        rows = rounds.rows.selectExpr("*", *whole_table)
+    if spec.coverage == "source":
+        covered = F.expr("NOT _behind" if spec.lower else "NOT _behind AND _reached > 0")
+        if spec.upper:
+            covered |= F.col("_has_group") & _in_group_of(spec.upper, rows, prefix)
+        rows = rows.where(covered)
+    numbers = {"chunk_idx": "round_no + _ended", "_ends_group": "IF(_repeat = 0, _ends_group, 0)"}
+    members = rounds._replace(rows=rows).members()
+    return members.withColumns({name: F.expr(value) for name, value in numbers.items()})
+
+
+def _mark_groups(rounds: Rounds, prefix: Sequence[str]) -> DataFrame:
+    """Set each row against the last source key of its group.
+
+    A task sees that key itself unless a split cuts through the group. Those groups, at most one
+    per range, have their ends looked up and broadcast, so a huge group stays spread over tasks.
+    """
+    last, *others = rounds.ranges.key_type.names[len(prefix) :]
+    key = F.struct(last, *others)
+    source_key = F.when(F.col("source_rows") > 0, key)
+    splits = rounds.ranges.split_keys(rounds.rows.sparkSession)
+    far_ends = (
+        rounds.source_keys.join(F.broadcast(splits), list(prefix), "left_semi")
+        .groupBy(*prefix)
+        .agg(F.max(source_key).alias("_far_end"))
+    )
+    near_end = F.max(source_key).over(Window.partitionBy(RANGE, *prefix))
+    # From a group's last source key until the next group begins, rows stay in its last chunk.
+    still_open = F.coalesce(key >= F.col("_end"), F.col("_reached") > 0).cast("int")
+    so_far = rounds.ranges.window.rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        rounds.rows.join(F.broadcast(far_ends), list(prefix), "left")
+        .withColumn("_end", F.coalesce("_far_end", near_end))
+        .withColumns(
+            {
+                "_has_group": F.isnotnull("_end"),
+                "_behind": F.expr(f"_end IS NULL OR `{last}` > _end.`{last}`"),
+                "_ends_group": F.when(source_key == F.col("_end"), 1).otherwise(0),
+            }
+        )
+        .withColumn("_ended", F.sum("_ends_group").over(so_far) - still_open)
+    )
 
 
-def _stretch_to_boundaries(chunks: DataFrame, spec: CompareSpec, last_round: int) -> DataFrame:
+def number_across_ranges(parts: DataFrame, rounds: Rounds, spec: CompareSpec) -> DataFrame:
+    """Add the groups that end in earlier ranges to the ``chunk_idx`` of materialized ``parts``."""
+    if len(spec.working_key) == 1:
+        return parts
+    ended = rounds.ranges.offsets(parts, ["_ends_group"])["_ends_group"]
+    return parts.withColumn("chunk_idx", F.col("chunk_idx") + offset_of_range(ended))
+
+
+def stretch_to_boundaries(chunks: DataFrame, rounds: Rounds, spec: CompareSpec) -> DataFrame:
     """Let the outer chunks reach the spec's boundaries, which need not exist in the source."""
     *prefix, last = spec.working_key
 
     def last_value(boundary: Sequence) -> Column:
-        same_prefix = key_between(chunks.schema, prefix, boundary[:-1], boundary[:-1])
-        return F.when(same_prefix, boundary_literal(boundary[-1], chunks.schema[last]))
+        value = boundary_literal(boundary[-1], rounds.ranges.key_type[last])
+        return F.when(_in_group_of(boundary, chunks, prefix), value)
 
-    chunks = chunks.withColumn("upper", F.col(last))
     if spec.lower:
         stretched = F.when(F.col("round_no") == 1, last_value(spec.lower))
         chunks = chunks.withColumn("lower", stretched.otherwise(F.col("lower")))
     if spec.upper:
-        stretched = F.when(F.col("round_no") == last_round, last_value(spec.upper))
+        stretched = F.when(F.col("round_no") == rounds.last_round, last_value(spec.upper))
         chunks = chunks.withColumn("upper", F.coalesce(stretched, "upper"))
     return chunks
 
 
-def plan_rounds(source: DataFrame, spec: CompareSpec) -> DataFrame:
-    """Cut the source into rounds, raising the chunk size as far as tied keys require.
-
-    Returns ``round_no``, the ``chunk_size`` used, the working keys ``lower`` and ``upper`` as
-    structs, and ``row_count``, which ties at the upper end can lift above the chunk size.
-    """
-    rounds = _cut_rounds(source, spec, ranges=None, grow=True)
-    key = F.struct(*spec.working_key)
-    return rounds.members.groupBy("round_no").agg(
-        F.lit(rounds.chunk_size).cast("bigint").alias("chunk_size"),
-        F.min(key).alias("lower"),
-        F.max(key).alias("upper"),
-        *totals("row_count"),
-    )
-
-
-def _cut_rounds(
-    source: DataFrame, spec: CompareSpec, ranges: KeyRanges | None, grow: bool
-) -> _Rounds:
-    keys = spec.restrict(source).select(*spec.working_key)
-    if spec.tie_breakers:
-        return _tied_rounds(keys, spec.chunk_size, ranges, grow)
-    return _distinct_rounds(keys, spec.chunk_size, ranges)
-
-
-def _distinct_rounds(keys: DataFrame, chunk_size: int, ranges: KeyRanges | None) -> _Rounds:
-    """Without ties, every (chunk_size - 1)th key is a boundary, so ranks say it all."""
-    scan = rank_rows(keys, keys.columns, "_rank", ranges=ranges)
-    marked = scan.rows.withColumns(
-        {
-            "row_count": F.lit(1),
-            "is_boundary": F.expr(f"int((_rank - 1) % {chunk_size - 1} = 0)"),
-            "boundaries": F.expr(f"(_rank - 1) div {chunk_size - 1} + 1"),
-        }
-    )
-    count = round_count(scan.grand_totals["_rank"], chunk_size)
-    return _Rounds(_spread_over_rounds(marked, count), count, chunk_size, scan.ranges)
-
-
-def _tied_rounds(keys: DataFrame, chunk_size: int, ranges: KeyRanges | None, grow: bool) -> _Rounds:
-    """With ties, a round starts at the first row of the group in which the last one ended."""
-    order = keys.columns
-    groups = materialize(keys.groupBy(*order).agg(F.count("*").alias("row_count")))
-    group_count, largest = groups.agg(F.count("*"), F.zeroifnull(F.max("row_count"))).first()
-    if chunk_size <= largest and not grow:
-        raise OptionError(
-            f"chunk size {chunk_size} must exceed the {largest} rows that share one value of "
-            f"({', '.join(order)})"
-        )
-    chunk_size = max(chunk_size, largest + 1)
-
-    ranges = ranges or KeyRanges.sample(groups, order, size=group_count)
-    scan = running_totals(groups, order, {"last_rank": "row_count"}, ranges=ranges)
-    size = scan.grand_totals["last_rank"]
-    ranked = materialize(scan.rows.withColumn("node", F.expr("last_rank - row_count + 1")))
-    # Two rounds in a row advance by at least chunk_size rows, which bounds the chain's length.
-    chain = follow_chain(
-        _round_links(ranked, size, chunk_size), size, chunk_size, 2 * (size // chunk_size + 2)
-    )
-    boundaries = ranked.join(chain, "node", "left_semi").select(*order)
-    scan = running_totals(
-        stack(groups, materialize(boundaries).withColumn("is_boundary", F.lit(1))),
-        order,
-        {"boundaries": "is_boundary"},
-        merge=totals("row_count", "is_boundary"),
-        ranges=ranges,
-    )
-    count = max(scan.grand_totals["boundaries"] - 1, 1)
-    return _Rounds(_spread_over_rounds(scan.rows, count), count, chunk_size, ranges)
-
-
-def _round_links(ranked: DataFrame, size: int, chunk_size: int) -> DataFrame:
-    """For every group, the group in which a round that starts there would end.
-
-    A group is named by its first rank, ``node``. The last group's successor lies past the end.
-    """
-    span = RANK_LOOKUP_SPAN
-    holders = ranked.selectExpr(
-        f"explode(sequence(node div {span}, last_rank div {span})) AS block",
-        "node AS rank",
-        "node AS holder",
-    )
-    ends = ranked.selectExpr("node", f"least(node + {chunk_size - 1}, {size}) AS rank")
-    ends = ends.withColumn("block", F.expr(f"rank div {span}"))
-    holder = F.max("holder").over(Window.partitionBy("block").orderBy("rank"))
-    return (
-        stack(holders, ends)
-        .withColumn("holder", holder)
-        .where("node IS NOT NULL")
-        .selectExpr("node", f"IF(holder > node, holder, {size + 1}) AS successor")
-    )
-
-
-def _spread_over_rounds(marked: DataFrame, count: int) -> DataFrame:
-    """A key is in the round of the last boundary so far; a boundary also ends the round before."""
-    rounds = F.expr("sequence(boundaries - is_boundary, boundaries)")
-    return (
-        marked.withColumn("round_no", F.explode(rounds))
-        .where(f"round_no BETWEEN 1 AND {count}")
-        .withColumn("opens_round", F.expr("is_boundary = 1 AND round_no = boundaries"))
-    )
+def _in_group_of(boundary: Sequence, rows: DataFrame, prefix: Sequence[str]) -> Column:
+    return key_between(rows.schema, prefix, boundary[:-1], boundary[:-1])

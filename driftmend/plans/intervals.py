@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftmend.frames import stack, total
+from driftmend.joins import salted_join
 from driftmend.plans.ordering import running_totals
 from driftmend.sources.workspace import materialize
 
@@ -74,10 +75,9 @@ def chunk_ends(table: DataFrame, starts: DataFrame, key: str) -> DataFrame:
     scan = running_totals(rows, [key, EDGE, *starts.columns], {"_rank": "_rows"})
     ranked = materialize(scan.rows)
     keys = ranked.where(F.col(EDGE) == AMONG).select("_rank", F.col(key).alias("upper"))
-    return (
+    last_ranks = (
         ranked.where(F.col(EDGE) == BEFORE)
         .withColumn("row_count", F.expr(f"least(size, {scan.grand_totals['_rank']} - _rank)"))
         .withColumn("_rank", F.expr("IF(row_count > 0, _rank + row_count, NULL)"))
-        .join(keys, "_rank", "left")
-        .select(*starts.columns, "row_count", "upper")
     )
+    return salted_join(last_ranks, keys, ["_rank"]).select(*starts.columns, "row_count", "upper")

@@ -8,11 +8,11 @@ the total of the ranges before it. Splits and offsets are constants of the plan,
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,13 +74,18 @@ class KeyRanges:
         """The number of ranges."""
         return len(self.splits) + 1
 
+    @property
+    def window(self) -> WindowSpec:
+        """The rows of each range in key order."""
+        return Window.partitionBy(RANGE).orderBy(*self.key_type.names)
+
     def constant(self, splits: Sequence[str]) -> Column:
         """Some of the splits as a constant array of keys."""
         return F.from_json(F.lit(f"[{','.join(splits)}]"), T.ArrayType(self.key_type), JSON_TIMES)
 
-    def leading(self, length: int) -> Self:
-        """Nearly the same ranges, for rows that have only the first ``length`` columns."""
-        return replace(self, key_type=self.key_type[:length])
+    def split_keys(self, spark: SparkSession) -> DataFrame:
+        """The splits as rows: fewer than ``MAX_RANGES``, so they may be broadcast."""
+        return spark.range(0, 1, numPartitions=1).select(F.inline(self.constant(self.splits)))
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's range number, by a binary search unrolled so that it is compiled.
@@ -106,6 +111,11 @@ class KeyRanges:
         return {weight: [0, *accumulate(sums[weight])] for weight in weights}
 
 
+def offset_of_range(offsets: Sequence[int]) -> Column:
+    """The one of ``KeyRanges.offsets`` that belongs to a row's range."""
+    return F.expr(f"get(from_json('{list(offsets)}', 'array<bigint>'), {RANGE})")
+
+
 def _range_count(size: int, parallelism: int) -> int:
     to_fill_cores = min(parallelism, size // MIN_ROWS_PER_RANGE)
     return min(max(2, to_fill_cores, math.ceil(size / TARGET_ROWS_PER_RANGE)), MAX_RANGES)
@@ -144,13 +154,9 @@ def running_totals(
     rows = rows.repartitionById(ranges.count, RANGE)
     if merge:
         rows = rows.groupBy(RANGE, *order).agg(*merge)
-    sort_order = ", ".join(f"`{column}`" for column in order)
-    so_far = f"PARTITION BY {RANGE} ORDER BY {sort_order} ROWS UNBOUNDED PRECEDING"
+    so_far = Window.partitionBy(RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = {
-        name: F.expr(f"""
-            get(from_json('{offsets[weight]}', 'array<bigint>'), {RANGE})
-            + sum(zeroifnull({weight})) OVER ({so_far})
-        """)
+        name: offset_of_range(offsets[weight]) + F.expr(f"sum(zeroifnull({weight}))").over(so_far)
         for name, weight in weights.items()
     }
     grand_totals = {name: offsets[weight][-1] for name, weight in weights.items()}

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftmend.operators import coverage, profile
 from driftmend.operators.requests import first_chunks
-from driftmend.plans.chunks import plan_chunks, plan_rounds
+from driftmend.plans.chunks import plan_chunks
+from driftmend.plans.rounds import plan_rounds
 from driftmend.queries.staff import EMPLOYEES, PAYROLL, TITLES, load, load_pair
 
 
@@ -25,10 +26,11 @@ def chunk_plan_reordered_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chunk_plan_tied_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rounds of titles cut by (title, from_date), a working key in which many rows tie."""
-    plan = plan_rounds(load(spark, data_dir, "titles_src"), replace(TITLES, key_sequence=[2, 3]))
-    return plan.selectExpr(
+    source = load(spark, data_dir, "titles_src")
+    spec = profile.with_room_for_ties(replace(TITLES, key_sequence=[2, 3]), source)
+    return plan_rounds(source, spec).selectExpr(
         "round_no",
-        "chunk_size",
+        f"bigint({spec.chunk_size}) AS chunk_size",
         "lower.title AS lower_title",
         "lower.from_date AS lower_date",
         "upper.title AS upper_title",

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from driftmend.jobs.compare import compare_tables, reported_differences, resume_comparison
 from driftmend.jobs.database import compare_database, report_differences
-from driftmend.operators.profile import largest_group
+from driftmend.operators.profile import with_room_for_ties
 from driftmend.operators.requests import answer_requests
-from driftmend.plans.chunks import round_count
+from driftmend.plans.rounds import round_count
 from driftmend.queries.staff import (
     COURIERS_TO_LOADERS,
     EMPLOYEES,
@@ -64,10 +64,8 @@ def diff_job_key_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The job refuses chunks that one group of tied rows would fill, so the size follows the data.
     """
-    pair, spec = load_pair(spark, data_dir, "titles"), COURIERS_TO_LOADERS
-    tied = largest_group(spec.restrict(pair.source), spec.working_key)
-    spec = replace(spec, chunk_size=max(spec.chunk_size, tied + 1))
-    output = new_folder(spark, "compare-titles")
+    pair, output = load_pair(spark, data_dir, "titles"), new_folder(spark, "compare-titles")
+    spec = with_room_for_ties(COURIERS_TO_LOADERS, pair.source)
     compare_tables(pair, spec, output)
     return reported_differences(pair, spec, output).select(*spec.keys, "op", "row_hash")
 

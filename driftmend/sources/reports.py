@@ -60,7 +60,7 @@ _STRICT_JSON = {
 
 def write_reports(
     chunks: DataFrame,
-    differences: DataFrame,
+    mismatches: DataFrame,
     pair: TablePair,
     spec: CompareSpec,
     output: str,
@@ -71,9 +71,8 @@ def write_reports(
     The chunk report goes last, so a reported chunk always has its row-level line.
     """
     fields = _chunk_fields(chunks, pair, spec)
-    mismatching = chunks.where("NOT is_match").join(differences, "chunk_idx", "left")
     records = {
-        ROWLEVEL: mismatching.select(*fields, _diff_field(differences).alias("diff")),
+        ROWLEVEL: mismatches.select(*fields, _diff_field(mismatches).alias("diff")),
         CHUNK: chunks.select(*fields),
     }
     for report, lines in records.items():
@@ -115,9 +114,9 @@ def _chunk_fields(chunks: DataFrame, pair: TablePair, spec: CompareSpec) -> list
     return [values.get(name, F.lit("")).alias(name) for name in CHUNK_FIELDS]
 
 
-def _diff_field(differences: DataFrame) -> Column:
+def _diff_field(mismatches: DataFrame) -> Column:
     """A chunk's entries as one list per operation; an empty list is written as null."""
-    key_type = differences.schema["entries"].dataType.elementType["key"].dataType
+    key_type = mismatches.schema["entries"].dataType.elementType["key"].dataType
 
     def listing(entry: Column) -> Column:
         values = [key_value(entry["key"][field.name], field.dataType) for field in key_type]

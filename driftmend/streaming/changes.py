@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftmend.frames import latest
+from driftmend.joins import narrow_to_batch
 from driftmend.operators.diff import needed_op, row_diff
 from driftmend.sources.dumps import LOADED, parse_records
 from driftmend.sources.workspace import concurrently, write_table
 from driftmend.spec import DELETE, CompareSpec, TablePair
-from driftmend.streaming.job import StreamJob
+from driftmend.streaming.job import StreamJob, cached
 from driftmend.streaming.tables import UpsertTable
 
 
@@ -54,13 +55,13 @@ class LiveDiff(StreamJob):
         return stream.select(*self._keys, F.col("change_id").alias("last_change_id"), written)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        changes = latest(batch, self._keys, "last_change_id")
-        touched = self._target.join(changes, self._keys, "left_semi")
-        # A null op records that the key agrees now, which an older change must not undo.
-        revised = changes.join(touched, self._keys, "left").select(
-            *self._keys, needed_op("written", "held"), "last_change_id"
-        )
-        self._table.merge(revised, batch_id)
+        with cached(latest(batch, self._keys, "last_change_id")) as changes:
+            touched = narrow_to_batch(self._target, changes, self._keys)
+            # A null op records that the key agrees now, which an older change must not undo.
+            revised = changes.join(touched, self._keys, "left").select(
+                *self._keys, needed_op("written", "held"), "last_change_id"
+            )
+            self._table.merge(revised, batch_id)
 
     def result(self) -> DataFrame:
         return self._table.read().where("op IS NOT NULL")
@@ -88,11 +89,12 @@ class MergeDumps(StreamJob):
         is_valid = F.col("status") == LOADED
         valid = batch.where(is_valid).select(*self._schema.names, "dump_id", "record_no")
         invalid = batch.where(~is_valid).select("dump_id", "record_no", "status", "record")
-        concurrently(
-            self.spark,
-            lambda: self._table.merge(valid, batch_id),
-            lambda: write_table(invalid, f"{self.output}/quarantine", f"batch={batch_id}"),
-        )
+        with cached(batch):
+            concurrently(
+                self.spark,
+                lambda: self._table.merge(valid, batch_id),
+                lambda: write_table(invalid, f"{self.output}/quarantine", f"batch={batch_id}"),
+            )
 
     def result(self) -> DataFrame:
         return self._table.read().select(*self._schema.names, "dump_id")

@@ -1,7 +1,8 @@
 """What all streaming jobs share, and the replay of stored tables through one."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from itertools import accumulate, pairwise, product
 
@@ -48,6 +49,15 @@ class StreamJob(ABC):
         )
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch's rows while several actions read them; lost blocks are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def read_feed(
     spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int
 ) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from driftmend.functions.hashes import fingerprint
 from driftmend.functions.keys import key_is_complete
+from driftmend.joins import narrow_to_batch, salted_join
 from driftmend.operators.checksums import compare_group_checksums, group_checksums
 from driftmend.operators.diff import both_sides, needed_op
-from driftmend.skew import salted_join
 from driftmend.sources.workspace import write_table
-from driftmend.streaming.job import StreamJob
+from driftmend.streaming.job import StreamJob, cached
 from driftmend.streaming.tables import FoldedLog, UpsertTable, write_once
 
 
@@ -29,27 +29,28 @@ class CheckArrivals(StreamJob):
         self._keys = list(keys)
         self._carried = carried
         values = [column for column in source.columns if column not in keys]
-        self._print = F.array(*fingerprint(source.schema, values))
-        expected = source.select(*keys, self._print.alias("expected"))
+        self._print = fingerprint(source.schema, values)
+        expected = source.select(*keys, *self._print).toDF(*keys, "expected_a", "expected_b")
         self._expected = write_once(expected, output, "fingerprints")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*self._keys, *self._carried, self._print.alias("arrived"))
+        kept = [*self._keys, *self._carried]
+        return stream.select(*kept, *self._print).toDF(*kept, "arrived_a", "arrived_b")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         verdict = (
             F.when(~key_is_complete(self._keys), "null_key")
-            .when(F.isnull("expected"), "unknown_key")
-            .when(F.col("arrived") != F.col("expected"), "changed")
+            .when(F.isnull("expected_a"), "unknown_key")
+            .when(F.expr("arrived_a <> expected_a OR arrived_b <> expected_b"), "changed")
         )
-        # A small batch's keys are broadcast here, which spares the source a shuffle.
-        known = self._expected.join(batch.select(*self._keys).distinct(), self._keys, "left_semi")
-        flagged = (
-            salted_join(batch, known, self._keys)
-            .select(*self._keys, *self._carried, verdict.alias("verdict"))
-            .where("verdict IS NOT NULL")
-        )
-        write_table(flagged, f"{self.output}/flagged", f"batch={batch_id}")
+        with cached(batch):
+            known = narrow_to_batch(self._expected, batch, self._keys)
+            flagged = (
+                salted_join(batch, known, self._keys)
+                .select(*self._keys, *self._carried, verdict.alias("verdict"))
+                .where("verdict IS NOT NULL")
+            )
+            write_table(flagged, f"{self.output}/flagged", f"batch={batch_id}")
 
     def result(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.output}/flagged").drop("batch")

@@ -18,7 +18,8 @@ from driftmend import (
 )
 from driftmend.errors import KeyViolation, OptionError
 from driftmend.operators import chunk_compare
-from driftmend.plans import chunks
+from driftmend.plans import ordering, rounds
+from driftmend.plans.chunks import plan_chunks
 from driftmend.sources.reports import CHUNK_FIELDS
 from driftmend.sources.workspace import output_writer
 from tests.support import crc, frame, pair_of, rows_of, written_json
@@ -68,10 +69,19 @@ def chunks_by_looping(source: list, target: list, spec: CompareSpec) -> list[tup
     return [(index, *chunk) for index, chunk in enumerate(found, start=1)]
 
 
-@pytest.mark.parametrize(("sequence", "size"), [((), 2), ((3, 1, 2), 11), ((2, 3), 8), ((1,), 19)])
-def test_chunks_equal_those_of_a_loop(spark, output, monkeypatch, sequence, size):
+@pytest.fixture
+def many_borders(monkeypatch):
+    """Ranges and pieces so small that their borders cut through chunks, groups and ties."""
     monkeypatch.setattr(chunk_compare, "PIECE_ROWS", 4)
-    monkeypatch.setattr(chunks, "RANK_LOOKUP_SPAN", 5)
+    monkeypatch.setattr(rounds, "RANK_LOOKUP_SPAN", 5)
+    monkeypatch.setattr(ordering, "TARGET_ROWS_PER_RANGE", 20)
+
+
+CUTS = [((), 2), ((3, 1, 2), 11), ((2, 3), 8), ((1,), 19)]
+
+
+@pytest.mark.parametrize(("sequence", "size"), CUTS)
+def test_chunks_equal_those_of_a_loop(spark, output, many_borders, sequence, size):
     source, target = drifted_rows(size)
     spec = CompareSpec(KEYS, sequence, chunk_size=size, coverage="source", match_on="hash")
     result = compare_tables(pair_of(spark, SCHEMA, source, target), spec, output).chunks
@@ -79,6 +89,34 @@ def test_chunks_equal_those_of_a_loop(spark, output, monkeypatch, sequence, size
     assert found == chunks_by_looping(source, target, spec)
 
 
+@pytest.mark.parametrize(("sequence", "size"), CUTS)
+def test_full_coverage_adds_stray_rows_to_the_chunk_before(spark, many_borders, sequence, size):
+    source, target = drifted_rows(size)
+    source = [row for row in source if row[0] not in (-2, 1, 3) and row[1:3] != ("x", 5)]
+    pair = pair_of(spark, SCHEMA, source, target)
+    spec = CompareSpec(KEYS, sequence, chunk_size=size)
+    bounds = ["chunk_idx", *spec.working_key[:-1], "lower", "upper"]
+    plan = rows_of(plan_chunks(pair.source, spec), *bounds)
+
+    def holders(key: tuple) -> list[int]:
+        *group, last = (key[KEYS.index(column)] for column in spec.working_key)
+        begun = [
+            (index, chunk_group == group and last <= upper)
+            for index, *chunk_group, lower, upper in plan
+            if (chunk_group, last if lower is None else lower) <= (group, last)
+        ]
+        return [index for index, holds in begun if holds] or [begun[-1][0] if begun else 1]
+
+    chunks, mismatches = chunk_compare.compare_chunks(pair, spec)
+    assert rows_of(chunks, *bounds) == plan
+    listed = mismatches.selectExpr("chunk_idx", "inline(entries)")
+    assert rows_of(listed, "key.*", "op", "chunk_idx") == [
+        (*difference, index)
+        for difference in differences_of(source, target)
+        for index in holders(difference)
+    ]
+
+
 def test_reports_have_their_format_and_replace_earlier_ones(spark, output):
     big = 2**53 + 1
     source = [(1, "a"), (5, "b"), (big, "c")]

@@ -43,8 +43,7 @@ def test_ranks_start_again_in_every_group(spark):
 
 @pytest.mark.parametrize("reach", [5, 120], ids=["short links", "links that skip blocks"])
 def test_a_chain_is_followed_across_blocks(spark, monkeypatch, reach):
-    monkeypatch.setattr(chains, "MIN_BLOCK_SPAN", 50)
-    monkeypatch.setattr(chains, "MAX_BLOCK_SPAN", 50)
+    monkeypatch.setattr(chains, "BLOCK_SPAN", 50)
     chance, size = random.Random(reach), 450
     successors = {node: node + chance.randint(1, reach) for node in range(1, size + 1)}
     expected = [1]

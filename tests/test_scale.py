@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from driftmend import CompareSpec, TablePair, row_diff
 from driftmend.errors import OptionError
+from driftmend.joins import salted_join
 from driftmend.operators.apply import apply_deletes, apply_inserts, apply_updates
 from driftmend.operators.checksums import narrow_to_mismatches
 from driftmend.queries import chunking, differences, hashing
-from driftmend.skew import salted_join
 from driftmend.sources.workspace import shared_root
 from tests.support import rows_of, settings
 

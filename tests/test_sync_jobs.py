@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftmend import CompareSpec, TablePair, repair_copy, sync_tables, write_scripts
-from driftmend.errors import OptionError, VerificationError
+from driftmend.errors import KeyViolation, OptionError, VerificationError
 from driftmend.jobs.recovery import sync_in_phases
 from driftmend.jobs.staging import load_dumps, transfer_staging
-from driftmend.jobs.sync import verify_sync
+from driftmend.jobs.verify import verify_sync
 from driftmend.queries.sync_jobs import sync_script_job
 from driftmend.sources.workspace import write_table
 from tests.awkward_tables import report_line, write_awkward_tables
@@ -52,12 +52,33 @@ def test_updates_keep_the_columns_that_only_the_target_has(spark, output):
     assert rows_of(synced.target) == [(None, "new", 2), ("mine", "right", 3)]
 
 
-@pytest.mark.parametrize("target", [TARGET, SOURCE + SOURCE[:1]], ids=["differs", "repeats"])
+WRONG_TARGETS = {
+    "differs": TARGET,
+    "repeats": SOURCE + SOURCE[:1],
+    "repeats twice": SOURCE + SOURCE[:1] * 2,
+    "swaps values": [(1, "new"), (2, "same"), (3, "right")],
+    "is empty": [],
+}
+
+
+@pytest.mark.parametrize("target", WRONG_TARGETS.values(), ids=WRONG_TARGETS)
 def test_verification_fails_on_a_wrong_target(spark, target):
     with pytest.raises(VerificationError):
         verify_sync(pair_of(spark, SCHEMA, SOURCE, target), SPEC)
 
 
+def test_verification_excuses_only_the_given_keys(spark):
+    pair = pair_of(spark, SCHEMA, SOURCE, TARGET)
+    verify_sync(pair, SPEC, excused=spark.range(2, 5))
+    with pytest.raises(VerificationError, match="'id': 4, 'op': 'delete'"):
+        verify_sync(pair, SPEC, excused=spark.range(2, 4))
+
+
+def test_a_source_that_repeats_a_staged_key_fails_the_sync(spark, output):
+    with pytest.raises(KeyViolation, match="items holds 2 row"):
+        sync_tables(pair_of(spark, SCHEMA, [*SOURCE, (2, "again")], TARGET), SPEC, output)
+
+
 def test_a_repaired_copy_keeps_its_layout_and_holds_each_row_once(spark, output):
     copied = [(5, "same", 1), (6, "same", 1), (5, "right", 3), (5, "wrong", 3), (5, "lost", None)]
     target = frame(spark, "load int, value string, id int", copied)
