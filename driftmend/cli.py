@@ -1,12 +1,12 @@
-"""The command line: ``python -m driftmend compare | sync | script | transfer``.
+"""The command line: ``python -m driftmend check | compare | sync | script | transfer``.
 
 A side is a folder of Parquet tables, ``catalog:<database>`` in Spark's catalog, or the JDBC URL
 of a MySQL-compatible schema. Two servers are compared by checksums that they compute themselves.
 Their credentials come from ``DRIFTMEND_SOURCE_USER``, ``DRIFTMEND_SOURCE_PASSWORD`` and the same
 for ``TARGET``.
 
-The exit status is 0 on success, 1 if ``compare`` found differences, and 2 if a job was refused
-or failed its own check.
+The exit status is 0 on success, 1 if ``check`` or ``compare`` found differences, and 2 if a job
+was refused or failed its own verification.
 """
 
 import argparse
@@ -18,17 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftmend.errors import DriftmendError, OptionError
-from driftmend.frames import literal_rows
 from driftmend.jobs.compare import compare_tables, resume_comparison
-from driftmend.jobs.live import LiveTable, compare_live, sync_live
+from driftmend.jobs.live import compare_live, sync_live
 from driftmend.jobs.scripts import write_scripts
 from driftmend.jobs.staging import STAGED_OPS, staging_name, transfer_staging
 from driftmend.jobs.sync import sync_tables
+from driftmend.operators.catalog import definition_of
+from driftmend.operators.checksums import table_checksums
 from driftmend.operators.diff import op_counts
 from driftmend.operators.reports import progress_lines
 from driftmend.session import build_session
 from driftmend.sources.jdbc import Database
 from driftmend.sources.reports import CHUNK, ROWLEVEL, read_report
+from driftmend.sources.servers import LiveTable
 from driftmend.sources.workspace import exists, output_writer
 from driftmend.spec import DEFAULT_CHUNK_SIZE, OPS, CompareSpec, TablePair, chosen_ops
 
@@ -46,6 +48,15 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 2
 
 
+def _check(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Tell in one scan whether two tables hold the same rows."""
+    spec = _spec(spark, args)
+    found = table_checksums(_pair(spark, args, spec), spec).first()
+    verdict = "match" if found.is_match else "differ from"
+    print(f"{found.target_rows} target rows {verdict} {found.source_rows} source rows")
+    return 0 if found.is_match else 1
+
+
 def _compare(spark: SparkSession, args: argparse.Namespace) -> int:
     """Compare two tables chunk by chunk and write the chunk and row-level reports."""
     spec = _spec(spark, args)
@@ -55,7 +66,7 @@ def _compare(spark: SparkSession, args: argparse.Namespace) -> int:
         comparison = compare_live(*_live_tables(spark, args), spec, args.output)
     else:
         job = resume_comparison if args.resume else compare_tables
-        comparison = job(_pair(spark, args), spec, args.output, args.max_rounds)
+        comparison = job(_pair(spark, args, spec), spec, args.output, args.max_rounds)
     if comparison is None:
         print("nothing is left to compare")
         return 0
@@ -71,14 +82,11 @@ def _compare(spark: SparkSession, args: argparse.Namespace) -> int:
 def _sync(spark: SparkSession, args: argparse.Namespace) -> int:
     """Repair the target: on a server in place, otherwise as a new table in the output folder."""
     spec, ops = _spec(spark, args), chosen_ops(args.ops)
+    options = {"ops": ops, "keep_ignored": args.keep_ignored}
     if _is_live(args):
-        if args.keep_ignored:
-            raise OptionError("--keep-ignored is not available on servers")
-        differences = sync_live(*_live_tables(spark, args), spec, args.output, ops)
+        differences = sync_live(*_live_tables(spark, args), spec, args.output, **options)
     else:
-        pair = _pair(spark, args)
-        result = sync_tables(pair, spec, args.output, ops=ops, keep_ignored=args.keep_ignored)
-        differences = result.differences
+        _, differences = sync_tables(_pair(spark, args, spec), spec, args.output, **options)
     applied = differences.where(F.col("op").isin(ops)).agg(*op_counts()).first()
     print(", ".join(f"{count} {name}" for name, count in applied.asDict().items()))
     return 0
@@ -86,14 +94,10 @@ def _sync(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _script(spark: SparkSession, args: argparse.Namespace) -> int:
     """Turn a row-level report into SQL that repairs a MySQL-compatible target."""
-    definition = {
-        "table_name": args.table,
-        "columns": _open(spark, args.source, args.table, "SOURCE").columns,
-        "primary_key": _keys(spark, args, args.table),
-    }
-    schema = "table_name: string, columns: array<string>, primary_key: array<string>"
+    keys = _keys(spark, args, args.table)
+    definition = definition_of(_source_layout(spark, args), args.table, keys)
     lines = read_report(spark, args.rowlevel_file, ROWLEVEL)
-    write_scripts(lines, literal_rows(spark, [definition], schema), args.output, args.ops)
+    write_scripts(lines, definition, args.output, args.ops)
     print(f"the script is in {args.output}/scripts")
     return 0
 
@@ -137,41 +141,50 @@ def _keys(spark: SparkSession, args: argparse.Namespace, table: str) -> list[str
         return args.keys
     if not args.source.startswith(JDBC_PREFIX):
         raise OptionError("only a server knows its primary keys; give --keys")
-    return _database(spark, args.source, "SOURCE").primary_key(table)
+    return _live_table(spark, args.source, table, "SOURCE").primary_key()
 
 
 def _is_live(args: argparse.Namespace) -> bool:
     return args.source.startswith(JDBC_PREFIX) and args.target.startswith(JDBC_PREFIX)
 
 
-def _pair(spark: SparkSession, args: argparse.Namespace) -> TablePair:
+def _pair(spark: SparkSession, args: argparse.Namespace, spec: CompareSpec) -> TablePair:
     source_name, target_name = _table_names(args)
-    source = _open(spark, args.source, source_name, "SOURCE")
-    target = _open(spark, args.target, target_name, "TARGET")
+    source = _open(spark, args.source, source_name, "SOURCE", spec.keys)
+    target = _open(spark, args.target, target_name, "TARGET", spec.keys)
     return TablePair(source, target, source_name, target_name)
 
 
 def _live_tables(spark: SparkSession, args: argparse.Namespace) -> tuple[LiveTable, LiveTable]:
     source_name, target_name = _table_names(args)
     return (
-        LiveTable(_database(spark, args.source, "SOURCE"), source_name),
-        LiveTable(_database(spark, args.target, "TARGET"), target_name),
+        _live_table(spark, args.source, source_name, "SOURCE"),
+        _live_table(spark, args.target, target_name, "TARGET"),
     )
 
 
-def _open(spark: SparkSession, location: str, table: str, side: str) -> DataFrame:
+def _open(
+    spark: SparkSession, location: str, table: str, side: str, keys: Sequence[str] = ()
+) -> DataFrame:
     if location.startswith(JDBC_PREFIX):
-        return _database(spark, location, side).table(table)
+        live = _live_table(spark, location, table, side)
+        return live.scan(keys or live.primary_key())
     if location.startswith(CATALOG_PREFIX):
         return spark.table(f"{location.removeprefix(CATALOG_PREFIX)}.{table}")
     suffix = "" if exists(spark, f"{location}/{table}") else ".parquet"
     return spark.read.parquet(f"{location}/{table}{suffix}")
 
 
-def _database(spark: SparkSession, url: str, side: str) -> Database:
+def _source_layout(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.source.startswith(JDBC_PREFIX):
+        return _live_table(spark, args.source, args.table, "SOURCE").layout
+    return _open(spark, args.source, args.table, "SOURCE")
+
+
+def _live_table(spark: SparkSession, url: str, table: str, side: str) -> LiveTable:
     variables = {name: f"DRIFTMEND_{side}_{name.upper()}" for name in ("user", "password")}
     given = {name: os.environ[key] for name, key in variables.items() if key in os.environ}
-    return Database(spark, url, given)
+    return LiveTable(Database(spark, url, given), table)
 
 
 def _names(text: str) -> list[str]:
@@ -183,17 +196,18 @@ def _parser() -> argparse.ArgumentParser:
         "driftmend", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
     )
     commands = parser.add_subparsers(required=True)
-    handlers = {"compare": _compare, "sync": _sync, "script": _script, "transfer": _transfer}
-    for name, handler in handlers.items():
+    for handler in (_check, _compare, _sync, _script, _transfer):
+        name = handler.__name__.lstrip("_")
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         command.set_defaults(command=handler)
         command.add_argument("--source", required=True, help="where the source's tables are")
-        command.add_argument("-o", "--output", required=True, help="the folder to write to")
-    compare, sync, script, transfer = (commands.choices[name] for name in handlers)
+    check, compare, sync, script, transfer = commands.choices.values()
 
-    for command in (compare, sync):
+    for command in (check, compare, sync):
         _add_comparison_options(command)
-    for command in (compare, sync, script):
+    for command in (compare, sync, script, transfer):
+        command.add_argument("-o", "--output", required=True, help="the folder to write to")
+    for command in (check, compare, sync, script):
         command.add_argument("-k", "--keys", type=_names, help="the primary key's columns")
     for command in (script, transfer):
         command.add_argument("--table", required=True, help="the source's table")

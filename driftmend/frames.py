@@ -4,7 +4,7 @@ import json
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -13,12 +13,25 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)
 
 
+def stack_named(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """``stack``, with each frame's name in a leading ``column``."""
+    return stack(*(rows.select(F.lit(name).alias(column), "*") for name, rows in frames.items()))
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
     """A few constant rows. Unlike ``createDataFrame``, reading them starts no Python worker."""
     parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")
     return spark.range(0, 1, numPartitions=1).select(F.inline(parsed))
 
 
+def example_of(rows: DataFrame) -> Row | None:
+    """The least row, if there is any.
+
+    For checks that expect to find nothing: ``first`` would try the partitions a few at a time.
+    """
+    return rows.orderBy(*rows.columns).first()
+
+
 def total(value: Column | str) -> Column:
     """A sum that is 0, not null, where there is nothing to add."""
     return F.zeroifnull(F.sum(value))

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from driftmend.functions.parsing import parse_time, parse_wall_clock
+from driftmend.functions.parsing import parse_int, parse_time, parse_wall_clock
 from driftmend.functions.text import TIME_TYPES, value_text
 
 
@@ -37,13 +37,15 @@ def key_texts(schema: T.StructType, keys: Sequence[str]) -> Column:
 
 
 def typed_key(values: Column, schema: T.StructType, keys: Sequence[str]) -> list[Column]:
-    """The inverse of ``key_values``: one column per key, typed as in ``schema``."""
+    """The inverse of ``key_values``: one column per key, null where a value does not fit."""
     texts = values.cast("array<string>")
     return [_typed(F.get(texts, i), schema[key].dataType).alias(key) for i, key in enumerate(keys)]
 
 
 def _typed(text: Column, data_type: T.DataType) -> Column:
     match data_type:
+        case T.IntegralType():
+            return parse_int(text).try_cast(data_type)
         case T.BinaryType():
             return F.unhex(text)
         case T.DateType():

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftmend.errors import DriftmendError, KeyViolation, OptionError
-from driftmend.frames import literal_rows, stack, total, totals
+from driftmend.frames import example_of, literal_rows, stack, total, totals
 from driftmend.functions.keys import key_is_complete
 from driftmend.functions.text import JSON_TIMES
 from driftmend.operators.catalog import describe_tables, primary_keys, schema_diff
@@ -48,10 +48,10 @@ def unsettled_keys(pair: TablePair, spec: CompareSpec) -> DataFrame:
     The comparison counts each key's rows anyway, so uniqueness costs no shuffle of its own.
     """
     paired = pair_keys(pair, spec).select(*spec.keys, "op", "source_rows", "target_rows")
-    if not pair.source.where(~key_is_complete(spec.keys)).isEmpty():
+    if example_of(pair.source.where(~key_is_complete(spec.keys)).select(*spec.keys)):
         raise KeyViolation(f"{pair.source_name} has nulls in ({', '.join(spec.keys)})")
     unsettled = materialize(paired.where("op IS NOT NULL OR source_rows > 1 OR target_rows > 1"))
-    if repeated := unsettled.where("source_rows > 1").select(*spec.keys).first():
+    if repeated := example_of(unsettled.where("source_rows > 1").select(*spec.keys)):
         raise KeyViolation(f"{pair.source_name} repeats the key {repeated.asDict()}")
     return unsettled
 

@@ -1,12 +1,11 @@
 """Comparing and repairing tables on two running MySQL-compatible servers.
 
 The servers do what needs the rows: they checksum key ranges, many at a time. Only mismatching
-ranges send their keys and row hashes to Spark, and only a sync fetches whole rows. Ranges are
-cut on the first working key column, in the source server's own order, and cover every key.
-Here the spec's ``where`` is a MySQL predicate, and rows match on their CRC-32.
+ranges send their keys and row hashes to Spark, and only a sync fetches whole rows. Here the
+spec's ``where`` is a MySQL predicate, and rows match on their CRC-32. Reports give each range by
+the least and greatest value of its first working key column.
 """
 
-import math
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from typing import NamedTuple
@@ -15,28 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftmend.errors import VerificationError
-from driftmend.frames import stack
-from driftmend.functions.parsing import boundary_text
-from driftmend.functions.text import value_text
+from driftmend.frames import example_of
 from driftmend.jobs.staging import STAGED_OPS, staging_name, write_staging
 from driftmend.operators.chunk_compare import PIECE_ROWS
 from driftmend.operators.diff import both_sides, pairing
 from driftmend.plans.ordering import rank_within
-from driftmend.sources.jdbc import Database, name_list, quote_name, quote_value
+from driftmend.sources.jdbc import name_list, quote_name
 from driftmend.sources.reports import write_reports
+from driftmend.sources.servers import LiveTable
 from driftmend.sources.workspace import materialize
 from driftmend.spec import DELETE, INSERT, OPS, UPDATE, CompareSpec, TablePair, chosen_ops
 
-# Ranges grow beyond the chunk size where a table would otherwise need more of them.
-MAX_LIVE_RANGES = 4096
-
-
-class LiveTable(NamedTuple):
-    """A table on a server."""
-
-    database: Database
-    name: str
-
 
 class LiveComparison(NamedTuple):
     """Checksums per range, the differing keys, and the SQL predicates of mismatching ranges."""
@@ -50,11 +38,10 @@ def compare_live(
     source: LiveTable, target: LiveTable, spec: CompareSpec, output: str
 ) -> LiveComparison:
     """Compare two tables in their servers and write the reports ``chunk`` and ``rowlevel``."""
-    layouts = (side.database.table(side.name, ["FALSE"]) for side in (source, target))
-    pair = TablePair(*layouts, source.name, target.name)
+    pair = TablePair(source.layout, target.layout, source.name, target.name)
     row_hash = f"CRC32(CONCAT_WS('#', {name_list(spec.compared_columns(pair))}))"
     cut = spec.working_key[0]
-    ranges = _plan_ranges(source, cut, spec.chunk_size, _scope(pair.source, spec))
+    ranges = source.key_ranges(spec)
 
     src, tgt = (_checksums(side, cut, row_hash, ranges) for side in (source, target))
     chunks = materialize(
@@ -82,13 +69,20 @@ def compare_live(
 
 
 def sync_live(
-    source: LiveTable, target: LiveTable, spec: CompareSpec, output: str, ops: Iterable[str] = OPS
+    source: LiveTable,
+    target: LiveTable,
+    spec: CompareSpec,
+    output: str,
+    *,
+    ops: Iterable[str] = OPS,
+    keep_ignored: bool = False,
 ) -> DataFrame:
     """Repair the target table in its server, and return the differences that were applied.
 
     The changes are loaded into staging tables beside the target and applied from there in one
     transaction: deletes, then inserts, then updates. The reports of the comparison before and
-    the check afterwards go to ``before`` and ``after`` in ``output``.
+    the check afterwards go to ``before`` and ``after`` in ``output``. ``ops`` and
+    ``keep_ignored`` are those of ``sync_tables``.
     """
     ops = chosen_ops(ops)
     comparison = compare_live(source, target, spec, f"{output}/before")
@@ -96,79 +90,40 @@ def sync_live(
     if differences.isEmpty():
         return differences
 
-    rows = source.database.table(source.name, comparison.mismatching)
+    rows = source.rows(comparison.mismatching)
     staged_ops = [op for op in STAGED_OPS if op in ops]
     staging = write_staging(rows, source.name, differences, spec.keys, output, staged_ops)
     staging[DELETE] = differences.where(F.col("op") == DELETE).select(*spec.keys)
+    if keep_ignored and UPDATE in ops:
+        updated = [name for name in rows.columns if name in spec.keys or name not in spec.ignore]
+        staging[UPDATE] = staging[UPDATE].select(*updated)
     statements = []
     for op in ops:
-        name = staging_name(source.name, op)
-        if _load_staging(target, name, staging[op], spec.keys):
-            statements.append(_apply_statement(op, target.name, name, rows.columns, spec.keys))
+        name, staged = staging_name(source.name, op), staging[op]
+        if _load_staging(target, name, staged, spec.keys):
+            statements.append(_apply_statement(op, target.name, name, staged.columns, spec.keys))
     target.database.execute(*statements)
 
     remaining = compare_live(source, target, spec, f"{output}/after").differences
-    if example := remaining.where(F.col("op").isin(ops)).first():
+    if example := example_of(remaining.where(F.col("op").isin(ops))):
         raise VerificationError(f"{target.name} still differs, as in {example.asDict()}")
     return differences
 
 
-def _scope(table: DataFrame, spec: CompareSpec) -> str:
-    """The spec's boundaries and filter as a MySQL predicate."""
-
-    def bound(boundary: Sequence, comparison: str) -> str:
-        condition = "TRUE"
-        for key, value in reversed(list(zip(spec.working_key, boundary))):
-            field, column = table.schema[key], quote_name(key)
-            literal = quote_value(boundary_text(value, field), field.dataType)
-            condition = f"({column} {comparison} {literal} OR {column} = {literal} AND {condition})"
-        return condition
-
-    return f"{bound(spec.lower, '>')} AND {bound(spec.upper, '<')} AND ({spec.where or 'TRUE'})"
-
-
-def _plan_ranges(source: LiveTable, cut: str, chunk_size: int, scope: str) -> dict[int, str]:
-    """SQL predicates by chunk index: at most ``MAX_LIVE_RANGES``, without gaps or overlaps."""
-    column, size = quote_name(cut), source.database.row_count(source.name, scope)
-    step = max(chunk_size, math.ceil(size / MAX_LIVE_RANGES))
-    starts = source.database.query(
-        f"SELECT n, cut FROM (SELECT ROW_NUMBER() OVER (ORDER BY {column}) AS n, {column} AS cut "
-        f"FROM {quote_name(source.name)} WHERE {scope}) AS ranked "
-        f"WHERE n > 1 AND MOD(n - 1, {step}) = 0"
-    )
-    cut_type = starts.schema["cut"].dataType
-    ranked = sorted(starts.select("n", value_text(F.col("cut"), cut_type)).collect())
-    splits = dict.fromkeys(quote_value(text, cut_type) for _, text in ranked)
-    lows = ["TRUE", *(f"{column} >= {split}" for split in splits)]
-    highs = [*(f"{column} < {split}" for split in splits), "TRUE"]
-    return {i: f"{low} AND {high} AND {scope}" for i, (low, high) in enumerate(zip(lows, highs), 1)}
-
-
-def _per_range(table: LiveTable, columns: str, ranges: dict[int, str]) -> DataFrame:
-    """Select ``chunk_idx`` and ``columns`` in every range, dealt out over the connections."""
-    selects = [
-        f"SELECT {index} AS chunk_idx, {columns} FROM {quote_name(table.name)} WHERE {predicate}"
-        for index, predicate in ranges.items()
-    ]
-    lanes = min(table.database.max_connections, len(selects))
-    statements = (" UNION ALL ".join(selects[lane::lanes]) for lane in range(lanes))
-    return stack(*map(table.database.query, statements))
-
-
 def _checksums(table: LiveTable, cut: str, row_hash: str, ranges: dict[int, str]) -> DataFrame:
     """Order-free checksums: unlike GROUP_CONCAT, they have no length at which rows drop out."""
     columns = (
         f"MIN({quote_name(cut)}) AS lower, MAX({quote_name(cut)}) AS upper, COUNT(*) AS rowcnt, "
         f"COALESCE(BIT_XOR({row_hash}), 0) AS hash, COALESCE(SUM({row_hash}), 0) AS total"
     )
-    return _per_range(table, columns, ranges)
+    return table.per_range(columns, ranges)
 
 
 def _drill_down(
     source: LiveTable, target: LiveTable, spec: CompareSpec, row_hash: str, ranges: dict[int, str]
 ) -> DataFrame:
     columns = f"{name_list(spec.keys)}, {row_hash} AS row_hash"
-    src, tgt = (_per_range(side, columns, ranges or {0: "FALSE"}) for side in (source, target))
+    src, tgt = (side.per_range(columns, ranges or {0: "FALSE"}) for side in (source, target))
     listed_hash = F.expr("bigint(coalesce(hash_src, hash_tgt)) AS row_hash")
     return (
         both_sides(src, tgt, src.columns)
@@ -209,7 +164,7 @@ def _load_staging(target: LiveTable, name: str, rows: DataFrame, keys: Sequence[
         f"ALTER TABLE {staging} ADD PRIMARY KEY ({name_list(keys)})",
         f"DROP TABLE {landing}",
     )
-    expected, loaded = rows.count(), database.row_count(name)
+    expected, loaded = rows.count(), LiveTable(database, name).row_count()
     if loaded != expected:
         raise VerificationError(f"{name}: staged {expected} rows but loaded {loaded}")
     return loaded

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftmend.errors import VerificationError
-from driftmend.frames import stack
+from driftmend.frames import stack_named
 from driftmend.functions.literals import typed_key
 from driftmend.operators.apply import stage_rows
 from driftmend.operators.profile import require_key
@@ -29,11 +29,6 @@ def staging_name(table_name: str, op: str) -> str:
     return f"{table_name}_diff_{op}"
 
 
-def with_ops(staging: Mapping[str, DataFrame]) -> DataFrame:
-    """Staging tables as one, with a leading ``op`` column."""
-    return stack(*(rows.select(F.lit(op).alias("op"), "*") for op, rows in staging.items()))
-
-
 def write_staging(
     source: DataFrame,
     table_name: str,
@@ -78,7 +73,7 @@ def stage_from_reports(
         lambda: write_staging(source, table_name, listed, keys, output),
         lambda: quarantine_unreadable(lines, output),
     )
-    require_key(with_ops(staging), ["op", *keys], f"the staging of {table_name}")
+    require_key(stack_named("op", staging), ["op", *keys], f"the staging of {table_name}")
     return staging
 
 

@@ -12,13 +12,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftmend.frames import latest, totals
+from driftmend.frames import latest, stack_named, totals
 from driftmend.functions.keys import key_is_complete
 from driftmend.jobs.compare import compare_tables, reported_differences
 from driftmend.jobs.database import quarantine_null_keys, unsettled_keys
-from driftmend.jobs.staging import STAGED_OPS, reported_keys, with_ops, write_staging
+from driftmend.jobs.staging import STAGED_OPS, reported_keys, write_staging
 from driftmend.jobs.verify import verify_deletes, verify_sync
-from driftmend.joins import salted_join
+from driftmend.joins import skew_join
 from driftmend.operators.apply import (
     apply_deletes,
     apply_inserts,
@@ -155,7 +155,7 @@ def _conclude(
     is_partial = may_conflict or len(ops) < len(OPS)
     not_applied = differences.where(~F.col("op").isin(ops)) if is_partial else None
     steps = [
-        partial(require_key, with_ops(staging), spec.keys, written.source_name),
+        partial(require_key, stack_named("op", staging), spec.keys, written.source_name),
         partial(verify_sync, written, spec, not_applied),
     ]
     if may_conflict:
@@ -186,7 +186,7 @@ def repair_copy(
     addressable = pair.target.where(key_is_complete(keys))
     own_values = F.struct(*keys, *_kept_columns(pair, spec, keep_ignored=False))
     repeated = differences.where("op IS NULL").select(*keys)
-    survivors = latest(salted_join(addressable, repeated, keys, "left_semi"), keys, own_values)
+    survivors = latest(skew_join(addressable, repeated, keys, "left_semi"), keys, own_values)
     table = apply_inserts(apply_deletes(addressable, differences, keys, may_repeat=True), survivors)
     for rows in staging.values():
         table = apply_inserts(table, rows.withColumns(dict(stamps or {})))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftmend.errors import VerificationError
+from driftmend.frames import example_of
 from driftmend.operators.checksums import table_checksums
 from driftmend.operators.diff import pair_keys
 from driftmend.spec import DELETE, CompareSpec, TablePair
@@ -29,5 +30,5 @@ def verify_deletes(pair: TablePair, spec: CompareSpec) -> None:
 
 
 def _fail_on_any(wrong: DataFrame, pair: TablePair, spec: CompareSpec) -> None:
-    if example := wrong.select(*spec.keys, "op", "target_rows").first():
+    if example := example_of(wrong.select(*spec.keys, "op", "target_rows")):
         raise VerificationError(f"{pair.target_name} still differs, as in {example.asDict()}")

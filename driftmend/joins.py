@@ -1,6 +1,6 @@
 """Joins for the two cases that Spark's own planning handles badly.
 
-Most operators aggregate, which shrinks a hot key before the shuffle. ``salted_join`` is for the
+Most operators aggregate, which shrinks a hot key before the shuffle. ``skew_join`` is for the
 few that must bring every row of a key together with its partner. ``narrow_to_batch`` keeps a
 stream from shuffling a whole table for every small batch.
 """
@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Keys with about this many rows are spread, as far as a sample of this fraction shows them.
-HOT_KEY_ROWS = 50_000
+# Keys with about this many rows are hot, as far as a sample of this fraction shows them.
+HOT_KEY_ROWS = 10_000
 SAMPLE_FRACTION = 0.001
 
 # Only the hottest keys are listed. Any others are joined like all the rest.
@@ -21,14 +21,13 @@ MAX_HOT_KEYS = 200
 MAX_BROADCAST_KEYS = 1 << 21
 
 
-def salted_join(
+def skew_join(
     rows: DataFrame, partners: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join ``rows`` to ``partners``, which hold each key once, spreading hot keys over all tasks.
+    """Join ``rows`` to ``partners``, which hold each key once, without shuffling a hot key.
 
-    Rows of a hot key are salted with the number of the input partition that they come from,
-    which spreads even identical rows and is the same when a task runs again. Their partner is
-    repeated for every salt. ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
+    The rows of hot keys stay where they are, and their partners, at most ``MAX_HOT_KEYS``, are
+    broadcast to them. ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
     """
     key_hash = _key_hash(on, like=rows)
     hot_keys = (
@@ -44,11 +43,8 @@ def salted_join(
         return rows.join(partners, list(on), how)
 
     is_hot = key_hash.isin([row.key for row in hot_keys])
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    repeated = partners.withColumn("_salt", F.explode(every_salt))
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+    hot = rows.where(is_hot).join(F.broadcast(partners.where(is_hot)), list(on), how)
+    return rows.where(~is_hot).join(partners, list(on), how).union(hot)
 
 
 def narrow_to_batch(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:

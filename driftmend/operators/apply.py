@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from driftmend.joins import salted_join
+from driftmend.joins import skew_join
 from driftmend.spec import DELETE, INSERT, UPDATE
 
 
@@ -25,7 +25,7 @@ def apply_deletes(
     If the table ``may_repeat`` keys, it is sampled for hot ones first.
     """
     if may_repeat:
-        return salted_join(table, listed.select(*keys), keys, "left_anti").select(*table.columns)
+        return skew_join(table, listed.select(*keys), keys, "left_anti").select(*table.columns)
     return table.join(listed.select(*keys), list(keys), "left_anti").select(*table.columns)
 
 

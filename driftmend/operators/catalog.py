@@ -6,7 +6,7 @@ The inputs are shaped like MySQL's information schema. ``columns`` has ``table_s
 ``column_name``. Lists gathered per table are bounded by the database's limit on columns.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -101,6 +101,13 @@ def table_definitions(columns: DataFrame, indexes: DataFrame, schema: str) -> Da
     )
 
 
+def definition_of(table: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
+    """``table_definitions`` for one table that no catalog describes."""
+    definition = {"table_name": name, "columns": table.columns, "primary_key": keys}
+    schema = "table_name: string, columns: array<string>, primary_key: array<string>"
+    return literal_rows(table.sparkSession, [definition], schema)
+
+
 def schema_diff(columns: DataFrame, source_schema: str, target_schema: str) -> DataFrame:
     """Tables and columns that only one schema has, and columns of another type or position."""
 

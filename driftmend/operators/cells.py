@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from driftmend.frames import literal_rows, stack, totals
 from driftmend.functions.hashes import strict_digest
 from driftmend.functions.text import value_text
-from driftmend.joins import salted_join
+from driftmend.joins import skew_join
 from driftmend.operators.diff import needed_op
 from driftmend.spec import CompareSpec, TablePair
 
@@ -23,7 +23,7 @@ def _as_structs(pair: TablePair, spec: CompareSpec) -> tuple[DataFrame, DataFram
 def _changed_pairs(pair: TablePair, spec: CompareSpec) -> DataFrame:
     """The key, ``src`` and ``tgt`` of every target row that differs from its source row."""
     source, target = _as_structs(pair, spec)
-    return salted_join(target, source, spec.keys, "inner").where("src <> tgt")
+    return skew_join(target, source, spec.keys, "inner").where("src <> tgt")
 
 
 def _differs(column: str) -> Column:

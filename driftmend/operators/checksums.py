@@ -67,7 +67,7 @@ def side_digests(pair: TablePair, spec: CompareSpec) -> DataFrame:
 def gap_free_checksums(pair: TablePair, spec: CompareSpec) -> DataFrame:
     """Count, sum and exclusive or of row hashes per side, in chunks that cover every row."""
     # A source row sorts ahead of the target's row of the same key, which then shares its chunk.
-    order = [*spec.working_key, *spec.tie_breakers, "target_rows"]
+    order = [*spec.key_order, "target_rows"]
     scan = running_totals(hashed_rows(pair, spec), order, {"source_rank": "source_rows"})
     return (
         scan.rows.groupBy(gap_free_chunk("source_rank", spec.chunk_size).alias("chunk_idx"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftmend.frames import literal_rows, stack, total
-from driftmend.joins import salted_join
+from driftmend.joins import skew_join
 from driftmend.operators.diff import pair_keys_in_order
 from driftmend.plans.chunks import gap_free_chunk
 from driftmend.plans.ordering import KeyRanges, running_totals
@@ -19,7 +19,7 @@ def assign_target_keys(pair: TablePair, spec: CompareSpec) -> DataFrame:
     The chunk follows from the number of source keys up to the key, so there is no join against
     chunk bounds, which at scale are too many to broadcast.
     """
-    order = [*spec.working_key, *spec.tie_breakers]
+    order = spec.key_order
     source, target = (spec.restrict(side).select(*order) for side in (pair.source, pair.target))
     counted = target.groupBy(*order).agg(F.count("*").alias("target_rows"))
     scan = running_totals(
@@ -45,7 +45,7 @@ def uncovered_target_rows(pair: TablePair, spec: CompareSpec) -> DataFrame:
     reason = reason.when(key > F.col("_span.last"), "after_last")
     if prefix:
         group_ends = source.groupBy(*prefix).agg(F.max(last).alias("_end"))
-        target = salted_join(target, group_ends, prefix)
+        target = skew_join(target, group_ends, prefix)
         reason = reason.when(F.isnull("_end"), "unknown_prefix")
         reason = reason.when(F.col(last) > F.col("_end"), "after_group_end")
     judged = target.withColumn("_span", span).select(*spec.keys, reason.alias("reason"))

@@ -110,9 +110,8 @@ def pair_keys(pair: TablePair, spec: CompareSpec, **measures: Column) -> DataFra
 
 def pair_keys_in_order(pair: TablePair, spec: CompareSpec) -> OrderedScan:
     """``pair_keys`` with ``source_rank``, the source rows up to each key, still in one shuffle."""
-    order = [*spec.working_key, *spec.tie_breakers]
     weights = {"source_rank": "source_rows"}
-    return running_totals(hashed_rows(pair, spec), order, weights, merge=pairing(spec))
+    return running_totals(hashed_rows(pair, spec), spec.key_order, weights, merge=pairing(spec))
 
 
 def row_diff(pair: TablePair, spec: CompareSpec, **measures: Column) -> DataFrame:

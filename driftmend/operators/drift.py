@@ -20,7 +20,7 @@ def drift_ranges(pair: TablePair, spec: CompareSpec) -> DataFrame:
     Only a key with equal rows ends a run, so the differing keys of one run are those with the
     same number of equal keys before them: the source's keys so far, less the differing ones.
     """
-    order = [*spec.working_key, *spec.tie_breakers]
+    order = spec.key_order
     paired = pair_keys_in_order(pair, spec)
     differing = paired.rows.where("op IS NOT NULL").drop("hash_src", "hash_tgt")
     scan = running_totals(

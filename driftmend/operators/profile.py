@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftmend.errors import KeyViolation
-from driftmend.frames import literal_rows, stack, total
+from driftmend.frames import example_of, literal_rows, stack, total
 from driftmend.functions.hashes import fingerprint
 from driftmend.functions.keys import key_is_complete
 from driftmend.functions.text import value_text
@@ -21,8 +21,7 @@ from driftmend.spec import MIN_CHUNK_SIZE, CompareSpec
 def require_key(table: DataFrame, keys: Sequence[str], name: str) -> None:
     """Raise ``KeyViolation`` unless ``keys`` are unique and never null."""
     groups = table.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    offender = groups.where((F.col("_rows") > 1) | ~key_is_complete(keys)).first()
-    if offender:
+    if offender := example_of(groups.where((F.col("_rows") > 1) | ~key_is_complete(keys))):
         *key, rows = offender
         raise KeyViolation(f"{name} holds {rows} row(s) with ({', '.join(keys)}) = {tuple(key)}")
 

@@ -8,7 +8,7 @@ needed fields travel, and nothing is partitioned by run alone: one run may dwarf
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftmend.frames import latest, stack
+from driftmend.frames import latest, stack_named
 from driftmend.functions.literals import plain_key, shell_key
 from driftmend.plans.ordering import rank_rows
 from driftmend.sources.reports import (
@@ -178,5 +178,5 @@ def audit(lines: DataFrame) -> DataFrame:
         "no_chunk": row_lines.join(chunk_lines, same_chunk, "left_anti"),
         "empty_diff": row_lines.where("listed = 0"),
     }
-    named = [rows.select(*line, F.lit(name).alias("finding")) for name, rows in findings.items()]
-    return stack(*named)
+    lines_found = {name: rows.select(*line) for name, rows in findings.items()}
+    return stack_named("finding", lines_found).select(*line, "finding")

@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftmend.frames import stack, totals
+from driftmend.functions.keys import key_is_complete
+from driftmend.functions.literals import typed_key
 from driftmend.functions.parsing import parse_int, parse_time, parse_wall_clock
-from driftmend.joins import salted_join
+from driftmend.joins import skew_join
 from driftmend.operators.cells import changed_columns
 from driftmend.plans.intervals import chunk_ends, totals_in_ranges
 from driftmend.sources.workspace import materialize
@@ -95,7 +97,7 @@ def resolve_columns(requests: DataFrame, definitions: DataFrame) -> DataFrame:
         .where("table_name IS NOT NULL")
     )
     return (
-        salted_join(named, definitions, ["table_name"])
+        skew_join(named, definitions, ["table_name"])
         .withColumns({"positions": positions, "ignored": _ignored_names()})
         .withColumn("status", status)
         .selectExpr(
@@ -133,18 +135,19 @@ def parse_boundaries(requests: DataFrame) -> DataFrame:
     )
 
 
-def first_chunks(requests: DataFrame, table_name: str, table: DataFrame, key: str) -> DataFrame:
-    """For the requests that start a table at an integer key, where their first chunk ends."""
+def first_chunks(requests: DataFrame, table: DataFrame, spec: CompareSpec) -> DataFrame:
+    """For each request whose lower boundary is a working key of the table, its first chunk.
+
+    Returns ``request_id``, that working key, and the ``row_count`` and ``upper`` of ``chunk_ends``.
+    """
+    values = F.split("lower_boundary", ",")
+    lower = typed_key(values, table.schema, spec.working_key)
     starts = (
-        requests.where(F.col("table_name") == table_name)
-        .select(
-            "request_id",
-            parse_int(F.col("lower_boundary")).alias("lower"),
-            F.expr(f"{_CHUNK_SIZE} AS size"),
-        )
-        .where("lower IS NOT NULL")
+        requests.where(F.size(values) == len(lower))
+        .select("request_id", *lower, F.expr(f"{_CHUNK_SIZE} AS size"))
+        .where(key_is_complete(spec.working_key))
     )
-    return chunk_ends(table, starts, key).drop("size")
+    return chunk_ends(table, starts, spec).drop("size")
 
 
 def answer_requests(requests: DataFrame, pair: TablePair, key: str) -> DataFrame:
@@ -167,7 +170,8 @@ def answer_requests(requests: DataFrame, pair: TablePair, key: str) -> DataFrame
 
     asked = _integer_ranges(requests, pair.source_name, spec.value_columns(pair))
     covered = _covered_lanes(asked.select("ignored").distinct(), updates.select("lane").distinct())
-    ranges = stack(asked.select("*", main_lane), asked.join(covered, "ignored")).drop("ignored")
+    lanes = F.expr("explode(array_prepend(coalesce(lanes, array()), array())) AS lane")
+    ranges = skew_join(asked, covered, ["ignored"]).select("request_id", "lower", "upper", lanes)
     answers = totals_in_ranges(points, materialize(ranges), key, list(counts), ["lane"])
     return answers.groupBy("request_id").agg(*totals(*counts))
 
@@ -194,10 +198,11 @@ def _integer_ranges(requests: DataFrame, table_name: str, columns: Sequence[str]
 
 
 def _covered_lanes(ignore_lists: DataFrame, lanes: DataFrame) -> DataFrame:
-    """Pair each ignore list with the lanes inside it; a lane is found by its first column."""
+    """Each ignore list with the ``lanes`` inside it; a lane is found by its first column."""
     return (
         ignore_lists.withColumn("column", F.explode("ignored"))
         .join(lanes, F.expr("column = get(lane, 0)"))
         .where("size(array_except(lane, ignored)) = 0")
-        .select("ignored", "lane")
+        .groupBy("ignored")
+        .agg(F.collect_list("lane").alias("lanes"))
     )

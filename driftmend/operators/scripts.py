@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from driftmend.frames import stack
 from driftmend.functions.literals import sql_name, sql_row
-from driftmend.joins import salted_join
+from driftmend.joins import skew_join
 from driftmend.plans.ordering import rank_within
 from driftmend.sources.reports import listed_keys
 from driftmend.sources.workspace import materialize
@@ -57,9 +57,10 @@ def script_batches(
     listing. An op without keys gives one row whose ``key_rows`` is '<empty>'.
     """
     batches = materialize(_key_batches(lines, chosen_ops(ops), batch_size))
-    return salted_join(batches, definitions, ["table_name"]).select(
+    return skew_join(batches, definitions, ["table_name"]).select(
         "run_id",
         "table_name",
+        "target_name",
         "op",
         "batch_no",
         F.array_position(F.lit(list(OPS)), F.col("op")).cast("int").alias("op_order"),

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftmend.frames import stack, total
-from driftmend.joins import salted_join
+from driftmend.joins import skew_join
 from driftmend.plans.ordering import running_totals
 from driftmend.sources.workspace import materialize
+from driftmend.spec import CompareSpec
 
 # Where a range's ends sort among the rows of the same key, so that both ends are inclusive.
 EDGE = "_edge"
@@ -62,22 +63,26 @@ def totals_in_ranges(
     return totals_at_bounds(points, ranges, key, weights, lanes).select(*ranges.columns, *inside)
 
 
-def chunk_ends(table: DataFrame, starts: DataFrame, key: str) -> DataFrame:
-    """For each row of ``starts``, take the ``size`` least keys from its ``lower`` on.
+def chunk_ends(table: DataFrame, starts: DataFrame, spec: CompareSpec) -> DataFrame:
+    """For each of ``starts``, a working key and a ``size``, take that many rows from the key on.
 
-    Adds ``row_count``, how many there were, and ``upper``, the greatest of them or null.
-    ``key`` must be unique; for a composite key, it and ``lower`` are structs.
+    Adds ``row_count``, how many there were, and ``upper``, their greatest working key as a
+    struct, or null.
     """
     rows = stack(
-        table.select(key, F.lit(AMONG).alias(EDGE), F.lit(1).alias("_rows")),
-        starts.withColumns({key: F.col("lower"), EDGE: F.lit(BEFORE)}),
+        spec.restrict(table).select(*spec.keys, F.lit(AMONG).alias(EDGE), F.lit(1).alias("_rows")),
+        starts.withColumn(EDGE, F.lit(BEFORE)),
     )
-    scan = running_totals(rows, [key, EDGE, *starts.columns], {"_rank": "_rows"})
+    # The other columns spread many starts at one and the same key over several tasks.
+    others = [column for column in starts.columns if column not in spec.keys]
+    order = [*spec.working_key, EDGE, *spec.tie_breakers, *others]
+    scan = running_totals(rows, order, {"_rank": "_rows"})
     ranked = materialize(scan.rows)
-    keys = ranked.where(F.col(EDGE) == AMONG).select("_rank", F.col(key).alias("upper"))
+    upper = F.struct(*spec.working_key).alias("upper")
+    keys = ranked.where(F.col(EDGE) == AMONG).select("_rank", upper)
     last_ranks = (
         ranked.where(F.col(EDGE) == BEFORE)
         .withColumn("row_count", F.expr(f"least(size, {scan.grand_totals['_rank']} - _rank)"))
         .withColumn("_rank", F.expr("IF(row_count > 0, _rank + row_count, NULL)"))
     )
-    return salted_join(last_ranks, keys, ["_rank"]).select(*starts.columns, "row_count", "upper")
+    return skew_join(last_ranks, keys, ["_rank"]).select(*starts.columns, "row_count", "upper")

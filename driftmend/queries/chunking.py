@@ -10,6 +10,8 @@ from driftmend.plans.chunks import plan_chunks
 from driftmend.plans.rounds import plan_rounds
 from driftmend.queries.staff import EMPLOYEES, PAYROLL, TITLES, load, load_pair
 
+_BY_TITLE = replace(TITLES, key_sequence=[2, 3])
+
 
 def chunk_plan_single_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chunks of employees: 1000 keys each, neighbours sharing one."""
@@ -17,6 +19,12 @@ def chunk_plan_single_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.selectExpr("chunk_idx", "lower AS lower_key", "upper AS upper_key", "row_count")
 
 
+def chunk_plan_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chunks of titles in the key's own order: a range of dates per employee and title."""
+    plan = plan_chunks(load(spark, data_dir, "titles_src"), TITLES)
+    return plan.withColumnsRenamed({"lower": "lower_date", "upper": "upper_date"})
+
+
 def chunk_plan_reordered_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chunks of payroll when the line number leads the key."""
     spec = replace(PAYROLL, key_sequence=[4, 1, 2, 3])
@@ -27,7 +35,7 @@ def chunk_plan_reordered_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def chunk_plan_tied_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rounds of titles cut by (title, from_date), a working key in which many rows tie."""
     source = load(spark, data_dir, "titles_src")
-    spec = profile.with_room_for_ties(replace(TITLES, key_sequence=[2, 3]), source)
+    spec = profile.with_room_for_ties(_BY_TITLE, source)
     return plan_rounds(source, spec).selectExpr(
         "round_no",
         f"bigint({spec.chunk_size}) AS chunk_size",
@@ -41,9 +49,24 @@ def chunk_plan_tied_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the first chunk of each requested employees comparison would end."""
-    requests = load(spark, data_dir, "diff_requests")
-    ends = first_chunks(requests, "employees", load(spark, data_dir, "employees_src"), "emp_no")
-    return ends.withColumnsRenamed({"lower": "lower_key", "upper": "upper_key"})
+    requests = load(spark, data_dir, "diff_requests").where("table_name = 'employees'")
+    return first_chunks(requests, load(spark, data_dir, "employees_src"), EMPLOYEES).selectExpr(
+        "request_id", "emp_no AS lower_key", "row_count", "upper.emp_no AS upper_key"
+    )
+
+
+def next_boundary_composite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the first round ends for each request that starts titles at a title and a date."""
+    by_title = "table_name = 'titles' AND key_sequence = '2,3'"
+    requests = load(spark, data_dir, "diff_requests").where(by_title)
+    return first_chunks(requests, load(spark, data_dir, "titles_src"), _BY_TITLE).selectExpr(
+        "request_id",
+        "title AS lower_title",
+        "from_date AS lower_date",
+        "row_count",
+        "upper.title AS upper_title",
+        "upper.from_date AS upper_date",
+    )
 
 
 def chunk_assign(spark: SparkSession, data_dir: str) -> DataFrame:

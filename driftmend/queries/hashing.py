@@ -4,9 +4,10 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from driftmend.frames import stack_named
 from driftmend.functions.hashes import row_hash
 from driftmend.operators import cells, checksums
-from driftmend.queries.staff import EMPLOYEES, PAYROLL, TITLES, load, load_pair
+from driftmend.queries.staff import EMPLOYEES, PAYROLL, SPECS, TITLES, load, load_pair
 
 
 def row_hash_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +33,15 @@ def key_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return checksums.side_hashes(load_pair(spark, data_dir, "titles"), spec)
 
 
+def table_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each table's copy holds the source's rows, told by one scan and no pairing."""
+    checks = {
+        name: checksums.table_checksums(load_pair(spark, data_dir, name), spec)
+        for name, spec in SPECS.items()
+    }
+    return stack_named("table_name", checks)
+
+
 def chunk_checksum_order_free(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, sums and exclusive ors of row hashes for gap-free chunks of titles."""
     return checksums.gap_free_checksums(load_pair(spark, data_dir, "titles"), TITLES)

@@ -1,11 +1,12 @@
 """Keys, schemas and requests: what to know before comparing rows."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftmend.frames import stack
+from driftmend.frames import stack_named
 from driftmend.functions.literals import key_values, sql_row
 from driftmend.operators import catalog, profile, requests
 from driftmend.operators.diff import row_diff
@@ -57,23 +58,18 @@ def boundary_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row count and the first and last key of each table on each side."""
-    spans = [
-        profile.key_span(table, spec.keys).select(
-            F.lit(name).alias("table_name"), F.lit(side).alias("side"), "*"
-        )
-        for name, spec in SPECS.items()
-        for side, table in sides(load_pair(spark, data_dir, name)).items()
-    ]
-    return stack(*spans)
+
+    def spans(name: str) -> DataFrame:
+        span = partial(profile.key_span, keys=SPECS[name].keys)
+        return stack_named("side", sides(load_pair(spark, data_dir, name).map(span)))
+
+    return stack_named("table_name", {name: spans(name) for name in SPECS})
 
 
 def key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the payroll key, or a leading piece of it, identifies the rows of each side."""
-    profiles = [
-        profile.key_profile(table, PAYROLL.keys).select(F.lit(side).alias("side"), "*")
-        for side, table in sides(load_pair(spark, data_dir, "payroll")).items()
-    ]
-    return stack(*profiles)
+    pair = load_pair(spark, data_dir, "payroll")
+    return stack_named("side", sides(pair.map(partial(profile.key_profile, keys=PAYROLL.keys))))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,19 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from driftmend.frames import stack, total, totals
+from driftmend.frames import stack, stack_named, total, totals
 from driftmend.jobs.catch_up import catch_up
+from driftmend.jobs.compare import compare_tables
 from driftmend.jobs.recovery import sync_in_phases, sync_with_undo
 from driftmend.jobs.scripts import write_scripts
-from driftmend.jobs.staging import (
-    load_dumps,
-    stage_from_reports,
-    transfer_staging,
-    with_ops,
-    write_staging,
-)
+from driftmend.jobs.staging import load_dumps, stage_from_reports, transfer_staging, write_staging
 from driftmend.jobs.sync import repair_copy, sync_from_reports, sync_tables
-from driftmend.operators.catalog import table_definitions
+from driftmend.operators.catalog import definition_of, table_definitions
 from driftmend.operators.diff import op_counts, row_diff
 from driftmend.queries.staff import (
     COURIERS_TO_LOADERS,
@@ -34,6 +29,7 @@ from driftmend.queries.staff import (
     load_catalog,
     load_pair,
 )
+from driftmend.sources.reports import ROWLEVEL, read_report
 from driftmend.sources.workspace import new_folder
 from driftmend.spec import DELETE, INSERT, UPDATE, CompareSpec
 
@@ -50,14 +46,25 @@ def sync_script_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every run's row-level report into SQL; one row per batch of 1000 keys."""
     definitions = table_definitions(*load_catalog(spark, data_dir), SOURCE_SCHEMA)
     lines = load(spark, data_dir, "report_lines")
-    return write_scripts(lines, definitions, new_folder(spark, "scripts"))
+    return write_scripts(lines, definitions, new_folder(spark, "scripts")).drop("target_name")
+
+
+def sync_script_renamed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare employees with a copy of another name, and turn that job's own report into SQL."""
+    pair = replace(load_pair(spark, data_dir, "employees"), target_name="staff")
+    output = new_folder(spark, "script-employees")
+    compare_tables(pair, EMPLOYEES, output)
+    lines = read_report(spark, f"{output}/{ROWLEVEL}", ROWLEVEL)
+    definition = definition_of(pair.source, pair.source_name, EMPLOYEES.keys)
+    batches = write_scripts(lines, definition, output)
+    return batches.select("table_name", "target_name", "op", "batch_no", "key_count", "key_rows")
 
 
 def staging_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the titles that any report lists as an insert or an update."""
     lines, source = load(spark, data_dir, "report_lines"), load(spark, data_dir, "titles_src")
     output = new_folder(spark, "stage-titles")
-    return with_ops(stage_from_reports(lines, source, "titles", TITLES.keys, output))
+    return stack_named("op", stage_from_reports(lines, source, "titles", TITLES.keys, output))
 
 
 def staging_transfer_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +72,8 @@ def staging_transfer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     pair, output = load_pair(spark, data_dir, "employees"), new_folder(spark, "transfer-employees")
     listed = row_diff(pair, EMPLOYEES)
     staging = write_staging(pair.source, "employees", listed, EMPLOYEES.keys, f"{output}/source")
-    return with_ops(transfer_staging(staging, "employees", f"{output}/dumps", f"{output}/target"))
+    loaded = transfer_staging(staging, "employees", f"{output}/dumps", f"{output}/target")
+    return stack_named("op", loaded)
 
 
 def staging_load_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from driftmend.errors import SchemaError
-
 LOAD_BATCH_SIZE = 1000
 
 # Stream results through a cursor, and keep DATETIME values out of any time zone.
@@ -87,25 +85,5 @@ class Database:
         finally:
             connection.close()
 
-    def table(self, name: str, partitions: Sequence[str] | None = None) -> DataFrame:
-        """A table's rows, or those that match one of the ``partitions`` predicates."""
-        return self.query(f"SELECT * FROM {quote_name(name)}", partitions)
-
-    def row_count(self, table: str, where: str = "TRUE") -> int:
-        """How many rows of a table pass a predicate, counted by the server."""
-        counted = self.query(f"SELECT COUNT(*) AS size FROM {quote_name(table)} WHERE {where}")
-        return counted.first()[0]
-
-    def primary_key(self, table: str) -> list[str]:
-        """A table's primary key columns in key order. Raises ``SchemaError`` if it has none."""
-        columns = self.query(
-            "SELECT seq_in_index, column_name FROM information_schema.statistics "
-            "WHERE table_schema = database() AND index_name = 'PRIMARY' "
-            f"AND table_name = {quote_value(table, T.StringType())}"
-        ).collect()
-        if not columns:
-            raise SchemaError(f"{table} has no primary key")
-        return [name for _, name in sorted(columns)]
-
     def _properties(self) -> dict[str, str]:
         return {**_DEFAULT_PROPERTIES, **self.properties}

@@ -134,6 +134,11 @@ class CompareSpec:
         """The key columns outside the working key. If there are any, working keys can tie."""
         return [key for key in self.keys if key not in self.working_key]
 
+    @property
+    def key_order(self) -> list[str]:
+        """The working key followed by its tie breakers: an order in which no two keys tie."""
+        return [*self.working_key, *self.tie_breakers]
+
     def check(self, pair: TablePair) -> None:
         """Raise if the columns, boundaries or filter do not fit the tables. Reads no row."""
         self.compared_columns(pair)

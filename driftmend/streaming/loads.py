@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from driftmend.functions.hashes import fingerprint
 from driftmend.functions.keys import key_is_complete
-from driftmend.joins import narrow_to_batch, salted_join
+from driftmend.joins import narrow_to_batch, skew_join
 from driftmend.operators.checksums import compare_group_checksums, group_checksums
 from driftmend.operators.diff import both_sides, needed_op
 from driftmend.sources.workspace import write_table
@@ -46,7 +46,7 @@ class CheckArrivals(StreamJob):
         with cached(batch):
             known = narrow_to_batch(self._expected, batch, self._keys)
             flagged = (
-                salted_join(batch, known, self._keys)
+                skew_join(batch, known, self._keys)
                 .select(*self._keys, *self._carried, verdict.alias("verdict"))
                 .where("verdict IS NOT NULL")
             )

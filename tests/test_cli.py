@@ -21,6 +21,7 @@ def test_compare_script_sync_transfer_and_compare_again(spark, tmp_path, capsys)
     def run(command: str) -> tuple[int, str]:
         return main(shlex.split(command), spark), capsys.readouterr().out
 
+    assert run(f"check {drifted}") == (1, "3 target rows differ from 3 source rows\n")
     status, said = run(f"compare {drifted} --progress -o {tmp_path}/reports")
     assert (status, said.split(";")[0]) == (1, "1 of 1 chunks mismatch")
     progress = "[false] [    1] -l 2 -u 4 [RowcntSrc: 3, RowcntTgt: 3]\n"
@@ -39,6 +40,7 @@ def test_compare_script_sync_transfer_and_compare_again(spark, tmp_path, capsys)
     assert rows_of(spark.read.parquet(f"{tmp_path}/far/people_diff_insert")) == [(3, "c", None)]
     repaired = f"{scope} --target {tmp_path}/synced -t target"
     assert run(f"compare {repaired} -o {tmp_path}/reports")[0] == 0
+    assert run(f"check {repaired}") == (0, "3 target rows match 3 source rows\n")
 
 
 @pytest.mark.parametrize(

@@ -5,13 +5,16 @@ This covers the statements and the flow. It does not cover JDBC or MySQL's own d
 
 import re
 import zlib
+from dataclasses import replace
 
 import duckdb
 import pytest
 
 from driftmend import CompareSpec
-from driftmend.jobs.live import LiveTable, compare_live, sync_live
+from driftmend.jobs.live import compare_live, sync_live
+from driftmend.sources import servers
 from driftmend.sources.jdbc import Database
+from driftmend.sources.servers import LiveTable
 from tests.support import arrow_table, crc, rows_of, written_json
 
 SCHEMA = "name string, n bigint, value string"
@@ -87,3 +90,22 @@ def test_only_mismatching_ranges_leave_the_servers(tables, output):
 def test_a_sync_repairs_the_target_in_place(tables, output):
     assert sync_live(*tables, SPEC, output).count() == 3
     assert tables[1].database.run("FROM items ORDER BY ALL").fetchall() == [OUTSIDE, *SOURCE]
+
+
+def test_an_update_can_keep_the_targets_ignored_values(spark, output):
+    sides = [("a", 1, "source")], [("a", 2, "mine")]
+    source, target = (LiveTable(StandIn(spark, rows), "items") for rows in sides)
+    sync_live(source, target, CompareSpec(["name"], ignore=["value"]), output, keep_ignored=True)
+    assert target.database.run("FROM items").fetchall() == [("a", 1, "mine")]
+
+
+def test_a_hot_leading_value_is_cut_into_even_ranges(spark):
+    table = LiveTable(StandIn(spark, [("hot", n, None) for n in range(70)]), "items")
+    ranges = table.key_ranges(replace(SPEC, upper=["hot", 64]))
+    assert [table.row_count(predicate) for predicate in ranges.values()] == [20, 20, 20, 5]
+
+
+def test_a_scan_in_ranges_returns_every_row_once(spark, monkeypatch):
+    monkeypatch.setattr(servers, "SCAN_RANGE_ROWS", 75)
+    rows = [(None, 1, "no name"), ("B", None, "no number"), *SOURCE]
+    assert rows_of(LiveTable(StandIn(spark, rows), "items").scan(SPEC.keys)) == rows

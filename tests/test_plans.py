@@ -5,8 +5,8 @@ from collections import Counter
 from itertools import accumulate
 
 import pytest
-from pyspark.sql import functions as F
 
+from driftmend import CompareSpec
 from driftmend.plans import chains
 from driftmend.plans.intervals import chunk_ends, totals_in_ranges
 from driftmend.plans.ordering import RANGE, KeyRanges, rank_within, running_totals
@@ -69,9 +69,8 @@ def test_overlapping_and_reversed_ranges_are_totalled(spark):
 
 
 def test_the_next_boundary_of_a_composite_key(spark):
-    key = F.struct("a", "b")
     keys = frame(spark, "a string, b int", [("x", 1), ("x", 9), ("y", 0), ("z", 5)])
     starts = frame(spark, "a string, b int, size int", [("x", 2, 2), ("y", 0, 9), ("zz", 0, 2)])
-    ends = chunk_ends(keys.select(key.alias("k")), starts.select(key.alias("lower"), "size"), "k")
+    ends = chunk_ends(keys, starts, CompareSpec(["a", "b"]))
     expected = [("x", 2, "y", 0), ("y", 2, "z", 5), ("zz", 0, None, None)]
-    assert rows_of(ends, "lower.a", "row_count", "upper.*") == expected
+    assert rows_of(ends, "a", "row_count", "upper.*") == expected

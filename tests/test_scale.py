@@ -6,15 +6,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from driftmend import CompareSpec, TablePair, row_diff
+from driftmend import CompareSpec, TablePair, joins, row_diff
 from driftmend.errors import OptionError
-from driftmend.joins import salted_join
 from driftmend.operators.apply import apply_deletes, apply_inserts, apply_updates
-from driftmend.operators.checksums import narrow_to_mismatches
+from driftmend.operators.checksums import narrow_to_mismatches, table_checksums
 from driftmend.queries import chunking, differences, hashing
 from driftmend.sources.workspace import shared_root
 from tests.support import rows_of, settings
 
+BY_ID = CompareSpec(["id"])
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -67,21 +67,36 @@ def test_identical_rows_of_a_hot_key_are_joined_in_many_tasks(spark, how):
     rows = ids.selectExpr("IF(id % 4 = 0, id, id % 2) AS team")
     partners = spark.range(0, 1000, 8).union(spark.range(1, 2)).selectExpr("int(id) AS team")
     with settings(spark, NO_BROADCASTS | NO_COALESCING):
-        joined = salted_join(rows, partners, ["team"], how)
+        joined = joins.skew_join(rows, partners, ["team"], how)
         per_task = joined.withColumn("task", F.spark_partition_id()).groupBy("team", "task").count()
         joined_rows, most_in_one_task = per_task.selectExpr("sum(count)", "max(count)").first()
     assert joined_rows == rows.join(partners, "team", how).count()
     assert most_in_one_task < 100_000
 
 
+def test_a_small_batch_filters_the_table_and_a_large_one_does_not(spark, monkeypatch, plan_of):
+    table, batch = spark.range(1000), spark.range(-1, 3).selectExpr("int(id) AS id")
+    with settings(spark, NO_BROADCASTS):
+        narrowed = joins.narrow_to_batch(table, batch, ["id"])
+        assert rows_of(narrowed) == [(0,), (1,), (2,)]
+        assert not shuffled_columns(plan_of(narrowed))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 3)
+    assert joins.narrow_to_batch(table, batch, ["id"]) is table
+
+
+def test_whole_table_checksums_shuffle_no_key(spark, plan_of):
+    table = spark.range(0, 1000, numPartitions=4)
+    [columns] = shuffled_columns(plan_of(table_checksums(TablePair(table, table), BY_ID)))
+    assert "id" not in columns
+
+
 def test_narrowing_drops_nearly_all_of_a_healthy_copy(spark):
     source = spark.range(50_000).selectExpr("int(id) AS id", "'v' AS value")
     target = source.selectExpr("bigint(id) AS id", "IF(id = 9, NULL, value) AS value")
     twice = spark.range(2).selectExpr("-1L AS id", "'v' AS value")
-    spec = CompareSpec(["id"])
-    narrowed = narrow_to_mismatches(TablePair(source, target.union(twice)), spec)
+    narrowed = narrow_to_mismatches(TablePair(source, target.union(twice)), BY_ID)
     assert narrowed.source.count() < 50
-    assert rows_of(row_diff(narrowed, spec), "id", "op") == [(-1, "delete"), (9, "update")]
+    assert rows_of(row_diff(narrowed, BY_ID), "id", "op") == [(-1, "delete"), (9, "update")]
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
