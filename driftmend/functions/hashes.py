@@ -23,6 +23,11 @@ def row_hash(schema: T.StructType, columns: Sequence[str]) -> Column:
     return F.crc32(row_text(schema, columns))
 
 
+def key_hash(key_type: T.StructType, seed: int = 0) -> Column:
+    """A hash of the key on which two tables agree, even if their integers differ in width."""
+    return F.xxhash64(F.lit(seed), *(F.col(key.name).try_cast(key.dataType) for key in key_type))
+
+
 def fingerprint(schema: T.StructType, columns: Sequence[str]) -> tuple[Column, Column]:
     """Two differently seeded 64-bit hashes of the exact values of ``columns``.
 

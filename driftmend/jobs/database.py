@@ -47,10 +47,15 @@ def unsettled_keys(pair: TablePair, spec: CompareSpec) -> DataFrame:
 
     The comparison counts each key's rows anyway, so uniqueness costs no shuffle of its own.
     """
+    spec.check(pair)
     paired = pair_keys(pair, spec).select(*spec.keys, "op", "source_rows", "target_rows")
-    if example_of(pair.source.where(~key_is_complete(spec.keys)).select(*spec.keys)):
-        raise KeyViolation(f"{pair.source_name} has nulls in ({', '.join(spec.keys)})")
-    unsettled = materialize(paired.where("op IS NOT NULL OR source_rows > 1 OR target_rows > 1"))
+    null_key, unsettled = concurrently(
+        pair.source.sparkSession,
+        lambda: example_of(pair.source.where(~key_is_complete(spec.keys)).select(*spec.keys)),
+        lambda: materialize(paired.where("op IS NOT NULL OR source_rows > 1 OR target_rows > 1")),
+    )
+    if null_key:
+        raise KeyViolation(f"{pair.source_name} has a null in the key {null_key.asDict()}")
     if repeated := example_of(unsettled.where("source_rows > 1").select(*spec.keys)):
         raise KeyViolation(f"{pair.source_name} repeats the key {repeated.asDict()}")
     return unsettled

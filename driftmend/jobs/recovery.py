@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftmend.jobs.staging import staging_name, write_staging
-from driftmend.jobs.sync import SyncResult, sync_tables
+from driftmend.jobs.sync import SyncResult, split_off_untouched, sync_tables
 from driftmend.jobs.verify import verify_sync
 from driftmend.operators.apply import apply_deletes, apply_inserts
 from driftmend.operators.diff import row_diff
@@ -39,9 +39,12 @@ def sync_in_phases(
     def run(phase: str) -> None:
         if phase == STAGE:
             differences = write_table(found, output, "differences")
-            write_staging(pair.source, pair.source_name, differences, keys, output)
+            near, _ = split_off_untouched(pair, differences, keys)
+            write_staging(near.source, pair.source_name, differences, keys, output)
         elif phase == DELETE:
-            unchanged = apply_deletes(pair.target, stored("differences", found), keys)
+            differences = stored("differences", found)
+            near, untouched = split_off_untouched(pair, differences, keys)
+            unchanged = untouched.unionByName(apply_deletes(near.target, differences, keys))
             write_table(unchanged, target_folder, f"phase={phase}")
         else:
             staged = stored(staging_name(pair.source_name, phase), pair.source)

@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftmend.frames import latest, stack_named, totals
-from driftmend.functions.keys import key_is_complete
 from driftmend.jobs.compare import compare_tables, reported_differences
 from driftmend.jobs.database import quarantine_null_keys, unsettled_keys
 from driftmend.jobs.staging import STAGED_OPS, reported_keys, write_staging
 from driftmend.jobs.verify import verify_deletes, verify_sync
-from driftmend.joins import skew_join
+from driftmend.joins.bloom import Sieve
+from driftmend.joins.skew import skew_join
 from driftmend.operators.apply import (
     apply_deletes,
     apply_inserts,
@@ -36,8 +36,12 @@ from driftmend.spec import DELETE, INSERT, OPS, UPDATE, CompareSpec, TablePair,
 # An insert whose key the target holds in a row that fails the filter.
 CONFLICT = "conflict"
 
-# How the action column names the rows that an operation wrote.
+# Fewer differences than this make a file that Spark broadcasts as it is.
+MIN_SIEVED_KEYS = 250_000
+
+# How the action column names the rows that an operation wrote, and the others.
 _ACTIONS = {INSERT: "inserted", UPDATE: "updated"}
+KEPT = "kept"
 
 
 class SyncResult(NamedTuple):
@@ -47,6 +51,17 @@ class SyncResult(NamedTuple):
     differences: DataFrame
 
 
+def split_off_untouched(
+    pair: TablePair, differences: DataFrame, keys: Sequence[str]
+) -> tuple[TablePair, DataFrame]:
+    """The part of the pair that holds the differing keys, and the rest of the target.
+
+    The rest is copied as it is, so a repair too large to broadcast still shuffles few whole rows.
+    """
+    sieve = Sieve(differences, keys, MIN_SIEVED_KEYS)
+    return pair.map(lambda side: sieve.split(side).near), sieve.split(pair.target).far
+
+
 def sync_tables(
     pair: TablePair,
     spec: CompareSpec,
@@ -76,16 +91,18 @@ def sync_tables(
         spec = replace(spec, ignore=pair.source.columns)
     found = _find_differences(pair, spec, output, with_reports)
     differences = write_table(found, output, "differences")
+    near, untouched = split_off_untouched(pair, differences, keys)
     staged_ops = [op for op in STAGED_OPS if op in ops]
-    staging = write_staging(pair.source, pair.source_name, differences, keys, output, staged_ops)
+    staging = write_staging(near.source, pair.source_name, differences, keys, output, staged_ops)
 
-    table, changes = pair.target, _changes(pair, spec, differences, staging, ops, keep_ignored)
+    table, changes = near.target, _changes(near, spec, differences, staging, ops, keep_ignored)
     if action_column:
+        untouched = untouched.withColumn(action_column, F.lit(KEPT))
         table = _label_target(table, differences, spec, action_column)
         for op in staged_ops:
             changes[op] = changes[op].withColumn(action_column, F.lit(_ACTIONS[op]))
     # Only a sync that merely deletes accepts a target with repeated keys.
-    synced = apply_ops(table, changes, keys, may_repeat=not staged_ops)
+    synced = untouched.unionByName(apply_ops(table, changes, keys, may_repeat=not staged_ops))
     written = pair.with_target(write_table(synced, output, "target"))
 
     if staged_ops:
@@ -136,9 +153,9 @@ def _label_target(
 ) -> DataFrame:
     """The target's present rows, labelled 'conflict' or 'kept'."""
     if not spec.where:
-        return target.withColumn(column, F.lit("kept"))
+        return target.withColumn(column, F.lit(KEPT))
     conflicts = differences.where(F.col("op") == CONFLICT)
-    label = F.coalesce("op", F.lit("kept")).alias(column)
+    label = F.coalesce("op", F.lit(KEPT)).alias(column)
     return target.join(conflicts, list(spec.keys), "left").select(*target.columns, label)
 
 
@@ -181,17 +198,17 @@ def repair_copy(
         lambda: write_table(unsettled_keys(pair, spec), output, "differences"),
         lambda: quarantine_null_keys(pair.target, keys, output),
     )
-    staging = write_staging(pair.source, pair.source_name, differences, keys, output)
+    near, untouched = split_off_untouched(pair.map(spec.restrict), differences, keys)
+    staging = write_staging(near.source, pair.source_name, differences, keys, output)
 
-    addressable = pair.target.where(key_is_complete(keys))
     own_values = F.struct(*keys, *_kept_columns(pair, spec, keep_ignored=False))
     repeated = differences.where("op IS NULL").select(*keys)
-    survivors = latest(skew_join(addressable, repeated, keys, "left_semi"), keys, own_values)
-    table = apply_inserts(apply_deletes(addressable, differences, keys, may_repeat=True), survivors)
+    survivors = latest(skew_join(near.target, repeated, keys, "left_semi"), keys, own_values)
+    table = apply_inserts(apply_deletes(near.target, differences, keys, may_repeat=True), survivors)
     for rows in staging.values():
         table = apply_inserts(table, rows.withColumns(dict(stamps or {})))
 
-    target = write_table(table, output, "target")
+    target = write_table(untouched.unionByName(table), output, "target")
     concurrently(
         spark,
         lambda: require_key(target, keys, f"the repaired {pair.target_name}"),
@@ -215,11 +232,13 @@ def sync_from_reports(
         lambda: quarantine_unreadable(lines, output),
     )
     applied = outcomes.where("outcome = 'applied'")
-    staging = write_staging(pair.source, pair.source_name, applied, keys, output)
-    synced = apply_ops(pair.target, _changes(pair, spec, applied, staging), keys)
-    target = write_table(synced, output, "target")
+    near, untouched = split_off_untouched(pair, outcomes, keys)
+    staging = write_staging(near.source, pair.source_name, applied, keys, output)
+    synced = apply_ops(near.target, _changes(near, spec, applied, staging), keys)
+    target = write_table(untouched.unionByName(synced), output, "target")
 
-    listed_rows = pair.with_target(target).map(lambda side: side.join(outcomes, keys, "left_semi"))
+    near, _ = split_off_untouched(pair.with_target(target), outcomes, keys)
+    listed_rows = near.map(lambda side: side.join(outcomes, keys, "left_semi"))
     remaining = row_diff(listed_rows, spec).select(*keys, F.lit(True).alias("still_differs"))
     checked = outcomes.join(remaining, keys, "left").fillna({"still_differs": False})
     return SyncResult(target, checked)

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from driftmend.joins import skew_join
+from driftmend.joins.skew import skew_join
 from driftmend.spec import DELETE, INSERT, UPDATE
 
 

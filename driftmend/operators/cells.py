@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from driftmend.frames import literal_rows, stack, totals
 from driftmend.functions.hashes import strict_digest
 from driftmend.functions.text import value_text
-from driftmend.joins import skew_join
+from driftmend.joins.skew import skew_join
 from driftmend.operators.diff import needed_op
 from driftmend.spec import CompareSpec, TablePair
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from driftmend.errors import OptionError
 from driftmend.frames import stack, totals
-from driftmend.functions.hashes import fingerprint, row_hash, strict_digest
+from driftmend.functions.hashes import fingerprint, key_hash, row_hash, strict_digest
 from driftmend.operators.diff import hashed_rows, pairing, rows_in_scope
 from driftmend.plans.chunks import gap_free_chunk
 from driftmend.plans.ordering import running_totals
@@ -134,8 +134,7 @@ def narrow_to_mismatches(pair: TablePair, spec: CompareSpec, buckets: int = 1 <<
     if not 1 <= buckets <= MAX_FILTER_BUCKETS:
         raise OptionError(f"buckets must lie from 1 to {MAX_FILTER_BUCKETS}")
     rows = _printed_rows(pair, spec)
-    widened_keys = [F.col(key).cast(rows.schema[key].dataType) for key in spec.keys]
-    bucket = F.pmod(F.xxhash64(*widened_keys), F.lit(buckets))
+    bucket = F.pmod(key_hash(rows.select(*spec.keys).schema), F.lit(buckets))
     suspects = materialize(
         rows.groupBy(bucket.alias("_bucket"))
         .agg(F.expr(f"{_ROWS_CANCEL} AS is_match"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftmend.frames import literal_rows, stack, total
-from driftmend.joins import skew_join
+from driftmend.joins.skew import skew_join
 from driftmend.operators.diff import pair_keys_in_order
 from driftmend.plans.chunks import gap_free_chunk
 from driftmend.plans.ordering import KeyRanges, running_totals

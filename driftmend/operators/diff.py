@@ -2,7 +2,8 @@
 
 Both sides are stacked, cut down to key and fingerprint, and grouped by key. That is one
 shuffle whose width does not depend on the table's, and because it is an aggregate and not a
-join, a key that a damaged copy holds a billion times shrinks before it is shuffled.
+join, a key that a damaged copy holds a billion times shrinks before it is shuffled. Tables that
+are bucketed alike by their key need no shuffle at all.
 """
 
 from collections.abc import Mapping, Sequence
@@ -32,9 +33,10 @@ def both_sides(source: DataFrame, target: DataFrame, columns: Sequence[str]) ->
 
     ``source_rows`` and ``target_rows`` are 1 on their own side's rows and 0 on the other's.
     """
-    names = list(dict.fromkeys(columns))
-    source = source.select(*names).selectExpr("*", "1 AS source_rows", "0 AS target_rows")
-    target = target.select(*names).selectExpr("*", "0 AS source_rows", "1 AS target_rows")
+    # Only with fresh aliases does Spark see that both sides are bucketed alike, if they are.
+    aliased = [f"`{column}` AS `{column}`" for column in dict.fromkeys(columns)]
+    source = source.selectExpr(*aliased, "1 AS source_rows", "0 AS target_rows")
+    target = target.selectExpr(*aliased, "0 AS source_rows", "1 AS target_rows")
     return source.unionByName(target)
 
 

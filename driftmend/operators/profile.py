@@ -28,7 +28,8 @@ def require_key(table: DataFrame, keys: Sequence[str], name: str) -> None:
 
 def largest_group(table: DataFrame, columns: Sequence[str]) -> int:
     """The most rows that share one value of ``columns``; 0 for an empty table."""
-    return table.groupBy(*columns).count().agg(F.zeroifnull(F.max("count"))).first()[0]
+    groups = table.groupBy(*columns).agg(F.count("*").alias("_rows"))
+    return groups.agg(F.zeroifnull(F.max("_rows"))).first()[0]
 
 
 def with_room_for_ties(spec: CompareSpec, source: DataFrame) -> CompareSpec:

@@ -14,7 +14,7 @@ from driftmend.frames import stack, totals
 from driftmend.functions.keys import key_is_complete
 from driftmend.functions.literals import typed_key
 from driftmend.functions.parsing import parse_int, parse_time, parse_wall_clock
-from driftmend.joins import skew_join
+from driftmend.joins.skew import skew_join
 from driftmend.operators.cells import changed_columns
 from driftmend.plans.intervals import chunk_ends, totals_in_ranges
 from driftmend.sources.workspace import materialize

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from driftmend.frames import stack
 from driftmend.functions.literals import sql_name, sql_row
-from driftmend.joins import skew_join
+from driftmend.joins.skew import skew_join
 from driftmend.plans.ordering import rank_within
 from driftmend.sources.reports import listed_keys
 from driftmend.sources.workspace import materialize

@@ -11,6 +11,7 @@ from driftmend.frames import literal_rows, stack, total
 from driftmend.functions.hashes import fingerprint
 from driftmend.functions.keys import key_is_complete
 from driftmend.functions.text import row_text
+from driftmend.joins.bloom import BloomFilter
 from driftmend.operators.diff import row_diff
 from driftmend.operators.profile import shortened_sequences
 from driftmend.plans.ordering import KeyRanges
@@ -28,12 +29,6 @@ CARDINALITY_PRECISION = 15
 ROW_SET_SHARDS = 128
 ROW_SET_PRECISION = 10
 
-# A split-block Bloom filter: twelve keys share a block of four words, and each sets three bits
-# per word. With the block's number that is 3.3 bytes per key, for 0.03% false positives.
-BLOOM_WORDS = 4
-BLOOM_BITS_PER_WORD = 3
-BLOOM_KEYS_PER_BLOCK = 12
-
 
 def _merge_lane() -> Column:
     return F.spark_partition_id() % MERGE_LANES
@@ -132,40 +127,21 @@ def estimate_distance(source_summary: DataFrame, target_summary: DataFrame) -> D
     )
 
 
-def _bloom_probes(table: DataFrame, keys: Sequence[str], blocks: int) -> DataFrame:
-    """Each whole key with its ``block`` and, per word of the block, the ``mask`` of its bits."""
-
-    def mask(word: int) -> str:
-        draws = range(word * BLOOM_BITS_PER_WORD, (word + 1) * BLOOM_BITS_PER_WORD)
-        return " | ".join(f"shiftleft(1L, int(shiftright(_bits, {6 * i}) & 63))" for i in draws)
-
-    return (
-        table.where(key_is_complete(keys))
-        .select(
-            *keys,
-            F.pmod(F.xxhash64(F.lit(1), *keys), F.lit(blocks)).alias("block"),
-            F.xxhash64(F.lit(2), *keys).alias("_bits"),
-        )
-        .selectExpr("*", *(f"{mask(word)} AS mask_{word}" for word in range(BLOOM_WORDS)))
-    )
-
-
 def summarize_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A Bloom filter of the table's keys, as a table of blocks that never sits on one machine."""
-    distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*keys)))
-    key_count = table.where(key_is_complete(keys)).agg(distinct).first()[0]
-    blocks = max(1, math.ceil(key_count / BLOOM_KEYS_PER_BLOCK))
-    words = [F.bit_or(f"mask_{word}").alias(f"word_{word}") for word in range(BLOOM_WORDS)]
-    probes = _bloom_probes(table, keys, blocks)
-    return probes.groupBy("block").agg(F.lit(blocks).cast("bigint").alias("blocks"), *words)
+    """A Bloom filter of the table's whole keys, as a table of about 3.3 bytes per distinct key."""
+    whole = table.where(key_is_complete(keys)).select(*keys)
+    [distinct] = whole.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*keys)))).first()
+    return BloomFilter.build(whole, distinct).to_table()
 
 
 def keys_missing_from(table: DataFrame, keys: Sequence[str], summary: DataFrame) -> DataFrame:
-    """The table's keys that a ``summarize_keys`` certainly lacks; a few more may be missing."""
-    any_block = summary.select("blocks").first()
-    probes = _bloom_probes(table, keys, any_block.blocks if any_block else 1)
-    present = " AND ".join(f"word_{w} & mask_{w} = mask_{w}" for w in range(BLOOM_WORDS))
-    return probes.join(summary, "block", "left").where(f"({present}) IS NOT TRUE").select(*keys)
+    """The table's keys that a ``summarize_keys`` certainly lacks; a few more may be missing.
+
+    The key columns must have the types of the summarized ones.
+    """
+    whole = table.where(key_is_complete(keys)).select(*keys)
+    probed = BloomFilter.from_table(summary, whole.schema).probe(whole, "_present")
+    return probed.where("NOT _present").select(*keys)
 
 
 def sampled_diff_counts(pair: TablePair, spec: CompareSpec, one_in: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftmend.frames import stack, total
-from driftmend.joins import skew_join
+from driftmend.joins.skew import skew_join
 from driftmend.plans.ordering import running_totals
 from driftmend.sources.workspace import materialize
 from driftmend.spec import CompareSpec

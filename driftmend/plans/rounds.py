@@ -137,8 +137,8 @@ def _tied_rounds(rows: DataFrame, spec: CompareSpec, merge: Sequence[Column]) ->
 
 def _tied_boundaries(source_keys: DataFrame, order: Sequence[str], chunk_size: int) -> DataFrame:
     """The boundary keys. A round starts at the first row of the group where the last one ended."""
-    groups = materialize(source_keys.groupBy(*order).agg(F.sum("source_rows").alias("size")))
-    group_count, largest = groups.selectExpr("count(*)", "zeroifnull(max(size))").first()
+    groups = materialize(source_keys.groupBy(*order).agg(F.sum("source_rows").alias("_size")))
+    group_count, largest = groups.selectExpr("count(*)", "zeroifnull(max(_size))").first()
     if chunk_size <= largest:
         raise OptionError(
             f"chunk size {chunk_size} must exceed the {largest} rows that share one value of "
@@ -146,13 +146,14 @@ def _tied_boundaries(source_keys: DataFrame, order: Sequence[str], chunk_size: i
         )
 
     ranges = KeyRanges.sample(groups, order, size=group_count)
-    scan = running_totals(groups, order, {"last_rank": "size"}, ranges=ranges)
-    size = scan.grand_totals["last_rank"]
-    ranked = materialize(scan.rows.withColumn("node", F.expr("last_rank - size + 1")))
+    scan = running_totals(groups, order, {"_last_rank": "_size"}, ranges=ranges)
+    size = scan.grand_totals["_last_rank"]
+    ranks = [F.expr("_last_rank - _size + 1 AS node"), F.expr("_last_rank AS last_rank")]
+    ranked = materialize(scan.rows.select(F.struct(*order).alias("key"), *ranks))
     # Two rounds in a row advance by at least chunk_size rows, which bounds the chain's length.
     max_length = 2 * (size // chunk_size + 2)
     chain = follow_chain(_round_links(ranked, size, chunk_size), size, chunk_size, max_length)
-    return materialize(ranked.join(chain, "node", "left_semi").select(*order))
+    return materialize(ranked.join(chain, "node", "left_semi").select("key.*"))
 
 
 def _round_links(ranked: DataFrame, size: int, chunk_size: int) -> DataFrame:

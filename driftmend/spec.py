@@ -18,6 +18,12 @@ MIN_CHUNK_SIZE = 2
 # What a differing key needs done in the target, in the order in which a sync does it.
 DELETE, INSERT, UPDATE = OPS = ("delete", "insert", "update")
 
+# Columns that results set beside a table's own, and beside its key.
+RESERVED_NAMES = frozenset({"op", "source_rows", "target_rows"})
+RESERVED_KEY_NAMES = frozenset(
+    {"chunk_idx", "round_no", "lower", "upper", "row_count", "row_hash", "is_match", "entries"}
+)
+
 
 def chosen_ops(ops: Iterable[str]) -> list[str]:
     """A caller's choice of operations in sync order. Choosing none is refused."""
@@ -141,9 +147,16 @@ class CompareSpec:
 
     def check(self, pair: TablePair) -> None:
         """Raise if the columns, boundaries or filter do not fit the tables. Reads no row."""
+        columns = {*pair.source.columns, *pair.target.columns}
+        if unusable := sorted(filter(self._is_unusable, columns)):
+            raise SchemaError(f"rename the columns {', '.join(unusable)} on both sides first")
         self.compared_columns(pair)
         pair.map(self.restrict)
 
+    def _is_unusable(self, column: str) -> bool:
+        reserved = RESERVED_NAMES | RESERVED_KEY_NAMES if column in self.keys else RESERVED_NAMES
+        return column.lower() in reserved or "." in column or "`" in column
+
     def compared_columns(self, pair: TablePair) -> list[str]:
         """The source's columns that count, in table order; the target's are found by name."""
         compared = [column for column in pair.source.columns if column not in self.ignore]

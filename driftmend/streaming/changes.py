@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftmend.frames import latest
-from driftmend.joins import narrow_to_batch
+from driftmend.joins.bloom import Sieve
 from driftmend.operators.diff import needed_op, row_diff
 from driftmend.sources.dumps import LOADED, parse_records
 from driftmend.sources.workspace import concurrently, write_table
@@ -56,7 +56,7 @@ class LiveDiff(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(latest(batch, self._keys, "last_change_id")) as changes:
-            touched = narrow_to_batch(self._target, changes, self._keys)
+            touched = Sieve(changes, self._keys).split(self._target).near
             # A null op records that the key agrees now, which an older change must not undo.
             revised = changes.join(touched, self._keys, "left").select(
                 *self._keys, needed_op("written", "held"), "last_change_id"

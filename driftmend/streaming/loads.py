@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from driftmend.functions.hashes import fingerprint
 from driftmend.functions.keys import key_is_complete
-from driftmend.joins import narrow_to_batch, skew_join
+from driftmend.joins.bloom import Sieve
+from driftmend.joins.skew import skew_join
 from driftmend.operators.checksums import compare_group_checksums, group_checksums
 from driftmend.operators.diff import both_sides, needed_op
 from driftmend.sources.workspace import write_table
@@ -44,7 +45,7 @@ class CheckArrivals(StreamJob):
             .when(F.expr("arrived_a <> expected_a OR arrived_b <> expected_b"), "changed")
         )
         with cached(batch):
-            known = narrow_to_batch(self._expected, batch, self._keys)
+            known = Sieve(batch, self._keys).split(self._expected).near
             flagged = (
                 skew_join(batch, known, self._keys)
                 .select(*self._keys, *self._carried, verdict.alias("verdict"))

@@ -6,8 +6,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from driftmend import CompareSpec, TablePair, joins, row_diff
+from driftmend import CompareSpec, TablePair, row_diff
 from driftmend.errors import OptionError
+from driftmend.joins import bloom
+from driftmend.joins.skew import skew_join
 from driftmend.operators.apply import apply_deletes, apply_inserts, apply_updates
 from driftmend.operators.checksums import narrow_to_mismatches, table_checksums
 from driftmend.queries import chunking, differences, hashing
@@ -67,21 +69,38 @@ def test_identical_rows_of_a_hot_key_are_joined_in_many_tasks(spark, how):
     rows = ids.selectExpr("IF(id % 4 = 0, id, id % 2) AS team")
     partners = spark.range(0, 1000, 8).union(spark.range(1, 2)).selectExpr("int(id) AS team")
     with settings(spark, NO_BROADCASTS | NO_COALESCING):
-        joined = joins.skew_join(rows, partners, ["team"], how)
+        joined = skew_join(rows, partners, ["team"], how)
         per_task = joined.withColumn("task", F.spark_partition_id()).groupBy("team", "task").count()
         joined_rows, most_in_one_task = per_task.selectExpr("sum(count)", "max(count)").first()
     assert joined_rows == rows.join(partners, "team", how).count()
     assert most_in_one_task < 100_000
 
 
-def test_a_small_batch_filters_the_table_and_a_large_one_does_not(spark, monkeypatch, plan_of):
-    table, batch = spark.range(1000), spark.range(-1, 3).selectExpr("int(id) AS id")
+def test_a_sieve_sets_unlisted_rows_aside_without_shuffling_them(spark, plan_of):
+    table = spark.range(100_000).selectExpr("int(id) AS id", "'wide' AS payload")
+    listed = spark.range(0, 100_000, 20)
     with settings(spark, NO_BROADCASTS):
-        narrowed = joins.narrow_to_batch(table, batch, ["id"])
-        assert rows_of(narrowed) == [(0,), (1,), (2,)]
-        assert not shuffled_columns(plan_of(narrowed))
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 3)
-    assert joins.narrow_to_batch(table, batch, ["id"]) is table
+        near, far = bloom.Sieve(listed, ["id"]).split(table)
+        assert not any("payload" in columns for columns in shuffled_columns(plan_of(far)))
+    assert far.join(listed, "id").isEmpty()
+    assert 5000 <= near.count() == 100_000 - far.count() < 5100
+
+
+def test_too_many_keys_are_not_broadcast(spark, monkeypatch, plan_of):
+    monkeypatch.setattr(bloom, "MAX_BROADCAST_KEYS", 3)
+    near, far = bloom.Sieve(spark.range(4), ["id"]).split(spark.range(10))
+    assert (near.count(), far.count()) == (10, 0)
+    assert "Broadcast" not in plan_of(near)
+
+
+def test_tables_bucketed_by_key_are_compared_without_a_shuffle(spark, plan_of):
+    for name, start in (("bucketed_source", 0), ("bucketed_target", 1)):
+        rows = spark.range(start, 100).selectExpr("id", "id * 2 AS value")
+        rows.coalesce(1).write.bucketBy(4, "id").saveAsTable(name)
+    pair = TablePair(spark.table("bucketed_source"), spark.table("bucketed_target"))
+    found = row_diff(pair, BY_ID)
+    assert not shuffled_columns(plan_of(found))
+    assert rows_of(found, "id", "op") == [(0, "insert")]
 
 
 def test_whole_table_checksums_shuffle_no_key(spark, plan_of):

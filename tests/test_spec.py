@@ -98,3 +98,10 @@ def test_a_column_that_the_target_lacks_must_be_ignored(spark):
     assert CompareSpec(["id"], ignore=["b", "A"]).compared_columns(narrower) == ["id", "a"]
     with pytest.raises(SchemaError, match="items_copy lacks the columns b"):
         CompareSpec(["id"]).check(narrower)
+
+
+@pytest.mark.parametrize(("key", "value"), [("id", "OP"), ("lower", "note"), ("id", "a.b")])
+def test_column_names_that_results_need_are_refused(spark, key, value):
+    pair = pair_of(spark, f"{key} int, `{value}` int", [], [])
+    with pytest.raises(SchemaError, match="rename the columns"):
+        CompareSpec([key]).check(pair)

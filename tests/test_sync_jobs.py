@@ -14,6 +14,7 @@ from driftmend.errors import KeyViolation, OptionError, VerificationError
 from driftmend.jobs.recovery import sync_in_phases
 from driftmend.jobs.staging import load_dumps, transfer_staging
 from driftmend.jobs.verify import verify_sync
+from driftmend.operators.profile import with_room_for_ties
 from driftmend.queries.sync_jobs import sync_script_job
 from driftmend.sources.workspace import write_table
 from tests.awkward_tables import report_line, write_awkward_tables
@@ -186,3 +187,30 @@ def test_scripts_quote_text_keys_and_update_only_other_columns(spark, tmp_path):
     assert inserts.key_rows == f"{keeper},ROW(9007199254740993,'123','1965-02-03')"
     assert (updates.key_count, updates.key_rows) == (1, keeper)
     assert updates.sql_text.endswith("SET t.`to_date` = s.`to_date`;")
+
+
+def test_everyday_column_names_do_not_clash_with_working_columns(spark, output):
+    keys, values = ["size", "node", "count", "order no"], ["key", "lower", "status", "rank"]
+    schema = ", ".join(f"`{name}` int" for name in keys + values)
+    source = [(n % 2, n % 3, n % 5, n, 0, 0, 0, 0) for n in range(20)]
+    pair = pair_of(spark, schema, source, [*source[2:], (*source[1][:4], 1, 1, 1, 1), (9,) * 8])
+    spec = with_room_for_ties(CompareSpec(keys, [1, 2, 3], chunk_size=4), pair.source)
+    assert rows_of(sync_tables(pair, spec, output, with_reports=True).target) == sorted(source)
+
+
+@pytest.mark.parametrize(
+    "sync",
+    [
+        lambda pair, output: sync_tables(pair, SPEC, output, action_column="action"),
+        lambda pair, output: repair_copy(pair, SPEC.keys, output),
+        lambda pair, output: sync_in_phases(pair, SPEC.keys, output),
+    ],
+    ids=["sync", "repair", "phases"],
+)
+def test_a_crowded_sieve_loses_no_row(spark, output, monkeypatch, sync):
+    monkeypatch.setattr("driftmend.jobs.sync.MIN_SIEVED_KEYS", 0)
+    monkeypatch.setattr("driftmend.joins.bloom.MAX_BROADCAST_BLOCKS", 1)
+    source = [(n, "right") for n in range(300)]
+    target = [(n, "right" if n % 9 else None) for n in range(10, 310)]
+    synced = sync(pair_of(spark, SCHEMA, source, target), output)
+    assert rows_of(synced.target, "id", "value") == source
