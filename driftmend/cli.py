@@ -1,4 +1,4 @@
-"""The command line: ``python -m driftmend check | compare | sync | script | transfer``.
+"""The command line: ``python -m driftmend check | compare | sync | apply | script | transfer``.
 
 A side is a folder of Parquet tables, ``catalog:<database>`` in Spark's catalog, or the JDBC URL
 of a MySQL-compatible schema. Two servers are compared by checksums that they compute themselves.
@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from driftmend.errors import DriftmendError, OptionError
 from driftmend.jobs.compare import compare_tables, resume_comparison
-from driftmend.jobs.live import compare_live, sync_live
+from driftmend.jobs.live import compare_live, load_staging, sync_live
 from driftmend.jobs.scripts import write_scripts
 from driftmend.jobs.staging import STAGED_OPS, staging_name, transfer_staging
-from driftmend.jobs.sync import sync_tables
+from driftmend.jobs.sync import sync_from_reports, sync_tables
 from driftmend.operators.catalog import definition_of
 from driftmend.operators.checksums import table_checksums
 from driftmend.operators.diff import op_counts
@@ -87,11 +87,25 @@ def _sync(spark: SparkSession, args: argparse.Namespace) -> int:
         differences = sync_live(*_live_tables(spark, args), spec, args.output, **options)
     else:
         _, differences = sync_tables(_pair(spark, args, spec), spec, args.output, **options)
-    applied = differences.where(F.col("op").isin(ops)).agg(*op_counts()).first()
-    print(", ".join(f"{count} {name}" for name, count in applied.asDict().items()))
+    _print_counts(differences.where(F.col("op").isin(ops)))
     return 0
 
 
+def _apply(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Repair the keys that a row-level report lists, as a new table in the output folder."""
+    source_name, _ = _table_names(args)
+    spec = CompareSpec(_keys(spark, args, source_name))
+    lines = read_report(spark, args.rowlevel_file, ROWLEVEL)
+    result = sync_from_reports(lines, _pair(spark, args, spec), spec.keys, args.output, args.ops)
+    _print_counts(result.differences.where("outcome = 'applied'"))
+    return 0
+
+
+def _print_counts(applied: DataFrame) -> None:
+    counts = applied.agg(*op_counts()).first()
+    print(", ".join(f"{count} {name}" for name, count in counts.asDict().items()))
+
+
 def _script(spark: SparkSession, args: argparse.Namespace) -> int:
     """Turn a row-level report into SQL that repairs a MySQL-compatible target."""
     keys = _keys(spark, args, args.table)
@@ -103,13 +117,20 @@ def _script(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _transfer(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Carry a table's staging tables to another folder through CSV dumps."""
+    """Carry a table's staging tables through CSV dumps to another folder, and on to a server."""
+    if args.target and not args.target.startswith(JDBC_PREFIX):
+        raise OptionError("--target takes a JDBC URL; without it the tables stay in the output")
     staging = {
         op: _open(spark, args.source, staging_name(args.table, op), "SOURCE")
         for op in chosen_ops(args.ops)
     }
-    transfer_staging(staging, args.table, f"{args.output}/dumps", args.output)
-    print(f"the staging tables are in {args.output}")
+    loaded = transfer_staging(staging, args.table, f"{args.output}/dumps", args.output)
+    if args.target:
+        target = _live_table(spark, args.target, args.target_table or args.table, "TARGET")
+        keys = _keys(spark, args, args.table)
+        for op, rows in loaded.items():
+            load_staging(target, staging_name(args.table, op), rows, keys)
+    print(f"the staging tables are in {'the target' if args.target else args.output}")
     return 0
 
 
@@ -196,38 +217,46 @@ def _parser() -> argparse.ArgumentParser:
         "driftmend", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
     )
     commands = parser.add_subparsers(required=True)
-    for handler in (_check, _compare, _sync, _script, _transfer):
+    for handler in (_check, _compare, _sync, _apply, _script, _transfer):
         name = handler.__name__.lstrip("_")
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         command.set_defaults(command=handler)
         command.add_argument("--source", required=True, help="where the source's tables are")
-    check, compare, sync, script, transfer = commands.choices.values()
+        command.add_argument("-k", "--keys", type=_names, help="the primary key's columns")
+    check, compare, sync, apply, script, transfer = commands.choices.values()
 
+    for command in (check, compare, sync, apply):
+        _add_pair_options(command)
     for command in (check, compare, sync):
-        _add_comparison_options(command)
-    for command in (compare, sync, script, transfer):
+        _add_scope_options(command)
+    for command in (compare, sync, apply, script, transfer):
         command.add_argument("-o", "--output", required=True, help="the folder to write to")
-    for command in (check, compare, sync, script):
-        command.add_argument("-k", "--keys", type=_names, help="the primary key's columns")
+    for command in (apply, script):
+        command.add_argument("-f", "--rowlevel-file", required=True, help="the row-level report")
     for command in (script, transfer):
         command.add_argument("--table", required=True, help="the source's table")
-    for command, ops in ((sync, OPS), (script, OPS), (transfer, STAGED_OPS)):
+    for command, ops in ((sync, OPS), (apply, OPS), (script, OPS), (transfer, STAGED_OPS)):
         command.add_argument("--ops", type=_names, default=ops, help=f"any of {','.join(ops)}")
 
     compare.add_argument("--max-rounds", type=int, help="stop after this many chunk sizes of rows")
     compare.add_argument("--resume", action="store_true", help="go on where the reports end")
     compare.add_argument("--progress", action="store_true", help="also write a log line per chunk")
     sync.add_argument("--keep-ignored", action="store_true", help="never update ignored fields")
-    script.add_argument("-f", "--rowlevel-file", required=True, help="the row-level report")
+    transfer.add_argument("--target", help="a server to load the staging tables into")
+    transfer.add_argument("-t", "--target-table", help="the target's table, if the names differ")
     return parser
 
 
-def _add_comparison_options(command: argparse.ArgumentParser) -> None:
+def _add_pair_options(command: argparse.ArgumentParser) -> None:
     add = command.add_argument
     add("--target", required=True, help="where the target's tables are")
     add("--table", help="the table's name on both sides")
     add("-s", "--source-table", help="the source's table, if the names differ")
     add("-t", "--target-table", help="the target's table, if the names differ")
+
+
+def _add_scope_options(command: argparse.ArgumentParser) -> None:
+    add = command.add_argument
     add("-c", "--chunk-size", type=int, default=DEFAULT_CHUNK_SIZE, help="source rows per chunk")
     add("-S", "--key-sequence", default="", help="key positions to order and cut by, such as 2,3")
     add("-l", "--lower-boundary", default="", help="the first working key, comma-separated")

@@ -67,7 +67,8 @@ def parse_time(text: Column) -> Column:
     """A time in any accepted layout as a TIMESTAMP_NTZ in UTC; no offset means UTC."""
     sign, hours, minutes = (F.regexp_extract(text, _TIME_PARTS, group) for group in (2, 3, 4))
     offset = F.concat(sign, hours).try_cast("int") * 60 + F.concat(sign, minutes).try_cast("int")
-    return parse_wall_clock(text) - F.zeroifnull(offset) * F.expr("INTERVAL 1 MINUTE")
+    minutes_ahead = F.when(sign != "", offset).otherwise(0)
+    return parse_wall_clock(text) - minutes_ahead * F.expr("INTERVAL 1 MINUTE")
 
 
 def csv_fields(record: Column, width: int) -> Column:

@@ -100,7 +100,7 @@ def sync_live(
     statements = []
     for op in ops:
         name, staged = staging_name(source.name, op), staging[op]
-        if _load_staging(target, name, staged, spec.keys):
+        if load_staging(target, name, staged, spec.keys):
             statements.append(_apply_statement(op, target.name, name, staged.columns, spec.keys))
     target.database.execute(*statements)
 
@@ -145,7 +145,7 @@ def _pages(differences: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _load_staging(target: LiveTable, name: str, rows: DataFrame, keys: Sequence[str]) -> int:
+def load_staging(target: LiveTable, name: str, rows: DataFrame, keys: Sequence[str]) -> int:
     """Replace a staging table beside the target with ``rows``, and return how many it holds.
 
     A task that is run again after its commit inserts its rows twice, so they land in a table

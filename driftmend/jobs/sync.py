@@ -218,17 +218,20 @@ def repair_copy(
 
 
 def sync_from_reports(
-    lines: DataFrame, pair: TablePair, keys: Sequence[str], output: str
+    lines: DataFrame, pair: TablePair, keys: Sequence[str], output: str, ops: Iterable[str] = OPS
 ) -> SyncResult:
     """Apply stored row-level reports to today's target, skipping entries that have gone stale.
 
-    Per key, the newest run decides. The differences hold its ``run_id``, ``op`` and
-    ``outcome``, and whether the key ``still_differs`` in the written target.
+    Per key, the newest run decides; keys whose operation is not among ``ops`` are left alone.
+    The differences hold ``run_id``, ``op`` and ``outcome``, and whether the key ``still_differs``
+    in the written target.
     """
     keys, spec = list(keys), CompareSpec(keys)
+    spec.check(pair)
+    judged = _judge_listings(lines, pair, keys).where(F.col("op").isin(chosen_ops(ops)))
     outcomes, _ = concurrently(
         pair.source.sparkSession,
-        lambda: write_table(_judge_listings(lines, pair, keys), output, "differences"),
+        lambda: write_table(judged, output, "differences"),
         lambda: quarantine_unreadable(lines, output),
     )
     applied = outcomes.where("outcome = 'applied'")

@@ -15,12 +15,18 @@ from driftmend.frames import example_of, literal_rows, stack, total
 from driftmend.functions.hashes import fingerprint
 from driftmend.functions.keys import key_is_complete
 from driftmend.functions.text import value_text
+from driftmend.joins.bloom import Sieve
+from driftmend.sources.workspace import materialize
 from driftmend.spec import MIN_CHUNK_SIZE, CompareSpec
 
 
+def _key_counts(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return table.groupBy(*keys).agg(F.count("*").alias("_rows"))
+
+
 def require_key(table: DataFrame, keys: Sequence[str], name: str) -> None:
     """Raise ``KeyViolation`` unless ``keys`` are unique and never null."""
-    groups = table.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    groups = _key_counts(table, keys)
     if offender := example_of(groups.where((F.col("_rows") > 1) | ~key_is_complete(keys))):
         *key, rows = offender
         raise KeyViolation(f"{name} holds {rows} row(s) with ({', '.join(keys)}) = {tuple(key)}")
@@ -28,8 +34,7 @@ def require_key(table: DataFrame, keys: Sequence[str], name: str) -> None:
 
 def largest_group(table: DataFrame, columns: Sequence[str]) -> int:
     """The most rows that share one value of ``columns``; 0 for an empty table."""
-    groups = table.groupBy(*columns).agg(F.count("*").alias("_rows"))
-    return groups.agg(F.zeroifnull(F.max("_rows"))).first()[0]
+    return _key_counts(table, columns).agg(F.zeroifnull(F.max("_rows"))).first()[0]
 
 
 def with_room_for_ties(spec: CompareSpec, source: DataFrame) -> CompareSpec:
@@ -123,16 +128,16 @@ def duplicate_keys(table: DataFrame, keys: Sequence[str], load_time: str) -> Dat
     """The keys held more than once: ``copies``, distinct ``versions``, first and last load.
 
     One version means a harmless reload, more a conflict. ``load_time`` is no part of a version.
+    Counting the keys alone comes first, so that hardly any other row is hashed or shuffled.
     """
+    table = table.where(key_is_complete(keys))
+    repeated = materialize(_key_counts(table, keys).where("_rows > 1"))
+    suspects = Sieve(repeated, keys).split(table).near
     values = [column for column in table.columns if column not in (*keys, load_time)]
-    versions = (
-        table.where(key_is_complete(keys))
-        .groupBy(*keys, *fingerprint(table.schema, values))
-        .agg(
-            F.count("*").alias("copies"),
-            F.min(load_time).alias("first_loaded"),
-            F.max(load_time).alias("last_loaded"),
-        )
+    versions = suspects.groupBy(*keys, *fingerprint(table.schema, values)).agg(
+        F.count("*").alias("copies"),
+        F.min(load_time).alias("first_loaded"),
+        F.max(load_time).alias("last_loaded"),
     )
     return (
         versions.groupBy(*keys)

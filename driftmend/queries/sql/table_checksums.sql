@@ -5,8 +5,9 @@ WITH keys AS (
     SELECT 'titles', op, (op IS DISTINCT FROM 'insert')::INT FROM title_pairs
     UNION ALL
     SELECT 'payroll', op, target_rows FROM payroll_pairs)
-SELECT table_name, count(*) FILTER (op IS DISTINCT FROM 'delete') AS source_rows,
-       sum(keys.target_rows)::BIGINT AS target_rows,
-       count(op) = 0 AND max(keys.target_rows) = 1 AS is_match
-FROM keys
+SELECT table_name, count(keys.target_rows) FILTER (op IS DISTINCT FROM 'delete') AS source_rows,
+       coalesce(sum(keys.target_rows), 0)::BIGINT AS target_rows,
+       count(*) FILTER (op IS NOT NULL OR keys.target_rows > 1) = 0 AS is_match
+FROM (VALUES ('employees'), ('titles'), ('payroll')) names(table_name)
+LEFT JOIN keys USING (table_name)
 GROUP BY table_name

@@ -11,11 +11,14 @@ from pyspark.sql import types as T
 
 LOAD_BATCH_SIZE = 1000
 
-# Stream results through a cursor, and keep DATETIME values out of any time zone.
+# Stream results through a cursor, keep DATETIME values out of any time zone, and read TINYINT(1)
+# and YEAR as the numbers that they are.
 _DEFAULT_PROPERTIES = {
     "useCursorFetch": "true",
     "fetchsize": "10000",
     "preferTimestampNTZ": "true",
+    "tinyInt1isBit": "false",
+    "yearIsDateType": "false",
     "rewriteBatchedStatements": "true",
     "batchsize": str(LOAD_BATCH_SIZE),
 }

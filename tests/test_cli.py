@@ -1,16 +1,25 @@
 """The command line, from a first comparison to a clean one."""
 
+import re
 import shlex
+from datetime import date
 
 import pytest
 
 from driftmend.cli import main
+from tests.stand_in import StandIn
 from tests.support import frame, rows_of, written_text
 
 SCHEMA = "id int, name string, note string"
 
 
-def test_compare_script_sync_transfer_and_compare_again(spark, tmp_path, capsys):
+@pytest.fixture
+def run(spark, capsys):
+    """Runs a command line and returns its exit status and what it printed."""
+    return lambda command: (main(shlex.split(command), spark), capsys.readouterr().out)
+
+
+def test_compare_script_sync_transfer_and_compare_again(spark, tmp_path, run):
     source = [(1, "a", None), (2, "b", None), (3, "c", None), (4, "d", None)]
     target = [(1, "out of range", None), (2, "b", "ignored"), (4, "D", None), (5, "e", None)]
     frame(spark, SCHEMA, source).write.parquet(f"{tmp_path}/people.parquet")
@@ -18,9 +27,6 @@ def test_compare_script_sync_transfer_and_compare_again(spark, tmp_path, capsys)
     scope = f"--source {tmp_path} -s people -k id -l 2 -I note"
     drifted = f"{scope} --target catalog:global_temp -t people_copy"
 
-    def run(command: str) -> tuple[int, str]:
-        return main(shlex.split(command), spark), capsys.readouterr().out
-
     assert run(f"check {drifted}") == (1, "3 target rows differ from 3 source rows\n")
     status, said = run(f"compare {drifted} --progress -o {tmp_path}/reports")
     assert (status, said.split(";")[0]) == (1, "1 of 1 chunks mismatch")
@@ -43,6 +49,46 @@ def test_compare_script_sync_transfer_and_compare_again(spark, tmp_path, capsys)
     assert run(f"check {repaired}") == (0, "3 target rows match 3 source rows\n")
 
 
+def test_a_range_of_a_reordered_key_is_repaired_from_its_report(spark, tmp_path, run):
+    schema = "id int, role string, since date, until date"
+    early, late = date(1965, 2, 3), date(2020, 1, 31)
+    outside = [(1, "Buyer", early, None), (1, "Loader", late, None)]
+    source = [(2, "Buyer", late, None), (3, "Clerk, 2nd", early, None), (4, "Loader", early, late)]
+    target = [*outside, source[0], (4, "Loader", early, None), (5, "Fitter", early, None)]
+    for side, rows in (("source", source), ("target", target)):
+        frame(spark, schema, rows).write.parquet(f"{tmp_path}/{side}/roles")
+    roles = f"--source {tmp_path}/source -s roles -k id,role,since"
+    drifted = f"{roles} --target {tmp_path}/target -t roles"
+    scope = "-S 2,3 -l Buyer,1969-12-31T19:00:00-05:00 -u Loader,1987-03-10T00:00:00Z -c 2"
+
+    assert run(f"compare {drifted} {scope} -o {tmp_path}/reports")[0] == 1
+    applied = run(f"apply {drifted} -f {tmp_path}/reports/rowlevel -o {tmp_path}/synced")
+    assert applied == (0, "1 inserts, 1 updates, 1 deletes\n")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/synced/target")) == outside + source
+    assert run(f"check {roles} --target {tmp_path}/synced -t target {scope}")[0] == 0
+
+
+def test_scripts_and_a_transfer_repair_a_server(spark, tmp_path, run, monkeypatch):
+    rows = [("O'Hara", 1, "new"), ("O'Hara", 2**53 + 1, None), ("Pym", 1, "same")]
+    drifted = [("O'Hara", 2**53, "left over"), ("O'Hara", 2**53 + 1, ""), rows[2]]
+    servers = {"jdbc:source": StandIn(spark, rows), "jdbc:target": StandIn(spark, drifted)}
+    monkeypatch.setattr("driftmend.cli.Database", lambda spark, url, properties: servers[url])
+    items = f"--source jdbc:source --table items -k name,n -o {tmp_path}"
+
+    def run_script_on(side: str) -> None:
+        script = written_text(f"{tmp_path}/scripts")
+        for section in re.findall(rf"(?ms)^-- {side}$(.*?)(?=^--|\Z)", script):
+            servers[f"jdbc:{side}"].execute(*section.split(";")[:-1])
+
+    assert run(f"compare {items} --target jdbc:target")[0] == 1
+    run(f"script {items} -f {tmp_path}/rowlevel")
+    run_script_on("source")
+    monkeypatch.setattr("driftmend.cli.LiveTable.primary_key", lambda table: ["name", "n"])
+    run(f"transfer {items} --target jdbc:target")
+    run_script_on("target")
+    assert servers["jdbc:target"].run("FROM items ORDER BY ALL").fetchall() == rows
+
+
 @pytest.mark.parametrize(
     ("options", "complaint"),
     [

@@ -1,68 +1,15 @@
-"""The server-side jobs, with DuckDB answering their SQL in place of a server.
+"""The server-side jobs, with a stand-in answering their SQL."""
 
-This covers the statements and the flow. It does not cover JDBC or MySQL's own dialect.
-"""
-
-import re
-import zlib
 from dataclasses import replace
 
-import duckdb
 import pytest
 
 from driftmend import CompareSpec
 from driftmend.jobs.live import compare_live, sync_live
 from driftmend.sources import servers
-from driftmend.sources.jdbc import Database
 from driftmend.sources.servers import LiveTable
-from tests.support import arrow_table, crc, rows_of, written_json
-
-SCHEMA = "name string, n bigint, value string"
-
-# MySQL's identifier quotes and multi-table statements, as DuckDB spells them.
-DIALECT = {
-    "`": '"',
-    r"DELETE t FROM (\S+) AS t JOIN (\S+) AS s USING \((.*)\)": (
-        r"DELETE FROM \1 WHERE (\3) IN (SELECT (\3) FROM \2)"
-    ),
-    r"UPDATE (\S+) AS t JOIN (\S+) AS s USING \((.*)\) SET t\.": (
-        r"MERGE INTO \1 AS t USING \2 AS s USING (\3) WHEN MATCHED THEN UPDATE SET "
-    ),
-}
-
-
-class StandIn(Database):
-    """Holds one table, ``items``, and counts the rows that it hands out."""
-
-    def __init__(self, spark, rows):
-        super().__init__(spark, "unused", max_connections=2)
-        self.fetched = 0
-        self.connection = duckdb.connect()
-        self.connection.create_function(
-            "crc32", lambda text: zlib.crc32(text.encode()), ["VARCHAR"], "BIGINT"
-        )
-        self.connection.from_arrow(arrow_table(SCHEMA, rows)).create("items")
-
-    def run(self, sql):
-        for pattern, replacement in DIALECT.items():
-            sql = re.sub(pattern, replacement, sql)
-        return self.connection.sql(sql)
-
-    def query(self, sql, partitions=None):
-        selects = [f"SELECT * FROM ({sql}) WHERE {part}" for part in partitions or ["TRUE"]]
-        rows = self.run(" UNION ALL ".join(selects)).to_arrow_table()
-        self.fetched += len(rows)
-        return self.spark.createDataFrame(rows)
-
-    def append(self, rows, table):
-        """Inserts everything twice, as tasks do that are run again after their commit."""
-        for _ in range(2):
-            self.connection.from_arrow(rows.toArrow()).insert_into(table)
-
-    def execute(self, *statements):
-        for statement in statements:
-            self.run(statement)
-
+from tests.stand_in import StandIn
+from tests.support import crc, rows_of, written_json
 
 SOURCE = [(f"O'{i:03}", n, "v") for i in range(300) for n in (1, 2**53 + 1)]
 OUTSIDE = ("A", 0, "below the boundary")

@@ -43,6 +43,7 @@ SENSITIVE_TO_EMPTINESS = [
     "next_boundary",
     "pair_overview",
     "sync_job_four_column_key",
+    "table_checksums",
     "uncovered_target_rows",
 ]
 CASES = [

@@ -1,8 +1,10 @@
 """Staging, scripts and syncs: what they write, and that their checks bite."""
 
+import random
 import re
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from itertools import combinations
 from pathlib import Path
 
 import pytest
@@ -15,10 +17,12 @@ from driftmend.jobs.recovery import sync_in_phases
 from driftmend.jobs.staging import load_dumps, transfer_staging
 from driftmend.jobs.verify import verify_sync
 from driftmend.operators.profile import with_room_for_ties
+from driftmend.queries.sql import with_views
 from driftmend.queries.sync_jobs import sync_script_job
 from driftmend.sources.workspace import write_table
+from driftmend.spec import OPS
 from tests.awkward_tables import report_line, write_awkward_tables
-from tests.support import assert_same_rows, frame, pair_of, rows_of, written_text
+from tests.support import assert_same_rows, connect, frame, pair_of, rows_of, written_text
 
 SCHEMA = "id int, value string"
 SOURCE = [(1, "same"), (2, "new"), (3, "right")]
@@ -37,6 +41,26 @@ def test_a_second_sync_changes_nothing_and_replaces_the_staging_tables(spark, ou
     assert rows_of(spark.read.parquet(f"{output}/items_diff_update")) == []
 
 
+@pytest.mark.parametrize("ops", [*combinations(OPS, 1), *combinations(OPS, 2), OPS], ids="+".join)
+def test_any_choice_of_operations_within_a_scope_equals_a_loop(spark, output, ops):
+    chance = random.Random(len("".join(ops)))
+    source, target = (
+        {n: chance.choice([None, "", "a", "hidden"]) for n in chance.sample(range(80), 60)}
+        for _ in range(2)
+    )
+    expected = dict(target)
+    for n in range(5, 71):
+        wanted, held = (side.get(n, "hidden") != "hidden" for side in (source, target))
+        if held and not wanted and "delete" in ops:
+            del expected[n]
+        if wanted and ("update" in ops if held else "insert" in ops and n not in target):
+            expected[n] = source[n]
+
+    spec = CompareSpec(["id"], lower=[5], upper=[70], where="NOT value <=> 'hidden'")
+    pair = pair_of(spark, SCHEMA, source.items(), target.items())
+    assert rows_of(sync_tables(pair, spec, output, ops=ops).target) == sorted(expected.items())
+
+
 def test_neither_a_foreign_folder_nor_an_input_is_replaced(spark, output):
     table = frame(spark, SCHEMA, TARGET)
     table.write.parquet(f"{output}/foreign")
@@ -180,6 +204,17 @@ def test_scripts_list_keys_in_batches_by_first_appearance(spark, output):
         write_scripts(lines, definitions, output, ops=[])
 
 
+def test_scripts_hold_every_listed_key_once(spark, sample_tables):
+    folder = sample_tables / "sf0.01"
+    batches = sync_script_job(spark, str(folder)).where("key_count > 0")
+    literals = F.sum(F.regexp_count("key_rows", F.lit(r"ROW\("))).alias("keys")
+    counting = "SELECT run_id, table_name, op, count(DISTINCT key_text) AS keys FROM listings"
+    assert_same_rows(
+        batches.groupBy("run_id", "table_name", "op").agg(literals).toArrow(),
+        connect(folder).sql(with_views(f"{counting} GROUP BY ALL")).to_arrow_table(),
+    )
+
+
 def test_scripts_quote_text_keys_and_update_only_other_columns(spark, tmp_path):
     batches = sync_script_job(spark, str(write_awkward_tables(tmp_path))).where("run_id = 2")
     _, inserts, updates = batches.orderBy("op_order").collect()
