@@ -108,5 +108,5 @@ def _first_rounds(pair: TablePair, spec: CompareSpec, count: int) -> TablePair:
     if count >= rounds.last_round:
         return pair
     boundary = rounds.rows.where(f"_passed = {count} AND _reached = {count + 1}")
-    [(end,)] = boundary.select(key_texts(boundary.schema, spec.working_key)).collect()
+    [(end,)] = boundary.select(key_texts(boundary.schema, spec.working_key)).distinct().collect()
     return pair.map(replace(spec, upper=end).restrict)

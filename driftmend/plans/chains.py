@@ -8,60 +8,73 @@ their own stretch of it.
 
 import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftmend.frames import literal_rows
 from driftmend.sources.workspace import materialize
 
-# How many consecutive node numbers one task handles; a link takes 16 bytes.
-BLOCK_SPAN = 1 << 21
+# How many consecutive nodes a block has. Its links are held in one array.
+BLOCK_SPAN = 1 << 17
 
 
 def follow_chain(links: DataFrame, size: int, reach: int, max_length: int) -> DataFrame:
     """The ``node`` numbers that are visited when starting from node 1.
 
     Args:
-        links: ``node``, from 1 to ``size``, and its greater ``successor``. The chain ends at a
-            successor that is not a node.
-        size: The highest possible node.
+        links: Every ``node`` from 1 to ``size``, with its greater ``successor``. The chain ends
+            at a successor that is not a node.
+        size: The number of nodes.
         reach: How far a link leads at most.
         max_length: How many nodes the chain has at most.
     """
-    spark, span = links.sparkSession, BLOCK_SPAN
-    block = F.expr(f"(node - 1) div {span}")
-
-    # Nested functions are pickled by value, so executors need not have this package installed.
-    def local_links(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Nodes, successors, and each successor's index; a link that leaves points to itself."""
-        table = table.sort_by("node")
-        nodes, successors = table["node"].to_numpy(), table["successor"].to_numpy()
-        index = np.searchsorted(nodes, successors).clip(max=len(nodes) - 1)
-        return nodes, successors, np.where(nodes[index] == successors, index, np.arange(len(nodes)))
-
-    def exits(table: pa.Table) -> pa.Table:
-        nodes, successors, last_inside = local_links(table)
-        for _ in range(len(nodes).bit_length()):
-            last_inside = last_inside[last_inside]
-        can_enter = (nodes - 1) % span < reach
-        return pa.table({"node": nodes[can_enter], "successor": successors[last_inside[can_enter]]})
-
-    def walk(table: pa.Table, entry: pa.Table) -> pa.Table:
-        nodes, _, following = local_links(table)
-        path = np.flatnonzero(np.isin(nodes, entry["node"].to_numpy())).tolist()
-        while path and following[path[-1]] != path[-1]:
-            path.append(following[path[-1]])
-        return pa.table({"node": nodes[path]})
-
-    entries = literal_rows(spark, [{"node": 1}], "node: bigint")
-    hop_count = min(math.ceil(size / span), max_length) - 1
+    doublings = f"sequence(1, {min(BLOCK_SPAN, max_length).bit_length()})"
+    blocks = _gather_blocks(links)
+    entries = literal_rows(links.sparkSession, [{"node": 1}], "node: bigint")
+    hop_count = min(math.ceil(size / BLOCK_SPAN), max_length) - 1
     if hop_count > 0:
-        links = materialize(links)
-        hops = links.groupBy(block).applyInArrow(exits, "node bigint, successor bigint")
-        entries = _reachable(entries, hops, hop_count)
-    return links.groupBy(block).cogroup(entries.groupBy(block)).applyInArrow(walk, "node bigint")
+        blocks = materialize(blocks)
+        entries = _reachable(entries, _exits(blocks, reach, doublings), hop_count)
+    entries = entries.where(f"node <= {size}").selectExpr("node", _block_start())
+    return _walk(blocks.join(entries, "start"), doublings)
+
+
+def _block_start() -> str:
+    return f"node - (node - 1) % {BLOCK_SPAN} AS start"
+
+
+def _gather_blocks(links: DataFrame) -> DataFrame:
+    """Each block's ``successors``, and ``jumps``: their places in the block, or a leaver's own."""
+    return (
+        links.groupBy(F.expr(_block_start()))
+        .agg(F.expr("sort_array(collect_list(struct(node, successor))).successor AS successors"))
+        .selectExpr(
+            "*",
+            """transform(successors, (successor, place) ->
+                   IF(successor - start < size(successors), int(successor - start), place)
+               ) AS jumps""",
+        )
+    )
+
+
+def _exits(blocks: DataFrame, reach: int, doublings: str) -> DataFrame:
+    """For each node at which a chain can enter a block, its first ``successor`` outside."""
+    last_inside = f"aggregate({doublings}, jumps, (far, _) -> transform(far, place -> far[place]))"
+    enterable = f"slice({last_inside}, 1, {min(reach, BLOCK_SPAN)})"
+    exits = f"posexplode(transform({enterable}, place -> successors[place])) AS (place, successor)"
+    return blocks.selectExpr("start", exits).selectExpr("start + place AS node", "successor")
+
+
+def _walk(entered: DataFrame, doublings: str) -> DataFrame:
+    """The nodes that the chain visits in each block, from the ``node`` at which it enters."""
+    path = f"""
+        aggregate({doublings}, struct(array(int(node - start)) AS path, jumps), (walk, _) -> struct(
+            array_union(walk.path, transform(walk.path, place -> walk.jumps[place])) AS path,
+            transform(walk.jumps, place -> walk.jumps[place]) AS jumps
+        )).path
+    """
+    visited = entered.selectExpr("start", f"explode({path}) AS place")
+    return visited.selectExpr("start + place AS node")
 
 
 def _reachable(reached: DataFrame, hops: DataFrame, hop_count: int) -> DataFrame:

@@ -10,20 +10,16 @@ row tells its round, whether the row is the source's or the target's.
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftmend.errors import OptionError
 from driftmend.frames import stack, totals
-from driftmend.plans.chains import follow_chain
 from driftmend.plans.intervals import AFTER, AMONG, BEFORE, EDGE
 from driftmend.plans.ordering import KeyRanges, running_totals
-from driftmend.sources.workspace import concurrently, materialize
+from driftmend.plans.ties import TiedGroups, rounds_between
+from driftmend.sources.workspace import concurrently
 from driftmend.spec import CompareSpec
 
-# Ranks per window when looking up the group of tied rows that holds a rank.
-RANK_LOOKUP_SPAN = 1 << 14
-
 
 class Rounds(NamedTuple):
     """Rows that know their place among the boundaries.
@@ -71,29 +67,8 @@ def cut_rounds(rows: DataFrame, spec: CompareSpec, merge: Sequence[Column] = ())
 
 
 def source_rounds(source: DataFrame, spec: CompareSpec) -> Rounds:
-    """``cut_rounds`` of the source alone, with one row per working key."""
-    keys = spec.restrict(source).select(*spec.working_key, F.lit(1).alias("source_rows"))
-    if spec.tie_breakers:
-        keys = materialize(keys.groupBy(*spec.working_key).agg(*totals("source_rows")))
-    return cut_rounds(keys, spec)
-
-
-def plan_rounds(source: DataFrame, spec: CompareSpec) -> DataFrame:
-    """One row per round: ``round_no``, the structs ``lower`` and ``upper``, and ``row_count``.
-
-    Ties at the upper end can lift the row count above the chunk size.
-    """
-    key = F.struct(*spec.working_key)
-    return (
-        source_rounds(source, spec)
-        .members()
-        .groupBy("round_no")
-        .agg(
-            F.min(key).alias("lower"),
-            F.max(key).alias("upper"),
-            F.sum("source_rows").alias("row_count"),
-        )
-    )
+    """``cut_rounds`` of the source alone."""
+    return cut_rounds(spec.restrict(source).select(*spec.keys, F.lit(1).alias("source_rows")), spec)
 
 
 def _distinct_rounds(rows: DataFrame, spec: CompareSpec, merge: Sequence[Column]) -> Rounds:
@@ -114,13 +89,13 @@ def _tied_rounds(rows: DataFrame, spec: CompareSpec, merge: Sequence[Column]) ->
     """With ties, the boundaries are found first and then sorted in around their tied rows."""
     rows = rows.withColumn(EDGE, F.lit(AMONG))
     source_keys = rows.where("source_rows > 0")
-    order = [*spec.working_key, EDGE, *(key for key in spec.tie_breakers if key in rows.columns)]
+    order = [*spec.working_key, EDGE, *spec.tie_breakers]
     boundaries, ranges = concurrently(
         rows.sparkSession,
-        lambda: _tied_boundaries(source_keys, spec.working_key, spec.chunk_size),
+        lambda: TiedGroups(source_keys, spec.working_key).boundaries(spec.chunk_size),
         lambda: KeyRanges.sample(rows, order),
     )
-    edges = boundaries.selectExpr(
+    edges = boundaries.select(*spec.working_key).selectExpr(
         "*", f"stack(2, {BEFORE}, 1, 0, {AFTER}, 0, 1) AS ({EDGE}, _before, _after)"
     )
     scan = running_totals(
@@ -132,47 +107,4 @@ def _tied_rounds(rows: DataFrame, spec: CompareSpec, merge: Sequence[Column]) ->
     )
     count = scan.grand_totals["_passed"]
     placed = scan.rows.where(f"{EDGE} = {AMONG}").selectExpr("*", f"_passed = {count} AS _behind")
-    return Rounds(placed, ranges, count - 1 if count > 1 else count, source_keys)
-
-
-def _tied_boundaries(source_keys: DataFrame, order: Sequence[str], chunk_size: int) -> DataFrame:
-    """The boundary keys. A round starts at the first row of the group where the last one ended."""
-    groups = materialize(source_keys.groupBy(*order).agg(F.sum("source_rows").alias("_size")))
-    group_count, largest = groups.selectExpr("count(*)", "zeroifnull(max(_size))").first()
-    if chunk_size <= largest:
-        raise OptionError(
-            f"chunk size {chunk_size} must exceed the {largest} rows that share one value of "
-            f"({', '.join(order)})"
-        )
-
-    ranges = KeyRanges.sample(groups, order, size=group_count)
-    scan = running_totals(groups, order, {"_last_rank": "_size"}, ranges=ranges)
-    size = scan.grand_totals["_last_rank"]
-    ranks = [F.expr("_last_rank - _size + 1 AS node"), F.expr("_last_rank AS last_rank")]
-    ranked = materialize(scan.rows.select(F.struct(*order).alias("key"), *ranks))
-    # Two rounds in a row advance by at least chunk_size rows, which bounds the chain's length.
-    max_length = 2 * (size // chunk_size + 2)
-    chain = follow_chain(_round_links(ranked, size, chunk_size), size, chunk_size, max_length)
-    return materialize(ranked.join(chain, "node", "left_semi").select("key.*"))
-
-
-def _round_links(ranked: DataFrame, size: int, chunk_size: int) -> DataFrame:
-    """For every group, the group in which a round that starts there would end.
-
-    A group is named by its first rank, ``node``. The last group's successor lies past the end.
-    """
-    span = RANK_LOOKUP_SPAN
-    holders = ranked.selectExpr(
-        f"explode(sequence(node div {span}, last_rank div {span})) AS block",
-        "node AS rank",
-        "node AS holder",
-    )
-    ends = ranked.selectExpr("node", f"node + {chunk_size - 1} AS rank")
-    inside = ends.where(f"rank < {size}").withColumn("block", F.expr(f"rank div {span}"))
-    holder = F.max("holder").over(Window.partitionBy("block").orderBy("rank"))
-    found = stack(holders, inside).withColumn("holder", holder).where("node IS NOT NULL")
-    last_group = ranked.agg(F.max("node")).scalar()
-    beyond = ends.where(f"rank >= {size}").withColumn("holder", last_group)
-    return stack(found, beyond).selectExpr(
-        "node", f"IF(holder > node, holder, {size + 1}) AS successor"
-    )
+    return Rounds(placed, ranges, rounds_between(count), source_keys)

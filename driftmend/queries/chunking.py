@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from driftmend.operators import coverage, profile
 from driftmend.operators.requests import first_chunks
 from driftmend.plans.chunks import plan_chunks
-from driftmend.plans.rounds import plan_rounds
+from driftmend.plans.ties import TiedGroups
 from driftmend.queries.staff import EMPLOYEES, PAYROLL, TITLES, load, load_pair
 
 _BY_TITLE = replace(TITLES, key_sequence=[2, 3])
@@ -34,11 +34,11 @@ def chunk_plan_reordered_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chunk_plan_tied_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rounds of titles cut by (title, from_date), a working key in which many rows tie."""
-    source = load(spark, data_dir, "titles_src")
-    spec = profile.with_room_for_ties(_BY_TITLE, source)
-    return plan_rounds(source, spec).selectExpr(
+    groups = TiedGroups(load(spark, data_dir, "titles_src"), _BY_TITLE.working_key)
+    chunk_size = max(_BY_TITLE.chunk_size, groups.largest + 1)
+    return groups.rounds(chunk_size).selectExpr(
         "round_no",
-        f"bigint({spec.chunk_size}) AS chunk_size",
+        f"bigint({chunk_size}) AS chunk_size",
         "lower.title AS lower_title",
         "lower.from_date AS lower_date",
         "upper.title AS upper_title",

@@ -18,7 +18,7 @@ from driftmend import (
 )
 from driftmend.errors import KeyViolation, OptionError
 from driftmend.operators import chunk_compare
-from driftmend.plans import ordering, rounds
+from driftmend.plans import chains, ordering, ties
 from driftmend.plans.chunks import plan_chunks
 from driftmend.sources.reports import CHUNK_FIELDS
 from driftmend.sources.workspace import output_writer
@@ -73,7 +73,8 @@ def chunks_by_looping(source: list, target: list, spec: CompareSpec) -> list[tup
 def many_borders(monkeypatch):
     """Ranges and pieces so small that their borders cut through chunks, groups and ties."""
     monkeypatch.setattr(chunk_compare, "PIECE_ROWS", 4)
-    monkeypatch.setattr(rounds, "RANK_LOOKUP_SPAN", 5)
+    monkeypatch.setattr(ties, "RANK_LOOKUP_SPAN", 5)
+    monkeypatch.setattr(chains, "BLOCK_SPAN", 7)
     monkeypatch.setattr(ordering, "TARGET_ROWS_PER_RANGE", 20)
 
 
@@ -146,6 +147,19 @@ def test_outer_chunks_reach_boundaries_that_the_source_lacks(spark, output):
     assert rows_of(reported_differences(pair, spec, output), "id") == [(3,), (4,), (6,)]
 
 
+def test_composite_chunks_reach_only_boundaries_in_their_own_group(spark):
+    target = list(product((1, 2, 3), (0, 5, 9)))
+    pair = pair_of(spark, "a int, b int", [(1, 5), (2, 5)], target)
+
+    def bounds_and_rows(lower: list, upper: list) -> list[tuple]:
+        spec = CompareSpec(["a", "b"], lower=lower, upper=upper, coverage="source")
+        chunks = chunk_compare.compare_chunks(pair, spec).chunks
+        return rows_of(chunks, "a", "lower", "upper", "rowcnt_tgt")
+
+    assert bounds_and_rows([1, 0], [2, 9]) == [(1, 0, 5, 2), (2, None, 9, 3)]
+    assert bounds_and_rows([0, 7], [3, 7]) == [(1, None, 5, 2), (2, None, 5, 2)]
+
+
 def test_a_flooded_chunk_is_reported_in_lines_of_bounded_length(spark, output, monkeypatch):
     monkeypatch.setattr(chunk_compare, "PIECE_ROWS", 100)
     pair = pair_of(spark, "id int", [(0,), (999,)], [(n,) for n in range(1000)])
@@ -164,9 +178,10 @@ def test_a_chunk_size_that_tied_rows_would_fill_is_refused(spark, output):
         compare_tables(pair, CompareSpec(KEYS, [1], chunk_size=3), output)
 
 
-def test_instalments_add_up_to_one_whole_comparison(spark, output):
+@pytest.mark.parametrize("sequence", [(), (2, 3)], ids=["distinct", "tied"])
+def test_instalments_add_up_to_one_whole_comparison(spark, output, sequence):
     source, target = drifted_rows(3)
-    pair, spec = pair_of(spark, SCHEMA, source, target), CompareSpec(KEYS, chunk_size=20)
+    pair, spec = pair_of(spark, SCHEMA, source, target), CompareSpec(KEYS, sequence, chunk_size=20)
     resume_comparison(pair, spec, output, max_rounds=1)
     first_attempt = written_json(f"{output}/chunk")
     resume_comparison(pair, spec, output, max_rounds=50)
