@@ -2,8 +2,10 @@
 
 from driftmend.jobs.compare import compare_tables, reported_differences, resume_comparison
 from driftmend.jobs.database import compare_database, report_differences
+from driftmend.jobs.patch import sync_from_reports
+from driftmend.jobs.repair import repair_copy
 from driftmend.jobs.scripts import write_scripts
-from driftmend.jobs.sync import repair_copy, sync_from_reports, sync_tables
+from driftmend.jobs.sync import sync_tables
 from driftmend.operators.diff import row_diff
 from driftmend.spec import CompareSpec, TablePair
 

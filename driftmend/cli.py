@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from driftmend.errors import DriftmendError, OptionError
 from driftmend.jobs.compare import compare_tables, resume_comparison
 from driftmend.jobs.live import compare_live, load_staging, sync_live
+from driftmend.jobs.patch import sync_from_reports
 from driftmend.jobs.scripts import write_scripts
 from driftmend.jobs.staging import STAGED_OPS, staging_name, transfer_staging
-from driftmend.jobs.sync import sync_from_reports, sync_tables
+from driftmend.jobs.sync import sync_tables
 from driftmend.operators.catalog import definition_of
 from driftmend.operators.checksums import table_checksums
 from driftmend.operators.diff import op_counts

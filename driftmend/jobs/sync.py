@@ -1,6 +1,6 @@
-"""Syncs: compare, stage, apply and verify.
+"""The sync of two keyed tables: compare, stage, apply and verify.
 
-No job changes the target in place. Each writes the repaired table to ``target`` in its output
+The target is not changed in place. The job writes the repaired table to ``target`` in its output
 folder, and compares what it wrote with the source before it returns.
 """
 
@@ -9,27 +9,17 @@ from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftmend.frames import latest, stack_named, totals
+from driftmend.frames import stack_named
 from driftmend.jobs.compare import compare_tables, reported_differences
-from driftmend.jobs.database import quarantine_null_keys, unsettled_keys
-from driftmend.jobs.staging import STAGED_OPS, reported_keys, write_staging
+from driftmend.jobs.staging import STAGED_OPS, write_staging
 from driftmend.jobs.verify import verify_deletes, verify_sync
 from driftmend.joins.bloom import Sieve
-from driftmend.joins.skew import skew_join
-from driftmend.operators.apply import (
-    apply_deletes,
-    apply_inserts,
-    apply_ops,
-    keep_columns,
-    stage_rows,
-)
-from driftmend.operators.diff import both_sides, mark_hidden, row_diff
+from driftmend.operators.apply import apply_ops, stage_rows
+from driftmend.operators.diff import mark_hidden, row_diff
 from driftmend.operators.profile import require_key
-from driftmend.operators.reports import newest_listings
-from driftmend.sources.reports import quarantine_unreadable
 from driftmend.sources.workspace import concurrently, write_table
 from driftmend.spec import DELETE, INSERT, OPS, UPDATE, CompareSpec, TablePair, chosen_ops
 
@@ -95,7 +85,11 @@ def sync_tables(
     staged_ops = [op for op in STAGED_OPS if op in ops]
     staging = write_staging(near.source, pair.source_name, differences, keys, output, staged_ops)
 
-    table, changes = near.target, _changes(near, spec, differences, staging, ops, keep_ignored)
+    table, changes = near.target, dict(staging)
+    if DELETE in ops:
+        changes[DELETE] = differences.where(F.col("op") == DELETE)
+    if keep_ignored and UPDATE in ops:
+        changes[UPDATE] = changes[UPDATE].select(*keys, *spec.value_columns(pair))
     if action_column:
         untouched = untouched.withColumn(action_column, F.lit(KEPT))
         table = _label_target(table, differences, spec, action_column)
@@ -126,26 +120,8 @@ def _find_differences(
     return differences.select(*spec.keys, "op")
 
 
-def _changes(
-    pair: TablePair,
-    spec: CompareSpec,
-    differences: DataFrame,
-    staging: Mapping[str, DataFrame],
-    ops: Sequence[str] = OPS,
-    keep_ignored: bool = False,
-) -> dict[str, DataFrame]:
-    """For each of ``ops``, the keys to delete or the rows to write."""
-    changes = {DELETE: differences.where(F.col("op") == DELETE), **staging}
-    if UPDATE in ops:
-        kept = _kept_columns(pair, spec, keep_ignored)
-        changes[UPDATE] = keep_columns(staging[UPDATE], pair.target, spec.keys, kept)
-    return {op: changes[op] for op in ops}
-
-
-def _kept_columns(pair: TablePair, spec: CompareSpec, keep_ignored: bool) -> list[str]:
-    """The target's columns that an update leaves alone."""
-    overwritten = spec.compared_columns(pair) if keep_ignored else pair.source.columns
-    return [column for column in pair.target.columns if column not in (*overwritten, *spec.keys)]
+def _conflicts(differences: DataFrame) -> DataFrame:
+    return differences.where(F.col("op") == CONFLICT)
 
 
 def _label_target(
@@ -154,9 +130,8 @@ def _label_target(
     """The target's present rows, labelled 'conflict' or 'kept'."""
     if not spec.where:
         return target.withColumn(column, F.lit(KEPT))
-    conflicts = differences.where(F.col("op") == CONFLICT)
-    label = F.coalesce("op", F.lit(KEPT)).alias(column)
-    return target.join(conflicts, list(spec.keys), "left").select(*target.columns, label)
+    marked = target.join(_conflicts(differences), list(spec.keys), "left")
+    return marked.select(*target.columns, F.coalesce("op", F.lit(KEPT)).alias(column))
 
 
 def _conclude(
@@ -176,85 +151,7 @@ def _conclude(
         partial(verify_sync, written, spec, not_applied),
     ]
     if may_conflict:
-        held_back = stage_rows(written.source, differences.where(f"op = '{CONFLICT}'"), spec.keys)
+        held_back = stage_rows(written.source, _conflicts(differences), spec.keys)
         steps.append(partial(write_table, held_back.drop("op"), output, "quarantine"))
         steps.append(partial(require_key, written.target, spec.keys, written.target_name))
     concurrently(written.source.sparkSession, *steps)
-
-
-def repair_copy(
-    pair: TablePair, keys: Sequence[str], output: str, stamps: Mapping[str, Column] | None = None
-) -> SyncResult:
-    """Rebuild a copy that lost its primary key, so that it holds each source row exactly once.
-
-    Rows with a null key column go to ``quarantine``. Of a sound row's repeats one stays.
-    ``stamps`` fill the columns that only the target has, such as a load time, in inserted and
-    updated rows. The differences keep ``source_rows`` and ``target_rows``, and list merely
-    repeated keys with a null ``op``.
-    """
-    spark, spec = pair.source.sparkSession, CompareSpec(keys)
-    differences, _ = concurrently(
-        spark,
-        lambda: write_table(unsettled_keys(pair, spec), output, "differences"),
-        lambda: quarantine_null_keys(pair.target, keys, output),
-    )
-    near, untouched = split_off_untouched(pair.map(spec.restrict), differences, keys)
-    staging = write_staging(near.source, pair.source_name, differences, keys, output)
-
-    own_values = F.struct(*keys, *_kept_columns(pair, spec, keep_ignored=False))
-    repeated = differences.where("op IS NULL").select(*keys)
-    survivors = latest(skew_join(near.target, repeated, keys, "left_semi"), keys, own_values)
-    table = apply_inserts(apply_deletes(near.target, differences, keys, may_repeat=True), survivors)
-    for rows in staging.values():
-        table = apply_inserts(table, rows.withColumns(dict(stamps or {})))
-
-    target = write_table(untouched.unionByName(table), output, "target")
-    concurrently(
-        spark,
-        lambda: require_key(target, keys, f"the repaired {pair.target_name}"),
-        lambda: verify_sync(pair.with_target(target), spec),
-    )
-    return SyncResult(target, differences)
-
-
-def sync_from_reports(
-    lines: DataFrame, pair: TablePair, keys: Sequence[str], output: str, ops: Iterable[str] = OPS
-) -> SyncResult:
-    """Apply stored row-level reports to today's target, skipping entries that have gone stale.
-
-    Per key, the newest run decides; keys whose operation is not among ``ops`` are left alone.
-    The differences hold ``run_id``, ``op`` and ``outcome``, and whether the key ``still_differs``
-    in the written target.
-    """
-    keys, spec = list(keys), CompareSpec(keys)
-    spec.check(pair)
-    judged = _judge_listings(lines, pair, keys).where(F.col("op").isin(chosen_ops(ops)))
-    outcomes, _ = concurrently(
-        pair.source.sparkSession,
-        lambda: write_table(judged, output, "differences"),
-        lambda: quarantine_unreadable(lines, output),
-    )
-    applied = outcomes.where("outcome = 'applied'")
-    near, untouched = split_off_untouched(pair, outcomes, keys)
-    staging = write_staging(near.source, pair.source_name, applied, keys, output)
-    synced = apply_ops(near.target, _changes(near, spec, applied, staging), keys)
-    target = write_table(untouched.unionByName(synced), output, "target")
-
-    near, _ = split_off_untouched(pair.with_target(target), outcomes, keys)
-    listed_rows = near.map(lambda side: side.join(outcomes, keys, "left_semi"))
-    remaining = row_diff(listed_rows, spec).select(*keys, F.lit(True).alias("still_differs"))
-    checked = outcomes.join(remaining, keys, "left").fillna({"still_differs": False})
-    return SyncResult(target, checked)
-
-
-def _judge_listings(lines: DataFrame, pair: TablePair, keys: list[str]) -> DataFrame:
-    outcome = F.expr(f"""
-        CASE WHEN op <> '{DELETE}' AND zeroifnull(source_rows) = 0 THEN 'no_source_row'
-             WHEN op <> '{INSERT}' AND zeroifnull(target_rows) = 0 THEN 'no_target_row'
-             WHEN op = '{INSERT}' AND target_rows > 0 THEN 'key_exists'
-             ELSE 'applied' END AS outcome
-    """)
-    listed = newest_listings(reported_keys(lines, pair.source_name, pair.source.schema, keys), keys)
-    stacked = both_sides(pair.source, pair.target, keys)
-    present = stacked.groupBy(*keys).agg(*totals("source_rows", "target_rows"))
-    return listed.join(present, keys, "left").select(*keys, "run_id", "op", outcome)

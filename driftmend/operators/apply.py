@@ -34,9 +34,12 @@ def apply_inserts(table: DataFrame, rows: DataFrame) -> DataFrame:
     return table.unionByName(rows, allowMissingColumns=True).select(*table.columns)
 
 
-def apply_updates(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The table with ``rows`` in place of its own rows of the same keys."""
-    return apply_inserts(apply_deletes(table, rows, keys), rows)
+def apply_updates(
+    table: DataFrame, rows: DataFrame, keys: Sequence[str], kept: Sequence[str] = ()
+) -> DataFrame:
+    """The table with ``rows`` in place of its own, except in the ``kept`` columns they lack."""
+    merged = table.select(*keys, *kept).join(rows, list(keys)) if kept else rows
+    return apply_inserts(apply_deletes(table, rows, keys), merged)
 
 
 def apply_ops(
@@ -46,20 +49,15 @@ def apply_ops(
     *,
     may_repeat: bool = False,
 ) -> DataFrame:
-    """The table after the deletes, then the inserts, then the updates, of those in ``changes``."""
+    """The table after the deletes, then the inserts, then the updates, of those in ``changes``.
+
+    An update leaves alone the columns that its rows lack.
+    """
     if DELETE in changes:
         table = apply_deletes(table, changes[DELETE], keys, may_repeat=may_repeat)
     if INSERT in changes:
         table = apply_inserts(table, changes[INSERT])
     if UPDATE in changes:
-        table = apply_updates(table, changes[UPDATE], keys)
+        kept = [column for column in table.columns if column not in changes[UPDATE].columns]
+        table = apply_updates(table, changes[UPDATE], keys, kept)
     return table
-
-
-def keep_columns(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], kept: Sequence[str]
-) -> DataFrame:
-    """Update rows with the table's present values in the ``kept`` columns."""
-    if not kept:
-        return rows
-    return table.select(*keys, *kept).join(rows.drop(*kept), list(keys))

@@ -10,10 +10,12 @@ from pyspark.sql import types as T
 from driftmend.frames import stack, stack_named, total, totals
 from driftmend.jobs.catch_up import catch_up
 from driftmend.jobs.compare import compare_tables
+from driftmend.jobs.patch import sync_from_reports
 from driftmend.jobs.recovery import sync_in_phases, sync_with_undo
+from driftmend.jobs.repair import repair_copy
 from driftmend.jobs.scripts import write_scripts
 from driftmend.jobs.staging import load_dumps, stage_from_reports, transfer_staging, write_staging
-from driftmend.jobs.sync import repair_copy, sync_from_reports, sync_tables
+from driftmend.jobs.sync import sync_tables
 from driftmend.operators.catalog import definition_of, table_definitions
 from driftmend.operators.diff import op_counts, row_diff
 from driftmend.queries.staff import (
