@@ -6,14 +6,17 @@ Their credentials come from ``DRIFTMEND_SOURCE_USER``, ``DRIFTMEND_SOURCE_PASSWO
 for ``TARGET``.
 
 The exit status is 0 on success, 1 if ``check`` or ``compare`` found differences, and 2 if a job
-was refused or failed its own verification.
+was refused or failed. Write a boundary that starts with a minus sign as ``-l=-5,x``.
 """
 
 import argparse
+import logging
 import os
 import sys
+import traceback
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +33,7 @@ from driftmend.operators.diff import op_counts
 from driftmend.operators.reports import progress_lines
 from driftmend.session import build_session
 from driftmend.sources.jdbc import Database
-from driftmend.sources.reports import CHUNK, ROWLEVEL, read_report
+from driftmend.sources.reports import CHUNK, ROWLEVEL, chunk_records, read_report
 from driftmend.sources.servers import LiveTable
 from driftmend.sources.workspace import exists, output_writer
 from driftmend.spec import DEFAULT_CHUNK_SIZE, OPS, CompareSpec, TablePair, chosen_ops
@@ -42,11 +45,18 @@ JDBC_PREFIX = "jdbc:"
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("driftmend").setLevel(logging.INFO if args.verbose else logging.WARNING)
     try:
         return args.command(spark or build_session("driftmend"), args)
     except DriftmendError as error:
         print(f"driftmend: {error}", file=sys.stderr)
-        return 2
+    except AnalysisException as error:
+        print(f"driftmend: {str(error).splitlines()[0]}", file=sys.stderr)
+    except Exception:
+        # Python would exit with 1, which here means that differences were found.
+        traceback.print_exc()
+    return 2
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -64,18 +74,18 @@ def _compare(spark: SparkSession, args: argparse.Namespace) -> int:
     if _is_live(args):
         if args.resume or args.max_rounds is not None:
             raise OptionError("on servers, use -l and -u in place of --resume and --max-rounds")
-        comparison = compare_live(*_live_tables(spark, args), spec, args.output)
+        compare_live(*_live_tables(spark, args), spec, args.output)
     else:
         job = resume_comparison if args.resume else compare_tables
-        comparison = job(_pair(spark, args, spec), spec, args.output, args.max_rounds)
-    if comparison is None:
-        print("nothing is left to compare")
-        return 0
+        job(_pair(spark, args, spec), spec, args.output, args.max_rounds)
+
+    # The verdict comes from the report, so that it includes earlier instalments.
+    lines = read_report(spark, f"{args.output}/{CHUNK}", CHUNK)
     if args.progress:
-        lines = progress_lines(read_report(spark, f"{args.output}/{CHUNK}", CHUNK))
-        in_order = lines.orderBy("line_no").select("progress_line")
+        in_order = progress_lines(lines).orderBy("line_no").select("progress_line")
         output_writer(in_order, args.output, "progress").save(format="text")
-    chunks, mismatching = comparison.chunks.selectExpr("count(*)", "count_if(NOT is_match)").first()
+    counts = chunk_records(lines).selectExpr("count(*)", "count_if(NOT is_match)")
+    chunks, mismatching = counts.first()
     print(f"{mismatching} of {chunks} chunks mismatch; the reports are in {args.output}")
     return 1 if mismatching else 0
 
@@ -224,6 +234,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(command=handler)
         command.add_argument("--source", required=True, help="where the source's tables are")
         command.add_argument("-k", "--keys", type=_names, help="the primary key's columns")
+        command.add_argument("-v", "--verbose", action="store_true", help="log each output")
     check, compare, sync, apply, script, transfer = commands.choices.values()
 
     for command in (check, compare, sync, apply):

@@ -83,6 +83,22 @@ def csv_value(field: Column) -> Column:
     return F.when(field.startswith('"'), unquoted).when(field != "", field)
 
 
+def lowest_value(data_type: T.DataType) -> Column:
+    """The boundary value that stands for 'unbounded' below; null for a type without one."""
+    match data_type:
+        case T.IntegralType():
+            text = str(-(2 ** (_INTEGER_BITS[type(data_type)] - 1)))
+        case T.DecimalType(precision=digits, scale=decimals):
+            text = f"-{'9' * (digits - decimals)}.{'9' * decimals}"
+        case T.StringType() | T.BinaryType():
+            text = ""
+        case T.DateType() | T.TimestampType() | T.TimestampNTZType():
+            text = "0001-01-01 00:00:00Z"
+        case _:
+            text = None
+    return F.lit(text).cast(data_type)
+
+
 def boundary_literal(value: object, field: T.StructField) -> Column:
     """A boundary value as a constant of its key column's type."""
     if isinstance(field.dataType, T.BinaryType):

@@ -2,10 +2,10 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from driftmend.errors import VerificationError
+from driftmend.errors import OptionError, VerificationError
 from driftmend.functions.keys import key_between
 from driftmend.functions.literals import key_texts, typed_key
 from driftmend.operators.chunk_compare import ChunkComparison, compare_chunks
@@ -14,6 +14,7 @@ from driftmend.sources.reports import (
     CHUNK,
     ROWLEVEL,
     chunk_records,
+    has_options_of,
     listed_keys,
     read_report,
     write_reports,
@@ -40,25 +41,11 @@ def resume_comparison(
     """Go on from the last boundary in ``output``'s chunk report; ``None`` if nothing is left.
 
     The boundary becomes a pushed filter, so finished chunks are neither read nor reported again.
+    A report with gaps, or one that other tables or options led to, is refused.
     """
-    spark = pair.source.sparkSession
-    if not exists(spark, f"{output}/{CHUNK}"):
+    if not exists(pair.source.sparkSession, f"{output}/{CHUNK}"):
         return compare_tables(pair, spec, output, max_rounds)
-    progress = (
-        chunk_records(read_report(spark, f"{output}/{CHUNK}", CHUNK))
-        .agg(
-            F.expr("count(*) AS chunks"),
-            F.expr("zeroifnull(max(chunk_idx)) AS last_chunk"),
-            F.expr("coalesce(max(attempt), 1) AS attempt"),
-            F.expr("max_by(array_compact(CAST(upper AS array<string>)), chunk_idx) AS boundary"),
-        )
-        .first()
-    )
-    if progress.chunks != progress.last_chunk:
-        raise VerificationError(
-            f"the chunk report holds {progress.chunks} lines for {progress.last_chunk} chunks; "
-            "compare afresh"
-        )
+    progress = _reported_progress(pair, spec, output)
     if progress.boundary:
         finished = key_between(pair.source.schema, spec.working_key, upper=progress.boundary)
         if spec.restrict(pair.source).where(~finished).isEmpty():
@@ -70,6 +57,30 @@ def resume_comparison(
     return _run_attempt(pair, spec, output, max_rounds, progress.attempt + 1, progress.chunks)
 
 
+def _reported_progress(pair: TablePair, spec: CompareSpec, output: str) -> Row:
+    """The number of reported ``chunks``, the last ``attempt`` and the last upper ``boundary``."""
+    lines = read_report(pair.source.sparkSession, f"{output}/{CHUNK}", CHUNK)
+    progress = (
+        chunk_records(lines, is_ours=has_options_of(pair, spec))
+        .selectExpr(
+            "count(*) AS chunks",
+            "count_if(NOT is_ours) AS foreign_chunks",
+            "zeroifnull(max(chunk_idx)) AS last_chunk",
+            "coalesce(max(attempt), 1) AS attempt",
+            "max_by(array_compact(CAST(upper AS array<string>)), chunk_idx) AS boundary",
+        )
+        .first()
+    )
+    if progress.foreign_chunks:
+        raise OptionError(f"the reports in {output} are of other tables or options")
+    if progress.chunks != progress.last_chunk:
+        raise VerificationError(
+            f"the chunk report holds {progress.chunks} lines for {progress.last_chunk} chunks; "
+            "compare afresh"
+        )
+    return progress
+
+
 def reported_differences(pair: TablePair, spec: CompareSpec, output: str) -> DataFrame:
     """Read the row-level report back: each differing key once, typed as in the source.
 

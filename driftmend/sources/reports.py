@@ -9,12 +9,14 @@ archive of many runs keeps them. Lines may be cut short or delivered twice.
 """
 
 from datetime import UTC, datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftmend.functions.literals import key_value, key_values
-from driftmend.functions.parsing import parse_time
+from driftmend.functions.parsing import lowest_value, parse_time
 from driftmend.sources.workspace import output_writer, write_table
 from driftmend.spec import DELETE, INSERT, UPDATE, CompareSpec, TablePair
 
@@ -84,32 +86,47 @@ def write_reports(
         )
 
 
+def _option_fields(pair: TablePair, spec: CompareSpec) -> dict[str, Column]:
+    """The fields that name a comparison's tables and options."""
+    return {
+        "tablesrc": F.lit(pair.source_name),
+        "tabletgt": F.lit(pair.target_name),
+        "pkcolumnnames": F.lit(spec.working_key),
+        "pkcolumnsequence": F.lit([str(position) for position in spec.key_sequence] or [""]),
+        "ignorefields": F.lit(list(spec.ignore) or [""]),
+        "additionalfilter": F.lit(spec.where),
+    }
+
+
+def has_options_of(pair: TablePair, spec: CompareSpec) -> Column:
+    """Whether a line's ``record`` comes from a comparison of these tables with these options."""
+    fields = _option_fields(pair, spec).items()
+    return reduce(and_, (F.col(f"record.{name}").eqNullSafe(value) for name, value in fields))
+
+
 def _chunk_fields(chunks: DataFrame, pair: TablePair, spec: CompareSpec) -> list[Column]:
     """A chunk as the fields of a report line.
 
     All chunks are compared at once, so they share one timestamp and have no time or SQL text of
-    their own.
+    their own. An unbounded lower end is written as the lowest value, which is a valid boundary.
     """
     now = F.lit(datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%S.%fZ"))
+    last_type = chunks.schema["upper"].dataType
+    lower = key_value(F.coalesce("lower", lowest_value(last_type)), last_type)
     values = {
+        **_option_fields(pair, spec),
         "match": F.col("is_match"),
         "chunkidx": F.col("chunk_idx"),
         "timestampsrc": now,
         "timestamptgt": now,
         "elapsedmssrc": F.lit(0),
         "elapsedmstgt": F.lit(0),
-        "tablesrc": F.lit(pair.source_name),
-        "tabletgt": F.lit(pair.target_name),
-        "pkcolumnnames": F.lit(spec.working_key),
-        "pkcolumnsequence": F.lit([str(position) for position in spec.key_sequence] or [""]),
         "rowcntsrc": F.col("rowcnt_src"),
         "rowcnttgt": F.col("rowcnt_tgt"),
         "hashsrc": F.col("hash_src"),
         "hashtgt": F.col("hash_tgt"),
-        "ignorefields": F.lit(list(spec.ignore) or [""]),
-        "additionalfilter": F.lit(spec.where),
-        "lastpkfieldupperboundary": key_value(F.col("upper"), chunks.schema["upper"].dataType),
-        "lowerboundary": key_values(chunks.schema, [*spec.working_key[:-1], "lower"]),
+        "lastpkfieldupperboundary": key_value(F.col("upper"), last_type),
+        "lowerboundary": F.array_append(key_values(chunks.schema, spec.working_key[:-1]), lower),
     }
     return [values.get(name, F.lit("")).alias(name) for name in CHUNK_FIELDS]
 
@@ -181,10 +198,13 @@ def quarantine_unreadable(lines: DataFrame, output: str) -> DataFrame:
     return write_table(unreadable_lines(lines, ROWLEVEL), output, "quarantine")
 
 
-def chunk_records(lines: DataFrame) -> DataFrame:
-    """The readable chunk lines, typed and with both boundaries whole; repeats stay in."""
+def chunk_records(lines: DataFrame, **derived: Column) -> DataFrame:
+    """The readable chunk lines, typed and with both boundaries whole; repeats stay in.
+
+    ``derived`` are further columns, computed from the line's ``record``.
+    """
     compared_at = parse_time(F.col("record.timestampsrc"))
-    records = _records(lines, CHUNK).withColumn("compared_at", compared_at)
+    records = _records(lines, CHUNK).withColumns({"compared_at": compared_at, **derived})
     return records.selectExpr(
         "* EXCEPT (record)",
         "record.tablesrc AS table_name",

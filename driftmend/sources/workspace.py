@@ -4,6 +4,7 @@ Intermediate results go below ``spark.checkpoint.dir``, which a cluster points a
 storage. Job output goes to fixed sub-folders of the folder that the caller names.
 """
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from driftmend.errors import OptionError
 
+logger = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # The sub-folder that lists which outputs of a folder this library wrote. Spark's readers skip it.
@@ -61,6 +64,7 @@ def output_writer(rows: DataFrame, folder: str, name: str) -> DataFrameWriter:
         raise OptionError(f"{path} exists and is not an earlier output; choose another folder")
     elif _reads_from(rows, path):
         raise OptionError(f"{path} is an input of this job; choose another folder")
+    logger.info("writing %s", path)
     return rows.write.mode("overwrite").option("path", path)
 
 

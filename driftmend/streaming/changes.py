@@ -55,8 +55,9 @@ class LiveDiff(StreamJob):
         return stream.select(*self._keys, F.col("change_id").alias("last_change_id"), written)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(latest(batch, self._keys, "last_change_id")) as changes:
-            touched = Sieve(changes, self._keys).split(self._target).near
+        with cached(batch):
+            touched = Sieve(batch, self._keys).split(self._target).near
+            changes = latest(batch, self._keys, "last_change_id")
             # A null op records that the key agrees now, which an older change must not undo.
             revised = changes.join(touched, self._keys, "left").select(
                 *self._keys, needed_op("written", "held"), "last_change_id"

@@ -50,10 +50,11 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame) -> Iterator[None]:
     """Keep a batch's rows while several actions read them; lost blocks are computed again."""
+    rows.persist()
     try:
-        yield rows.persist()
+        yield
     finally:
         rows.unpersist()
 

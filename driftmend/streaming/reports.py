@@ -112,7 +112,7 @@ def _progress(words: DataFrame) -> DataFrame:
     """A run is complete up to its first unset bit, which may lie in a word that has no row."""
     candidates = words.selectExpr("run_id", "explode(array(0, word + 1)) AS word", "0L AS seen")
     # Adding 1 clears exactly the lowest run of set bits, and overflows only if that has 63.
-    first_gap = "64 * word + coalesce(bit_count(seen & ~try_add(seen, 1)), 63)"
+    first_gap = "try_multiply(word, 64) + coalesce(bit_count(seen & ~try_add(seen, 1)), 63)"
     return (
         _merge_words(stack(words, candidates))
         .groupBy("run_id")

@@ -68,6 +68,21 @@ def test_a_range_of_a_reordered_key_is_repaired_from_its_report(spark, tmp_path,
     assert run(f"check {roles} --target {tmp_path}/synced -t target {scope}")[0] == 0
 
 
+def test_a_resumed_comparison_answers_for_all_its_instalments(spark, tmp_path, run):
+    rows = [(1, 1, "a"), (1, 2, "b"), (2, 1, "c")]
+    for name, held in (("items", rows), ("copy", rows[1:])):
+        frame(spark, "a int, b int, name string", held).write.parquet(f"{tmp_path}/{name}")
+    items = f"--source {tmp_path} --target {tmp_path} -s items -t copy -k a,b -c 2"
+    compare = f"compare {items} -o {tmp_path}/reports"
+
+    run(f"{compare} --max-rounds 1")
+    assert run(f"{compare} --resume -I name")[0] == 2
+    status, said = run(f"{compare} --resume --progress")
+    assert (status, said.split(";")[0]) == (1, "1 of 3 chunks mismatch")
+    last_bounds = re.findall(r"-l .* -u \S+", written_text(f"{tmp_path}/reports/progress"))[-1]
+    assert run(f"check {items} {last_bounds}") == (0, "1 target rows match 1 source rows\n")
+
+
 def test_scripts_and_a_transfer_repair_a_server(spark, tmp_path, run, monkeypatch):
     rows = [("O'Hara", 1, "new"), ("O'Hara", 2**53 + 1, None), ("Pym", 1, "same")]
     drifted = [("O'Hara", 2**53, "left over"), ("O'Hara", 2**53 + 1, ""), rows[2]]
@@ -101,3 +116,10 @@ def test_scripts_and_a_transfer_repair_a_server(spark, tmp_path, run, monkeypatc
 def test_bad_options_are_refused_before_a_table_is_opened(spark, capsys, options, complaint):
     assert main(shlex.split(f"compare --source none --target none -o none {options}"), spark) == 2
     assert complaint in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("predicate", ["unknown > 1", "1 / (id - id) > 0"])
+def test_a_failure_does_not_read_as_a_difference(spark, tmp_path, run, predicate):
+    spark.range(1).write.parquet(f"{tmp_path}/items")
+    items = f"--source {tmp_path} --target {tmp_path} --table items -k id -l=-5"
+    assert run(f"check {items} -F '{predicate}'") == (2, "")

@@ -7,11 +7,13 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from driftmend.functions.crc import advance_crc
 from driftmend.functions.hashes import fingerprint, strict_digest
 from driftmend.functions.literals import key_values, shell_key, sql_row, typed_key
-from driftmend.functions.text import fold_text, row_text
+from driftmend.functions.parsing import lowest_value
+from driftmend.functions.text import fold_text, row_text, value_text
 from tests.support import frame, rows_of, settings
 
 
@@ -89,6 +91,21 @@ def test_keys_of_any_type_survive_a_report(spark):
     assert rows_of(table.select(*typed_key(reread, table.schema, table.columns))) == rows_of(table)
 
 
+def test_the_lowest_value_of_each_key_type(spark):
+    lowest = {
+        T.LongType(): "-9223372036854775808",
+        T.DecimalType(5, 2): "-999.99",
+        T.DecimalType(2, 0): "-99",
+        T.StringType(): "",
+        T.BinaryType(): "",
+        T.DateType(): "0001-01-01",
+        T.TimestampType(): "0001-01-01 00:00:00.000000",
+        T.TimestampNTZType(): "0001-01-01 00:00:00.000000",
+    }
+    texts = [value_text(lowest_value(data_type), data_type) for data_type in lowest]
+    assert list(spark.range(1).select(*texts).first()) == list(lowest.values())
+
+
 def test_literals_escape_quotes_and_backslashes(spark):
     table = frame(spark, "a bigint, b string, c string", [(2**53 + 1, "12", "O'H \"x\" \\ $0")])
     values = key_values(table.schema, table.columns)
