@@ -97,7 +97,8 @@ def _sync(spark: SparkSession, args: argparse.Namespace) -> int:
     if _is_live(args):
         differences = sync_live(*_live_tables(spark, args), spec, args.output, **options)
     else:
-        _, differences = sync_tables(_pair(spark, args, spec), spec, args.output, **options)
+        pair = _pair(spark, args, spec)
+        _, differences = sync_tables(pair, spec, args.output, find_by=args.find_by, **options)
     _print_counts(differences.where(F.col("op").isin(ops)))
     return 0
 
@@ -254,6 +255,12 @@ def _parser() -> argparse.ArgumentParser:
     compare.add_argument("--resume", action="store_true", help="go on where the reports end")
     compare.add_argument("--progress", action="store_true", help="also write a log line per chunk")
     sync.add_argument("--keep-ignored", action="store_true", help="never update ignored fields")
+    sync.add_argument(
+        "--find-by",
+        choices=["keys", "ranges", "chunks"],
+        default="keys",
+        help="pair all keys, only those in mismatching ranges, or chunk by chunk with reports",
+    )
     transfer.add_argument("--target", help="a server to load the staging tables into")
     transfer.add_argument("-t", "--target-table", help="the target's table, if the names differ")
     return parser

@@ -7,17 +7,19 @@ folder, and compares what it wrote with the source before it returns.
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftmend.errors import OptionError
 from driftmend.frames import stack_named
 from driftmend.jobs.compare import compare_tables, reported_differences
 from driftmend.jobs.staging import STAGED_OPS, write_staging
 from driftmend.jobs.verify import verify_deletes, verify_sync
 from driftmend.joins.bloom import Sieve
 from driftmend.operators.apply import apply_ops, stage_rows
+from driftmend.operators.checksums import narrow_to_mismatches
 from driftmend.operators.diff import mark_hidden, row_diff
 from driftmend.operators.profile import require_key
 from driftmend.sources.workspace import concurrently, write_table
@@ -59,7 +61,7 @@ def sync_tables(
     *,
     ops: Iterable[str] = OPS,
     keep_ignored: bool = False,
-    with_reports: bool = False,
+    find_by: Literal["keys", "ranges", "chunks"] = "keys",
     action_column: str | None = None,
 ) -> SyncResult:
     """Make a copy of the target agree with the source, within the spec's bounds and filter.
@@ -71,15 +73,16 @@ def sync_tables(
         ops: Which of deletes, inserts and updates to apply.
         keep_ignored: Whether updated rows keep the target's values in the ignored columns. By
             default they take all of the source's. Columns that only the target has are kept.
-        with_reports: Find the differences by a chunked comparison that leaves its reports.
+        find_by: How to find the differences: by pairing all ``"keys"``, by pairing only those in
+            ``"ranges"`` whose checksums differ, or in ``"chunks"``, which leaves reports.
         action_column: Adds a column that says 'inserted', 'updated', 'conflict' or 'kept'.
     """
     ops, keys = chosen_ops(ops), list(spec.keys)
     spec.check(pair)
-    if UPDATE not in ops and not with_reports:
+    if UPDATE not in ops and find_by != "chunks":
         # Inserts and deletes follow from the keys, so no other column needs to be compared.
         spec = replace(spec, ignore=pair.source.columns)
-    found = _find_differences(pair, spec, output, with_reports)
+    found = _find_differences(pair, spec, output, find_by)
     differences = write_table(found, output, "differences")
     near, untouched = split_off_untouched(pair, differences, keys)
     staged_ops = [op for op in STAGED_OPS if op in ops]
@@ -106,14 +109,17 @@ def sync_tables(
     return SyncResult(written.target, differences)
 
 
-def _find_differences(
-    pair: TablePair, spec: CompareSpec, output: str, with_reports: bool
-) -> DataFrame:
-    if with_reports:
-        compare_tables(pair, replace(spec, coverage="full"), output)
-        differences = reported_differences(pair, spec, output)
-    else:
-        differences = row_diff(pair, spec)
+def _find_differences(pair: TablePair, spec: CompareSpec, output: str, find_by: str) -> DataFrame:
+    match find_by:
+        case "keys":
+            differences = row_diff(pair, spec)
+        case "ranges":
+            differences = row_diff(narrow_to_mismatches(pair, spec), spec)
+        case "chunks":
+            compare_tables(pair, replace(spec, coverage="full"), output)
+            differences = reported_differences(pair, spec, output)
+        case _:
+            raise OptionError(f"find_by is 'keys', 'ranges' or 'chunks', not {find_by!r}")
     if spec.where:
         op = F.expr(f"IF(op = '{INSERT}' AND hidden_by_filter, '{CONFLICT}', op)")
         differences = mark_hidden(differences, pair, spec).withColumn("op", op)

@@ -10,18 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftmend.errors import OptionError
 from driftmend.frames import stack, totals
-from driftmend.functions.hashes import fingerprint, key_hash, row_hash, strict_digest
+from driftmend.functions.hashes import fingerprint, row_hash, strict_digest
 from driftmend.operators.diff import hashed_rows, pairing, rows_in_scope
 from driftmend.plans.chunks import gap_free_chunk
-from driftmend.plans.ordering import running_totals
+from driftmend.plans.ordering import RANGE, KeyRanges, running_totals
 from driftmend.sources.workspace import materialize
 from driftmend.spec import CompareSpec, TablePair
 
-# The list of mismatching buckets is broadcast, so their number has a ceiling: 32 MB of BIGINTs.
-MAX_FILTER_BUCKETS = 1 << 22
-
 TREE_DEPTH = 7
 TREE_BITS_PER_LEVEL = 8
 
@@ -125,24 +121,18 @@ def table_checksums(
     return rows.agg(*totals("source_rows", "target_rows"), F.expr(f"{_ROWS_CANCEL} AS is_match"))
 
 
-def narrow_to_mismatches(pair: TablePair, spec: CompareSpec, buckets: int = 1 << 14) -> TablePair:
-    """The pair without the key buckets in which both sides agree; its differences are the same.
+def narrow_to_mismatches(pair: TablePair, spec: CompareSpec, range_count: int = 4096) -> TablePair:
+    """The pair without the key ranges in which both sides agree; its differences are the same.
 
-    This trades a second scan for nearly all of a comparison's shuffle. It pays where far fewer
-    keys differ than there are buckets, as in a nightly check of a healthy copy.
+    This trades a second scan for most of a comparison's shuffle. It pays where few keys differ,
+    or where they differ in stretches, as after an outage or a bad load. Only range numbers are
+    broadcast, and ``KeyRanges`` bounds how many there are.
     """
-    if not 1 <= buckets <= MAX_FILTER_BUCKETS:
-        raise OptionError(f"buckets must lie from 1 to {MAX_FILTER_BUCKETS}")
     rows = _printed_rows(pair, spec)
-    bucket = F.pmod(key_hash(rows.select(*spec.keys).schema), F.lit(buckets))
-    suspects = materialize(
-        rows.groupBy(bucket.alias("_bucket"))
-        .agg(F.expr(f"{_ROWS_CANCEL} AS is_match"))
-        .where("NOT is_match")
-        .select("_bucket")
-    )
-    is_suspect = bucket == F.col("_bucket")
-    return pair.map(lambda table: table.join(F.broadcast(suspects), is_suspect, "left_semi"))
+    ranges = KeyRanges.sample(rows, spec.key_order, count=range_count, samples_per_range=8)
+    verdicts = ranges.assign(rows).groupBy(RANGE).agg(F.expr(f"{_ROWS_CANCEL} AS is_match"))
+    suspects = F.broadcast(materialize(verdicts.where("NOT is_match").select(RANGE)))
+    return pair.map(lambda table: ranges.assign(table).join(suspects, RANGE).drop(RANGE))
 
 
 def checksum_tree(pair: TablePair, spec: CompareSpec) -> DataFrame:

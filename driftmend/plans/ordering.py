@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from driftmend.errors import OptionError
 from driftmend.frames import stack, totals
 from driftmend.functions.text import JSON_TIMES
 
@@ -53,6 +54,8 @@ class KeyRanges:
         Rows that tie in ``columns`` share a range, so a large group needs a further column
         that tells its rows apart. The sample affects balance only, never a result.
         """
+        if count is not None and not 2 <= count <= MAX_RANGES:
+            raise OptionError(f"the number of key ranges must lie from 2 to {MAX_RANGES}")
         keys = rows.select(*columns)
         size = keys.count() if size is None else size
         count = count or _range_count(size, rows.sparkSession.sparkContext.defaultParallelism)
@@ -91,14 +94,15 @@ class KeyRanges:
         """Add each row's range number, by a binary search unrolled so that it is compiled.
 
         Each step carries only the splits that it can meet, so the plan holds each split once.
+        Choose ranges by an inner join: a filter is pushed through the steps and doubles at each.
         """
-        key = ", ".join(f"`{name}`" for name in self.key_type.names)
-        next_bit = F.expr(f"2 * {RANGE} + IF(get(_splits, {RANGE}) <= struct({key}), 1, 0)")
-        rows = rows.withColumn(RANGE, F.lit(0))
+        key = F.struct(*self.key_type.names).cast(self.key_type)
+        next_bit = F.expr(f"2 * {RANGE} + IF(get(_splits, {RANGE}) <= _key, 1, 0)")
+        rows = rows.withColumns({"_key": key, RANGE: F.lit(0)})
         for stride in (1 << bit for bit in reversed(range(len(self.splits).bit_length()))):
             rows = rows.withColumn("_splits", self.constant(self.splits[stride - 1 :: 2 * stride]))
             rows = rows.withColumn(RANGE, next_bit)
-        return rows.drop("_splits")
+        return rows.drop("_key", "_splits")
 
     def offsets(self, assigned: DataFrame, weights: Sequence[str]) -> dict[str, list[int]]:
         """For each weight, its total before every range, followed by its grand total."""

@@ -26,7 +26,7 @@ def row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_diff_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The differing titles, found by comparing only the key buckets whose checksums differ."""
+    """The differing titles, found by comparing only the key ranges whose checksums differ."""
     suspects = narrow_to_mismatches(load_pair(spark, data_dir, "titles"), TITLES)
     return diff.row_diff(suspects, TITLES).drop("target_rows")
 

@@ -87,7 +87,7 @@ def staging_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_job_single_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report, stage, apply and verify employees from a lower boundary on."""
     spec = replace(EMPLOYEES, lower=[479950])
-    return _synced(spark, data_dir, "employees", spec, with_reports=True)
+    return _synced(spark, data_dir, "employees", spec, find_by="chunks")
 
 
 def sync_job_key_range(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,6 +61,12 @@ def test_any_choice_of_operations_within_a_scope_equals_a_loop(spark, output, op
     assert rows_of(sync_tables(pair, spec, output, ops=ops).target) == sorted(expected.items())
 
 
+@pytest.mark.parametrize("target", [TARGET, SOURCE, []], ids=["drifted", "sound", "empty"])
+def test_a_sync_can_look_at_mismatching_ranges_only(spark, output, target):
+    pair = pair_of(spark, SCHEMA, SOURCE, target)
+    assert rows_of(sync_tables(pair, SPEC, output, find_by="ranges").target) == SOURCE
+
+
 def test_neither_a_foreign_folder_nor_an_input_is_replaced(spark, output):
     table = frame(spark, SCHEMA, TARGET)
     table.write.parquet(f"{output}/foreign")
@@ -230,7 +236,7 @@ def test_everyday_column_names_do_not_clash_with_working_columns(spark, output):
     source = [(n % 2, n % 3, n % 5, n, 0, 0, 0, 0) for n in range(20)]
     pair = pair_of(spark, schema, source, [*source[2:], (*source[1][:4], 1, 1, 1, 1), (9,) * 8])
     spec = with_room_for_ties(CompareSpec(keys, [1, 2, 3], chunk_size=4), pair.source)
-    assert rows_of(sync_tables(pair, spec, output, with_reports=True).target) == sorted(source)
+    assert rows_of(sync_tables(pair, spec, output, find_by="chunks").target) == sorted(source)
 
 
 @pytest.mark.parametrize(
