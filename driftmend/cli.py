@@ -35,7 +35,7 @@ from driftmend.session import build_session
 from driftmend.sources.jdbc import Database
 from driftmend.sources.reports import CHUNK, ROWLEVEL, chunk_records, read_report
 from driftmend.sources.servers import LiveTable
-from driftmend.sources.workspace import exists, output_writer
+from driftmend.sources.workspace import exists, materialize, output_writer
 from driftmend.spec import DEFAULT_CHUNK_SIZE, OPS, CompareSpec, TablePair, chosen_ops
 
 CATALOG_PREFIX = "catalog:"
@@ -182,9 +182,15 @@ def _is_live(args: argparse.Namespace) -> bool:
 
 
 def _pair(spark: SparkSession, args: argparse.Namespace, spec: CompareSpec) -> TablePair:
+    """Both sides. Jobs read a side several times, so a server's rows are fetched once and kept."""
     source_name, target_name = _table_names(args)
     source = _open(spark, args.source, source_name, "SOURCE", spec.keys)
     target = _open(spark, args.target, target_name, "TARGET", spec.keys)
+    if args.source.startswith(JDBC_PREFIX):
+        source = materialize(spec.restrict(source))
+    if args.target.startswith(JDBC_PREFIX):
+        is_rewritten = args.command in (_sync, _apply)
+        target = materialize(target if is_rewritten else spec.restrict(target))
     return TablePair(source, target, source_name, target_name)
 
 

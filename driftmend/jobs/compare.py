@@ -118,6 +118,6 @@ def _first_rounds(pair: TablePair, spec: CompareSpec, count: int) -> TablePair:
     rounds = source_rounds(pair.source, spec)
     if count >= rounds.last_round:
         return pair
-    boundary = rounds.rows.where(f"_passed = {count} AND _reached = {count + 1}")
+    boundary = rounds.rows_at_end_of(count)
     [(end,)] = boundary.select(key_texts(boundary.schema, spec.working_key)).distinct().collect()
     return pair.map(replace(spec, upper=end).restrict)

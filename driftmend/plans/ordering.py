@@ -22,9 +22,12 @@ from driftmend.functions.text import JSON_TIMES
 
 RANGE = "_range"
 
+# Each range is sorted by one task. Small tables get smaller ranges, so that all cores work.
 MAX_RANGES = 1 << 15
 MIN_ROWS_PER_RANGE = 2_000
 TARGET_ROWS_PER_RANGE = 2_000_000
+
+# The sampled keys meet in one task, so their number has a ceiling.
 SAMPLES_PER_RANGE = 256
 MAX_SAMPLES = 1 << 20
 

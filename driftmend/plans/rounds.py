@@ -51,6 +51,10 @@ class Rounds(NamedTuple):
             "*", f"posexplode(sequence({first}, {last})) AS (_repeat, round_no)"
         ).selectExpr("*", "_passed < _reached AND round_no = _reached AS _opens_round")
 
+    def rows_at_end_of(self, round_no: int) -> DataFrame:
+        """The rows that a round shares with the next."""
+        return self.rows.where(f"_passed = {round_no} AND _reached = {round_no + 1}")
+
 
 def round_count(rows: int, chunk_size: int) -> int:
     """How many rounds cover that many rows with distinct working keys."""
@@ -102,7 +106,7 @@ def _tied_rounds(rows: DataFrame, spec: CompareSpec, merge: Sequence[Column]) ->
         stack(rows, edges),
         order,
         {"_reached": "_before", "_passed": "_after"},
-        merge=merge and [*merge, *totals("_before", "_after")],
+        merge=[*merge, *totals("_before", "_after")] if merge else (),
         ranges=ranges,
     )
     count = scan.grand_totals["_passed"]

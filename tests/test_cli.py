@@ -83,6 +83,16 @@ def test_a_resumed_comparison_answers_for_all_its_instalments(spark, tmp_path, r
     assert run(f"check {items} {last_bounds}") == (0, "1 target rows match 1 source rows\n")
 
 
+def test_files_are_synced_with_a_server_that_is_read_once(spark, tmp_path, run, monkeypatch):
+    rows = [("a", n, None) for n in range(50)]
+    frame(spark, "name string, n bigint, value string", rows).write.parquet(f"{tmp_path}/items")
+    server = StandIn(spark, rows[:-1])
+    monkeypatch.setattr("driftmend.cli.Database", lambda spark, url, properties: server)
+    run(f"sync --source {tmp_path} --target jdbc:t --table items -k name,n -l a,40 -o {tmp_path}")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/target")) == rows
+    assert server.fetched == len(rows[:-1]) + 1, "the rows and their count"
+
+
 def test_scripts_and_a_transfer_repair_a_server(spark, tmp_path, run, monkeypatch):
     rows = [("O'Hara", 1, "new"), ("O'Hara", 2**53 + 1, None), ("Pym", 1, "same")]
     drifted = [("O'Hara", 2**53, "left over"), ("O'Hara", 2**53 + 1, ""), rows[2]]

@@ -12,6 +12,10 @@ from driftmend.joins import bloom
 from driftmend.joins.skew import skew_join
 from driftmend.operators.apply import apply_deletes, apply_inserts, apply_updates
 from driftmend.operators.checksums import narrow_to_mismatches, table_checksums
+from driftmend.operators.diff import hashed_rows, pairing
+from driftmend.plans.chunks import place_in_chunks
+from driftmend.plans.ordering import RANGE
+from driftmend.plans.rounds import cut_rounds
 from driftmend.queries import chunking, differences, hashing
 from driftmend.sources.workspace import shared_root
 from tests.support import rows_of, settings
@@ -54,6 +58,17 @@ def test_placing_keys_in_chunks_needs_no_join_and_no_single_task(spark, sample_t
     assert not re.search("Join|Cartesian|SinglePartition|memo", plan)
 
 
+def test_a_chunked_comparison_shuffles_hashes_once_and_spreads_a_hot_group(spark, plan_of):
+    table = spark.range(90_000).selectExpr("IF(id % 3 = 0, 7, id) AS owner", "id", "'v' AS value")
+    spec = CompareSpec(["owner", "id"])
+    rounds = cut_rounds(hashed_rows(TablePair(table, table), spec), spec, pairing(spec))
+    placed = place_in_chunks(rounds, spec)
+    shuffles = shuffled_columns(plan_of(placed))
+    assert sum(bool(columns & {"row_hash", "hash_src", "value"}) for columns in shuffles) == 1
+    sizes = [size for _, size in placed.groupBy(RANGE).count().collect()]
+    assert max(sizes) < 1.3 * 90_000 / rounds.ranges.count
+
+
 def test_applying_all_changes_shuffles_the_table_once(spark, plan_of):
     table = spark.range(1000).withColumn("payload", F.col("id") * 2)
     changes = [spark.range(n, n + 5) for n in (0, 2000, 10)]
