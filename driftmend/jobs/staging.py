@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from driftmend.errors import VerificationError
 from driftmend.frames import stack_named
 from driftmend.functions.literals import typed_key
+from driftmend.joins.bloom import Sieve
 from driftmend.operators.apply import stage_rows
 from driftmend.operators.profile import require_key
 from driftmend.sources.dumps import LOADED, parse_records, read_dump, write_dump
@@ -23,6 +24,9 @@ from driftmend.spec import INSERT, UPDATE
 
 STAGED_OPS = (INSERT, UPDATE)
 
+# Fewer differences than this make a file that Spark broadcasts as it is.
+MIN_SIEVED_KEYS = 250_000
+
 
 def staging_name(table_name: str, op: str) -> str:
     """The name of a table's staging table for one operation."""
@@ -55,6 +59,15 @@ def _write_per_op(
     return dict(zip(ops, concurrently(staged.sparkSession, *(partial(write, op) for op in ops))))
 
 
+def stage_differences(
+    source: DataFrame, table_name: str, found: DataFrame, keys: Sequence[str], output: str
+) -> dict[str, DataFrame]:
+    """Write the ``found`` keys as ``differences``, so that their size is known, and stage them."""
+    differences = write_table(found.select(*keys, "op"), output, "differences")
+    near = Sieve(differences, keys, MIN_SIEVED_KEYS).split(source).near
+    return write_staging(near, table_name, differences, keys, output)
+
+
 def reported_keys(
     lines: DataFrame, table_name: str, schema: T.StructType, keys: Sequence[str]
 ) -> DataFrame:
@@ -70,7 +83,7 @@ def stage_from_reports(
     listed = reported_keys(lines, table_name, source.schema, keys).drop("run_id").distinct()
     staging, _ = concurrently(
         source.sparkSession,
-        lambda: write_staging(source, table_name, listed, keys, output),
+        lambda: stage_differences(source, table_name, listed, keys, output),
         lambda: quarantine_unreadable(lines, output),
     )
     require_key(stack_named("op", staging), ["op", *keys], f"the staging of {table_name}")

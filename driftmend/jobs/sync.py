@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from driftmend.errors import OptionError
 from driftmend.frames import stack_named
 from driftmend.jobs.compare import compare_tables, reported_differences
-from driftmend.jobs.staging import STAGED_OPS, write_staging
+from driftmend.jobs.staging import MIN_SIEVED_KEYS, STAGED_OPS, write_staging
 from driftmend.jobs.verify import verify_deletes, verify_sync
 from driftmend.joins.bloom import Sieve
 from driftmend.operators.apply import apply_ops, stage_rows
@@ -28,9 +28,6 @@ from driftmend.spec import DELETE, INSERT, OPS, UPDATE, CompareSpec, TablePair,
 # An insert whose key the target holds in a row that fails the filter.
 CONFLICT = "conflict"
 
-# Fewer differences than this make a file that Spark broadcasts as it is.
-MIN_SIEVED_KEYS = 250_000
-
 # How the action column names the rows that an operation wrote, and the others.
 _ACTIONS = {INSERT: "inserted", UPDATE: "updated"}
 KEPT = "kept"

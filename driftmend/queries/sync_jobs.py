@@ -14,7 +14,12 @@ from driftmend.jobs.patch import sync_from_reports
 from driftmend.jobs.recovery import sync_in_phases, sync_with_undo
 from driftmend.jobs.repair import repair_copy
 from driftmend.jobs.scripts import write_scripts
-from driftmend.jobs.staging import load_dumps, stage_from_reports, transfer_staging, write_staging
+from driftmend.jobs.staging import (
+    load_dumps,
+    stage_differences,
+    stage_from_reports,
+    transfer_staging,
+)
 from driftmend.jobs.sync import sync_tables
 from driftmend.operators.catalog import definition_of, table_definitions
 from driftmend.operators.diff import op_counts, row_diff
@@ -72,8 +77,8 @@ def staging_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_transfer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the differing employees and carry them across as CSV; the rows as loaded."""
     pair, output = load_pair(spark, data_dir, "employees"), new_folder(spark, "transfer-employees")
-    listed = row_diff(pair, EMPLOYEES)
-    staging = write_staging(pair.source, "employees", listed, EMPLOYEES.keys, f"{output}/source")
+    found = row_diff(pair, EMPLOYEES)
+    staging = stage_differences(pair.source, "employees", found, EMPLOYEES.keys, f"{output}/source")
     loaded = transfer_staging(staging, "employees", f"{output}/dumps", f"{output}/target")
     return stack_named("op", loaded)
 
