@@ -10,7 +10,7 @@ class OptionError(DriftmendError, ValueError):
 
 
 class SchemaError(DriftmendError):
-    """A side lacks a key column or a compared column."""
+    """A side lacks a key column or a compared column, or has one that a job cannot use."""
 
 
 class KeyViolation(DriftmendError):

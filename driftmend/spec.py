@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 from typing import Literal, Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from driftmend.errors import OptionError, SchemaError
 from driftmend.functions.keys import key_between, key_is_complete
@@ -151,6 +152,9 @@ class CompareSpec:
         if unusable := sorted(filter(self._is_unusable, columns)):
             raise SchemaError(f"rename the columns {', '.join(unusable)} on both sides first")
         self.compared_columns(pair)
+        for key in self.keys:
+            if _is_collated(pair.source, key) or _is_collated(pair.target, key):
+                raise SchemaError(f"keys compare exactly; collate {key} as UTF8_BINARY first")
         pair.map(self.restrict)
 
     def _is_unusable(self, column: str) -> bool:
@@ -178,5 +182,10 @@ class CompareSpec:
         return table.where(self.where) if self.where else table
 
 
+def _is_collated(table: DataFrame, column: str) -> bool:
+    data_type = table.schema[column].dataType
+    return isinstance(data_type, T.StringType) and not data_type.isUTF8BinaryCollation()
+
+
 def _split(text: str) -> list[str]:
     return next(csv.reader([text])) if text else []

@@ -194,6 +194,22 @@ def test_instalments_add_up_to_one_whole_comparison(spark, output, sequence):
     assert reported == differences_of(source, target)
 
 
+def test_a_comparison_resumes_at_a_key_of_many_types(spark, output):
+    keys = {
+        "flag": "id % 2 = 0",
+        "price": "CAST(id % 3 / 7 AS decimal(9,2))",
+        "bytes": "unhex(hex(id % 5 + 250))",
+        "moment": "timestamp_micros(id * 86400000123)",
+    }
+    source = spark.range(60).selectExpr(*(f"{keys[key]} AS {key}" for key in keys), "id AS value")
+    target = source.where("value % 20 <> 7").withColumn("price", source.price.cast("decimal(12,3)"))
+    pair, spec = TablePair(source, target), CompareSpec(list(keys), chunk_size=10)
+    compare_tables(pair, spec, output, max_rounds=5)
+    resume_comparison(pair, spec, output)
+    missing = source.where("value % 20 = 7")
+    assert rows_of(reported_differences(pair, spec, output), *keys) == rows_of(missing, *keys)
+
+
 def test_the_last_instalment_covers_target_rows_behind_the_source(spark, output):
     pair, spec = pair_of(spark, "id int", [(1,), (2,)], [(1,), (2,), (3,)]), CompareSpec(["id"])
     compare_tables(pair, spec, output, max_rounds=1)

@@ -105,3 +105,10 @@ def test_column_names_that_results_need_are_refused(spark, key, value):
     pair = pair_of(spark, f"{key} int, `{value}` int", [], [])
     with pytest.raises(SchemaError, match="rename the columns"):
         CompareSpec([key]).check(pair)
+
+
+def test_a_collated_key_is_refused(spark):
+    pair = pair_of(spark, "name string", [], [])
+    caseless = pair.target.selectExpr("collate(name, 'UTF8_LCASE') AS name")
+    with pytest.raises(SchemaError, match="keys compare exactly"):
+        CompareSpec(["name"]).check(pair.with_target(caseless))
