@@ -69,7 +69,7 @@ def output_writer(rows: DataFrame, folder: str, name: str) -> DataFrameWriter:
 
 
 def _reads_from(rows: DataFrame, location: str) -> bool:
-    file_system, path = _hadoop_path(rows.sparkSession, location)
+    file_system, path = hadoop_path(rows.sparkSession, location)
     folder = urlsplit(file_system.makeQualified(path).toUri().toString() + "/")
     files = map(urlsplit, rows.inputFiles())
     return any(file.netloc == folder.netloc and file.path.startswith(folder.path) for file in files)
@@ -94,19 +94,19 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at a location."""
-    file_system, path = _hadoop_path(spark, location)
+    file_system, path = hadoop_path(spark, location)
     return file_system.exists(path)
 
 
 def count_part_files(spark: SparkSession, folder: str) -> int:
     """How many data files Spark wrote into a folder."""
-    file_system, pattern = _hadoop_path(spark, f"{folder}/part-*")
+    file_system, pattern = hadoop_path(spark, f"{folder}/part-*")
     return len(file_system.globStatus(pattern))
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
-    file_system, path = _hadoop_path(spark, folder)
+    file_system, path = hadoop_path(spark, folder)
     if not file_system.exists(path):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
@@ -114,10 +114,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def touch(spark: SparkSession, file: str) -> None:
     """Create an empty marker file, with its parent folders, unless it exists."""
-    file_system, path = _hadoop_path(spark, file)
+    file_system, path = hadoop_path(spark, file)
     file_system.createNewFile(path)
 
 
-def _hadoop_path(spark: SparkSession, location: str):
+def hadoop_path(spark: SparkSession, location: str):
+    """The Hadoop file system that holds a location, and the location as its path."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
