@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 # A task works on about this much text at a time, or on one text if that is longer.
 SLICE_BYTES = 1 << 20
@@ -26,7 +27,7 @@ def as_text(column: str) -> Column:
 
 
 def text_function(
-    compute: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
+    compute: Callable[[pa.Array], pa.Array], returns: DataType | str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:
     """A column function that hands ``compute`` non-null texts, a slice at a time."""
 
