@@ -10,12 +10,19 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftmend.llm import credentials, language, mixing, tokens
+from driftmend.llm import credentials, language, mentions, mixing, tokens
 from driftmend.llm.batches import as_text
+from driftmend.llm.decontamination import find_contamination
+from driftmend.llm.line_dedup import dedup_lines
+from driftmend.llm.main_text import extract_main_text
+from driftmend.llm.near_duplicates import Resemblance, find_near_duplicates
+from driftmend.llm.personal_data import find_personal_data
+from driftmend.llm.search import build_index, search
 from driftmend.plans.ordering import rank_rows
 from driftmend.sources.workspace import materialize
 
 FOLDS = 5
+QUERY_EVERY = 50
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
 
@@ -34,6 +41,18 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", "held_out", "lang_pred", "score")
 
 
+def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match the whole text of every fiftieth document."""
+    docs = load(spark, data_dir)
+    queries = docs.where(F.col("doc_id") % QUERY_EVERY == 0)
+    return search(build_index(docs), queries, query_id="doc_id")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where sets of four-word shingles link at a similarity of 0.8."""
+    return find_near_duplicates(load(spark, data_dir), Resemblance(shingle_words=4))
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens. The tokenizer's folder defaults to ``$TOKENIZER_DIR``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -45,12 +64,42 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     )
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article as plain text."""
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return extract_main_text(load(spark, data_dir, "pages")).select("page_id", "url", "text", n_chars)
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets. Counts and digest cover the kinds that stand alone."""
     kinds = [rule.kind for rule in credentials.RULES if rule.stands_alone]
     return _span_summary(credentials.scan_secrets(load(spark, data_dir)), "stands_alone", kinds)
 
 
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 13 words of a benchmark item, and a digest of the items."""
+    found = find_contamination(load(spark, data_dir), load(spark, data_dir, "benchmark"))
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data. Counts and digest cover what the fixed rules recognize."""
+    return _span_summary(find_personal_data(load(spark, data_dir)), "by_rule", mentions.RULES)
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the runs of lines that came before."""
+    return dedup_lines(load(spark, data_dir).select("doc_id", "text"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document."""
     mixed = mix_by_rotating_weights(load(spark, data_dir).select("doc_id", "source", "text"))
