@@ -142,8 +142,9 @@ def _cut_between_pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, bounds = utf8_bytes(texts)
     before, after = data[:-1], data[1:]
     cuts = np.zeros(len(data) + 1, np.bool_)
-    cuts[1:-1] = in_class(before, _ASCII_LETTER) & in_class(after, _OTHER_ASCII)
-    cuts[:-2] |= in_class(before, _SPACE) & in_class(after, _BEGINS_NO_SPACE)
     cuts[bounds] = True
+    in_one_text = ~cuts[1:-1]
+    cuts[1:-1] |= in_class(before, _ASCII_LETTER) & in_class(after, _OTHER_ASCII)
+    cuts[:-2] |= in_class(before, _SPACE) & in_class(after, _BEGINS_NO_SPACE) & in_one_text
     starts = np.flatnonzero(cuts)
     return strings(data, starts), np.searchsorted(starts, bounds)
