@@ -1,8 +1,8 @@
 """Deleting runs of lines that the corpus has had before, found by winnowing.
 
-A *window* is the shortest run from a line on that is long enough to be deleted. Each window picks
-its least line hash as a fingerprint (Schleimer, Wilkerson and Aiken, 2003). Equal windows pick the
-same line, so every repeated run is sure to have a fingerprint at the same place in all its copies.
+A *window* is the shortest run that begins, or ends, at a line and is long enough to be deleted. Each
+window picks its least line hash as a fingerprint (Schleimer, Wilkerson and Aiken, 2003). Equal
+windows pick the same line, so all copies of a repeated run have fingerprints at the same places.
 
 Each position of a fingerprint is joined to the earliest one, and the match is extended both ways. A
 position carries only the neighbours in its own windows; longer runs come from merging. A common
@@ -139,30 +139,38 @@ class _Lines(NamedTuple):
         return cls(raw, trimmed.take(filled), filled, np.searchsorted(filled, raw.offsets))
 
 
-def _winnow(texts: pa.Array, min_lines: int, min_words: int) -> pa.Array:
-    lines = _Lines.of(texts)
-    hashes, text_of = hash_strings(lines.trimmed).view(np.int64), owners(lines.bounds)
+def _windows(lines: _Lines, min_lines: int, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last line of every window."""
     words_before = bounds_of(count_words(lines.trimmed, NON_SPACE))
+    each = np.arange(len(lines.trimmed))
+    enough_ahead = np.searchsorted(words_before, words_before[:-1] + min_words) - 1
+    enough_behind = np.searchsorted(words_before, words_before[1:] - min_words, side="right") - 1
+    ahead = np.minimum(each + min_lines - 1, enough_ahead)
+    behind = np.maximum(each - min_lines + 1, enough_behind)
+
+    text_of = owners(lines.bounds)
+    begins = ahead < lines.bounds[text_of + 1]
+    ends = (behind >= lines.bounds[text_of]) & (ahead[behind] != each)
+    return np.append(each[begins], behind[ends]), np.append(ahead[begins], each[ends])
 
-    firsts = np.arange(len(hashes))
-    with_enough_words = np.searchsorted(words_before, words_before[:-1] + min_words)
-    lasts = np.minimum(firsts + min_lines, with_enough_words) - 1
-    fits = lasts < lines.bounds[text_of + 1]
-    firsts, lasts = firsts[fits], lasts[fits]
 
+def _winnow(texts: pa.Array, min_lines: int, min_words: int) -> pa.Array:
+    lines = _Lines.of(texts)
+    hashes = hash_strings(lines.trimmed).view(np.int64)
+    firsts, lasts = _windows(lines, min_lines, min_words)
     picks = firsts
     for step in range(1, (lasts - firsts).max(initial=0) + 1):
         rivals = np.minimum(firsts + step, lasts)
         picks = np.where(hashes[rivals] <= hashes[picks], rivals, picks)
 
-    # The windows that pick one line follow each other.
-    picked, window_counts = np.unique_counts(picks)
+    by_pick = np.argsort(picks, kind="stable")
+    left, right = (picks - firsts)[by_pick], (lasts - picks)[by_pick]
+    picked, window_counts = np.unique(picks, return_counts=True)
     window_bounds = bounds_of(window_counts)
-    left, right = picks - firsts, lasts - picks
-    most_left, most_right = left[window_bounds[:-1]], right[window_bounds[1:] - 1]
+    most_left, most_right = (np.maximum.reduceat(x, window_bounds[:-1]) for x in (left, right))
     fingerprints = structs(
         fingerprint=hashes[picked],
-        line=picked - lines.bounds[text_of[picked]],
+        line=picked - lines.bounds[owners(lines.bounds)[picked]],
         before=lists(hashes[-ranges(1 - picked, most_left)], bounds_of(most_left)),
         after=lists(hashes[ranges(picked + 1, most_right)], bounds_of(most_right)),
         windows=lists(structs(left=left, right=right), window_bounds),
