@@ -3,10 +3,10 @@
 ``row_hash``
     The CRC-32 that reports carry and that a MySQL server can compute as well. It skips nulls
     and does not escape its separator, so some different rows share it.
-``fingerprint``
-    128 fast bits that stand in for a row's values in a shuffle.
 ``strict_digest``
-    SHA-256, for digests that are stored or handed to somebody else.
+    The SHA-256 of a text that only equal rows share.
+``fingerprint``
+    The first 128 bits of that, as two numbers that stand in for a row's values in a shuffle.
 """
 
 from collections.abc import Sequence
@@ -29,34 +29,14 @@ def key_hash(key_type: T.StructType, seed: int = 0) -> Column:
 
 
 def fingerprint(schema: T.StructType, columns: Sequence[str]) -> tuple[Column, Column]:
-    """Two differently seeded 64-bit hashes of the exact values of ``columns``.
+    """Two 64-bit numbers that differ for different values of ``columns``, even crafted ones.
 
     Null equals only null at any depth, lists count in order, NaN equals NaN and -0.0 equals
     0.0. Fingerprints are comparable only between columns of the same types.
     """
-    tokens = [token for c in columns for token in _tokens(F.col(c), schema[c].dataType)]
-    return F.xxhash64(F.lit(1), *tokens), F.xxhash64(F.lit(2), *tokens)
-
-
-def _tokens(value: Column, data_type: T.DataType) -> list[Column]:
-    """A value spelled out with the null flags and list lengths that xxhash64 leaves out."""
-    match data_type:
-        case T.StructType():
-            nested = [t for field in data_type for t in _tokens(value[field.name], field.dataType)]
-        case T.ArrayType(elementType=T.StringType()):
-            # The two texts differ exactly at the nulls. Unlike a lambda, this is compiled.
-            marked = [F.array_join(value, ",", null_mark) for null_mark in "01"]
-            nested = [F.array_size(value), value, *marked]
-        case T.ArrayType(elementType=element_type):
-            elements = F.transform(value, lambda item: F.struct(*_tokens(item, element_type)))
-            nested = [F.array_size(value), elements]
-        case T.MapType():
-            return _tokens(*sorted_entries(value, data_type))
-        case T.VariantType():
-            nested = [F.to_json(value)]
-        case _:
-            nested = [value]
-    return [F.isnull(value), *nested]
+    digest = strict_digest(schema, columns)
+    first, second = (F.conv(digest.substr(start, 16), 16, -10) for start in (1, 17))
+    return first.cast("bigint"), second.cast("bigint")
 
 
 def strict_digest(schema: T.StructType, columns: Sequence[str]) -> Column:
@@ -78,7 +58,9 @@ def _framed(value: Column, data_type: T.DataType) -> Column:
         case T.FloatType() | T.DoubleType():
             # Adding zero turns -0.0 into 0.0; the cast keeps every digit.
             return _framed((value + 0.0).cast("string"), T.StringType())
+        case T.VariantType():
+            return _framed(F.to_json(value), T.StringType())
         case _:
-            text = value_text(value, data_type)
+            text = value_text(value, data_type).cast("string")
             framed = F.concat(F.octet_length(text).cast("string"), F.lit(":"), text)
     return F.coalesce(framed, F.lit("N"))
