@@ -1,15 +1,18 @@
 """What to compare (``TablePair``) and how (``CompareSpec``)."""
 
 import csv
+import json
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from typing import Literal, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from driftmend.errors import OptionError, SchemaError
+from driftmend.functions.boundaries import split_boundary
 from driftmend.functions.keys import key_between, key_is_complete
+from driftmend.functions.types import widen_losslessly
 
 DEFAULT_CHUNK_SIZE = 1000
 
@@ -122,14 +125,26 @@ class CompareSpec:
         lower: str = "",
         upper: str = "",
         ignore: str = "",
+        layout: Callable[[], T.StructType] | None = None,
         **options,
     ) -> Self:
-        """A spec from comma-separated options. Double quotes protect a comma inside a value."""
+        """A spec from comma-separated options. Double quotes protect a comma inside a value.
+
+        The boundaries of a progress line are accepted as they stand. If a shell has taken their
+        quotes off, ``layout`` is asked for the table's schema to tell which commas are text.
+        """
         positions = _split(key_sequence)
         if not all(position.isdecimal() for position in positions):
             raise OptionError(f"the key sequence takes positions; got {key_sequence!r}")
-        sequence = [int(position) for position in positions]
-        return cls(keys, sequence, _split(lower), _split(upper), _split(ignore), **options)
+        spec = cls(keys, list(map(int, positions)), ignore=_split(ignore), **options)
+        lower, upper = (split_boundary(text, spec.working_key, layout) for text in (lower, upper))
+        return replace(spec, lower=lower, upper=upper)
+
+    def describe(self, pair: TablePair) -> str:
+        """The tables' names and all options as JSON, to be kept beside a job's output."""
+        names = {"source": pair.source_name, "target": pair.target_name}
+        bounds = {"lower": list(map(str, self.lower)), "upper": list(map(str, self.upper))}
+        return json.dumps(names | asdict(self) | bounds)
 
     @property
     def working_key(self) -> list[str]:
@@ -162,12 +177,20 @@ class CompareSpec:
         return column.lower() in reserved or "." in column or "`" in column
 
     def compared_columns(self, pair: TablePair) -> list[str]:
-        """The source's columns that count, in table order; the target's are found by name."""
+        """The source's columns that count, in table order; the target's are found by name.
+
+        Raises ``SchemaError`` if one is missing, or has types that cannot be compared exactly.
+        """
         compared = [column for column in pair.source.columns if column not in self.ignore]
         for name, table in ((pair.source_name, pair.source), (pair.target_name, pair.target)):
             missing = sorted({*self.keys, *compared} - set(table.columns))
             if missing:
                 raise SchemaError(f"{name} lacks the columns {', '.join(missing)}")
+        for column in (*self.keys, *compared):
+            types = pair.source.schema[column].dataType, pair.target.schema[column].dataType
+            if not widen_losslessly(*types):
+                names = " and ".join(data_type.simpleString() for data_type in types)
+                raise SchemaError(f"{column} has the types {names}; cast one side or ignore it")
         return compared
 
     def value_columns(self, pair: TablePair) -> list[str]:
@@ -176,7 +199,10 @@ class CompareSpec:
 
     def restrict(self, table: DataFrame) -> DataFrame:
         """The rows of one side that have a whole key, lie in the bounds and pass the filter."""
-        table = table.where(key_is_complete(self.keys))
+        return self.in_scope(table.where(key_is_complete(self.keys)))
+
+    def in_scope(self, table: DataFrame) -> DataFrame:
+        """``restrict``, but with the rows that have a null key column and no bound rules out."""
         if self.lower or self.upper:
             table = table.where(key_between(table.schema, self.working_key, self.lower, self.upper))
         return table.where(self.where) if self.where else table

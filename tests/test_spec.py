@@ -1,15 +1,16 @@
 """Options are checked and read before any row is."""
 
+from contextlib import nullcontext
 from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.sql import types as T
 
-from driftmend import CompareSpec
+from driftmend import CompareSpec, TablePair, row_diff
 from driftmend.errors import OptionError, SchemaError
 from driftmend.functions.parsing import boundary_text
 from driftmend.spec import chosen_ops
-from tests.support import pair_of
+from tests.support import frame, pair_of
 
 
 @pytest.mark.parametrize(
@@ -112,3 +113,35 @@ def test_a_collated_key_is_refused(spark):
     caseless = pair.target.selectExpr("collate(name, 'UTF8_LCASE') AS name")
     with pytest.raises(SchemaError, match="keys compare exactly"):
         CompareSpec(["name"]).check(pair.with_target(caseless))
+
+
+@pytest.mark.parametrize(
+    ("one", "other", "is_lossless"),
+    [
+        ("int", "bigint", True),
+        ("bigint", "decimal(12,2)", True),
+        ("int", "double", True),
+        ("array<float>", "array<double>", True),
+        ("string", "int", False),
+        ("bigint", "double", False),
+        ("decimal(38,0)", "decimal(5,2)", False),
+        ("timestamp", "timestamp_ntz", False),
+        ("struct<a: bigint>", "struct<a: float>", False),
+    ],
+)
+def test_only_types_that_widen_without_loss_are_compared(spark, one, other, is_lossless):
+    pair = TablePair(*(frame(spark, f"id int, value {kind}", []) for kind in (one, other)))
+    with nullcontext() if is_lossless else pytest.raises(SchemaError, match="value has the types"):
+        row_diff(pair, CompareSpec(["id"]))
+
+
+def test_boundaries_are_split_with_or_without_their_quotes():
+    def lower(text: str, columns: str) -> tuple:
+        layout = T.StructType().add("a", "string").add("b", "string").add("n", "long")
+        return CompareSpec.from_text(list(columns), lower=text, layout=lambda: layout).lower
+
+    assert lower(r'"x, \"y\" \\","",7', "abn") == ('x, "y" \\', "", "7")
+    assert lower('x, "y",7', "an") == ('x, "y"', "7")
+    assert lower(",7", "an") == ("", "7")
+    with pytest.raises(OptionError, match="ambiguous"):
+        lower("x,y,z", "ab")
