@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftmend.frames import literal_rows, stack, total
+from driftmend.frames import literal_rows, stack, total, totals
 from driftmend.joins.skew import skew_join
-from driftmend.operators.diff import pair_keys_in_order
+from driftmend.operators.diff import both_sides, pair_keys_in_order
 from driftmend.plans.chunks import gap_free_chunk
-from driftmend.plans.ordering import KeyRanges, running_totals
+from driftmend.plans.ordering import running_totals
 from driftmend.spec import CompareSpec, TablePair
 
 
@@ -19,15 +19,9 @@ def assign_target_keys(pair: TablePair, spec: CompareSpec) -> DataFrame:
     The chunk follows from the number of source keys up to the key, so there is no join against
     chunk bounds, which at scale are too many to broadcast.
     """
-    order = spec.key_order
-    source, target = (spec.restrict(side).select(*order) for side in (pair.source, pair.target))
-    counted = target.groupBy(*order).agg(F.count("*").alias("target_rows"))
-    scan = running_totals(
-        stack(source.withColumn("source_rows", F.lit(1)), counted),
-        [*order, "target_rows"],
-        {"source_rank": "source_rows"},
-        ranges=KeyRanges.sample(stack(source, target), order),
-    )
+    rows = both_sides(spec.restrict(pair.source), spec.restrict(pair.target), spec.keys)
+    counts = totals("source_rows", "target_rows")
+    scan = running_totals(rows, spec.key_order, {"source_rank": "source_rows"}, merge=counts)
     chunk_idx = gap_free_chunk("source_rank", spec.chunk_size).alias("chunk_idx")
     return scan.rows.where("target_rows > 0").select(*spec.keys, chunk_idx, "target_rows")
 

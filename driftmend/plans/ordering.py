@@ -1,9 +1,10 @@
 """Ranks and running totals over a whole table, without sorting it in one task.
 
-Sampled split keys cut the order into ranges. A first pass, which reads only the ordering and
-weight columns, adds up each range. A second pass sorts every range in its own task and adds
-the total of the ranges before it. Splits and offsets are constants of the plan, at most
-``MAX_RANGES`` of each, so a task that runs again after a lost executor gives the same answer.
+The rows are read three times. The first two passes read only the ordering and weight columns: one
+samples the keys that cut the order into ranges, and one adds up each range. The third sorts every
+range in its own task and adds the total of the ranges before it. Ranges grow in number with the
+table, never in size. As in Spark's own sort, a task knows one split and one offset per range; they
+are constants of the plan, so a task that runs again after a lost executor gives the same answer.
 """
 
 import math
@@ -19,28 +20,35 @@ from pyspark.sql import types as T
 from driftmend.errors import OptionError
 from driftmend.frames import stack, totals
 from driftmend.functions.text import JSON_TIMES
+from driftmend.sources.workspace import materialize
 
 RANGE = "_range"
 
 # Each range is sorted by one task. Small tables get smaller ranges, so that all cores work.
-MAX_RANGES = 1 << 15
 MIN_ROWS_PER_RANGE = 2_000
-TARGET_ROWS_PER_RANGE = 2_000_000
+TARGET_ROWS_PER_RANGE = 4_000_000
 
-# The sampled keys meet in one task, so their number has a ceiling.
 SAMPLES_PER_RANGE = 256
-MAX_SAMPLES = 1 << 20
+
+# Of a table of unknown size, each partition gives its first rows, every second of the next as many,
+# then every third, and so on down to the rate that ranges of the target size need.
+ROWS_PER_SAMPLING_RATE = 1024
+
+# A larger sample is itself ranked in ranges.
+SAMPLES_PER_TASK = 1 << 17
 
 
 @dataclass(frozen=True)
 class KeyRanges:
     """Ranges of the order of the columns in ``key_type``.
 
-    ``splits`` are the keys, as JSON, at which the second and all later ranges start.
+    ``splits`` are the keys, as JSON, at which the second and all later ranges start. With
+    ``has_hot_key``, the rows of a single key would fill a range.
     """
 
     key_type: T.StructType
     splits: Sequence[str]
+    has_hot_key: bool = False
 
     @classmethod
     def sample(
@@ -57,23 +65,28 @@ class KeyRanges:
         Rows that tie in ``columns`` share a range, so a large group needs a further column
         that tells its rows apart. The sample affects balance only, never a result.
         """
-        if count is not None and not 2 <= count <= MAX_RANGES:
-            raise OptionError(f"the number of key ranges must lie from 2 to {MAX_RANGES}")
-        keys = rows.select(*columns)
-        size = keys.count() if size is None else size
-        count = count or _range_count(size, rows.sparkSession.sparkContext.defaultParallelism)
-        one_in = max(1, math.ceil(size / min(count * samples_per_range, MAX_SAMPLES)))
-        sampled = (
-            keys.where(F.xxhash64(*columns) % one_in == 0)
-            .agg(F.sort_array(F.collect_set(F.struct(*columns))).alias("keys"))
-            .selectExpr(
-                f"transform(sequence(1L, {count - 1}), i -> "
-                f"get(keys, int(i * size(keys) div {count}))) AS splits"
-            )
-        )
-        splits = sampled.select(F.transform("splits", lambda key: F.to_json(key, JSON_TIMES)))
+        if count is not None and count < 2:
+            raise OptionError("there must be at least two key ranges")
+        keys, cores = rows.select(*columns), rows.sparkSession.sparkContext.defaultParallelism
+        if size is None and count is None:
+            draw = F.xxhash64(F.monotonically_increasing_id())
+            rate = f"(monotonically_increasing_id() % {1 << 33}) div {ROWS_PER_SAMPLING_RATE} + 1"
+            one_in = F.expr(f"least({rate}, {TARGET_ROWS_PER_RANGE // samples_per_range + 1})")
+        else:
+            draw, size = F.xxhash64(*columns), keys.count() if size is None else size
+            wanted = (count or _range_count(size, cores)) * samples_per_range
+            one_in = F.lit(max(1, math.ceil(size / wanted)))
+        drawn = keys.select(F.struct(*columns), one_in, draw).toDF("key", "weight", "draw")
+        sample = materialize(drawn.where("draw % weight = 0").groupBy("key").agg(*totals("weight")))
+
+        samples, weight, heaviest = sample.selectExpr(
+            "count(*)", "zeroifnull(sum(weight))", "zeroifnull(max(weight))"
+        ).first()
+        count = count or _range_count(weight, cores)
+        splits = _quantiles(sample, samples, weight / count) if samples else []
         key_type = T.StructType([T.StructField(f.name, f.dataType) for f in keys.schema])
-        return cls(key_type, [split or "null" for split in splits.first()[0]])
+        has_hot_key = heaviest > max(weight / count, MIN_ROWS_PER_RANGE)
+        return cls(key_type, splits[: count - 1] or ["null"], has_hot_key)
 
     @property
     def count(self) -> int:
@@ -90,7 +103,7 @@ class KeyRanges:
         return F.from_json(F.lit(f"[{','.join(splits)}]"), T.ArrayType(self.key_type), JSON_TIMES)
 
     def split_keys(self, spark: SparkSession) -> DataFrame:
-        """The splits as rows: fewer than ``MAX_RANGES``, so they may be broadcast."""
+        """The splits as rows: one per task of the sort, so they may be broadcast."""
         return spark.range(0, 1, numPartitions=1).select(F.inline(self.constant(self.splits)))
 
     def assign(self, rows: DataFrame) -> DataFrame:
@@ -125,7 +138,21 @@ def offset_of_range(offsets: Sequence[int]) -> Column:
 
 def _range_count(size: int, parallelism: int) -> int:
     to_fill_cores = min(parallelism, size // MIN_ROWS_PER_RANGE)
-    return min(max(2, to_fill_cores, math.ceil(size / TARGET_ROWS_PER_RANGE)), MAX_RANGES)
+    return max(2, to_fill_cores, math.ceil(size / TARGET_ROWS_PER_RANGE))
+
+
+def _quantiles(sample: DataFrame, size: int, step: float) -> list[str]:
+    """The keys, as JSON and in order, at which the running weight passes a multiple of ``step``."""
+    if size > SAMPLES_PER_TASK:
+        ranges = KeyRanges.sample(sample, ["key"], size=size, count=1 + size // SAMPLES_PER_TASK)
+        ranked = running_totals(sample, ["key"], {"through": "weight"}, ranges=ranges).rows
+    else:
+        whole = sample.coalesce(1).withColumn(RANGE, F.spark_partition_id())
+        in_order = Window.partitionBy(RANGE).orderBy("key")
+        ranked = whole.withColumn("through", F.sum("weight").over(in_order))
+    passes = f"ceil(through / {step}D) > greatest(ceil((through - weight) / {step}D), 1)"
+    chosen = ranked.where(passes).select("through", F.to_json("key", JSON_TIMES))
+    return [key for _, key in sorted(chosen.collect())]
 
 
 class OrderedScan(NamedTuple):
@@ -151,16 +178,19 @@ def running_totals(
         order: Ascending, nulls first.
         weights: Each new column's name, with the integer column that it sums; null weighs 0.
         merge: Aggregates that first fold rows with equal ``order`` into one, in the same
-            shuffle. They must include the sum of each weight under the weight's name.
+            shuffle unless a key is hot. They must sum each weight under the weight's name.
         ranges: Ranges over leading columns of ``order`` to use in place of a new sample.
     """
     ranges = ranges or KeyRanges.sample(rows, order)
     rows = ranges.assign(rows)
     offsets = ranges.offsets(rows, list(weights.values()))
 
-    rows = rows.repartitionById(ranges.count, RANGE)
-    if merge:
-        rows = rows.groupBy(RANGE, *order).agg(*merge)
+    if merge and ranges.has_hot_key:
+        rows = rows.groupBy(RANGE, *order).agg(*merge).repartitionById(ranges.count, RANGE)
+    elif merge:
+        rows = rows.repartitionById(ranges.count, RANGE).groupBy(RANGE, *order).agg(*merge)
+    else:
+        rows = rows.repartitionById(ranges.count, RANGE)
     so_far = Window.partitionBy(RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = {
         name: offset_of_range(offsets[weight]) + F.expr(f"sum(zeroifnull({weight}))").over(so_far)

@@ -7,7 +7,8 @@ from itertools import accumulate
 import pytest
 
 from driftmend import CompareSpec
-from driftmend.plans import chains
+from driftmend.frames import totals
+from driftmend.plans import chains, ordering
 from driftmend.plans.intervals import chunk_ends, totals_in_ranges
 from driftmend.plans.ordering import RANGE, KeyRanges, rank_within, running_totals
 from tests.support import frame, rows_of
@@ -34,6 +35,36 @@ def test_a_hot_leading_value_is_spread_over_ranges(spark):
     assert max(sizes) < 1.3 * 90_000 / 16
 
 
+def test_ranges_keep_their_size_when_the_sample_outgrows_one_task(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "TARGET_ROWS_PER_RANGE", 1000)
+    monkeypatch.setattr(ordering, "SAMPLES_PER_TASK", 2000)
+    table = spark.range(200_000)
+    ranges = KeyRanges.sample(table, ["id"])
+    sizes = [size for _, size in ranges.assign(table).groupBy(RANGE).count().collect()]
+    assert 190 < len(sizes) < 210
+    assert max(sizes) < 1300
+
+
+def test_ranking_reads_its_rows_three_times(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    table = spark.range(0, 5000, numPartitions=2).mapInArrow(counted, "id bigint")
+    assert len(ordering.rank_rows(table, ["id"], "rank").rows.collect()) == 5000
+    assert reads.value == 3 * 5000
+
+
+def test_a_hot_key_is_merged_before_it_is_sorted(spark):
+    table = spark.range(90_000).selectExpr("IF(id % 3 = 0, 1, id) AS id", "1 AS size")
+    scan = running_totals(table, ["id"], {"so_far": "size"}, merge=totals("size"))
+    assert scan.ranges.has_hot_key and not KeyRanges.sample(table.distinct(), ["id"]).has_hot_key
+    assert rows_of(scan.rows.where("id < 3"), "id", "so_far") == [(1, 30_001), (2, 30_002)]
+
+
 def test_ranks_start_again_in_every_group(spark):
     sizes = {"hot": 9000, "one": 1, "two": 2}
     rows = [(group, -n) for group, size in sizes.items() for n in range(size)]
