@@ -5,8 +5,9 @@ column by column, and Spark knows its true size. A join therefore broadcasts it
 small, and otherwise shuffles it in a way that lets adaptive execution split hot keys.
 """
 
+from collections.abc import Iterator
 from contextlib import AbstractContextManager
-from itertools import count
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,15 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     return _write_and_read(rows, new_folder(rows.sparkSession, label))
 
 
+def store_each(parts: Iterator[DataFrame], label: str) -> DataFrame:
+    """``store`` for one or more parts of the same schema, which are computed one after another."""
+    first = next(parts)
+    folder = new_folder(first.sparkSession, label)
+    for part in chain([first], parts):
+        part.write.mode("append").parquet(folder)
+    return first.sparkSession.read.schema(first.schema).parquet(folder)
+
+
 class Scratch(AbstractContextManager):
     """A new folder for tables that are needed only within a ``with`` block, and go with it."""
 

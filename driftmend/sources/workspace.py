@@ -118,6 +118,28 @@ def touch(spark: SparkSession, file: str) -> None:
     file_system.createNewFile(path)
 
 
+def write_note(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Keep a short text about the outputs of ``folder`` beside their claims."""
+    file_system, path = hadoop_path(spark, f"{folder}/{CLAIMS}/{name}")
+    stream = file_system.create(path, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_note(spark: SparkSession, folder: str, name: str) -> str:
+    """The text of ``write_note``; empty if there is none."""
+    file_system, path = hadoop_path(spark, f"{folder}/{CLAIMS}/{name}")
+    if not file_system.exists(path):
+        return ""
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def hadoop_path(spark: SparkSession, location: str):
     """The Hadoop file system that holds a location, and the location as its path."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
