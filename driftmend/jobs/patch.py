@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from driftmend.frames import totals
 from driftmend.jobs.staging import reported_keys, write_staging
 from driftmend.jobs.sync import SyncResult, split_off_untouched
+from driftmend.joins.bloom import Sieve
 from driftmend.operators.apply import apply_ops
 from driftmend.operators.diff import both_sides, row_diff
 from driftmend.operators.reports import newest_listings
 from driftmend.sources.reports import quarantine_unreadable
-from driftmend.sources.workspace import concurrently, write_table
+from driftmend.sources.workspace import concurrently, materialize, write_table
 from driftmend.spec import DELETE, INSERT, OPS, CompareSpec, TablePair, chosen_ops
 
 
@@ -55,6 +56,7 @@ def _judge_listings(lines: DataFrame, pair: TablePair, keys: list[str]) -> DataF
              ELSE 'applied' END AS outcome
     """)
     listed = newest_listings(reported_keys(lines, pair.source_name, pair.source.schema, keys), keys)
-    stacked = both_sides(pair.source, pair.target, keys)
+    listed = materialize(listed)
+    stacked = Sieve(listed, keys).split(both_sides(pair.source, pair.target, keys)).near
     present = stacked.groupBy(*keys).agg(*totals("source_rows", "target_rows"))
     return listed.join(present, keys, "left").select(*keys, "run_id", "op", outcome)

@@ -24,9 +24,6 @@ from driftmend.spec import INSERT, UPDATE
 
 STAGED_OPS = (INSERT, UPDATE)
 
-# Fewer differences than this make a file that Spark broadcasts as it is.
-MIN_SIEVED_KEYS = 250_000
-
 
 def staging_name(table_name: str, op: str) -> str:
     """The name of a table's staging table for one operation."""
@@ -64,7 +61,7 @@ def stage_differences(
 ) -> dict[str, DataFrame]:
     """Write the ``found`` keys as ``differences``, so that their size is known, and stage them."""
     differences = write_table(found.select(*keys, "op"), output, "differences")
-    near = Sieve(differences, keys, MIN_SIEVED_KEYS).split(source).near
+    near = Sieve(differences, keys, before_join=True).split(source).near
     return write_staging(near, table_name, differences, keys, output)
 
 

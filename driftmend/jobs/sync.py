@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from driftmend.errors import OptionError
 from driftmend.frames import stack_named
 from driftmend.jobs.compare import compare_tables, reported_differences
-from driftmend.jobs.staging import MIN_SIEVED_KEYS, STAGED_OPS, write_staging
+from driftmend.jobs.staging import STAGED_OPS, write_staging
 from driftmend.jobs.verify import verify_deletes, verify_sync
 from driftmend.joins.bloom import Sieve
 from driftmend.operators.apply import apply_ops, stage_rows
@@ -47,7 +47,7 @@ def split_off_untouched(
 
     The rest is copied as it is, so a repair too large to broadcast still shuffles few whole rows.
     """
-    sieve = Sieve(differences, keys, MIN_SIEVED_KEYS)
+    sieve = Sieve(differences, keys, before_join=True)
     return pair.map(lambda side: sieve.split(side).near), sieve.split(pair.target).far
 
 

@@ -5,6 +5,7 @@ four words and sets three bits in each. Building the filter is therefore an aggr
 it an equi-join, so it never has to fit one machine.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftmend.functions.hashes import key_hash
+from driftmend.sources.workspace import materialize
+
+logger = logging.getLogger(__name__)
 
 WORDS = 4
 BITS_PER_WORD = 3
@@ -82,17 +86,24 @@ class Sieved(NamedTuple):
 class Sieve:
     """Sets aside, without a shuffle, most rows of a table whose keys are not listed.
 
-    A join with the list then has to shuffle only what is left. The list is read twice, and its
-    count decides: with fewer than ``min_keys`` or more than ``MAX_BROADCAST_KEYS``, nothing is
-    broadcast and nothing set aside.
+    A join with the list then has to shuffle only what is left. The filter is built once, and the
+    rows of one key always fall into the same part. It has a bounded size: with more keys than
+    ``MAX_BROADCAST_KEYS`` it would let most rows through, so then nothing is set aside.
+
+    ``before_join`` says that the rows are only to be joined with ``listed``. No sieve is needed for
+    that if the list is so small that Spark broadcasts it.
     """
 
-    def __init__(self, listed: DataFrame, keys: Sequence[str], min_keys: int = 0) -> None:
+    def __init__(self, listed: DataFrame, keys: Sequence[str], before_join: bool = False) -> None:
         self._filter = None
-        if min_keys <= (count := listed.count()) <= MAX_BROADCAST_KEYS:
-            capacity = min(count, MAX_BROADCAST_BLOCKS * KEYS_PER_BLOCK)
-            built = BloomFilter.build(listed.select(*keys), capacity)
-            self._filter = replace(built, blocks=F.broadcast(built.blocks))
+        if before_join and _is_broadcast_in_joins(listed):
+            return
+        if (count := listed.count()) > MAX_BROADCAST_KEYS:
+            logger.warning("%d keys are too many for a sieve, so all rows are shuffled", count)
+            return
+        capacity = min(count, MAX_BROADCAST_BLOCKS * KEYS_PER_BLOCK)
+        built = BloomFilter.build(listed.select(*keys), capacity)
+        self._filter = replace(built, blocks=F.broadcast(materialize(built.blocks)))
 
     def split(self, table: DataFrame) -> Sieved:
         """Each part scans the table on its own."""
@@ -100,3 +111,8 @@ class Sieve:
             return Sieved(table, table.limit(0))
         probed = self._filter.probe(table, "_near")
         return Sieved(probed.where("_near").drop("_near"), probed.where("NOT _near").drop("_near"))
+
+
+def _is_broadcast_in_joins(table: DataFrame) -> bool:
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold

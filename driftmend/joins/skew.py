@@ -1,7 +1,7 @@
 """Joining a table in which one key may hold a large share of all rows.
 
-Most operators aggregate, which shrinks a hot key before the shuffle. This is the join for the few
-that must bring every row of a key together with its partner.
+Most operators aggregate, which shrinks a hot key before the shuffle. These are the joins for the
+few that must bring every row of a key together with its partner.
 """
 
 from collections.abc import Sequence
@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftmend.functions.hashes import key_hash
+from driftmend.sources.workspace import materialize
 
 # Keys with about this many rows are hot, as far as a sample of this fraction shows them.
 HOT_KEY_ROWS = 10_000
 SAMPLE_FRACTION = 0.001
 
-# Only the hottest keys are listed. Any others are joined like all the rest.
-MAX_HOT_KEYS = 200
+# A task of a grid join meets about this many rows of a key from each side.
+GRID_ROWS = 2_000
 
 
 def skew_join(
@@ -24,8 +25,9 @@ def skew_join(
 ) -> DataFrame:
     """Join ``rows`` to ``partners``, which hold each key once, without shuffling a hot key.
 
-    The rows of hot keys stay where they are, and their partners, at most ``MAX_HOT_KEYS``, are
-    broadcast to them. ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
+    The rows of hot keys stay where they are, and their partners are broadcast to them. That is at
+    most one partner per shuffle partition, since any further key is smaller than a partition's
+    fair share. ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
     """
     hashed = key_hash(rows.select(*on).schema)
     hot_keys = (
@@ -35,7 +37,7 @@ def skew_join(
         .count()
         .where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
         .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
+        .take(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     )
     if not hot_keys:
         return rows.join(partners, list(on), how)
@@ -43,3 +45,25 @@ def skew_join(
     is_hot = hashed.isin([row.key for row in hot_keys])
     hot = rows.where(is_hot).join(F.broadcast(partners.where(is_hot)), list(on), how)
     return rows.where(~is_hot).join(partners, list(on), how).union(hot)
+
+
+def grid_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on both sides. Both are read several times.
+
+    Each side's rows of a key are dealt into blocks, and each pair of blocks meets in its own task.
+    """
+
+    def blocks(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(*on).agg(F.ceil(F.count("*") / GRID_ROWS).alias(f"{name}_count"))
+
+    grid = materialize(blocks(left, "_row").join(blocks(right, "_column"), list(on)))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        return skew_join(side, grid, on, "inner").select(
+            *side.columns,
+            F.pmod(F.xxhash64(*side.columns), F.col(f"{own}_count")).alias(own),
+            F.expr(f"explode(sequence(0, {other}_count - 1)) AS {other}"),
+        )
+
+    cell = ["_row", "_column"]
+    return dealt(left, *cell).join(dealt(right, *cell[::-1]), [*on, *cell]).drop(*cell)
