@@ -8,21 +8,22 @@ from pyspark.sql import functions as F
 from driftmend.frames import literal_rows, stack, totals
 from driftmend.functions.hashes import strict_digest
 from driftmend.functions.text import value_text
-from driftmend.joins.skew import skew_join
-from driftmend.operators.diff import needed_op
-from driftmend.spec import CompareSpec, TablePair
+from driftmend.joins.skew import grid_join, skew_join
+from driftmend.operators.diff import narrow_to_differences, needed_op
+from driftmend.sources.workspace import materialize
+from driftmend.spec import DELETE, INSERT, UPDATE, CompareSpec, TablePair
 
 
 def _as_structs(pair: TablePair, spec: CompareSpec) -> tuple[DataFrame, DataFrame]:
     """Each side's key, with its compared columns as the struct ``src`` or ``tgt``."""
     row = F.struct(*spec.compared_columns(pair))
-    source = spec.restrict(pair.source).select(*spec.keys, row.alias("src"))
-    return source, spec.restrict(pair.target).select(*spec.keys, row.alias("tgt"))
+    source = pair.source.select(*spec.keys, row.alias("src"))
+    return source, pair.target.select(*spec.keys, row.alias("tgt"))
 
 
 def _changed_pairs(pair: TablePair, spec: CompareSpec) -> DataFrame:
     """The key, ``src`` and ``tgt`` of every target row that differs from its source row."""
-    source, target = _as_structs(pair, spec)
+    source, target = _as_structs(narrow_to_differences(pair, spec, [UPDATE]), spec)
     return skew_join(target, source, spec.keys, "inner").where("src <> tgt")
 
 
@@ -38,7 +39,7 @@ def changed_columns(pair: TablePair, spec: CompareSpec) -> DataFrame:
     """Each differing key of two keyed tables, its ``op``, and an update's ``changed`` columns."""
     in_both = F.isnotnull("src") & F.isnotnull("tgt")
     changed = F.when(in_both, _changed_names(spec.value_columns(pair))).alias("changed")
-    source, target = _as_structs(pair, spec)
+    source, target = _as_structs(narrow_to_differences(pair, spec), spec)
     differing = source.join(target, list(spec.keys), "full").where("NOT src <=> tgt")
     return differing.select(*spec.keys, needed_op("src", "tgt"), changed)
 
@@ -120,11 +121,11 @@ def rekeyed_rows(pair: TablePair, spec: CompareSpec, min_agreeing: int) -> DataF
     the size of the result; rows with too few values are dropped before they could meet.
     """
     columns = spec.value_columns(pair)
-    source, target = spec.restrict(pair.source), spec.restrict(pair.target)
+    near = narrow_to_differences(pair, spec, [INSERT, DELETE])
 
     def filed(table: DataFrame, other: DataFrame, side: str) -> DataFrame:
         cells = [F.when(F.isnotnull(c), strict_digest(table.schema, [c])) for c in columns]
-        return (
+        return materialize(
             table.join(other, list(spec.keys), "left_anti")
             .select(F.struct(*spec.keys).alias("key"), F.array(*cells).alias("cells"))
             .withColumn("left_out", F.expr(f"explode(sequence(-1, {len(columns) - 1}))"))
@@ -139,9 +140,9 @@ def rekeyed_rows(pair: TablePair, spec: CompareSpec, min_agreeing: int) -> DataF
         )
 
     differing_column = F.get(F.lit(columns), "left_out").alias("differing_column")
+    inserts = filed(near.source, near.target, "source")
     return (
-        filed(source, target, "source")
-        .join(filed(target, source, "target"), ["left_out", "others"])
+        grid_join(inserts, filed(near.target, near.source, "target"), ["left_out", "others"])
         .where("left_out = -1 OR NOT source_cell <=> target_cell")
         .select("source_key", "target_key", differing_column)
     )

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from driftmend.frames import totals
 from driftmend.functions.hashes import fingerprint, row_hash
+from driftmend.joins.bloom import Sieve
 from driftmend.plans.ordering import OrderedScan, running_totals
-from driftmend.spec import DELETE, INSERT, UPDATE, CompareSpec, TablePair
+from driftmend.sources.workspace import materialize
+from driftmend.spec import DELETE, INSERT, OPS, UPDATE, CompareSpec, TablePair
 
 AMBIGUOUS = "ambiguous"
 
@@ -64,6 +66,34 @@ def hashed_rows(pair: TablePair, spec: CompareSpec, *carried: Column | str) -> D
     )
 
 
+def timed_rows(pair: TablePair, spec: CompareSpec) -> DataFrame:
+    """``hashed_rows`` with the executor's clock read around the hashing of each row.
+
+    Adds ``started_<side>``, in milliseconds since 1970, and ``nanos_<side>`` for the row's side.
+    """
+
+    def clock(method: str) -> Column:
+        return F.expr(f"bigint(java_method('java.lang.System', '{method}'))")
+
+    rows = rows_in_scope(pair, spec)
+    hashes = [row_hash(rows.schema, spec.compared_columns(pair))]
+    hashes += fingerprint(rows.schema, spec.value_columns(pair))
+    # An array's elements are computed in order, and Spark does not take apart one with a clock.
+    readings = F.array(clock("currentTimeMillis"), clock("nanoTime"), *hashes, clock("nanoTime"))
+    timings = [
+        F.expr(f"IF({side}_rows > 0, {value}, NULL) AS {name}_{suffix}")
+        for side, suffix in (("source", "src"), ("target", "tgt"))
+        for name, value in (("started", "_read[0]"), ("nanos", "_read[5] - _read[1]"))
+    ]
+    return rows.withColumn("_read", readings).select(
+        *spec.keys,
+        "source_rows",
+        "target_rows",
+        *map(F.expr, ["_read[2] AS row_hash", "_read[3] AS print_a", "_read[4] AS print_b"]),
+        *timings,
+    )
+
+
 def _per_side(column: str, name: str) -> list[Column]:
     """Each side's value of a column among a key's rows, as ``<name>_src`` and ``<name>_tgt``."""
     return [
@@ -79,10 +109,11 @@ def pairing(spec: CompareSpec) -> list[Column]:
     null where the sides agree.
     """
     counts = totals("source_rows", "target_rows")
-    return [*counts, *_per_side("row_hash", "hash"), _verdict(spec.match_on)]
+    return [*counts, *_per_side("row_hash", "hash"), verdict(spec.match_on)]
 
 
-def _verdict(match_on: str) -> Column:
+def verdict(match_on: str) -> Column:
+    """The aggregate that gives the ``op`` of one key's rows; null where the sides agree."""
     return F.expr(f"""
         CASE WHEN sum(target_rows) = 0 THEN '{INSERT}'
              WHEN sum(source_rows) = 0 THEN '{DELETE}'
@@ -131,6 +162,18 @@ def row_diff(pair: TablePair, spec: CompareSpec, **measures: Column) -> DataFram
     )
 
 
+def narrow_to_differences(
+    pair: TablePair, spec: CompareSpec, ops: Sequence[str] = OPS
+) -> TablePair:
+    """The rows in scope of the keys that need one of ``ops``, and of a few other keys.
+
+    Operators that look at values start here, so that they shuffle whole rows only for the drift.
+    """
+    differing = pair_keys(pair, spec).where(F.col("op").isin(*ops)).select(*spec.keys)
+    sieve = Sieve(materialize(differing), spec.keys)
+    return pair.map(lambda side: sieve.split(spec.restrict(side)).near)
+
+
 def op_counts() -> list[Column]:
     """Aggregates that count ``op`` as ``inserts``, ``updates`` and ``deletes``."""
     return [F.expr(f"count_if(op = '{op}') AS {op}s") for op in (INSERT, UPDATE, DELETE)]
@@ -181,7 +224,7 @@ def loose_diff(
     return (
         rows.withColumns({"print_a": print_a, "print_b": print_b})
         .groupBy(*spec.keys)
-        .agg(*totals("source_rows", "target_rows"), _verdict("values"), apart.alias("_apart"))
+        .agg(*totals("source_rows", "target_rows"), verdict("values"), apart.alias("_apart"))
         .select(*spec.keys, F.expr(op))
         .where("op IS NOT NULL")
     )
@@ -195,11 +238,17 @@ def _too_far(number: str, limit: float) -> Column:
 
 
 def bag_diff(pair: TablePair) -> DataFrame:
-    """Compare without a key: each distinct row that the sides hold unequally often."""
-    columns = pair.source.columns
-    return (
-        both_sides(pair.source, pair.target, columns)
-        .groupBy(*columns)
-        .agg(*totals("source_rows", "target_rows"))
-        .where("source_rows <> target_rows")
-    )
+    """Compare without a key: each distinct row that the sides hold unequally often.
+
+    Rows are counted by fingerprint first, so only the unbalanced ones are shuffled whole.
+    """
+
+    def unbalanced(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        counts = rows.groupBy(*by).agg(*totals("source_rows", "target_rows"))
+        return counts.where("source_rows <> target_rows")
+
+    columns, prints = CompareSpec(pair.source.columns).compared_columns(pair), ["_a", "_b"]
+    rows = both_sides(pair.source, pair.target, columns)
+    rows = rows.withColumns(dict(zip(prints, fingerprint(rows.schema, columns))))
+    sieve = Sieve(materialize(unbalanced(rows, prints)), prints)
+    return unbalanced(sieve.split(rows).near, columns)

@@ -4,15 +4,17 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftmend import CompareSpec, TablePair, row_diff
 from driftmend.errors import OptionError
-from driftmend.joins import bloom
+from driftmend.joins import bloom, skew
 from driftmend.joins.skew import skew_join
 from driftmend.operators.apply import apply_deletes, apply_inserts, apply_updates
+from driftmend.operators.cells import cell_diff, changed_columns, column_mismatch_counts
 from driftmend.operators.checksums import narrow_to_mismatches, table_checksums
-from driftmend.operators.diff import hashed_rows, pairing
+from driftmend.operators.diff import bag_diff, hashed_rows, pairing
 from driftmend.plans.chunks import place_in_chunks
 from driftmend.plans.ordering import RANGE
 from driftmend.plans.rounds import cut_rounds
@@ -133,6 +135,47 @@ def test_narrowing_drops_nearly_all_of_a_healthy_copy(spark):
     assert rows_of(row_diff(narrowed, BY_ID), "id", "op") == [(-1, "delete"), (9, "update")]
 
 
+def wide_rows_shuffled(result: DataFrame) -> int:
+    """Run a query, and count the rows of over a kilobyte that its exchanges took."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        found = sum(below(node.children().apply(i)) for i in range(node.children().size()))
+        if node.nodeName() != "Exchange":
+            return found
+        metric = node.metrics().apply
+        rows, size = metric("shuffleRecordsWritten").value(), metric("dataSize").value()
+        return found + (rows if size > 1000 * rows else 0)
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [cell_diff, changed_columns, column_mismatch_counts, lambda pair, _: bag_diff(pair)],
+    ids=["cells", "columns", "counts", "bags"],
+)
+def test_whole_rows_are_shuffled_only_for_the_drift(spark, operator):
+    source = spark.range(20_000).selectExpr("id", "rpad(string(id), 2000, 'x') AS value")
+    target = source.selectExpr("id", "IF(id % 1000 = 0, upper(value), value) AS value")
+    with settings(spark, NO_BROADCASTS):
+        assert 40 <= wide_rows_shuffled(operator(TablePair(source, target), BY_ID)) < 100
+
+
+def test_a_key_that_is_hot_on_both_sides_is_joined_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(skew, "GRID_ROWS", 50)
+    left, right = (spark.range(300).selectExpr("0 AS team", f"id AS {name}") for name in "ab")
+    with settings(spark, NO_BROADCASTS | NO_COALESCING):
+        joined = skew.grid_join(left, right, ["team"]).withColumn("task", F.spark_partition_id())
+        found = joined.collect()
+    assert len(found) == len({(row.a, row.b) for row in found}) == 300 * 300
+    assert len({row.task for row in found}) > 2
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(OptionError, match="spark.checkpoint.dir"):
