@@ -16,8 +16,13 @@ def verify_sync(pair: TablePair, spec: CompareSpec, excused: DataFrame | None =
     The keys in ``excused`` may differ. Checksums show a sound target to be so in one scan,
     without shuffling a row; keys are paired only to name an example of a failure.
     """
-    if table_checksums(pair, spec, excused).first().is_match:
+    checksums = table_checksums(pair, spec, excused).first()
+    if checksums.is_match:
         return
+    if checksums.null_key_rows:
+        raise VerificationError(
+            f"{checksums.null_key_rows} row(s) have a null key column; repair_copy sets such aside"
+        )
     wrong = pair_keys(pair, spec).where("op IS NOT NULL OR source_rows <> target_rows")
     if excused is not None:
         wrong = wrong.join(excused, list(spec.keys), "left_anti")

@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 
 from driftmend.frames import stack, totals
 from driftmend.functions.hashes import fingerprint, row_hash, strict_digest
-from driftmend.operators.diff import hashed_rows, pairing, rows_in_scope
+from driftmend.functions.keys import key_is_complete
+from driftmend.joins.bloom import Sieve
+from driftmend.operators.diff import both_sides, hashed_rows, pairing
 from driftmend.plans.chunks import gap_free_chunk
 from driftmend.plans.ordering import RANGE, KeyRanges, running_totals
+from driftmend.plans.rounds import cut_rounds
+from driftmend.sources.scratch import store
 from driftmend.sources.workspace import materialize
 from driftmend.spec import CompareSpec, TablePair
 
@@ -25,9 +29,9 @@ _MISMATCH = "rowcnt_src <> rowcnt_tgt OR sum_src <> sum_tgt"
 
 # Equal rows cancel in the exclusive ors. The signed sum notices rows that only repeat; it takes
 # 22 bits of each, so that two trillion rows do not overflow it.
-_ROWS_CANCEL = """(
-    bit_xor(print_a) = 0 AND bit_xor(print_b) = 0
-    AND sum((source_rows - target_rows) * (shiftrightunsigned(print_a, 42) + 1)) = 0
+_SIGNED_PRINT = "(source_rows - target_rows) * (shiftrightunsigned(print_a, 42) + 1)"
+_ROWS_CANCEL = f"""(
+    bit_xor(print_a) = 0 AND bit_xor(print_b) = 0 AND sum({_SIGNED_PRINT}) = 0
 ) IS NOT FALSE"""
 
 
@@ -79,31 +83,32 @@ def gap_free_checksums(pair: TablePair, spec: CompareSpec) -> DataFrame:
 def mismatching_buckets(pair: TablePair, spec: CompareSpec, rows_per_bucket: int) -> DataFrame:
     """Compare in buckets of the key's CRC-32, for sides that do not sort their keys alike.
 
-    Returns the buckets whose counts or hash sums differ, with their ``differing_keys``. A key
-    lies in one bucket, so pairing keys and summing buckets share a single shuffle.
+    Returns the buckets whose counts or hash sums differ, with their ``differing_keys``. The sums
+    come first, and keys are paired only in the buckets that mismatch.
     """
     buckets = max(1, math.ceil(spec.restrict(pair.source).count() / rows_per_bucket))
     rows = hashed_rows(pair, spec)
+    rows = rows.withColumn("bucket", row_hash(rows.schema, spec.keys) % buckets)
+    sums = rows.groupBy("bucket").agg(*_count_and_sum())
+    mismatching = store(sums.where(_MISMATCH).drop("sum_src", "sum_tgt"), "buckets")
+
     key = F.col(spec.keys[0]) if len(spec.keys) == 1 else F.struct(*spec.keys)
     return (
-        rows.withColumn("bucket", row_hash(rows.schema, spec.keys) % buckets)
-        .repartition("bucket")
-        .groupBy("bucket", *spec.keys)
-        .agg(*pairing(spec), *_count_and_sum())
-        .groupBy("bucket")
-        .agg(
-            *totals("rowcnt_src", "rowcnt_tgt", "sum_src", "sum_tgt"),
-            F.sort_array(F.collect_list(F.when(F.isnotnull("op"), key))).alias("differing_keys"),
-        )
-        .where(_MISMATCH)
-        .drop("sum_src", "sum_tgt")
+        Sieve(mismatching, ["bucket"], before_join=True)
+        .split(rows)
+        .near.join(mismatching, "bucket")
+        .groupBy(*mismatching.columns, *spec.keys)
+        .agg(*pairing(spec))
+        .groupBy(*mismatching.columns)
+        .agg(F.sort_array(F.collect_list(F.when(F.isnotnull("op"), key))).alias("differing_keys"))
     )
 
 
 def _printed_rows(pair: TablePair, spec: CompareSpec) -> DataFrame:
-    """``rows_in_scope`` with a fingerprint of key and values together in place of the values."""
-    rows = rows_in_scope(pair, spec)
-    print_a, print_b = fingerprint(rows.schema, [*spec.keys, *spec.value_columns(pair)])
+    """Both sides' rows in scope, null keys included, with one fingerprint of key and values."""
+    columns = [*spec.keys, *spec.value_columns(pair)]
+    rows = both_sides(spec.in_scope(pair.source), spec.in_scope(pair.target), columns)
+    print_a, print_b = fingerprint(rows.schema, columns)
     prints = [print_a.alias("print_a"), print_b.alias("print_b")]
     return rows.select(*spec.keys, "source_rows", "target_rows", *prints)
 
@@ -111,14 +116,56 @@ def _printed_rows(pair: TablePair, spec: CompareSpec) -> DataFrame:
 def table_checksums(
     pair: TablePair, spec: CompareSpec, excused: DataFrame | None = None
 ) -> DataFrame:
-    """One row: ``source_rows``, ``target_rows`` and whether these are the same (``is_match``).
+    """One row: ``source_rows``, ``target_rows``, both sides' ``null_key_rows``, and ``is_match``.
 
-    The keys in ``excused`` are left out. Without them, each task sends on a single row.
+    The sides match if they hold the same rows and every row has a whole key. The keys in
+    ``excused`` are left out. Without them, each task sends on a single row.
     """
     rows = _printed_rows(pair, spec)
     if excused is not None:
         rows = rows.join(excused, list(spec.keys), "left_anti")
-    return rows.agg(*totals("source_rows", "target_rows"), F.expr(f"{_ROWS_CANCEL} AS is_match"))
+    return rows.agg(*_balance(spec))
+
+
+def checksums_by(pair: TablePair, spec: CompareSpec, key_columns: Sequence[str]) -> DataFrame:
+    """``table_checksums`` for each value of some key columns."""
+    return _printed_rows(pair, spec).groupBy(*key_columns).agg(*_balance(spec))
+
+
+def _balance(spec: CompareSpec) -> list[Column]:
+    null_key_rows = F.count_if(~key_is_complete(spec.keys))
+    is_match = F.expr(_ROWS_CANCEL) & (null_key_rows == 0)
+    counts = totals("source_rows", "target_rows")
+    return [*counts, null_key_rows.alias("null_key_rows"), is_match.alias("is_match")]
+
+
+def round_checksums(pair: TablePair, spec: CompareSpec) -> DataFrame:
+    """Per ``round_no`` of the source: its ``lower`` and ``upper`` key, the counts and ``is_match``.
+
+    The target may repeat keys. Its rows outside the source's first and last key are not looked at.
+    """
+    signed = F.expr(f"{_SIGNED_PRINT} AS signed")
+    rows = _printed_rows(pair, spec).where(key_is_complete(spec.keys)).select("*", signed)
+    folds = [
+        *totals("source_rows", "target_rows", "signed"),
+        *(F.bit_xor(half).alias(half) for half in ("print_a", "print_b")),
+    ]
+    source_key = F.when(F.col("source_rows") > 0, F.struct(*spec.working_key))
+    return (
+        cut_rounds(rows, spec, merge=folds)
+        .members()
+        .where("_reached > 0 AND NOT _behind")
+        .groupBy("round_no")
+        .agg(F.min(source_key).alias("lower"), F.max(source_key).alias("upper"), *folds)
+        .selectExpr(
+            "round_no",
+            "lower",
+            "upper",
+            "source_rows AS rowcnt_src",
+            "target_rows AS rowcnt_tgt",
+            "source_rows = target_rows AND signed = 0 AND print_a = 0 AND print_b = 0 AS is_match",
+        )
+    )
 
 
 def narrow_to_mismatches(pair: TablePair, spec: CompareSpec, range_count: int = 4096) -> TablePair:
@@ -126,9 +173,9 @@ def narrow_to_mismatches(pair: TablePair, spec: CompareSpec, range_count: int =
 
     This trades a second scan for most of a comparison's shuffle. It pays where few keys differ,
     or where they differ in stretches, as after an outage or a bad load. Only range numbers are
-    broadcast, and ``KeyRanges`` bounds how many there are.
+    broadcast, and there are at most ``range_count`` of them.
     """
-    rows = _printed_rows(pair, spec)
+    rows = _printed_rows(pair, spec).where(key_is_complete(spec.keys))
     ranges = KeyRanges.sample(rows, spec.key_order, count=range_count, samples_per_range=8)
     verdicts = ranges.assign(rows).groupBy(RANGE).agg(F.expr(f"{_ROWS_CANCEL} AS is_match"))
     suspects = F.broadcast(materialize(verdicts.where("NOT is_match").select(RANGE)))
