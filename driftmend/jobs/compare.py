@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from driftmend.errors import OptionError, VerificationError
@@ -14,38 +14,58 @@ from driftmend.sources.reports import (
     CHUNK,
     ROWLEVEL,
     chunk_records,
-    has_options_of,
     listed_keys,
-    read_report,
+    read_by_chunk,
     write_reports,
 )
-from driftmend.sources.workspace import exists
+from driftmend.sources.workspace import exists, read_note, write_note
 from driftmend.spec import CompareSpec, TablePair
 
+# The note that says which tables and options led to a folder's reports.
+OPTIONS = "options.json"
+
 
 def compare_tables(
-    pair: TablePair, spec: CompareSpec, output: str, max_rounds: int | None = None
+    pair: TablePair,
+    spec: CompareSpec,
+    output: str,
+    max_rounds: int | None = None,
+    timed: bool = False,
 ) -> ChunkComparison:
     """Compare chunk by chunk and write the reports ``chunk`` and ``rowlevel`` in ``output``.
 
     The reports of an earlier run are replaced. Both sides must be unique in the key; for a copy
     that may not be, use ``report_differences``. With ``max_rounds`` the job stops after that
-    many rounds of ``chunk_size`` source rows, and ``resume_comparison`` does the rest.
+    many rounds of ``chunk_size`` source rows, and ``resume_comparison`` does the rest. With
+    ``timed``, the reports tell when each side's hashing of a chunk began and how long it took.
     """
-    return _run_attempt(pair, spec, output, max_rounds, attempt=1, chunks_done=0)
+    spark = pair.source.sparkSession
+    comparison = _compare(pair, spec, max_rounds, timed, chunks_done=0)
+    # Reports that are half replaced belong to no options, and cannot be resumed.
+    write_note(spark, output, OPTIONS, "")
+    write_reports(*comparison, pair, spec, output)
+    write_note(spark, output, OPTIONS, spec.describe(pair))
+    return comparison
 
 
 def resume_comparison(
-    pair: TablePair, spec: CompareSpec, output: str, max_rounds: int | None = None
+    pair: TablePair,
+    spec: CompareSpec,
+    output: str,
+    max_rounds: int | None = None,
+    timed: bool = False,
 ) -> ChunkComparison | None:
     """Go on from the last boundary in ``output``'s chunk report; ``None`` if nothing is left.
 
     The boundary becomes a pushed filter, so finished chunks are neither read nor reported again.
     A report with gaps, or one that other tables or options led to, is refused.
     """
-    if not exists(pair.source.sparkSession, f"{output}/{CHUNK}"):
-        return compare_tables(pair, spec, output, max_rounds)
-    progress = _reported_progress(pair, spec, output)
+    spark = pair.source.sparkSession
+    if not exists(spark, f"{output}/{CHUNK}"):
+        return compare_tables(pair, spec, output, max_rounds, timed)
+    if (options := read_note(spark, output, OPTIONS)) != spec.describe(pair):
+        raise OptionError(f"the reports in {output} are of other tables or options: {options}")
+    progress = _reported_progress(spark, output)
     if progress.boundary:
         finished = key_between(pair.source.schema, spec.working_key, upper=progress.boundary)
         if spec.restrict(pair.source).where(~finished).isEmpty():
@@ -54,25 +74,23 @@ def resume_comparison(
     elif progress.chunks:
         # Only the single chunk of an empty source has no boundary, and it covers everything.
         return None
-    return _run_attempt(pair, spec, output, max_rounds, progress.attempt + 1, progress.chunks)
+    comparison = _compare(pair, spec, max_rounds, timed, progress.chunks)
+    write_reports(*comparison, pair, spec, output, progress.attempt + 1)
+    return comparison
 
 
-def _reported_progress(pair: TablePair, spec: CompareSpec, output: str) -> Row:
+def _reported_progress(spark: SparkSession, output: str) -> Row:
     """The number of reported ``chunks``, the last ``attempt`` and the last upper ``boundary``."""
-    lines = read_report(pair.source.sparkSession, f"{output}/{CHUNK}", CHUNK)
     progress = (
-        chunk_records(lines, is_ours=has_options_of(pair, spec))
+        chunk_records(read_by_chunk(spark, f"{output}/{CHUNK}", CHUNK))
         .selectExpr(
             "count(*) AS chunks",
-            "count_if(NOT is_ours) AS foreign_chunks",
             "zeroifnull(max(chunk_idx)) AS last_chunk",
             "coalesce(max(attempt), 1) AS attempt",
             "max_by(array_compact(CAST(upper AS array<string>)), chunk_idx) AS boundary",
         )
         .first()
     )
-    if progress.foreign_chunks:
-        raise OptionError(f"the reports in {output} are of other tables or options")
     if progress.chunks != progress.last_chunk:
         raise VerificationError(
             f"the chunk report holds {progress.chunks} lines for {progress.last_chunk} chunks; "
@@ -86,29 +104,22 @@ def reported_differences(pair: TablePair, spec: CompareSpec, output: str) -> Dat
 
     Returns the key, ``op``, ``row_hash``, and the first ``chunk_idx`` and ``attempt`` listing it.
     """
-    listed = listed_keys(read_report(pair.source.sparkSession, f"{output}/{ROWLEVEL}", ROWLEVEL))
+    listed = listed_keys(read_by_chunk(pair.source.sparkSession, f"{output}/{ROWLEVEL}", ROWLEVEL))
     return listed.groupBy(*typed_key(F.col("key"), pair.source.schema, spec.keys), "op").agg(
         *(F.min(column).alias(column) for column in ("row_hash", "chunk_idx", "attempt"))
     )
 
 
-def _run_attempt(
-    pair: TablePair,
-    spec: CompareSpec,
-    output: str,
-    max_rounds: int | None,
-    attempt: int,
-    chunks_done: int,
+def _compare(
+    pair: TablePair, spec: CompareSpec, max_rounds: int | None, timed: bool, chunks_done: int
 ) -> ChunkComparison:
     spec.check(pair)
     if max_rounds is not None:
         pair = _first_rounds(pair, spec, max_rounds)
-    chunks, mismatches = (
+    return ChunkComparison._make(
         part.withColumn("chunk_idx", F.col("chunk_idx") + chunks_done)
-        for part in compare_chunks(pair, spec)
+        for part in compare_chunks(pair, spec, timed)
     )
-    write_reports(chunks, mismatches, pair, spec, output, attempt)
-    return ChunkComparison(chunks, mismatches)
 
 
 def _first_rounds(pair: TablePair, spec: CompareSpec, count: int) -> TablePair:

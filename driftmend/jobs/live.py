@@ -2,12 +2,13 @@
 
 The servers do what needs the rows: they checksum key ranges, many at a time. Only mismatching
 ranges send their keys and row hashes to Spark, and only a sync fetches whole rows. Here the
-spec's ``where`` is a MySQL predicate, and rows match on their CRC-32. Reports give each range by
-the least and greatest value of its first working key column.
+spec's ``where`` is a MySQL predicate, and rows match on their CRC-32. Reports give each chunk
+from its first working key through the next chunk's, so their boundaries can be compared again.
 """
 
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,23 +16,21 @@ from pyspark.sql import functions as F
 
 from driftmend.errors import VerificationError
 from driftmend.frames import example_of
+from driftmend.functions.literals import key_values, typed_key
 from driftmend.jobs.staging import STAGED_OPS, staging_name, write_staging
-from driftmend.operators.chunk_compare import PIECE_ROWS
 from driftmend.operators.diff import both_sides, pairing
-from driftmend.plans.ordering import rank_within
 from driftmend.sources.jdbc import name_list, quote_name
 from driftmend.sources.reports import write_reports
+from driftmend.sources.scratch import store_each
 from driftmend.sources.servers import LiveTable
-from driftmend.sources.workspace import materialize
 from driftmend.spec import DELETE, INSERT, OPS, UPDATE, CompareSpec, TablePair, chosen_ops
 
 
 class LiveComparison(NamedTuple):
-    """Checksums per range, the differing keys, and the SQL predicates of mismatching ranges."""
+    """The planned chunks with their checksums, and the differing keys."""
 
     chunks: DataFrame
     differences: DataFrame
-    mismatching: list[str]
 
 
 def compare_live(
@@ -40,32 +39,22 @@ def compare_live(
     """Compare two tables in their servers and write the reports ``chunk`` and ``rowlevel``."""
     pair = TablePair(source.layout, target.layout, source.name, target.name)
     row_hash = f"CRC32(CONCAT_WS('#', {name_list(spec.compared_columns(pair))}))"
-    cut = spec.working_key[0]
-    ranges = source.key_ranges(spec)
+    plan = source.chunk_plan(spec)
+    turns = source.range_turns(plan, spec)
+    verdicts = (_verdicts(source, target, row_hash, turn) for turn in turns)
+    chunks = plan.join(store_each(verdicts, "live-checksums"), "chunk_idx")
 
-    src, tgt = (_checksums(side, cut, row_hash, ranges) for side in (source, target))
-    chunks = materialize(
-        src.alias("src")
-        .join(tgt.alias("tgt"), "chunk_idx")
-        .selectExpr(
-            "chunk_idx",
-            "least(src.lower, tgt.lower) AS lower",
-            "greatest(src.upper, tgt.upper) AS upper",
-            "src.rowcnt AS rowcnt_src",
-            "tgt.rowcnt AS rowcnt_tgt",
-            "bigint(src.hash) AS hash_src",
-            "bigint(tgt.hash) AS hash_tgt",
-            "(src.rowcnt, src.hash, src.total) = (tgt.rowcnt, tgt.hash, tgt.total) AS is_match",
-        )
-    )
-    suspects = chunks.where("NOT is_match").select("chunk_idx").collect()
-    mismatching = {row.chunk_idx: ranges[row.chunk_idx] for row in suspects}
-    differences = materialize(_drill_down(source, target, spec, row_hash, mismatching))
+    # The empty range gives the differences their columns even if all chunks match.
+    turns = chain([{0: "FALSE"}], source.range_turns(chunks.where("NOT is_match"), spec))
+    found = (_drill_down(source, target, spec, row_hash, turn) for turn in turns)
+    differences = store_each(found, "live-differences")
 
-    reported_as = replace(spec, key_sequence=[spec.keys.index(cut) + 1], lower=(), upper=())
-    pages = chunks.where("NOT is_match").join(_pages(differences, spec.keys), "chunk_idx", "left")
-    write_reports(chunks, pages, pair, reported_as, output)
-    return LiveComparison(chunks, differences, list(mismatching.values()))
+    bounded = _with_boundaries(chunks, pair, spec, target.outer_keys(spec, source.outer_keys(spec)))
+    entry = F.struct(F.struct(*spec.keys).alias("key"), "op", "row_hash")
+    lists = differences.groupBy("chunk_idx").agg(F.sort_array(F.array_agg(entry)).alias("entries"))
+    mismatches = bounded.where("NOT is_match").join(lists, "chunk_idx", "left")
+    write_reports(bounded, mismatches, pair, spec, output)
+    return LiveComparison(chunks, differences)
 
 
 def sync_live(
@@ -90,7 +79,8 @@ def sync_live(
     if differences.isEmpty():
         return differences
 
-    rows = source.rows(comparison.mismatching)
+    turns = source.range_turns(comparison.chunks.where("NOT is_match"), spec)
+    rows = store_each((source.rows(list(turn.values())) for turn in turns), "fetched-rows")
     staged_ops = [op for op in STAGED_OPS if op in ops]
     staging = write_staging(rows, source.name, differences, spec.keys, output, staged_ops)
     staging[DELETE] = differences.where(F.col("op") == DELETE).select(*spec.keys)
@@ -110,38 +100,57 @@ def sync_live(
     return differences
 
 
-def _checksums(table: LiveTable, cut: str, row_hash: str, ranges: dict[int, str]) -> DataFrame:
+def _verdicts(
+    source: LiveTable, target: LiveTable, row_hash: str, ranges: dict[int, str]
+) -> DataFrame:
     """Order-free checksums: unlike GROUP_CONCAT, they have no length at which rows drop out."""
     columns = (
-        f"MIN({quote_name(cut)}) AS lower, MAX({quote_name(cut)}) AS upper, COUNT(*) AS rowcnt, "
-        f"COALESCE(BIT_XOR({row_hash}), 0) AS hash, COALESCE(SUM({row_hash}), 0) AS total"
+        f"COUNT(*) AS rowcnt, COALESCE(BIT_XOR({row_hash}), 0) AS hash, "
+        f"COALESCE(SUM({row_hash}), 0) AS total"
+    )
+    return (
+        source.per_range(columns, ranges)
+        .alias("src")
+        .join(target.per_range(columns, ranges).alias("tgt"), "chunk_idx")
+        .selectExpr(
+            "bigint(chunk_idx) AS chunk_idx",
+            "src.rowcnt AS rowcnt_src",
+            "tgt.rowcnt AS rowcnt_tgt",
+            "bigint(src.hash) AS hash_src",
+            "bigint(tgt.hash) AS hash_tgt",
+            "(src.rowcnt, src.hash, src.total) = (tgt.rowcnt, tgt.hash, tgt.total) AS is_match",
+        )
     )
-    return table.per_range(columns, ranges)
 
 
 def _drill_down(
     source: LiveTable, target: LiveTable, spec: CompareSpec, row_hash: str, ranges: dict[int, str]
 ) -> DataFrame:
     columns = f"{name_list(spec.keys)}, {row_hash} AS row_hash"
-    src, tgt = (side.per_range(columns, ranges or {0: "FALSE"}) for side in (source, target))
+    src, tgt = (side.per_range(columns, ranges) for side in (source, target))
     listed_hash = F.expr("bigint(coalesce(hash_src, hash_tgt)) AS row_hash")
     return (
         both_sides(src, tgt, src.columns)
         .groupBy(*spec.keys)
         .agg(*pairing(replace(spec, match_on="hash")), F.min("chunk_idx").alias("chunk_idx"))
         .where("op IS NOT NULL")
-        .select(*spec.keys, "op", listed_hash, "chunk_idx")
+        .select(*spec.keys, "op", listed_hash, F.col("chunk_idx").cast("bigint"))
     )
 
 
-def _pages(differences: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The differences as lists of bounded length per chunk, which is how reports take them."""
-    entry = F.struct(F.struct(*keys).alias("key"), "op", "row_hash")
-    return (
-        rank_within(differences, ["chunk_idx"], keys, "_rank")
-        .groupBy("chunk_idx", F.expr(f"(_rank - 1) div {PIECE_ROWS}"))
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .select("chunk_idx", "entries")
+def _with_boundaries(
+    chunks: DataFrame, pair: TablePair, spec: CompareSpec, outer_keys: Sequence[Sequence[str]]
+) -> DataFrame:
+    """The chunks with their bounds as reports take them; open ends become the outermost keys."""
+    first, last = (F.lit(list(key)).cast("array<string>") for key in outer_keys)
+    schema, columns = pair.source.schema, spec.working_key
+    *prefix, lower = typed_key(F.coalesce("start", first), schema, columns)
+    upper = typed_key(F.coalesce("stop", last), schema, columns)
+    figures = F.struct(*chunks.drop("start", "stop").columns, *prefix, lower.alias("lower"))
+    return chunks.select(figures.alias("_chunk"), *upper).select(
+        "_chunk.*",
+        F.col(columns[-1]).alias("upper"),
+        key_values(schema, columns).alias("upperboundary"),
     )
 
 

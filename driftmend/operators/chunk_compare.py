@@ -5,18 +5,19 @@ their checksums and their differing keys; no chunk is read a second time.
 
 The chunk size bounds only the source's rows: a target may hold any number of rows between two
 source keys. Rows are therefore gathered in *pieces* of bounded size. Nearly every chunk is one
-piece. For the others, the pieces' CRCs are combined arithmetically into the hash of the whole.
+piece. For the others, the pieces' CRCs are combined arithmetically into the hash of the whole, so
+pieces change no result.
 """
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftmend.frames import totals
 from driftmend.functions.crc import advance_crc
-from driftmend.operators.diff import hashed_rows, pairing
+from driftmend.operators.diff import hashed_rows, pairing, timed_rows
 from driftmend.plans.chunks import number_across_ranges, place_in_chunks, stretch_to_boundaries
 from driftmend.plans.ordering import RANGE
 from driftmend.plans.rounds import Rounds, cut_rounds
@@ -40,6 +41,10 @@ _CHUNK = [
     "differing_keys",
 ]
 
+# Per side: when the first of a chunk's rows was hashed, in milliseconds since 1970, and how many
+# nanoseconds all of them took, in whichever tasks. With each, the function that folds it.
+TIMINGS = {"started_src": "min", "started_tgt": "min", "nanos_src": "sum", "nanos_tgt": "sum"}
+
 
 class ChunkComparison(NamedTuple):
     """The outcome of a chunked comparison.
@@ -47,33 +52,47 @@ class ChunkComparison(NamedTuple):
     Attributes:
         chunks: ``chunk_idx``, ``round_no``, the bounds as in ``plan_chunks``, ``rowcnt_src``,
             ``rowcnt_tgt``, ``hash_src``, ``hash_tgt``, ``differing_keys`` and ``is_match``.
+            A timed comparison adds the ``TIMINGS``.
         mismatches: The mismatching chunks with ``entries``, a list of ``key``, ``op`` and
-            ``row_hash`` in key order. A chunk with very many differences has several rows.
+            ``row_hash`` in key order.
     """
 
     chunks: DataFrame
     mismatches: DataFrame
 
 
-def compare_chunks(pair: TablePair, spec: CompareSpec) -> ChunkComparison:
+def compare_chunks(pair: TablePair, spec: CompareSpec, timed: bool = False) -> ChunkComparison:
     """Cut the source into chunks, and count, hash and compare both sides' rows in each.
 
     A chunk's hash is the CRC-32 of its decimal row hashes in key order, separated by commas,
     and 0 without rows.
     """
-    rounds = cut_rounds(hashed_rows(pair, spec), spec, merge=pairing(spec))
-    pieces = number_across_ranges(materialize(_gather_pieces(rounds, spec)), rounds, spec)
+    rows = (timed_rows if timed else hashed_rows)(pair, spec)
+    figures = [*_CHUNK, *TIMINGS] if timed else _CHUNK
+    timings = [_folded(name).alias(name) for name in TIMINGS if timed]
+    rounds = cut_rounds(rows, spec, merge=[*pairing(spec), *timings])
+    pieces = number_across_ranges(materialize(_gather_pieces(rounds, spec, timings)), rounds, spec)
     whole, partial = pieces.where("NOT _at_border"), pieces.where("_at_border")
     combined = materialize(_combine_pieces(partial.drop("entries")))
-    chunks = whole.select(*_CHUNK).union(combined.where("_is_first").select(*_CHUNK))
-    pages = whole.select(*_CHUNK, "entries").union(_paged_entries(partial, combined))
+    chunks = whole.select(*figures).union(combined.where("_is_first").select(*figures))
+
+    reunited = (
+        combined.join(partial.select(*_PIECE, "entries"), _PIECE)
+        .groupBy(*figures)
+        .agg(F.flatten(F.collect_list("entries")).alias("entries"))
+    )
+    listed = whole.select(*figures, "entries").union(reunited)
     return ChunkComparison(
         _judge(chunks, rounds, spec),
-        _judge(pages, rounds, spec, ["sort_array(entries) AS entries"]).where("NOT is_match"),
+        _judge(listed, rounds, spec, ["sort_array(entries) AS entries"]).where("NOT is_match"),
     )
 
 
-def _gather_pieces(rounds: Rounds, spec: CompareSpec) -> DataFrame:
+def _folded(timing: str) -> Column:
+    return F.expr(f"{TIMINGS[timing]}({timing})")
+
+
+def _gather_pieces(rounds: Rounds, spec: CompareSpec, timings: Sequence[Column]) -> DataFrame:
     """Sum up runs of at most ``PIECE_ROWS`` keys of a chunk, in the task that sorted them.
 
     Only a piece that touches a border can be part of a larger chunk. There its hashes follow a
@@ -102,6 +121,7 @@ def _gather_pieces(rounds: Rounds, spec: CompareSpec) -> DataFrame:
             F.collect_list(F.when(F.isnotnull("op"), entry)).alias("entries"),
             F.expr(f"bool_or(_is_last OR (_position + 1) % {PIECE_ROWS} <= 1) AS _at_border"),
             *totals("_ends_group"),
+            *timings,
         )
     )
     texts = [f"array_join(CAST(hashes.hash_{s} AS array<string>), ',') AS text_{s}" for s in SIDES]
@@ -122,37 +142,22 @@ def _gather_pieces(rounds: Rounds, spec: CompareSpec) -> DataFrame:
 
 
 def _combine_pieces(pieces: DataFrame) -> DataFrame:
-    """Give each piece the figures of its whole chunk, and the ``_page`` that its entries go on."""
+    """Give each piece the figures of its whole chunk."""
     in_order = Window.partitionBy("chunk_idx").orderBy(RANGE, "_piece")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = {
-        "_is_first": F.row_number().over(in_order) == 1,
-        "_listed": F.sum("differing_keys").over(so_far),
-    }
+    placed = {"_is_first": F.row_number().over(in_order) == 1}
     figures = {"lower": F.min("lower"), "upper": F.max("upper")}
     figures |= {count: F.sum(count) for count in ("rowcnt_src", "rowcnt_tgt", "differing_keys")}
+    figures |= {name: _folded(name) for name in TIMINGS if name in pieces.columns}
     for s in SIDES:
         through = F.sum(f"bytes_{s}").over(so_far)
         if_first = F.when(through == F.col(f"bytes_{s}"), F.col(f"hash_{s}"))
         placed[f"crc_{s}"] = if_first.otherwise(F.col(f"later_hash_{s}"))
         placed[f"after_{s}"] = F.sum(f"bytes_{s}").over(whole) - through
         figures[f"hash_{s}"] = F.bit_xor(advance_crc(f"crc_{s}", f"after_{s}"))
-    return (
-        pieces.withColumns(placed)
-        .withColumns({name: figure.over(whole) for name, figure in figures.items()})
-        .withColumn("_page", F.expr(f"greatest(_listed - 1, 0) div {PIECE_ROWS}"))
-    )
-
-
-def _paged_entries(pieces: DataFrame, combined: DataFrame) -> DataFrame:
-    """The entries of a chunk's pieces, in lists of under twice ``PIECE_ROWS``."""
-    return (
-        combined.join(pieces.select(*_PIECE, "entries"), _PIECE)
-        .groupBy(*_CHUNK, "_page")
-        .agg(F.flatten(F.collect_list("entries")).alias("entries"))
-        .drop("_page")
-    )
+    of_whole = {name: figure.over(whole) for name, figure in figures.items()}
+    return pieces.withColumns(placed).withColumns(of_whole)
 
 
 def _judge(
@@ -166,6 +171,7 @@ def _judge(
     judged = chunks.selectExpr(
         *(f"upper.`{last}` AS upper" if column == "upper" else column for column in _CHUNK),
         *(f"upper.`{column}` AS `{column}`" for column in prefix),
+        *(name for name in TIMINGS if name in chunks.columns),
         f"{is_match} AS is_match",
         *carried,
     )

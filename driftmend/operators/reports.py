@@ -110,18 +110,17 @@ def summarize_runs(lines: DataFrame) -> DataFrame:
     )
 
 
+def progress_line(number: str, lower: Column, upper: Column) -> Column:
+    """The log line of a row with ``is_match`` and both counts, given ``shell_key`` bounds."""
+    layout = "[%-5s] [%5d] -l %s -u %s [RowcntSrc: %d, RowcntTgt: %d]"
+    text = F.format_string(layout, "is_match", number, lower, upper, "rowcnt_src", "rowcnt_tgt")
+    return text.alias("progress_line")
+
+
 def progress_lines(lines: DataFrame) -> DataFrame:
     """Each chunk as a log line whose ``-l`` and ``-u`` can be pasted into a new run."""
-    text = F.format_string(
-        "[%-5s] [%5d] -l %s -u %s [RowcntSrc: %d, RowcntTgt: %d]",
-        "is_match",
-        "chunk_idx",
-        shell_key(F.col("lower")),
-        shell_key(F.col("upper")),
-        "rowcnt_src",
-        "rowcnt_tgt",
-    )
-    return distinct_chunks(lines, text.alias("progress_line"))
+    lower, upper = shell_key(F.col("lower")), shell_key(F.col("upper"))
+    return distinct_chunks(lines, progress_line("chunk_idx", lower, upper))
 
 
 def rerun_ranges(lines: DataFrame) -> DataFrame:

@@ -9,15 +9,15 @@ archive of many runs keeps them. Lines may be cut short or delivered twice.
 """
 
 from datetime import UTC, datetime
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from driftmend.functions.literals import key_value, key_values
 from driftmend.functions.parsing import lowest_value, parse_time
-from driftmend.sources.workspace import output_writer, write_table
+from driftmend.plans.ordering import rank_rows
+from driftmend.sources.workspace import materialize, output_writer, write_table
 from driftmend.spec import DELETE, INSERT, UPDATE, CompareSpec, TablePair
 
 CHUNK = "chunk"
@@ -51,7 +51,7 @@ DIFF_LISTS = (INSERT, UPDATE, DELETE)
 _ENTRIES = "array<struct<rowhash: bigint, allpkcolumnvalues: array<variant>>>"
 _DIFF = f"struct<{', '.join(f'{op}: {_ENTRIES}' for op in DIFF_LISTS)}>"
 _FIELDS = ", ".join(f"{name}: {kind}" for name, kind in CHUNK_FIELDS.items())
-_RECORD = f"struct<{_FIELDS}, diff: {_DIFF}>"
+_RECORD = f"struct<{_FIELDS}, upperboundary: array<variant>, diff: {_DIFF}>"
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -86,49 +86,40 @@ def write_reports(
         )
 
 
-def _option_fields(pair: TablePair, spec: CompareSpec) -> dict[str, Column]:
-    """The fields that name a comparison's tables and options."""
-    return {
-        "tablesrc": F.lit(pair.source_name),
-        "tabletgt": F.lit(pair.target_name),
-        "pkcolumnnames": F.lit(spec.working_key),
-        "pkcolumnsequence": F.lit([str(position) for position in spec.key_sequence] or [""]),
-        "ignorefields": F.lit(list(spec.ignore) or [""]),
-        "additionalfilter": F.lit(spec.where),
-    }
-
-
-def has_options_of(pair: TablePair, spec: CompareSpec) -> Column:
-    """Whether a line's ``record`` comes from a comparison of these tables with these options."""
-    fields = _option_fields(pair, spec).items()
-    return reduce(and_, (F.col(f"record.{name}").eqNullSafe(value) for name, value in fields))
-
-
 def _chunk_fields(chunks: DataFrame, pair: TablePair, spec: CompareSpec) -> list[Column]:
     """A chunk as the fields of a report line.
 
-    All chunks are compared at once, so they share one timestamp and have no time or SQL text of
+    Unless they were timed, chunks share the time of writing and take 0 ms. They have no SQL text of
     their own. An unbounded lower end is written as the lowest value, which is a valid boundary.
+    A chunk that may span several leading values has an ``upperboundary``, which is passed on.
     """
     now = F.lit(datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%S.%fZ"))
     last_type = chunks.schema["upper"].dataType
     lower = key_value(F.coalesce("lower", lowest_value(last_type)), last_type)
     values = {
-        **_option_fields(pair, spec),
         "match": F.col("is_match"),
         "chunkidx": F.col("chunk_idx"),
-        "timestampsrc": now,
-        "timestamptgt": now,
-        "elapsedmssrc": F.lit(0),
-        "elapsedmstgt": F.lit(0),
+        "tablesrc": F.lit(pair.source_name),
+        "tabletgt": F.lit(pair.target_name),
+        "pkcolumnnames": F.lit(spec.working_key),
+        "pkcolumnsequence": F.lit([str(position) for position in spec.key_sequence] or [""]),
         "rowcntsrc": F.col("rowcnt_src"),
         "rowcnttgt": F.col("rowcnt_tgt"),
         "hashsrc": F.col("hash_src"),
         "hashtgt": F.col("hash_tgt"),
+        "ignorefields": F.lit(list(spec.ignore) or [""]),
+        "additionalfilter": F.lit(spec.where),
         "lastpkfieldupperboundary": key_value(F.col("upper"), last_type),
         "lowerboundary": F.array_append(key_values(chunks.schema, spec.working_key[:-1]), lower),
     }
-    return [values.get(name, F.lit("")).alias(name) for name in CHUNK_FIELDS]
+    for side in ("src", "tgt"):
+        started, elapsed = now, F.lit(0)
+        if f"started_{side}" in chunks.columns:
+            measured = key_value(F.timestamp_millis(f"started_{side}"), T.TimestampType())
+            started, elapsed = F.nvl(measured, now), F.expr(f"ceil(zeroifnull(nanos_{side}) / 1e6)")
+        values |= {f"timestamp{side}": started, f"elapsedms{side}": elapsed}
+    fields = [values.get(name, F.lit("")).alias(name) for name in CHUNK_FIELDS]
+    return [*fields, F.col("upperboundary")] if "upperboundary" in chunks.columns else fields
 
 
 def _diff_field(mismatches: DataFrame) -> Column:
@@ -150,9 +141,19 @@ def _diff_field(mismatches: DataFrame) -> Column:
 def read_report(spark: SparkSession, path: str, report: str, run_id: int = 1) -> DataFrame:
     """A report's folder or file as report lines, with the ``attempt`` that wrote each.
 
-    Lines of a report that was written in parallel have no order, so the chunk index serves as
-    ``line_no``.
+    Lines that were written in parallel have no order, so they are numbered by their chunk index.
+    Every chunk has a chunk line. Row-level lines are ranked, since they skip the matching chunks.
     """
+    lines = read_by_chunk(spark, path, report, run_id)
+    if report == CHUNK:
+        return lines
+    indexes = materialize(lines.select("line_no").where("line_no > 0").distinct())
+    ranked = lines.join(rank_rows(indexes, ["line_no"], "rank").rows, "line_no", "left")
+    return ranked.withColumn("line_no", F.zeroifnull("rank")).select(*lines.columns)
+
+
+def read_by_chunk(spark: SparkSession, path: str, report: str, run_id: int = 1) -> DataFrame:
+    """``read_report`` for readers that need only the lines' order: ``line_no`` may have gaps."""
     lines = spark.read.text(path)
     chunk_idx = F.regexp_extract("value", r'"chunkidx"\s*:\s*([0-9]+)', 1).try_cast("bigint")
     return lines.select(
@@ -170,7 +171,10 @@ def with_record(lines: DataFrame) -> DataFrame:
     Spark's parser stops at the end of the first value, so the line is parsed inside a wrapper
     whose last field is reached only if nothing precedes or follows the object. Unpacking it with
     a generator keeps later filters from being pushed below the parse, which would repeat it.
+    Lines that have their record already are returned as they are.
     """
+    if "record" in lines.columns:
+        return lines
     wrapped = F.concat(F.lit('{"records":['), "line", F.lit('],"whole":true}'))
     schema = f"records array<{_RECORD}>, whole boolean, corrupt string"
     sound = "_parsed.whole AND _parsed.corrupt IS NULL AND size(_parsed.records) = 1"
@@ -181,6 +185,12 @@ def with_record(lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_once(lines: DataFrame, report: str) -> DataFrame:
+    """One kind of lines, parsed for several readers. Only the unreadable ones keep their text."""
+    parsed = with_record(lines.where(F.col("report") == report))
+    return materialize(parsed.withColumn("line", F.when(F.isnull("record"), F.col("line"))))
+
+
 def _records(lines: DataFrame, report: str) -> DataFrame:
     """The readable lines of one kind of report, without their raw text."""
     parsed = with_record(lines.where(F.col("report") == report))
@@ -198,13 +208,10 @@ def quarantine_unreadable(lines: DataFrame, output: str) -> DataFrame:
     return write_table(unreadable_lines(lines, ROWLEVEL), output, "quarantine")
 
 
-def chunk_records(lines: DataFrame, **derived: Column) -> DataFrame:
-    """The readable chunk lines, typed and with both boundaries whole; repeats stay in.
-
-    ``derived`` are further columns, computed from the line's ``record``.
-    """
+def chunk_records(lines: DataFrame) -> DataFrame:
+    """The readable chunk lines, typed and with both boundaries whole; repeats stay in."""
     compared_at = parse_time(F.col("record.timestampsrc"))
-    records = _records(lines, CHUNK).withColumns({"compared_at": compared_at, **derived})
+    records = _records(lines, CHUNK).withColumn("compared_at", compared_at)
     return records.selectExpr(
         "* EXCEPT (record)",
         "record.tablesrc AS table_name",
@@ -215,9 +222,9 @@ def chunk_records(lines: DataFrame, **derived: Column) -> DataFrame:
         "record.elapsedmssrc AS elapsed_ms_src",
         "record.elapsedmstgt AS elapsed_ms_tgt",
         "record.lowerboundary AS lower",
-        """transform(record.lowerboundary, (value, i) ->
+        """coalesce(record.upperboundary, transform(record.lowerboundary, (value, i) ->
                IF(i + 1 < size(record.lowerboundary), value, record.lastpkfieldupperboundary)
-           ) AS upper""",
+           )) AS upper""",
     )
 
 

@@ -4,23 +4,25 @@ Ranges are SQL predicates on the whole key, in the server's own order, so each i
 and even a leading value that holds most of the table is spread over many of them.
 """
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import batched
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftmend.errors import SchemaError
-from driftmend.frames import stack
+from driftmend.frames import literal_rows, stack
 from driftmend.functions.literals import key_texts
 from driftmend.functions.parsing import boundary_text
 from driftmend.sources.jdbc import Database, name_list, quote_name, quote_value
+from driftmend.sources.workspace import materialize
 from driftmend.spec import CompareSpec
 
-# Ranges grow beyond the chunk size where a table would otherwise need more of them.
-MAX_LIVE_RANGES = 4096
+# One statement asks for this many ranges at most. A table with more takes several turns.
+RANGES_PER_STATEMENT = 256
 
 # Rows per range when a whole table is fetched.
 SCAN_RANGE_ROWS = 500_000
@@ -45,8 +47,9 @@ class LiveTable:
     def scan(self, keys: Sequence[str]) -> DataFrame:
         """All rows, those with a null key column included."""
         has_key = " AND ".join(f"{quote_name(key)} IS NOT NULL" for key in keys)
-        ranges = self.key_ranges(CompareSpec(keys, where=has_key, chunk_size=SCAN_RANGE_ROWS))
-        return self.rows([*ranges.values(), f"NOT ({has_key})"])
+        spec = CompareSpec(keys, where=has_key, chunk_size=SCAN_RANGE_ROWS)
+        turns = self.range_turns(self.chunk_plan(spec), spec)
+        return self.rows([*(one for turn in turns for one in turn.values()), f"NOT ({has_key})"])
 
     def per_range(self, columns: str, ranges: Mapping[int, str]) -> DataFrame:
         """Select ``chunk_idx`` and ``columns`` in every range, dealt out over the connections."""
@@ -74,26 +77,56 @@ class LiveTable:
             raise SchemaError(f"{self.name} has no primary key")
         return [name for _, name in sorted(columns)]
 
-    def key_ranges(self, spec: CompareSpec) -> dict[int, str]:
-        """Predicates, by chunk index, that cover the spec's scope without gaps or overlaps.
+    def chunk_plan(self, spec: CompareSpec) -> DataFrame:
+        """Chunks of the spec's size that cover its scope without gaps or overlaps.
 
-        The server finds their starts, at most ``MAX_LIVE_RANGES``, in one walk over its index.
-        The spec's ``where`` is a MySQL predicate here.
+        A chunk has its ``chunk_idx`` and runs from the key ``start`` to before the key ``stop``,
+        each a list of texts or null for an open end. The server finds them in one walk over its
+        index. The spec's ``where`` is a MySQL predicate here.
         """
-        order = spec.key_order
-        lower, upper = self._bound(order, ">=", spec.lower), self._bound(order, "<=", spec.upper)
-        scope = f"{lower} AND {upper} AND ({spec.where or 'TRUE'})"
-        step = max(spec.chunk_size, math.ceil(self.row_count(scope) / MAX_LIVE_RANGES))
+        order = name_list(spec.key_order)
         starts = self.database.query(
-            f"SELECT * FROM (SELECT ROW_NUMBER() OVER (ORDER BY {name_list(order)}) AS _rank, "
-            f"{name_list(order)} FROM {quote_name(self.name)} WHERE {scope}) AS ranked "
-            f"WHERE _rank > 1 AND MOD(_rank - 1, {step}) = 0"
+            f"SELECT * FROM (SELECT ROW_NUMBER() OVER (ORDER BY {order}) AS _rank, {order} "
+            f"FROM {quote_name(self.name)} WHERE {self._scope(spec)}) AS ranked "
+            f"WHERE _rank > 1 AND MOD(_rank - 1, {spec.chunk_size}) = 0"
+        )
+        before = F.expr(f"bigint(_rank) div {spec.chunk_size} AS before")
+        ends = starts.select(before, key_texts(starts.schema, spec.key_order).alias("key")).select(
+            F.expr("stack(2, before, NULL, key, before + 1, key, NULL) AS (chunk_idx, start, stop)")
         )
-        ranked = sorted(starts.select("_rank", key_texts(starts.schema, order)).collect())
-        lows = ["TRUE", *(self._bound(order, ">=", start) for _, start in ranked)]
-        highs = [*(self._bound(order, "<", start) for _, start in ranked), "TRUE"]
-        ranges = (f"{low} AND {high} AND {scope}" for low, high in zip(lows, highs))
-        return dict(enumerate(ranges, start=1))
+        first = literal_rows(ends.sparkSession, [{"chunk_idx": 1}], "chunk_idx: bigint")
+        chunks = stack(ends, first).groupBy("chunk_idx")
+        return materialize(chunks.agg(F.max("start").alias("start"), F.max("stop").alias("stop")))
+
+    def range_turns(self, plan: DataFrame, spec: CompareSpec) -> Iterator[dict[int, str]]:
+        """The predicates of some ``chunk_plan`` rows, by index, a bounded number at a time."""
+        scope, order = self._scope(spec), spec.key_order
+        chunks = plan.select("chunk_idx", "start", "stop").orderBy("chunk_idx").toLocalIterator()
+        for turn in batched(chunks, RANGES_PER_STATEMENT * self.database.max_connections):
+            yield {
+                index: f"{self._bound(order, '>=', start)} AND {self._bound(order, '<', stop)} "
+                f"AND {scope}"
+                for index, start, stop in turn
+            }
+
+    def outer_keys(self, spec: CompareSpec, known: Sequence = ((), ())) -> list[Sequence[str]]:
+        """The first and last key in scope, as texts, unless ``known`` ones lie further out."""
+        ends = []
+        for key, direction, comparison in zip(known, ("ASC", "DESC"), "<>", strict=True):
+            order = ", ".join(f"{quote_name(column)} {direction}" for column in spec.key_order)
+            rows = self.database.query(
+                f"SELECT {name_list(spec.key_order)} FROM {quote_name(self.name)} "
+                f"WHERE {self._scope(spec)} AND {self._bound(spec.key_order, comparison, key)} "
+                f"ORDER BY {order} LIMIT 1"
+            )
+            found = rows.select(key_texts(rows.schema, spec.key_order)).first()
+            ends.append(found[0] if found else key)
+        return ends
+
+    def _scope(self, spec: CompareSpec) -> str:
+        order = spec.key_order
+        lower, upper = self._bound(order, ">=", spec.lower), self._bound(order, "<=", spec.upper)
+        return f"{lower} AND {upper} AND ({spec.where or 'TRUE'})"
 
     def _bound(self, keys: Sequence[str], comparison: str, boundary: Sequence) -> str:
         """Compare the key with a boundary in nested ORs; a row comparison would use no index."""

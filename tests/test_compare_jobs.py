@@ -3,9 +3,11 @@
 import random
 import zlib
 from dataclasses import replace
+from datetime import UTC, datetime, timedelta
 from itertools import groupby, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from driftmend import (
     CompareSpec,
@@ -18,9 +20,10 @@ from driftmend import (
 )
 from driftmend.errors import KeyViolation, OptionError
 from driftmend.operators import chunk_compare
+from driftmend.operators.reports import audit
 from driftmend.plans import chains, ordering, ties
 from driftmend.plans.chunks import plan_chunks
-from driftmend.sources.reports import CHUNK_FIELDS
+from driftmend.sources.reports import CHUNK, CHUNK_FIELDS, ROWLEVEL, read_report
 from driftmend.sources.workspace import output_writer
 from tests.support import crc, frame, pair_of, rows_of, written_json
 
@@ -160,15 +163,44 @@ def test_composite_chunks_reach_only_boundaries_in_their_own_group(spark):
     assert bounds_and_rows([0, 7], [3, 7]) == [(1, None, 5, 2), (2, None, 5, 2)]
 
 
-def test_a_flooded_chunk_is_reported_in_lines_of_bounded_length(spark, output, monkeypatch):
-    monkeypatch.setattr(chunk_compare, "PIECE_ROWS", 100)
-    pair = pair_of(spark, "id int", [(0,), (999,)], [(n,) for n in range(1000)])
-    result = compare_tables(pair, CompareSpec(["id"]), output).chunks
-    whole = zlib.crc32(",".join(str(crc(n)) for n in range(1000)).encode())
-    assert rows_of(result, "rowcnt_tgt", "hash_tgt") == [(1000, whole)]
-    lengths = [len(line["diff"]["delete"]) for line in written_json(f"{output}/rowlevel")]
-    assert sum(lengths) == 998
-    assert max(lengths) < 200
+def test_a_flooded_chunk_is_one_line_with_ascending_keys(spark, output):
+    ends = spark.range(0, 100_002, 100_001)
+    result = compare_tables(TablePair(ends, spark.range(100_002)), CompareSpec(["id"]), output)
+    whole = zlib.crc32(",".join(str(crc(n)) for n in range(100_002)).encode())
+    assert rows_of(result.chunks, "rowcnt_tgt", "hash_tgt") == [(100_002, whole)]
+    [line] = written_json(f"{output}/rowlevel")
+    assert [key["allpkcolumnvalues"][0] for key in line["diff"]["delete"]] == [*range(1, 100_001)]
+
+
+def test_a_fresh_report_audits_clean(spark, output):
+    pair = pair_of(spark, SCHEMA, *drifted_rows(1))
+    compare_tables(pair, CompareSpec(KEYS, chunk_size=2), output)
+    chunk, rowlevel = (read_report(spark, f"{output}/{kind}", kind) for kind in (CHUNK, ROWLEVEL))
+    assert 1 < rowlevel.count() < chunk.count()
+    assert rows_of(audit(chunk.union(rowlevel))) == []
+
+
+def test_a_timed_comparison_reports_what_each_chunk_really_took(spark, output):
+    source = spark.range(41).selectExpr("id", "repeat('x', IF(id = 30, 20000000, 1)) AS value")
+    pair = TablePair(source, source.withColumn("value", F.left("value", F.lit(1))))
+    began = datetime.now(UTC) - timedelta(milliseconds=1)
+    compare_tables(pair, CompareSpec(["id"], chunk_size=21), output, timed=True)
+
+    light, heavy = sorted(written_json(f"{output}/chunk"), key=lambda line: line["chunkidx"])
+    assert (light["match"], heavy["match"]) == (True, False)
+    assert heavy["elapsedmssrc"] > max(light["elapsedmssrc"], heavy["elapsedmstgt"]) >= 1
+    for field in ("timestampsrc", "timestamptgt"):
+        assert began <= datetime.fromisoformat(heavy[field]) <= datetime.now(UTC)
+
+
+def test_a_comparison_is_resumed_only_with_the_same_options(spark, output):
+    pair = TablePair(spark.range(100), spark.range(100).where("id <> 3"))
+    spec = CompareSpec(["id"], lower=[50], chunk_size=10)
+    compare_tables(pair, spec, output, max_rounds=1)
+    changes = dict(lower=[], upper=[99], chunk_size=9, coverage="source", match_on="hash")
+    for option, value in changes.items():
+        with pytest.raises(OptionError, match='other tables or options.*"chunk_size": 10'):
+            resume_comparison(pair, replace(spec, **{option: value}), output)
 
 
 def test_a_chunk_size_that_tied_rows_would_fill_is_refused(spark, output):

@@ -1,12 +1,15 @@
 """The server-side jobs, with a stand-in answering their SQL."""
 
+import re
 from dataclasses import replace
 
 import pytest
 
 from driftmend import CompareSpec
 from driftmend.jobs.live import compare_live, sync_live
+from driftmend.operators.reports import progress_lines
 from driftmend.sources import servers
+from driftmend.sources.reports import read_report
 from driftmend.sources.servers import LiveTable
 from tests.stand_in import StandIn
 from tests.support import crc, rows_of, written_json
@@ -48,10 +51,29 @@ def test_an_update_can_keep_the_targets_ignored_values(spark, output):
 
 def test_a_hot_leading_value_is_cut_into_even_ranges(spark):
     table = LiveTable(StandIn(spark, [("hot", n, None) for n in range(70)]), "items")
-    ranges = table.key_ranges(replace(SPEC, upper=["hot", 64]))
+    spec = replace(SPEC, upper=["hot", 64])
+    [ranges] = table.range_turns(table.chunk_plan(spec), spec)
     assert [table.row_count(predicate) for predicate in ranges.values()] == [20, 20, 20, 5]
 
 
+def test_the_chunk_size_holds_however_many_chunks_there_are(spark, output):
+    rows = [("a", n, "v") for n in range(8400)]
+    source, target = (LiveTable(StandIn(spark, side), "items") for side in (rows, rows[1:-1]))
+    comparison = compare_live(source, target, CompareSpec(["n"], chunk_size=2), output)
+    assert rows_of(comparison.chunks, "rowcnt_src") == [(2,)] * 4200
+    assert rows_of(comparison.differences, "n", "chunk_idx") == [(0, 1), (8399, 4200)]
+
+
+def test_reported_boundaries_can_be_compared_again(spark, tables, output):
+    compare_live(*tables, SPEC, output)
+    lines = progress_lines(read_report(spark, f"{output}/chunk", "chunk"))
+    lower, upper = re.search(r"-l (\S+) -u (\S+)", rows_of(lines)[-1][-1]).groups()
+    assert (lower, upper) == ('"O\'290",1', '"Z",1')
+    pasted = CompareSpec.from_text(SPEC.keys, lower=lower, upper=upper)
+    again = compare_live(*tables, pasted, output)
+    assert rows_of(again.differences, "op") == [("delete",), ("update",)]
+
+
 def test_a_scan_in_ranges_returns_every_row_once(spark, monkeypatch):
     monkeypatch.setattr(servers, "SCAN_RANGE_ROWS", 75)
     rows = [(None, 1, "no name"), ("B", None, "no number"), *SOURCE]
