@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from driftmend.operators.scripts import script_batches
-from driftmend.sources.reports import quarantine_unreadable
+from driftmend.sources.reports import ROWLEVEL, parse_once, quarantine_unreadable
 from driftmend.sources.workspace import concurrently, output_writer
 from driftmend.spec import OPS, chosen_ops
 
@@ -18,7 +18,7 @@ def write_scripts(
     Read in name order, a run's files give its deletes, then its inserts, then its updates.
     Unreadable lines go to ``quarantine``.
     """
-    ops = chosen_ops(ops)
+    ops, lines = chosen_ops(ops), parse_once(lines, ROWLEVEL)
     batches, _ = concurrently(
         lines.sparkSession,
         lambda: script_batches(lines, definitions, ops),

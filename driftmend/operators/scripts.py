@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from driftmend.frames import stack
 from driftmend.functions.literals import sql_name, sql_row
-from driftmend.joins.skew import skew_join
 from driftmend.plans.ordering import rank_within
 from driftmend.sources.reports import listed_keys
 from driftmend.sources.workspace import materialize
@@ -21,6 +20,11 @@ from driftmend.spec import DELETE, INSERT, OPS, UPDATE, chosen_ops
 BATCH_SIZE = 1000
 NO_KEYS = "<empty>"
 
+# Keys that cannot be applied make the script fail, where a comment would let it seem to succeed.
+_NO_PRIMARY_KEY = """\
+-- target
+SIGNAL SQLSTATE '45000' SET MESSAGE_TEXT = '%s: the catalog has no primary key for this table';"""
+
 _CREATE_STAGING = """\
 DROP TABLE IF EXISTS {staging};
 CREATE TABLE {staging} (PRIMARY KEY ({key})) SELECT {columns} FROM {source} LIMIT 0;
@@ -57,7 +61,7 @@ def script_batches(
     listing. An op without keys gives one row whose ``key_rows`` is '<empty>'.
     """
     batches = materialize(_key_batches(lines, chosen_ops(ops), batch_size))
-    return skew_join(batches, definitions, ["table_name"]).select(
+    return batches.join(definitions, "table_name", "left").select(
         "run_id",
         "table_name",
         "target_name",
@@ -117,7 +121,7 @@ def _sql_text() -> Column:
     create_staging = _fill(_CREATE_STAGING, parts)
     parts["create_staging"] = F.when(F.col("batch_no") == 1, create_staging).otherwise("")
     no_keys = F.format_string(f"-- %s: {NO_KEYS}", "op")
-    no_definition = F.format_string("-- %s: the catalog has no primary key for this table", "op")
+    no_definition = F.format_string(_NO_PRIMARY_KEY, "op")
     text = F.when(F.col("key_count") == 0, no_keys).when(F.isnull("primary_key"), no_definition)
     for op, template in _STATEMENTS.items():
         text = text.when(F.col("op") == op, _fill(template, parts))
