@@ -19,6 +19,9 @@ from driftmend.joins.bloom import Sieve
 from driftmend.sources.workspace import materialize
 from driftmend.spec import MIN_CHUNK_SIZE, CompareSpec
 
+# The rows on which a search for keys tries its candidates first. This changes no result.
+REFUTING_ROWS = 20_000
+
 
 def _key_counts(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return table.groupBy(*keys).agg(F.count("*").alias("_rows"))
@@ -154,15 +157,20 @@ def duplicate_keys(table: DataFrame, keys: Sequence[str], load_time: str) -> Dat
 def minimal_keys(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The smallest sets of ``columns`` in which no two rows agree; null agrees with null.
 
-    Each pass over the table tests the smallest sets that are not refuted yet. Rows that tie in a
-    set also show which other columns they agree in, which refutes every subset of those at
-    once, so a few passes settle all 2^n sets.
+    Rows that tie in a set also show which other columns they agree in, which refutes every subset
+    of those at once, so a few passes settle all 2^n sets. Two rows refute a set for good, so those
+    passes run over the table's first rows. What survives is then counted over all rows, and only a
+    set that fails there is looked into again.
     """
-    candidates, proven = {frozenset([column]) for column in columns}, set()
-    while untested := candidates - proven:
-        for agreeing in _agreeing_columns(table, columns, sorted(untested, key=sorted)):
-            candidates = _step_outside(candidates, agreeing, columns)
-        proven |= untested & candidates
+    candidates = {frozenset([column]) for column in columns}
+    first_rows = materialize(table.select(*columns).limit(REFUTING_ROWS))
+    for rows in (first_rows, table):
+        proven = set()
+        while untested := sorted(candidates - proven, key=sorted):
+            suspects = untested if rows is first_rows else _tying(table, columns, untested)
+            for agreeing in _agreeing_columns(rows, columns, suspects) if suspects else ():
+                candidates = _step_outside(candidates, agreeing, columns)
+            proven |= candidates.intersection(untested)
 
     found = [{"names": [column for column in columns if column in key]} for key in proven]
     with_nulls = F.array(*(F.when(F.bool_or(F.isnull(column)), column) for column in columns))
@@ -174,6 +182,15 @@ def minimal_keys(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _tying(
+    table: DataFrame, columns: Sequence[str], choices: Sequence[frozenset[str]]
+) -> list[frozenset[str]]:
+    """The choices in which some two rows agree."""
+    used = [column for column in columns if any(column in choice for choice in choices)]
+    tied = _group_sizes(table, used, choices).where("size > 1").select("choice").distinct()
+    return [choices[row.choice] for row in tied.collect()]
+
+
 def _agreeing_columns(
     table: DataFrame, columns: Sequence[str], choices: Sequence[frozenset[str]]
 ) -> list[frozenset[str]]:

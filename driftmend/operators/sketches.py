@@ -25,9 +25,10 @@ CANDIDATES_PER_SPLIT = 64
 # 2^15 registers: a standard error of 0.6%.
 CARDINALITY_PRECISION = 15
 
-# 128 theta sketches of about 1,024 hashes each: 1 to 2 MB in all.
-ROW_SET_SHARDS = 128
-ROW_SET_PRECISION = 10
+# 64 theta sketches of about 2,048 hashes each: 1 to 2 MB in all. From 128 groups on, Spark would
+# sort each task's input rather than keep the sketches in a hash table.
+ROW_SET_SHARDS = 64
+ROW_SET_PRECISION = 11
 
 
 def _merge_lane() -> Column:
