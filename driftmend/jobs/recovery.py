@@ -1,6 +1,8 @@
 """Syncs that can be interrupted and finished later, or taken back."""
 
+import json
 from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,57 +10,75 @@ from pyspark.sql import functions as F
 from driftmend.jobs.staging import staging_name, write_staging
 from driftmend.jobs.sync import SyncResult, split_off_untouched, sync_tables
 from driftmend.jobs.verify import verify_sync
-from driftmend.operators.apply import apply_deletes, apply_inserts
+from driftmend.operators.apply import apply_deletes, apply_inserts, apply_ops
 from driftmend.operators.diff import row_diff
-from driftmend.sources.workspace import child_names, touch, write_table
+from driftmend.sources.workspace import concurrently, read_note, write_note, write_table
 from driftmend.spec import DELETE, INSERT, OPS, UPDATE, CompareSpec, TablePair
 
 STAGE = "stage"
+JOURNAL = "journal.json"
 
 
 def sync_in_phases(
     pair: TablePair, keys: Sequence[str], output: str, interrupt_after: str | None = None
 ) -> SyncResult | None:
-    """A full sync that records each finished phase in ``journal``; run it again to finish it.
+    """A full sync that records each finished phase in a journal; run it again to finish it.
 
-    The differences and staging tables are stored first, and later phases read only those. Then
-    each phase writes its own part of ``target``: 'delete' the rows that stay as they are,
-    'insert' and 'update' the new rows. A phase that ran but was not recorded overwrites its
-    part, so nothing is applied twice, and the table is still written only once.
+    The differences and staging tables are stored first. ``target`` has a part per phase. The delete
+    phase writes all of them: the rows that stay, no inserts yet, and the old rows that await their
+    update. The later phases each replace their own part. So ``target`` is a whole table after every
+    phase, and a phase that ran but was not recorded applies nothing twice.
+
+    The journal belongs to one run over these tables and files. After that run has finished, or for
+    other inputs, the job starts afresh in the same folder.
 
     ``interrupt_after`` rehearses the worst failure: it returns ``None`` once that phase is
     written, before it is recorded.
     """
     spark, spec = pair.source.sparkSession, CompareSpec(keys)
-    target_folder = f"{output}/target"
+    spec.check(pair)
     found = row_diff(pair, spec).select(*keys, "op")
+    no_rows = apply_inserts(pair.target, pair.source).limit(0)
 
     def stored(name: str, like: DataFrame) -> DataFrame:
         return spark.read.schema(like.schema).parquet(f"{output}/{name}")
 
+    def write_part(phase: str, rows: DataFrame) -> None:
+        write_table(apply_inserts(no_rows, rows), f"{output}/target", f"phase={phase}")
+
     def run(phase: str) -> None:
         if phase == STAGE:
-            differences = write_table(found, output, "differences")
-            near, _ = split_off_untouched(pair, differences, keys)
+            write_table(found, output, "differences")
+        differences = stored("differences", found)
+        near, untouched = split_off_untouched(pair, differences, keys)
+        outdated = near.target.join(differences.where(f"op = '{UPDATE}'"), list(keys), "left_semi")
+        if phase == STAGE:
             write_staging(near.source, pair.source_name, differences, keys, output)
         elif phase == DELETE:
-            differences = stored("differences", found)
-            near, untouched = split_off_untouched(pair, differences, keys)
-            unchanged = untouched.unionByName(apply_deletes(near.target, differences, keys))
-            write_table(unchanged, target_folder, f"phase={phase}")
+            sound = untouched.unionByName(apply_deletes(near.target, differences, keys))
+            concurrently(
+                spark,
+                lambda: write_part(DELETE, sound),
+                lambda: write_part(INSERT, no_rows),
+                lambda: write_part(UPDATE, outdated),
+            )
         else:
             staged = stored(staging_name(pair.source_name, phase), pair.source)
-            write_table(staged.to(pair.target.schema), target_folder, f"phase={phase}")
-
-    recorded = child_names(spark, f"{output}/journal")
-    for phase in (STAGE, *OPS):
-        if phase not in recorded:
-            run(phase)
-            if phase == interrupt_after:
-                return None
-            touch(spark, f"{output}/journal/{phase}")
-
-    target = stored("target", pair.target).select(*pair.target.columns)
+            before = outdated if phase == UPDATE else no_rows
+            write_part(phase, apply_ops(before, {phase: staged}, keys))
+
+    files = [sorted(side.inputFiles()) for side in (pair.source, pair.target)]
+    this_run = sha256(json.dumps([spec.describe(pair), files]).encode()).hexdigest()
+    recorded = json.loads(read_note(spark, output, JOURNAL) or "{}").get(this_run, [])
+    for phase in (STAGE, *OPS)[len(recorded) :]:
+        write_note(spark, output, JOURNAL, json.dumps({this_run: recorded}))
+        run(phase)
+        if phase == interrupt_after:
+            return None
+        recorded.append(phase)
+    write_note(spark, output, JOURNAL, json.dumps({"finished": recorded}))
+
+    target = stored("target", no_rows).select(*pair.target.columns)
     verify_sync(pair.with_target(target), spec)
     return SyncResult(target, stored("differences", found))
 
