@@ -6,16 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftmend.frames import latest
-from driftmend.joins.bloom import Sieve
 from driftmend.operators.diff import needed_op, row_diff
 from driftmend.sources.dumps import LOADED, parse_records
 from driftmend.sources.workspace import concurrently, write_table
 from driftmend.spec import DELETE, CompareSpec, TablePair
 from driftmend.streaming.job import StreamJob, cached
-from driftmend.streaming.tables import UpsertTable
+from driftmend.streaming.tables import KeyedSnapshot, UpsertTable
 
 
-class ApplyChanges(StreamJob):
+class TargetJob(StreamJob):
+    """A job that merges batches into a copy of the target.
+
+    Batches are merged in ``merges`` at a cost that follows the batch. Publishing rewrites the whole
+    copy as ``target``, a plain Parquet table.
+    """
+
+    def publish(self) -> DataFrame:
+        return write_table(self.result(), self.output, "target")
+
+
+class ApplyChanges(TargetJob):
     """Merges a change feed into a copy of the target.
 
     The result is the target's rows with ``last_change_id``, null where no change came.
@@ -24,7 +34,7 @@ class ApplyChanges(StreamJob):
     def __init__(self, target: DataFrame, keys: Sequence[str], output: str) -> None:
         super().__init__(target.sparkSession, output)
         self._columns = target.columns
-        self._table = UpsertTable(self.spark, f"{output}/target", keys, "change_id")
+        self._table = UpsertTable(self.spark, f"{output}/merges", keys, "change_id")
         self._table.seed(target)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -46,7 +56,8 @@ class LiveDiff(StreamJob):
         spec = CompareSpec(keys)
         self._keys = list(keys)
         self._values = F.struct(*spec.value_columns(pair))
-        self._target = pair.target.select(*keys, self._values.alias("held"))
+        held = pair.target.select(*keys, self._values.alias("held"))
+        self._target = KeyedSnapshot(held, keys, output, "target_rows")
         self._table = UpsertTable(self.spark, f"{output}/differences", keys, "last_change_id")
         self._table.seed(row_diff(pair, spec).select(*keys, "op"))
 
@@ -56,7 +67,7 @@ class LiveDiff(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            touched = Sieve(batch, self._keys).split(self._target).near
+            touched = self._target.near(batch)
             changes = latest(batch, self._keys, "last_change_id")
             # A null op records that the key agrees now, which an older change must not undo.
             revised = changes.join(touched, self._keys, "left").select(
@@ -68,7 +79,7 @@ class LiveDiff(StreamJob):
         return self._table.read().where("op IS NOT NULL")
 
 
-class MergeDumps(StreamJob):
+class MergeDumps(TargetJob):
     """Validates CSV dump records and upserts them into a copy of the target.
 
     Per key, the newest dump's first valid record wins; invalid ones go to ``quarantine``. The
@@ -80,7 +91,7 @@ class MergeDumps(StreamJob):
         self._schema = target.schema
         self._keys = keys
         version = F.expr("struct(dump_id, ~record_no AS earliness)")
-        self._table = UpsertTable(self.spark, f"{output}/target", keys, version)
+        self._table = UpsertTable(self.spark, f"{output}/merges", keys, version)
         self._table.seed(target)
 
     def transform(self, stream: DataFrame) -> DataFrame:

@@ -37,6 +37,15 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's answer as of its last finished batch."""
 
+    def publish(self) -> DataFrame:
+        """The result for other readers. A job that maintains a target writes it out here."""
+        return self.result()
+
+    def catch_up(self, *streams: DataFrame) -> DataFrame:
+        """Start or resume the job, take all rows that have arrived, and publish the result."""
+        self.start(*streams).awaitTermination()
+        return self.publish()
+
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job. Without a ``trigger`` it stops once it has caught up."""
         return (
@@ -68,7 +77,7 @@ def read_feed(
 
 
 def replay(job: StreamJob, *tables: DataFrame, deliveries: Sequence[int] = (2, 1)) -> DataFrame:
-    """Backfill a job from stored tables, one per input stream, and return its result.
+    """Backfill a job from stored tables, one per input stream, and publish its result.
 
     The rows land in the job's ``feed`` folder in slices by hash, so in no order of their own.
     Each entry of ``deliveries`` is a number of slices, read in as many batches. After each
@@ -91,4 +100,4 @@ def replay(job: StreamJob, *tables: DataFrame, deliveries: Sequence[int] = (2, 1
             for number, table in enumerate(tables)
         ]
         job.start(*streams).awaitTermination()
-    return job.result()
+    return job.publish()

@@ -7,20 +7,19 @@ from pyspark.sql import functions as F
 
 from driftmend.functions.hashes import fingerprint
 from driftmend.functions.keys import key_is_complete
-from driftmend.joins.bloom import Sieve
 from driftmend.joins.skew import skew_join
 from driftmend.operators.checksums import compare_group_checksums, group_checksums
 from driftmend.operators.diff import both_sides, needed_op
 from driftmend.sources.workspace import write_table
 from driftmend.streaming.job import StreamJob, cached
-from driftmend.streaming.tables import FoldedLog, UpsertTable, write_once
+from driftmend.streaming.tables import FoldedLog, KeyedSnapshot, UpsertTable
 
 
 class CheckArrivals(StreamJob):
     """Flags arriving rows as 'null_key', 'unknown_key' or 'changed', in the table ``flagged``.
 
-    The source is reduced to keys and fingerprints once, so a batch never reads its values
-    again. Flagged rows keep their key and the ``carried`` columns.
+    The source is reduced to keys and fingerprints once, and a batch reads only those in its own
+    key ranges. Flagged rows keep their key and the ``carried`` columns.
     """
 
     def __init__(
@@ -32,7 +31,7 @@ class CheckArrivals(StreamJob):
         values = [column for column in source.columns if column not in keys]
         self._print = fingerprint(source.schema, values)
         expected = source.select(*keys, *self._print).toDF(*keys, "expected_a", "expected_b")
-        self._expected = write_once(expected, output, "fingerprints")
+        self._expected = KeyedSnapshot(expected, keys, output, "fingerprints")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         kept = [*self._keys, *self._carried]
@@ -45,7 +44,7 @@ class CheckArrivals(StreamJob):
             .when(F.expr("arrived_a <> expected_a OR arrived_b <> expected_b"), "changed")
         )
         with cached(batch):
-            known = Sieve(batch, self._keys).split(self._expected).near
+            known = self._expected.near(batch)
             flagged = (
                 skew_join(batch, known, self._keys)
                 .select(*self._keys, *self._carried, verdict.alias("verdict"))

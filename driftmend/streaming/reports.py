@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftmend.frames import stack
+from driftmend.frames import stack, totals
 from driftmend.operators.reports import listed_key_texts, listing_precedence
 from driftmend.sources.reports import ROWLEVEL, chunk_records, unreadable_lines
 from driftmend.sources.workspace import concurrently, write_table
 from driftmend.streaming.job import StreamJob
 from driftmend.streaming.tables import FoldedLog, UpsertTable
 
+# A run's lines as bits, 64 to a word.
+_WORD = "shiftright(line_no - 1, 6)"
+_BIT = "shiftleft(1L, int((line_no - 1) & 63))"
+
 
 class ConsolidateReports(StreamJob):
     """Keeps the newest reported ``run_id`` and ``op`` per table and key, in ``keys``.
@@ -38,37 +42,48 @@ class ConsolidateReports(StreamJob):
 class MismatchRates(StreamJob):
     """Counts chunks, mismatches and compared rows per table and hour of comparing, in ``hours``.
 
-    No line is too late to count, so there is no watermark, and the state remembers the id of
-    every line. For a large archive, run it with the RocksDB state store.
+    No line is too late to count, so no watermark can forget a line. Each row of the table counts up
+    to 64 consecutive lines of a run and has a bit for each, by which a repeat is recognized.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        keys = ["table_name", "hour_start"]
-        self._table = UpsertTable(spark, f"{output}/hours", keys, "batch_id")
+        self._counted = FoldedLog(spark, f"{output}/hours", _merge_counts)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # date_trunc would pass the time through the session time zone.
         hour = "CAST(date(compared_at) AS timestamp_ntz) + make_dt_interval(0, hour(compared_at))"
-        fields = ["table_name", f"{hour} AS hour_start", "is_match", "rowcnt_src"]
-        return (
-            chunk_records(stream)
-            .selectExpr("run_id", "line_no", *fields)
-            .dropDuplicates(["run_id", "line_no"])
-            .groupBy("table_name", "hour_start")
-            .agg(
-                F.count("*").alias("chunks"),
-                F.expr("count_if(NOT is_match) AS mismatches"),
-                F.sum("rowcnt_src").alias("rows_src"),
-            )
+        return chunk_records(stream).selectExpr(
+            "run_id",
+            f"{_WORD} AS word",
+            "table_name",
+            f"{hour} AS hour_start",
+            f"{_BIT} AS seen",
+            "IF(is_match, 0L, 1L) AS mismatches",
+            "rowcnt_src AS rows_src",
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.merge(batch.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        lines = batch.distinct()
+        if not self._counted.is_empty():
+            words = self._counted.read().select("run_id", "word", "seen").toDF("run", "at", "bits")
+            is_repeat = F.expr("run_id = run AND word = at AND seen & bits <> 0")
+            lines = lines.join(words, is_repeat, "left_anti")
+        self._counted.append(lines, batch_id)
 
     def result(self) -> DataFrame:
-        hours = self._table.read().drop("batch_id")
-        return hours.withColumn("mismatch_rate", F.col("mismatches") / F.col("chunks"))
+        return (
+            self._counted.read()
+            .groupBy("table_name", "hour_start")
+            .agg(F.expr("sum(bit_count(seen)) AS chunks"), *totals("mismatches", "rows_src"))
+            .withColumn("mismatch_rate", F.col("mismatches") / F.col("chunks"))
+        )
+
+
+def _merge_counts(words: DataFrame) -> DataFrame:
+    return words.groupBy("run_id", "word", "table_name", "hour_start").agg(
+        F.bit_or("seen").alias("seen"), *totals("mismatches", "rows_src")
+    )
 
 
 class RunProgress(StreamJob):
@@ -83,12 +98,11 @@ class RunProgress(StreamJob):
         self._lines = FoldedLog(spark, f"{output}/lines", _merge_words)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        bit = "shiftleft(1L, int((line_no - 1) & 63))"
         return chunk_records(stream).selectExpr(
             "run_id",
-            "shiftright(line_no - 1, 6) AS word",
-            f"{bit} AS seen",
-            f"IF(is_match, 0, {bit}) AS mismatched",
+            f"{_WORD} AS word",
+            f"{_BIT} AS seen",
+            f"IF(is_match, 0, {_BIT}) AS mismatched",
             "line_no AS highest_line",
         )
 

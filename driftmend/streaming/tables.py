@@ -5,15 +5,28 @@ would rewrite them all. Each batch is therefore stored beside the earlier ones a
 them on reading.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from driftmend.errors import DriftmendError
 from driftmend.frames import latest, stack
+from driftmend.joins.bloom import Sieve
 from driftmend.operators.apply import apply_deletes
-from driftmend.sources.workspace import child_names, exists, touch, write_table
+from driftmend.plans.ordering import RANGE, KeyRanges
+from driftmend.sources.workspace import (
+    child_names,
+    exists,
+    output_writer,
+    read_note,
+    touch,
+    write_note,
+    write_table,
+)
 
 COMPACT_EVERY = 16
 
@@ -52,6 +65,10 @@ class FoldedLog:
         write_table(self._fold(rows), self._folder, part)
         touch(self._spark, f"{self._folder}/committed/{part}")
 
+    def is_empty(self) -> bool:
+        """Whether no batch has been added yet."""
+        return not self._live_parts()
+
     def read(self) -> DataFrame:
         """The table as of the last added batch."""
         parts = self._live_parts()
@@ -101,6 +118,29 @@ class UpsertTable:
         return stack(apply_deletes(self._base, merged, self._keys), merged)
 
 
+class KeyedSnapshot:
+    """A table that stands still, stored once by key range so that a batch reads only its own."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], folder: str, name: str) -> None:
+        spark, note = rows.sparkSession, f"{name}-splits.json"
+        if not read_note(spark, folder, note):
+            ranges = KeyRanges.sample(rows, keys)
+            in_ranges = ranges.assign(rows).repartitionById(ranges.count, RANGE)
+            in_order = in_ranges.sortWithinPartitions(RANGE, *keys)
+            output_writer(in_order, folder, name).partitionBy(RANGE).save(format="parquet")
+            write_note(spark, folder, note, json.dumps(ranges.splits))
+        key_type = T.StructType([T.StructField(key, rows.schema[key].dataType) for key in keys])
+        self._ranges = KeyRanges(key_type, json.loads(read_note(spark, folder, note)))
+        self._rows = spark.read.schema(self._ranges.assign(rows).schema).parquet(f"{folder}/{name}")
+
+    def near(self, batch: DataFrame) -> DataFrame:
+        """The rows that have a key of the batch, and a few others."""
+        keys = self._ranges.key_type.names
+        touched = self._ranges.assign(batch.select(*keys)).agg(F.collect_set(RANGE)).first()[0]
+        in_reach = self._rows.where(F.col(RANGE).isin(touched)).drop(RANGE)
+        return Sieve(batch, keys).split(in_reach).near
+
+
 def write_once(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """``write_table`` on a job's first start; a restart reads what that one wrote."""
     spark = rows.sparkSession

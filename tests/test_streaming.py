@@ -1,18 +1,21 @@
 """Streaming tables and jobs under late rows, repeated batches and crashes."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from driftmend.streaming.changes import ApplyChanges
-from driftmend.streaming.job import read_feed, replay
+from driftmend.queries import streams
+from driftmend.queries.sql import expected_results
+from driftmend.streaming.changes import ApplyChanges, MergeDumps
+from driftmend.streaming.job import StreamJob, read_feed, replay
 from driftmend.streaming.loads import RangeChecksums
-from driftmend.streaming.reports import ConsolidateReports
-from driftmend.streaming.tables import FoldedLog
-from tests.awkward_tables import report_line
-from tests.support import frame, rows_of
+from driftmend.streaming.reports import ConsolidateReports, RunProgress
+from driftmend.streaming.tables import FoldedLog, KeyedSnapshot
+from tests.awkward_tables import report_line, write_awkward_tables
+from tests.support import assert_same_rows, connect, frame, rows_of
 
 
 def test_a_log_takes_each_batch_once_and_reads_from_its_last_snapshot(spark, output):
@@ -67,3 +70,54 @@ def test_a_replay_runs_several_batches_and_quarantines_broken_lines(spark, outpu
     assert rows_of(newest) == [("items", "7", 2, "insert")]
     assert rows_of(spark.read.parquet(f"{output}/quarantine"), "run_id") == [(3,)]
     assert len(list(Path(output, "checkpoint", "commits").glob("[0-9]*"))) == 3
+
+
+def test_merged_dumps_are_published_as_plain_parquet_beside_their_quarantine(spark, output):
+    target = frame(spark, "id int, value string", [(1, "old"), (2, "untouched")])
+    rows = [(7, number, "update", text) for number, text in enumerate(["id,value", "1,new", "x,y"])]
+    records = frame(spark, "dump_id int, record_no int, op string, record string", rows)
+    replay(MergeDumps(target, ["id"], output), records)
+    published = spark.read.parquet(f"{output}/target")
+    assert rows_of(published) == [(1, "new", 7), (2, "untouched", None)]
+    assert rows_of(spark.read.parquet(f"{output}/quarantine"), "status") == [("bad_key",)]
+
+
+def test_progress_is_published_after_every_batch(spark, output):
+    job = RunProgress(spark, output)
+    for batch_id, (line_no, complete_through) in enumerate([(1, 1), (3, 1), (2, 3)]):
+        row = (1, "chunk", line_no, report_line("items", line_no, [1], 2))
+        lines = frame(spark, "run_id int, report string, line_no bigint, line string", [row])
+        job.write_batch(job.transform(lines), batch_id)
+        published = spark.read.parquet(f"{output}/progress")
+        assert rows_of(published, "complete_through") == [(complete_through,)]
+
+
+def test_a_batch_reads_only_its_own_key_ranges_of_a_snapshot(spark, output):
+    snapshot = KeyedSnapshot(spark.range(50_000), ["id"], output, "rows")
+    for file in Path(output, "rows").glob("*=[1-9]*/part-*"):
+        file.write_text("made unreadable for the test")
+    assert (5,) in rows_of(snapshot.near(spark.range(5, 6)))
+
+
+def test_every_stream_survives_a_crash_before_its_commit(spark, tmp_path, monkeypatch):
+    start = StreamJob.start
+
+    def crash_once_and_resume(job, *inputs):
+        def crash(batch, batch_id):
+            type(job).write_batch(job, batch, batch_id)
+            raise RuntimeError("lost the machine")
+
+        job.write_batch = crash
+        with pytest.raises(StreamingQueryException, match="lost the machine"):
+            start(job, *inputs).awaitTermination()
+        del job.write_batch
+        return start(job, *inputs)
+
+    monkeypatch.setattr(StreamJob, "start", crash_once_and_resume)
+    folder = write_awkward_tables(tmp_path)
+    expected = {name: sql for name, sql in expected_results().items() if name.startswith("stream")}
+    queries = [getattr(streams, name) for name in expected]
+    with ThreadPoolExecutor(5) as pool:
+        found = pool.map(lambda query: query(spark, str(folder)).toArrow(), queries)
+    for rows, sql in zip(found, expected.values(), strict=True):
+        assert_same_rows(rows, connect(folder).sql(sql).to_arrow_table())
