@@ -1,12 +1,12 @@
-"""The command line: ``python -m driftmend check | compare | sync | apply | script | transfer``.
+"""The command line: ``python -m driftmend check|compare|watch|sync|apply|script|transfer``.
 
 A side is a folder of Parquet tables, ``catalog:<database>`` in Spark's catalog, or the JDBC URL
 of a MySQL-compatible schema. Two servers are compared by checksums that they compute themselves.
 Their credentials come from ``DRIFTMEND_SOURCE_USER``, ``DRIFTMEND_SOURCE_PASSWORD`` and the same
 for ``TARGET``.
 
-The exit status is 0 on success, 1 if ``check`` or ``compare`` found differences, and 2 if a job
-was refused or failed. Write a boundary that starts with a minus sign as ``-l=-5,x``.
+The exit status is 0 on success, 1 if ``check``, ``compare`` or ``watch`` found differences, and 2
+if a job was refused or failed.
 """
 
 import argparse
@@ -24,6 +24,7 @@ from driftmend.errors import DriftmendError, OptionError
 from driftmend.jobs.compare import compare_tables, resume_comparison
 from driftmend.jobs.live import compare_live, load_staging, sync_live
 from driftmend.jobs.patch import sync_from_reports
+from driftmend.jobs.progress import compare_with_progress
 from driftmend.jobs.scripts import write_scripts
 from driftmend.jobs.staging import STAGED_OPS, staging_name, transfer_staging
 from driftmend.jobs.sync import sync_tables
@@ -33,7 +34,7 @@ from driftmend.operators.diff import op_counts
 from driftmend.operators.reports import progress_lines
 from driftmend.session import build_session
 from driftmend.sources.jdbc import Database
-from driftmend.sources.reports import CHUNK, ROWLEVEL, chunk_records, read_report
+from driftmend.sources.reports import CHUNK, ROWLEVEL, chunk_records, read_by_chunk
 from driftmend.sources.servers import LiveTable
 from driftmend.sources.workspace import exists, materialize, output_writer
 from driftmend.spec import DEFAULT_CHUNK_SIZE, OPS, CompareSpec, TablePair, chosen_ops
@@ -44,7 +45,7 @@ JDBC_PREFIX = "jdbc:"
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
-    args = _parser().parse_args(argv)
+    args = _parser().parse_args(_attach_boundaries(sys.argv[1:] if argv is None else argv))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("driftmend").setLevel(logging.INFO if args.verbose else logging.WARNING)
     try:
@@ -59,12 +60,20 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 2
 
 
+def _attach_boundaries(argv: Sequence[str]) -> list[str]:
+    """Join ``-l`` and ``-u`` to their values, which may start with a minus sign."""
+    words = iter(argv)
+    return [f"{word}={next(words, '')}" if word in ("-l", "-u") else word for word in words]
+
+
 def _check(spark: SparkSession, args: argparse.Namespace) -> int:
     """Tell in one scan whether two tables hold the same rows."""
     spec = _spec(spark, args)
     found = table_checksums(_pair(spark, args, spec), spec).first()
     verdict = "match" if found.is_match else "differ from"
     print(f"{found.target_rows} target rows {verdict} {found.source_rows} source rows")
+    if found.null_key_rows:
+        print(f"{found.null_key_rows} rows have a null key column")
     return 0 if found.is_match else 1
 
 
@@ -74,13 +83,15 @@ def _compare(spark: SparkSession, args: argparse.Namespace) -> int:
     if _is_live(args):
         if args.resume or args.max_rounds is not None:
             raise OptionError("on servers, use -l and -u in place of --resume and --max-rounds")
+        if args.timed:
+            raise OptionError("servers checksum many chunks per statement, so --timed has no times")
         compare_live(*_live_tables(spark, args), spec, args.output)
     else:
         job = resume_comparison if args.resume else compare_tables
-        job(_pair(spark, args, spec), spec, args.output, args.max_rounds)
+        job(_pair(spark, args, spec), spec, args.output, args.max_rounds, args.timed)
 
     # The verdict comes from the report, so that it includes earlier instalments.
-    lines = read_report(spark, f"{args.output}/{CHUNK}", CHUNK)
+    lines = read_by_chunk(spark, f"{args.output}/{CHUNK}", CHUNK)
     if args.progress:
         in_order = progress_lines(lines).orderBy("line_no").select("progress_line")
         output_writer(in_order, args.output, "progress").save(format="text")
@@ -90,6 +101,19 @@ def _compare(spark: SparkSession, args: argparse.Namespace) -> int:
     return 1 if mismatching else 0
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Compare two tables and print a line per key range as soon as it has been compared."""
+
+    def show(rounds: DataFrame) -> None:
+        for (line,) in rounds.orderBy("round_no").select("progress_line").toLocalIterator():
+            print(line, flush=True)
+
+    spec = _spec(spark, args)
+    pair = _pair(spark, args, spec)
+    rounds = compare_with_progress(pair, spec, args.output, args.publications, show)
+    return 0 if rounds.where("NOT is_match").isEmpty() else 1
+
+
 def _sync(spark: SparkSession, args: argparse.Namespace) -> int:
     """Repair the target: on a server in place, otherwise as a new table in the output folder."""
     spec, ops = _spec(spark, args), chosen_ops(args.ops)
@@ -107,7 +131,7 @@ def _apply(spark: SparkSession, args: argparse.Namespace) -> int:
     """Repair the keys that a row-level report lists, as a new table in the output folder."""
     source_name, _ = _table_names(args)
     spec = CompareSpec(_keys(spark, args, source_name))
-    lines = read_report(spark, args.rowlevel_file, ROWLEVEL)
+    lines = read_by_chunk(spark, args.rowlevel_file, ROWLEVEL)
     result = sync_from_reports(lines, _pair(spark, args, spec), spec.keys, args.output, args.ops)
     _print_counts(result.differences.where("outcome = 'applied'"))
     return 0
@@ -121,8 +145,8 @@ def _print_counts(applied: DataFrame) -> None:
 def _script(spark: SparkSession, args: argparse.Namespace) -> int:
     """Turn a row-level report into SQL that repairs a MySQL-compatible target."""
     keys = _keys(spark, args, args.table)
-    definition = definition_of(_source_layout(spark, args), args.table, keys)
-    lines = read_report(spark, args.rowlevel_file, ROWLEVEL)
+    definition = definition_of(_source_layout(spark, args, args.table), args.table, keys)
+    lines = read_by_chunk(spark, args.rowlevel_file, ROWLEVEL)
     write_scripts(lines, definition, args.output, args.ops)
     print(f"the script is in {args.output}/scripts")
     return 0
@@ -162,6 +186,7 @@ def _spec(spark: SparkSession, args: argparse.Namespace) -> CompareSpec:
         lower=args.lower_boundary,
         upper=args.upper_boundary,
         ignore=args.ignore_fields,
+        layout=lambda: _source_layout(spark, args, source_name).schema,
         where=args.filter,
         chunk_size=args.chunk_size,
         coverage=args.coverage,
@@ -214,10 +239,10 @@ def _open(
     return spark.read.parquet(f"{location}/{table}{suffix}")
 
 
-def _source_layout(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _source_layout(spark: SparkSession, args: argparse.Namespace, table: str) -> DataFrame:
     if args.source.startswith(JDBC_PREFIX):
-        return _live_table(spark, args.source, args.table, "SOURCE").layout
-    return _open(spark, args.source, args.table, "SOURCE")
+        return _live_table(spark, args.source, table, "SOURCE").layout
+    return _open(spark, args.source, table, "SOURCE")
 
 
 def _live_table(spark: SparkSession, url: str, table: str, side: str) -> LiveTable:
@@ -235,20 +260,20 @@ def _parser() -> argparse.ArgumentParser:
         "driftmend", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
     )
     commands = parser.add_subparsers(required=True)
-    for handler in (_check, _compare, _sync, _apply, _script, _transfer):
+    for handler in (_check, _compare, _watch, _sync, _apply, _script, _transfer):
         name = handler.__name__.lstrip("_")
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         command.set_defaults(command=handler)
         command.add_argument("--source", required=True, help="where the source's tables are")
         command.add_argument("-k", "--keys", type=_names, help="the primary key's columns")
         command.add_argument("-v", "--verbose", action="store_true", help="log each output")
-    check, compare, sync, apply, script, transfer = commands.choices.values()
+    check, compare, watch, sync, apply, script, transfer = commands.choices.values()
 
-    for command in (check, compare, sync, apply):
+    for command in (check, compare, watch, sync, apply):
         _add_pair_options(command)
-    for command in (check, compare, sync):
+    for command in (check, compare, watch, sync):
         _add_scope_options(command)
-    for command in (compare, sync, apply, script, transfer):
+    for command in (compare, watch, sync, apply, script, transfer):
         command.add_argument("-o", "--output", required=True, help="the folder to write to")
     for command in (apply, script):
         command.add_argument("-f", "--rowlevel-file", required=True, help="the row-level report")
@@ -260,6 +285,8 @@ def _parser() -> argparse.ArgumentParser:
     compare.add_argument("--max-rounds", type=int, help="stop after this many chunk sizes of rows")
     compare.add_argument("--resume", action="store_true", help="go on where the reports end")
     compare.add_argument("--progress", action="store_true", help="also write a log line per chunk")
+    compare.add_argument("--timed", action="store_true", help="measure each chunk's hashing")
+    watch.add_argument("--publications", type=int, default=4, help="how often to report progress")
     sync.add_argument("--keep-ignored", action="store_true", help="never update ignored fields")
     sync.add_argument(
         "--find-by",

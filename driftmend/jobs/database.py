@@ -76,24 +76,31 @@ def compare_database(
     compared table, with ``in_sync``.
     """
     spark = indexes.sparkSession
+    comparisons = [
+        partial(_summarize, pair, spec, f"{output}/tables/{pair.source_name}")
+        for pair, spec in with_catalog_keys(pairs, indexes, schema, output)
+    ]
+    summaries = concurrently(spark, *comparisons)
+    in_sync = "null_key_rows + inserts + deletes + updates = 0 AND source_rows = target_rows"
+    return literal_rows(spark, summaries, _SUMMARY).withColumn("in_sync", F.expr(in_sync))
+
+
+def with_catalog_keys(
+    pairs: Sequence[TablePair], indexes: DataFrame, schema: str, output: str
+) -> list[tuple[TablePair, CompareSpec]]:
+    """The pairs that have a usable primary key, with its spec. The others go to ``skipped``."""
     wanted = F.col("table_name").isin([pair.source_name for pair in pairs])
     keys = dict(primary_keys(indexes.where(wanted), schema).collect())
-    comparisons, skipped = [], []
+    keyed, skipped = [], []
     for pair in pairs:
-        name = pair.source_name
         try:
-            spec = _spec_from_catalog(pair, keys.get(name))
+            keyed.append((pair, _spec_from_catalog(pair, keys.get(pair.source_name))))
         except DriftmendError as error:
-            logger.warning("skipping %s: %s", name, error)
-            skipped.append({"table_name": name, "reason": str(error)})
-        else:
-            comparisons.append(partial(_summarize, pair, spec, f"{output}/tables/{name}"))
-
-    skipped_rows = literal_rows(spark, skipped, "table_name: string, reason: string")
-    report_skipped = partial(_write_json, skipped_rows, output, "skipped")
-    _, *summaries = concurrently(spark, report_skipped, *comparisons)
-    in_sync = "null_key_rows + inserts + deletes + updates = 0 AND source_rows = target_rows"
-    return literal_rows(spark, summaries, _SUMMARY).withColumn("in_sync", F.expr(in_sync))
+            logger.warning("skipping %s: %s", pair.source_name, error)
+            skipped.append({"table_name": pair.source_name, "reason": str(error)})
+    reasons = literal_rows(indexes.sparkSession, skipped, "table_name: string, reason: string")
+    _write_json(reasons, output, "skipped")
+    return keyed
 
 
 def _spec_from_catalog(pair: TablePair, primary_key: list[str | None] | None) -> CompareSpec:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from driftmend.jobs.compare import compare_tables, reported_differences, resume_comparison
 from driftmend.jobs.database import compare_database, report_differences
+from driftmend.jobs.exchange import resolve_reply, write_reply, write_summary
+from driftmend.jobs.progress import compare_with_progress, rerun_from_log
 from driftmend.operators.profile import with_room_for_ties
 from driftmend.operators.requests import answer_requests
 from driftmend.plans.rounds import round_count
@@ -20,7 +22,7 @@ from driftmend.queries.staff import (
     load,
     load_pair,
 )
-from driftmend.sources.reports import DIFF_LISTS, ROWLEVEL, listed_keys, read_report
+from driftmend.sources.reports import DIFF_LISTS, ROWLEVEL, listed_keys, read_by_chunk
 from driftmend.sources.workspace import new_folder
 
 # What a checksum comparison inside two databases would see: the source's ranges, CRCs only.
@@ -47,7 +49,7 @@ def diff_job_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
         for op in DIFF_LISTS
     ]
     ends = [F.expr("bigint(lower[0]) AS lower_key"), F.expr("bigint(last_upper) AS upper_key")]
-    listed = listed_keys(read_report(spark, f"{output}/{ROWLEVEL}", ROWLEVEL))
+    listed = listed_keys(read_by_chunk(spark, f"{output}/{ROWLEVEL}", ROWLEVEL))
     return listed.groupBy("chunk_idx", *ends).agg(*lists)
 
 
@@ -59,13 +61,19 @@ def diff_job_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return chunks.selectExpr("chunk_idx", "emp_no", "title", *ends, *_CHECKSUMS)
 
 
-def diff_job_key_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+def diff_job_key_sequence(
+    spark: SparkSession, data_dir: str, chunk_size: int | None = None
+) -> DataFrame:
     """Compare a range of titles cut by (title, from_date); the keys that its report lists.
 
-    The job refuses chunks that one group of tied rows would fill, so the size follows the data.
+    A ``chunk_size`` that one group of tied rows would fill is refused. Without one, the job takes
+    the least from 1000 on that fits. Either way, the size is recorded beside the reports.
     """
     pair, output = load_pair(spark, data_dir, "titles"), new_folder(spark, "compare-titles")
-    spec = with_room_for_ties(COURIERS_TO_LOADERS, pair.source)
+    if chunk_size is None:
+        spec = with_room_for_ties(COURIERS_TO_LOADERS, pair.source)
+    else:
+        spec = replace(COURIERS_TO_LOADERS, chunk_size=chunk_size)
     compare_tables(pair, spec, output)
     return reported_differences(pair, spec, output).select(*spec.keys, "op", "row_hash")
 
@@ -97,3 +105,41 @@ def diff_job_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all requests on employees, each with its bounds and ignored fields, at once."""
     requests = load(spark, data_dir, "diff_requests")
     return answer_requests(requests, load_pair(spark, data_dir, "employees"), "emp_no")
+
+
+def diff_job_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare payroll in rounds that are published as they finish; the rounds as published."""
+    pair, output = load_pair(spark, data_dir, "payroll"), new_folder(spark, "watch-payroll")
+    return compare_with_progress(pair, PAYROLL, output).drop("progress_line")
+
+
+def diff_job_rerun_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log a comparison of titles, then find the differing keys from the log's text alone."""
+    pair, output = load_pair(spark, data_dir, "titles"), new_folder(spark, "rerun-titles")
+    spec = replace(TITLES, key_sequence=[2, 3, 1])
+    log = compare_with_progress(pair, spec, output, publications=1).select("progress_line")
+    return rerun_from_log(log, pair, spec, output)
+
+
+def diff_job_two_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The differing employees, found by three steps of which none reads both sides."""
+    pair, folder = load_pair(spark, data_dir, "employees"), new_folder(spark, "exchange-employees")
+    write_summary(pair.source, EMPLOYEES, folder)
+    write_reply(pair.target, EMPLOYEES, folder)
+    return resolve_reply(pair.source, EMPLOYEES, folder)
+
+
+def diff_job_timed_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employees chunk, with when each side's hashing of it began and how long it took."""
+    pair, output = load_pair(spark, data_dir, "employees"), new_folder(spark, "compare-employees")
+    timings = [
+        timing
+        for side in ("src", "tgt")
+        for timing in (
+            f"timestamp_millis(started_{side}) AS started_at_{side}",
+            f"zeroifnull(nanos_{side}) / 1e6 AS elapsed_ms_{side}",
+        )
+    ]
+    chunks = compare_tables(pair, EMPLOYEES, output, timed=True).chunks
+    ends = ["lower AS lower_key", "upper AS upper_key"]
+    return chunks.selectExpr("chunk_idx", *ends, *_CHECKSUMS, *timings)

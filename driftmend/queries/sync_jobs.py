@@ -3,15 +3,18 @@
 from dataclasses import replace
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftmend.frames import stack, stack_named, total, totals
+from driftmend.functions.hashes import row_hash
 from driftmend.jobs.catch_up import catch_up
 from driftmend.jobs.compare import compare_tables
+from driftmend.jobs.partitions import PartitionedCopy
 from driftmend.jobs.patch import sync_from_reports
 from driftmend.jobs.recovery import sync_in_phases, sync_with_undo
+from driftmend.jobs.release import sync_database
 from driftmend.jobs.repair import repair_copy
 from driftmend.jobs.scripts import write_scripts
 from driftmend.jobs.staging import (
@@ -31,12 +34,13 @@ from driftmend.queries.staff import (
     READ_AT,
     RECENT_OR_NO_MIDDLE_NAME,
     SOURCE_SCHEMA,
+    SPECS,
     TITLES,
     load,
     load_catalog,
     load_pair,
 )
-from driftmend.sources.reports import ROWLEVEL, read_report
+from driftmend.sources.reports import ROWLEVEL, read_by_chunk
 from driftmend.sources.workspace import new_folder
 from driftmend.spec import DELETE, INSERT, UPDATE, CompareSpec
 
@@ -49,6 +53,11 @@ def _synced(
     return sync_tables(pair, spec, output, action_column="action", **options).target
 
 
+def _load_stamps() -> dict[str, Column]:
+    now = datetime.now(UTC).replace(tzinfo=None)
+    return {"loaded_at": F.lit(now.isoformat()).cast("timestamp_ntz")}
+
+
 def sync_script_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every run's row-level report into SQL; one row per batch of 1000 keys."""
     definitions = table_definitions(*load_catalog(spark, data_dir), SOURCE_SCHEMA)
@@ -61,7 +70,7 @@ def sync_script_renamed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     pair = replace(load_pair(spark, data_dir, "employees"), target_name="staff")
     output = new_folder(spark, "script-employees")
     compare_tables(pair, EMPLOYEES, output)
-    lines = read_report(spark, f"{output}/{ROWLEVEL}", ROWLEVEL)
+    lines = read_by_chunk(spark, f"{output}/{ROWLEVEL}", ROWLEVEL)
     definition = definition_of(pair.source, pair.source_name, EMPLOYEES.keys)
     batches = write_scripts(lines, definition, output)
     return batches.select("table_name", "target_name", "op", "batch_no", "key_count", "key_rows")
@@ -102,9 +111,8 @@ def sync_job_key_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_job_four_column_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the damaged payroll copy, and account for the changes per department."""
-    now = F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
     pair, output = load_pair(spark, data_dir, "payroll"), new_folder(spark, "repair-payroll")
-    target, differences = repair_copy(pair, PAYROLL.keys, output, {"loaded_at": now})
+    target, differences = repair_copy(pair, PAYROLL.keys, output, _load_stamps())
     return (
         stack(differences, target.selectExpr("dept_no", "amount", "1 AS rows_after"))
         .groupBy("dept_no")
@@ -154,6 +162,31 @@ def sync_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sync_job_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair every table by its key in the catalog and publish them together; counts per table."""
+    pairs = [load_pair(spark, data_dir, name) for name in SPECS]
+    indexes, output = load(spark, data_dir, "catalog_indexes"), new_folder(spark, "sync-database")
+    return sync_database(pairs, indexes, SOURCE_SCHEMA, output, _load_stamps())
+
+
+def sync_job_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair in place a titles copy that is partitioned by title; what became of each partition."""
+    pair = load_pair(spark, data_dir, "titles")
+    copy = PartitionedCopy(pair.target, "title")
+    actions = copy.sync(pair.source, TITLES.keys)
+    hashes = row_hash(pair.source.schema, pair.source.columns).cast("decimal(28,0)").alias("hash")
+    return (
+        stack(actions, copy.read().select("title", hashes))
+        .groupBy("title")
+        .agg(
+            F.max("action").alias("action"),
+            *totals("rows_before"),
+            F.count("hash").alias("rows_after"),
+            total("hash").alias("hash_sum_after"),
+        )
+    )
+
+
 def apply_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the titles that the target lacks, and touch nothing else."""
     target = _synced(spark, data_dir, "titles", TITLES, ops=[INSERT])

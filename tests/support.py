@@ -11,7 +11,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from driftmend import TablePair
 
@@ -65,6 +65,12 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert (found - wanted, wanted - found) == ({}, {})
 
 
+def column_types(table: pa.Table) -> dict[str, str]:
+    """Each column's type as Spark names it."""
+    schema = from_arrow_schema(table.schema, prefer_timestamp_ntz=True)
+    return {field.name: field.dataType.simpleString() for field in schema}
+
+
 def _hashable(value):
     if isinstance(value, float):
         return "NaN" if math.isnan(value) else float(f"{value:.9g}")

@@ -83,6 +83,17 @@ def test_a_resumed_comparison_answers_for_all_its_instalments(spark, tmp_path, r
     assert run(f"check {items} {last_bounds}") == (0, "1 target rows match 1 source rows\n")
 
 
+def test_every_progress_line_can_be_pasted_back(spark, tmp_path, run):
+    names = ["", "Clerk, Night Desk", 'Keeper, "A\\B"', "z,"]
+    frame(spark, SCHEMA, [(-7, name, None) for name in names]).write.parquet(f"{tmp_path}/items")
+    items = f"--source {tmp_path} --target {tmp_path} --table items -k id,name -c 2"
+    status, said = run(f"watch {items} --publications 2 -o {tmp_path}/watched")
+    assert (status, len(said.splitlines())) == (0, 3)
+    for bounds in re.findall(r"(-l .*) \[Rowcnt", said):
+        assert run(f"check {items} {bounds}") == (0, "2 target rows match 2 source rows\n")
+    assert run(f"check {items} -S 1 -l 1,2")[0] == 2
+
+
 def test_files_are_synced_with_a_server_that_is_read_once(spark, tmp_path, run, monkeypatch):
     rows = [("a", n, None) for n in range(50)]
     frame(spark, "name string, n bigint, value string", rows).write.parquet(f"{tmp_path}/items")
@@ -90,7 +101,7 @@ def test_files_are_synced_with_a_server_that_is_read_once(spark, tmp_path, run,
     monkeypatch.setattr("driftmend.cli.Database", lambda spark, url, properties: server)
     run(f"sync --source {tmp_path} --target jdbc:t --table items -k name,n -l a,40 -o {tmp_path}")
     assert rows_of(spark.read.parquet(f"{tmp_path}/target")) == rows
-    assert server.fetched == len(rows[:-1]) + 1, "the rows and their count"
+    assert server.fetched == len(rows[:-1])
 
 
 def test_scripts_and_a_transfer_repair_a_server(spark, tmp_path, run, monkeypatch):
@@ -120,7 +131,7 @@ def test_scripts_and_a_transfer_repair_a_server(spark, tmp_path, run, monkeypatc
         ("-k id", "give either --table"),
         ("-k id --table a -s b", "give either --table"),
         ("--table a", "give --keys"),
-        ("--table a -k id,day -S 2 -l 1,2", "one value for each of (day)"),
+        ("--table a -k id,day -S 2,1 -l 1", "one value for each of (day, id)"),
     ],
 )
 def test_bad_options_are_refused_before_a_table_is_opened(spark, capsys, options, complaint):

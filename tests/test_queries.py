@@ -16,7 +16,7 @@ from driftmend.queries import (
 )
 from driftmend.queries.sql import expected_results
 from tests.awkward_tables import write_awkward_tables
-from tests.support import assert_same_rows, connect
+from tests.support import assert_same_rows, column_types, connect
 
 MODULES = [chunking, compare_jobs, differences, hashing, keys, reports, streams, sync_jobs]
 EXPECTED = expected_results()
@@ -77,4 +77,6 @@ def results(spark, folders, request):
 @pytest.mark.parametrize(("name", "tables"), CASES)
 def test_query_returns_what_its_sql_states(name, tables, results, folders):
     expected = connect(folders[tables]).sql(EXPECTED[name]).to_arrow_table()
-    assert_same_rows(results[name, tables].result(), expected)
+    found = results[name, tables].result()
+    assert_same_rows(found, expected)
+    assert column_types(found) == column_types(expected)

@@ -1,7 +1,9 @@
 """Staging, scripts and syncs: what they write, and that their checks bite."""
 
+import json
 import random
 import re
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from itertools import combinations
@@ -11,18 +13,39 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from driftmend import CompareSpec, TablePair, repair_copy, sync_tables, write_scripts
+from driftmend import (
+    CompareSpec,
+    TablePair,
+    published_tables,
+    repair_copy,
+    row_diff,
+    sync_database,
+    sync_from_reports,
+    sync_tables,
+    write_scripts,
+)
 from driftmend.errors import KeyViolation, OptionError, VerificationError
-from driftmend.jobs.recovery import sync_in_phases
-from driftmend.jobs.staging import load_dumps, transfer_staging
+from driftmend.jobs.partitions import PartitionedCopy
+from driftmend.jobs.recovery import JOURNAL, sync_in_phases
+from driftmend.jobs.staging import load_dumps, stage_from_reports, transfer_staging
 from driftmend.jobs.verify import verify_sync
+from driftmend.operators.checksums import table_checksums
 from driftmend.operators.profile import with_room_for_ties
 from driftmend.queries.sql import with_views
 from driftmend.queries.sync_jobs import sync_script_job
-from driftmend.sources.workspace import write_table
+from driftmend.sources.workspace import read_note, write_table
 from driftmend.spec import OPS
 from tests.awkward_tables import report_line, write_awkward_tables
-from tests.support import assert_same_rows, connect, frame, pair_of, rows_of, written_text
+from tests.support import (
+    assert_same_rows,
+    connect,
+    frame,
+    pair_of,
+    rows_of,
+    settings,
+    written_json,
+    written_text,
+)
 
 SCHEMA = "id int, value string"
 SOURCE = [(1, "same"), (2, "new"), (3, "right")]
@@ -89,6 +112,7 @@ WRONG_TARGETS = {
     "repeats twice": SOURCE + SOURCE[:1] * 2,
     "swaps values": [(1, "new"), (2, "same"), (3, "right")],
     "is empty": [],
+    "has a null key": [*SOURCE, (None, "junk")],
 }
 
 
@@ -121,14 +145,107 @@ def test_a_repaired_copy_keeps_its_layout_and_holds_each_row_once(spark, output)
 
 def test_an_interrupted_sync_goes_on_from_its_stored_state(spark, output):
     pair = pair_of(spark, SCHEMA, SOURCE, TARGET)
-    assert sync_in_phases(pair, ["id"], output, interrupt_after="insert") is None
-    assert {file.name for file in Path(output, "journal").glob("[a-z]*")} == {"stage", "delete"}
-    finished = {file for file in Path(output).rglob("part-*") if "phase=insert" not in str(file)}
+    after = {"delete": TARGET[:2], "insert": [(1, "same"), (2, "new"), (3, "wrong")]}
+    for phase, expected in after.items():
+        assert sync_in_phases(pair, ["id"], output, interrupt_after=phase) is None
+        assert rows_of(spark.read.parquet(f"{output}/target"), "id", "value") == expected
+    assert [*json.loads(read_note(spark, output, JOURNAL)).values()] == [["stage", "delete"]]
+    parts = Path(output).rglob("part-*")
+    finished = {file for file in parts if not re.search("phase=(insert|update)", str(file))}
 
     assert rows_of(sync_in_phases(pair, ["id"], output).target) == SOURCE
     assert finished <= set(Path(output).rglob("part-*"))
 
 
+def test_a_phased_sync_can_reuse_its_folder_and_keeps_the_targets_own_columns(spark, output):
+    sync_in_phases(pair_of(spark, SCHEMA, SOURCE, TARGET), ["id"], output)
+    not_null = spark.range(3, 5).selectExpr("'mine' AS note", "id", "'wrong' AS value")
+    synced = sync_in_phases(TablePair(frame(spark, SCHEMA, SOURCE[1:]), not_null), ["id"], output)
+    assert rows_of(synced.target) == [(None, 2, "new"), ("mine", 3, "right")]
+
+
+def test_texts_crafted_to_collide_under_a_fast_hash_are_told_apart(spark, output):
+    # Made up so that xxhash64 gives both rows the same value under several seeds.
+    gap = "-" * 24
+    source, target = [(16, f"Qh6QDdcY{gap}KQ00WxnS{gap}")], [(16, f"U@[1e2v^{gap}P7DOLePo{gap}")]
+    pair = pair_of(spark, "id bigint, notes string", source, target)
+    assert rows_of(row_diff(pair, SPEC), "op") == [("update",)]
+    with pytest.raises(VerificationError):
+        verify_sync(pair, SPEC)
+    assert rows_of(sync_tables(pair, SPEC, output).target) == source
+
+
+def test_a_row_with_a_null_key_makes_a_copy_unsound(spark):
+    pair = pair_of(spark, SCHEMA, [(1, "a")], [(1, "a"), (None, "junk")])
+    assert rows_of(table_checksums(pair, SPEC)) == [(1, 2, 1, False)]
+    assert rows_of(table_checksums(pair, CompareSpec(["id"], lower=[0]))) == [(1, 1, 0, True)]
+
+
+def test_an_insert_that_would_hit_a_hidden_row_is_quarantined(spark, output):
+    pair = pair_of(spark, SCHEMA, [(1, "shown"), (2, "shown")], [(1, "hidden")])
+    synced = sync_tables(pair, CompareSpec(["id"], where="value = 'shown'"), output)
+    assert rows_of(synced.target) == [(1, "hidden"), (2, "shown")]
+    assert rows_of(spark.read.parquet(f"{output}/quarantine")) == [(1, "shown")]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        lambda lines, pair, output: stage_from_reports(lines, pair.source, "items", ["id"], output),
+        lambda lines, pair, output: sync_from_reports(lines, pair, ["id"], output),
+    ],
+    ids=["staging", "sync"],
+)
+def test_jobs_that_read_reports_quarantine_broken_lines(spark, output, job):
+    # The second line is made up to be cut short.
+    texts = [report_line("items", 1, [1], 3, insert=[[2]]), "{"]
+    rows = [(1, "rowlevel", number, text) for number, text in enumerate(texts, start=1)]
+    lines = frame(spark, "run_id int, report string, line_no int, line string", rows)
+    job(lines, pair_of(spark, SCHEMA, SOURCE, TARGET), output)
+    assert rows_of(spark.read.parquet(f"{output}/quarantine")) == rows[1:]
+    assert rows_of(spark.read.parquet(f"{output}/items_diff_insert")) == [(2, "new")]
+
+
+def test_tables_are_published_together_or_not_at_all(spark, output):
+    def named(name: str, source: list) -> TablePair:
+        return replace(pair_of(spark, SCHEMA, source, TARGET), source_name=name)
+
+    def published() -> dict:
+        return {name: rows_of(table) for name, table in published_tables(spark, output).items()}
+
+    indexes = frame(
+        spark,
+        "table_schema string, table_name string, index_name string, seq_in_index int, "
+        "column_name string",
+        [("s", name, "PRIMARY", 1, "id") for name in ("one", "two")],
+    )
+    pairs = [named(name, SOURCE) for name in ("one", "two", "keyless")]
+    accounts = rows_of(sync_database(pairs, indexes, "s", output))
+    assert accounts == [(name, 3, 0, 0, 1, 1, 1, 3) for name in ("one", "two")]
+    assert [line["table_name"] for line in written_json(f"{output}/skipped")] == ["keyless"]
+
+    with pytest.raises(KeyViolation):
+        sync_database([named("one", SOURCE[:1]), named("two", SOURCE * 2)], indexes, "s", output)
+    assert published() == {"one": SOURCE, "two": SOURCE}
+
+
+def test_only_differing_partitions_are_touched(spark):
+    source = [(1, ""), (2, "a"), (3, "A"), (4, "new/ ")]
+    copy = PartitionedCopy(frame(spark, SCHEMA, [*source[:2], (9, "A"), (5, "gone")]), "value")
+
+    def files() -> set:
+        return {(file, file.stat().st_mtime_ns) for file in Path(copy.folder).rglob("part-*")}
+
+    before, plan = files(), copy.sync(frame(spark, SCHEMA, source), ["id", "value"])
+    actions = {"": "kept", "a": "kept", "A": "rewritten", "new/ ": "added", "gone": "dropped"}
+    assert dict(rows_of(plan, "value", "action")) == actions
+    assert rows_of(spark.read.parquet(copy.folder), "id", "value") == source
+    assert len(before & (after := files())) == 2
+
+    again = copy.sync(frame(spark, SCHEMA, source), ["id", "value"])
+    assert (set(rows_of(again, "action")), files()) == ({("kept",)}, after)
+
+
 def test_every_value_survives_the_transfer_through_csv(spark, output):
     texts = [None, "", "NULL", " ", '"', '""', ",", "\\", '\\"', "#"]
     texts += ["\n", "\r", "a\r\nb", "\0", "﻿é"]
@@ -249,9 +366,9 @@ def test_everyday_column_names_do_not_clash_with_working_columns(spark, output):
     ids=["sync", "repair", "phases"],
 )
 def test_a_crowded_sieve_loses_no_row(spark, output, monkeypatch, sync):
-    monkeypatch.setattr("driftmend.jobs.sync.MIN_SIEVED_KEYS", 0)
     monkeypatch.setattr("driftmend.joins.bloom.MAX_BROADCAST_BLOCKS", 1)
     source = [(n, "right") for n in range(300)]
     target = [(n, "right" if n % 9 else None) for n in range(10, 310)]
-    synced = sync(pair_of(spark, SCHEMA, source, target), output)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        synced = sync(pair_of(spark, SCHEMA, source, target), output)
     assert rows_of(synced.target, "id", "value") == source
