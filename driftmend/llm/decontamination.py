@@ -148,7 +148,8 @@ def _prefixes(
     )
     shingles = scratch.store(shingles)
     counts = scratch.store(count_shingles(texts, build_filter(shingles)))
-    by_rarity = Window.partitionBy("words").orderBy(F.zeroifnull("occurrences"), "shingle", "offset")
+    rarity = F.zeroifnull("occurrences")
+    by_rarity = Window.partitionBy("words").orderBy(rarity, "shingle", "offset")
     return (
         shingles.join(counts, "shingle", "left")
         .withColumn("rank", F.row_number().over(by_rarity))

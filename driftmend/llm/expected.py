@@ -33,7 +33,8 @@ FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n
 CONTAMINATION_SQL = f"""
 WITH
 texts AS (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents),
-items AS (SELECT item_id, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 13) AS n FROM benchmark),
+items AS (
+    SELECT item_id, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 13) AS n FROM benchmark),
 windows AS (
     SELECT item_id, n, unnest(list_transform(
         range(len(words) - n + 1), lambda i: array_to_string(words[i + 1:i + n], ' ')

@@ -1,7 +1,7 @@
 """Deleting runs of lines that the corpus has had before, found by winnowing.
 
-A *window* is the shortest run that begins, or ends, at a line and is long enough to be deleted. Each
-window picks its least line hash as a fingerprint (Schleimer, Wilkerson and Aiken, 2003). Equal
+A *window* is the shortest run that begins, or ends, at a line and is long enough to be deleted.
+Each window picks its least line hash as a fingerprint (Schleimer, Wilkerson and Aiken, 2003). Equal
 windows pick the same line, so all copies of a repeated run have fingerprints at the same places.
 
 Each position of a fingerprint is joined to the earliest one, and the match is extended both ways. A

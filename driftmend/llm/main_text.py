@@ -71,7 +71,7 @@ def extract_main_text(
     and pages of any length are read whole. Pages with the same text count once towards a template,
     and every input row gives one output row.
     """
-    templates = deduce_templates(pages, url=url, html=html, min_pages=min_pages, min_share=min_share)
+    templates = deduce_templates(pages, url, html, min_pages, min_share)
     rows = pages.select(_host(url), as_text(html).alias("html"), F.struct("*").alias("page"))
     kept = [F.col("page")[name].alias(name) for name in pages.drop("text").columns]
     text = F.arrow_udf(_extract_all, "string")("html", "template").alias("text")
@@ -79,7 +79,7 @@ def extract_main_text(
 
 
 def deduce_templates(
-    pages: DataFrame, *, url: str, html: str, min_pages: int, min_share: float
+    pages: DataFrame, url: str, html: str, min_pages: int, min_share: float
 ) -> DataFrame:
     """A stored table (host, template) of the hosts that have valid classes."""
     tokenize = text_function(_tokenize_all, from_arrow_type(_TOKENIZED))
@@ -226,7 +226,7 @@ def _extract(parts: list[Element | Block], template: Template) -> str:
 
 
 def _article_of(elements: list[Element], blocks: list[Block], template: Template) -> Element | None:
-    """The richest slot that the page fills, or the ``article`` around it, which has the headline."""
+    """The richest slot that the page fills, or the ``article`` around it with the headline."""
     prose = _prose_by_container(blocks)
     filled = {element.token: element for element in elements if prose[element]}
     slot = next((filled[token] for token in template.slots if token in filled), None)

@@ -68,8 +68,8 @@ def find_personal_data(
     """One row (doc_id, spans) per input row.
 
     A span is (kind, start, end, by_rule, confidence), in code points from 0 with the end exclusive.
-    Spans are ordered by start and then as in ``RULES``. A discovered identifier is reported wherever
-    it stands. ``seeds`` may add known identifiers (kind, value), also of new kinds.
+    Spans are ordered by start and then as in ``RULES``. A discovered identifier is reported
+    wherever it stands. ``seeds`` may add known identifiers (kind, value), also of new kinds.
 
     Null and empty texts have no spans, and texts of any length are read whole. Ids may be null or
     repeated; repeating a text gives its patterns no more support. Between kinds of equal confidence

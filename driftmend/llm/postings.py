@@ -103,7 +103,8 @@ class Shard:
         asked, bounds = ranges(starts, sizes), bounds_of(sizes)
         self._docs = column("posting_docs")[asked].astype(np.intp)
         lengths = column("lengths")[self._docs] / mean_length
-        self._impacts = bm25.impacts(np.repeat(idf, sizes), column("posting_counts")[asked], lengths)
+        counts = column("posting_counts")[asked]
+        self._impacts = bm25.impacts(np.repeat(idf, sizes), counts, lengths)
 
         is_long = sizes > LONG_LIST_SHARE * len(self._doc_ids)
         self._starts, self._short_sizes = bounds[:-1], np.where(is_long, 0, sizes)

@@ -66,8 +66,8 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's article as plain text."""
-    n_chars = F.length("text").cast("bigint").alias("n_chars")
-    return extract_main_text(load(spark, data_dir, "pages")).select("page_id", "url", "text", n_chars)
+    pages = extract_main_text(load(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,7 +108,7 @@ def search(
 
 def _weighted_terms(queries: DataFrame, index: SearchIndex) -> DataFrame:
     """(query_id, terms), with each term that the corpus has as (term, idf)."""
-    words = text_function(lambda texts: split_words(texts, ALPHANUMERIC).as_lists(), "array<string>")
+    words = text_function(lambda some: split_words(some, ALPHANUMERIC).as_lists(), "array<string>")
     idf = F.log1p((index.document_count - F.col("frequency") + 0.5) / (F.col("frequency") + 0.5))
     return (
         queries.where("query_id IS NOT NULL")

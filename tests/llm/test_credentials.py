@@ -35,7 +35,8 @@ def test_spans_that_stand_alone_are_those_of_the_plain_rules(spark, tmp_path):
     for text, (_, *counts, digest, spans) in zip(texts, found, strict=True):
         expected = spans_by_rule(text or "")
         listed = [":".join(map(str, span)) for span in expected]
-        assert counts == [sum(s[0] == kind for s in expected) for kind in ("assign", "access", "hex")]
+        kinds = [span[0] for span in expected]
+        assert counts == list(map(kinds.count, ["assign", "access", "hex"]))
         assert digest == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(spans.split(","))
 
@@ -46,7 +47,7 @@ CASES = {
     "a key-like string alone": (SECRET_KEY, []),
     "a password with its user": ("DB_USER=bob é\nDB_PASS=hunter2", ["USER=bob", "PASS=hunter2"]),
     "a key with its access id": (f"{ACCESS_ID} and {SECRET_KEY}", [ACCESS_ID, SECRET_KEY]),
-    "a password inside a URL": ("see db://bob:pw@example.com", ["db://bob:pw@example.com", "bob:pw"]),
+    "a password in a URL": ("see db://bob:pw@example.com", ["db://bob:pw@example.com", "bob:pw"]),
     "a sure secret is listed once": ("login: bob token=abcdefgh", ["login: bob", "token=abcdefgh"]),
     "parts just within reach": (f"user=bob{' ' * 200}pwd=hunter2", ["user=bob", "pwd=hunter2"]),
     "parts just out of reach": (f"user=bob{' ' * 201}pwd=hunter2", []),

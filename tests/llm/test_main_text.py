@@ -61,7 +61,7 @@ SINGLE_PAGES = {
     "<title>t</title><script>x='</p><p>no'</script><style>p{}</style>a<!-- <p>no -->b": "ab",
     "<ul><li>one<li>two<ul><li>three</ul></ul></div>four": "one\ntwo\nthree\nfour",
     "<header>no</header><div><a href=/>Home</a></div><p>yes <a>link</a>": "yes link",
-    "<p>no</p><article><header><h1>Head</h1></header><div>The body</div></article>": "Head\nThe body",
+    "<p>no</p><article><header><h1>Head</h1></header><div>Body</div></article>": "Head\nBody",
     "<main>a<form>no</form><aside>no</aside><div id=comments>no</div><p hidden>no</main>": "a",
     "<div class='has-sidebar'>yes<div class='cookie-notice'>no</div></div>": "yes",
     "<p>an <svg/>icon<button>no</button>.</p><script>never closed": "an icon.",

@@ -51,8 +51,8 @@ def test_no_link_is_lost_when_a_large_group_is_split_into_blocks(spark):
     pairs = combinations(enumerate(sets), 2)
     links = [(i, j) for (i, a), (j, b) in pairs if 5 * len(a & b) >= 4 * len(a | b)]
     docs = documents(spark, enumerate(map(" ".join, texts)))
-    found = find_near_duplicates(docs, block_weight=20_000)
-    assert dict(rows_of(found, "doc_id", "component_id")) == least_reachable(range(len(sets)), links)
+    found = rows_of(find_near_duplicates(docs, block_weight=20_000), "doc_id", "component_id")
+    assert dict(found) == least_reachable(range(len(sets)), links)
 
 
 ODD_ROWS = [
@@ -87,11 +87,13 @@ def test_long_chains_and_a_hub_are_united_across_partitions(spark):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         with Scratch(spark, "components") as scratch:
             found = rows_of(connected_components(frame(spark, LINKS, links), scratch))
-    assert found == sorted(link for link in least_reachable(nodes, links).items() if len({*link}) > 1)
+    roots = least_reachable(nodes, links)
+    assert found == sorted((node, root) for node, root in roots.items() if node != root)
 
 
 def test_stopping_early_gives_the_signature_of_the_full_shuffles():
-    sets, length = ShingleSets.of(pa.array(["a", "", "b c d", " ".join(map(str, range(99)))]), 1), 16
+    texts, length = pa.array(["a", "", "b c d", " ".join(map(str, range(99)))]), 16
+    sets = ShingleSets.of(texts, 1)
     expected = np.full((4, length), np.iinfo(np.uint64).max)
     for signature, hashes in zip(expected, np.split(sets.hashes, sets.bounds[1:-1])):
         for element in hashes:

@@ -40,7 +40,8 @@ def test_spans_by_rule_are_those_of_the_plain_patterns(spark, tmp_path):
     pieces = ["4111", "1111 ", "0", "12", "255.", "256", "007.", ".", ".", "-", " ", "+1", "(", ")"]
     pieces += ["@", "a", "b.c", "_", "x@y.z", "é", "\U0001f600", "\n", "٣", "4111111111111111"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(30))) for _ in range(4000)]
-    texts += [None, "", "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "a" * 3000 + " word" * 50_000 + " 1.1.1.1"]
+    texts += [None, "", "a@b.c_d@e.f", "1.2.3.4.5.6.7.8"]
+    texts.append("a" * 3000 + " word" * 50_000 + " 1.1.1.1")
     documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
 
     found = rows_of(queries.personal_data(spark, str(tmp_path)))
@@ -64,7 +65,7 @@ CASES = {
     "a number where phones stand": ("Or call me on (202) 555-0199.", [("phone", "(202) 555-0199")]),
     "that number elsewhere": ("é 202-555-0199", [("phone", "202-555-0199")]),
     "a pattern learnt in the second round": ("pager 555-0177", [("phone", "555-0177")]),
-    "a disguised address": ("Write to jo [at] example [dot] org", [("email", "jo [at] example [dot] org")]),
+    "a disguised address": ("Write to jo [at] b [dot] test", [("email", "jo [at] b [dot] test")]),
     "a kind that only seeds know": ("Badge EMP-7777", [("staff", "EMP-7777")]),
     "another shape in a trusted place": ("write to 1234567", []),
     "a phrase that stands before anything": ("the 10.20.2024", []),

@@ -30,7 +30,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     }
     texts = clean | {51: f"{own}\n{clean[1]}"}
     texts |= {doc_id: text for cases in planted.values() for doc_id, text in cases.items()}
-    rows = [(n, text, "xx" if n else None, "ab"[n % 2] if n else None, None) for n, text in texts.items()]
+    labels = {n: ("xx", "ab"[n % 2]) if n else (None, None) for n in texts}
+    rows = [(n, text, *labels[n], None) for n, text in texts.items()]
     pq.write_table(arrow_table(ITEMS, [(1, item)]), tmp_path / "benchmark.parquet")
 
     docs = documents(spark, [*rows, rows[2]], DOCUMENTS)
