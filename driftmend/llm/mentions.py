@@ -36,18 +36,22 @@ RULES: dict[str, tuple[regex.Pattern, Callable[[str], bool]]] = {
     "phone": (regex.compile(r"\+[0-9][\x20().0-9-]+[0-9]"), _is_phone),
 }
 
-# What an identifier of any kind may look like. The group that matches names its shape.
+# What an identifier of any kind may look like. The group that matches names its shape. Stretches of
+# prose are matched too, only to get past them in one step.
 _CANDIDATE = regex.compile(
     r"""(?<![\w.%+-])(?:
-        (?P<address>[\w.%+-]++ (?:@|\x20?[\[(]at[\])]\x20?)
+        (?P<prose>[A-Za-z][A-Za-z,\x20\n\x80-\U0010FFFF]{0,200}[\x20\n](?![\[(]))
+      | (?P<address>[\w.%+-]++ (?:@|\x20?[\[(]at[\])]\x20?)
             [\w-]++ (?:(?:\.|\x20?[\[(]dot[\])]\x20?)[\w-]++)*+)
       | (?P<number>[+(]?[0-9]++ (?:[\x20()./-]{1,2}[0-9]++)*+ (?![\w:]\w|\w))
       | (?P<code>\w++ (?:[-:./]{1,2}\w++)*+)
     )""",
     regex.ASCII | regex.VERBOSE,
 )
-_TELLTALE = regex.compile(r"[0-9@]|[\[(]at[\])]")
-_ANY_HINT = regex.compile(r"[0-9@\[(]")
+
+# Every mention holds one of these, which ordinary words and most whole texts do not.
+TELLTALE = regex.compile(r"[0-9@]|[\[(]at[\])]")
+
 _WORD = regex.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _SEPARATORS = regex.compile(r"[\x20()+-]")
 
@@ -83,8 +87,6 @@ def normal_form(identifier: str) -> str:
 
 def find_mentions(text: str) -> list[Mention]:
     """All matches of the rules that pass their check, and the candidates that overlap none."""
-    if not _ANY_HINT.search(text):
-        return []
     recognized = sorted(
         (*match.span(), kind)
         for kind, (pattern, passes) in RULES.items()
@@ -103,7 +105,7 @@ def _candidates(text: str, recognized: list[Mention]) -> Iterator[Mention]:
     reached = [0, *accumulate((mention.end for mention in recognized), max)]
     for match in _CANDIDATE.finditer(text):
         start, end = match.span()
-        if end - start >= MIN_CANDIDATE_LENGTH and _TELLTALE.search(match[0]):
+        if end - start >= MIN_CANDIDATE_LENGTH and TELLTALE.search(match[0]):
             if reached[bisect_left(starts, end)] <= start:
                 yield _mention(text, start, end, None, match.lastgroup)
 

@@ -166,7 +166,7 @@ def _child_of(parent: Element, tag: str, attributes: str) -> Element:
         parent.is_furniture
         or is_hidden
         or tag in FURNITURE_TAGS
-        or (tag == "header" and not parent.in_article)
+        or (not parent.in_article and any("header" in name for name in ([tag], *names)))
         or any(QUALIFIERS.isdisjoint(name) and FURNITURE_NAMES & set(name) for name in names)
     )
     in_article = parent.in_article or tag == "article"

@@ -2,7 +2,7 @@
 
 Emails, IP addresses, card and phone numbers that pass their checks are the seeds. The words around
 them, such as "call me on", become patterns. Patterns and identifiers form a bipartite graph, which
-Spark scores in rounds: a pattern is as good as the identifiers that it stands next to, and an
+Spark scores by turns: a pattern is as good as the identifiers that it stands next to, and an
 identifier as good as its best pattern. So a local phone number or a disguised address is found
 because it stands where recognized ones do, and can in turn vouch for further patterns.
 
@@ -14,11 +14,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from driftmend.llm.batches import as_text, text_function
-from driftmend.llm.mentions import CONTEXT_WORDS, RULES, find_mentions, normal_form
+from driftmend.llm.mentions import CONTEXT_WORDS, RULES, TELLTALE, find_mentions, normal_form
 from driftmend.llm.shingle_filter import build_filter, count_shingles
 from driftmend.llm.words import ALPHANUMERIC, shingle_lists, split_words
 from driftmend.sources.scratch import Scratch, store
@@ -33,10 +35,6 @@ _MENTION = pa.struct(
         "patterns": pa.list_(_PATTERN),
     }
 )
-_MENTIONS = """array<struct<
-    start: bigint, end: bigint, kind: string, value: string,
-    patterns: array<struct<shape: string, side: string, phrase: string>>
->>"""
 
 
 @dataclass(frozen=True)
@@ -48,13 +46,13 @@ class Bootstrapping:
         min_confidence: The least mean confidence of all its identifiers, with unknown ones at 0
             and one more unknown added, which holds back patterns with little evidence.
         min_selectivity: The least share of the phrase's occurrences that stand next to identifiers.
-        max_rounds: How many steps away from the seeds a discovery may lie.
+        max_iterations: How many steps away from the seeds a discovery may lie.
     """
 
     min_support: int = 3
     min_confidence: float = 0.6
     min_selectivity: float = 0.25
-    max_rounds: int = 5
+    max_iterations: int = 5
 
 
 def find_personal_data(
@@ -76,7 +74,7 @@ def find_personal_data(
     the last name wins. Seeds with a null, and other columns, are ignored.
     """
     texts = docs.select(F.col(doc_id).alias("doc_id"), as_text(text).alias("text"))
-    found = text_function(_scan, _MENTIONS)("text").alias("mentions")
+    found = text_function(_scan, from_arrow_type(pa.list_(_MENTION)))("text").alias("mentions")
     row = F.monotonically_increasing_id().alias("row")
     with Scratch(docs.sparkSession, "personal-data") as scratch:
         scanned = scratch.store(texts.select(row, "doc_id", found))
@@ -94,7 +92,8 @@ def find_personal_data(
 
 
 def _scan(texts: pa.Array) -> pa.Array:
-    return pa.array(map(find_mentions, texts.to_pylist()), pa.list_(_MENTION))
+    suspects = pc.if_else(pc.match_substring_regex(texts, TELLTALE.pattern), texts, "").to_pylist()
+    return pa.array([find_mentions(text) if text else [] for text in suspects], pa.list_(_MENTION))
 
 
 def _normal_forms(values: pa.Array) -> pa.Array:
@@ -136,7 +135,7 @@ def _bootstrap(
 
     known = surest(seeds)
     count = known.count()
-    for _ in range(settings.max_rounds):
+    for _ in range(settings.max_iterations):
         trusted = (
             graph.join(known, "value")
             .groupBy("pattern", "degree", "kind")

@@ -64,7 +64,7 @@ BACKGROUND = [
 CASES = {
     "a number where phones stand": ("Or call me on (202) 555-0199.", [("phone", "(202) 555-0199")]),
     "that number elsewhere": ("é 202-555-0199", [("phone", "202-555-0199")]),
-    "a pattern learnt in the second round": ("pager 555-0177", [("phone", "555-0177")]),
+    "a pattern learnt from discoveries": ("pager 555-0177", [("phone", "555-0177")]),
     "a disguised address": ("Write to jo [at] b [dot] test", [("email", "jo [at] b [dot] test")]),
     "a kind that only seeds know": ("Badge EMP-7777", [("staff", "EMP-7777")]),
     "another shape in a trusted place": ("write to 1234567", []),
