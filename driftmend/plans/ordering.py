@@ -73,7 +73,9 @@ class KeyRanges:
             rate = f"(monotonically_increasing_id() % {1 << 33}) div {ROWS_PER_SAMPLING_RATE} + 1"
             one_in = F.expr(f"least({rate}, {TARGET_ROWS_PER_RANGE // samples_per_range + 1})")
         else:
-            draw, size = F.xxhash64(*columns), keys.count() if size is None else size
+            size = keys.count() if size is None else size
+            # Seeding by the size lets a sample of a sample draw anew.
+            draw = F.xxhash64(F.lit(size), *columns)
             wanted = (count or _range_count(size, cores)) * samples_per_range
             one_in = F.lit(max(1, math.ceil(size / wanted)))
         drawn = keys.select(F.struct(*columns), one_in, draw).toDF("key", "weight", "draw")
