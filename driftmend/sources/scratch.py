@@ -36,13 +36,9 @@ class Scratch(AbstractContextManager):
         self._folder = new_folder(spark, label)
         self._numbers = count()
 
-    def new_path(self) -> str:
-        """An unused path inside the folder."""
-        return f"{self._folder}/{next(self._numbers)}"
-
     def store(self, rows: DataFrame) -> DataFrame:
         """Write rows to a new table inside the folder, and read it back."""
-        return _write_and_read(rows, self.new_path())
+        return _write_and_read(rows, f"{self._folder}/{next(self._numbers)}")
 
     def __exit__(self, *_) -> None:
         file_system, path = hadoop_path(self._spark, self._folder)

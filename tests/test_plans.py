@@ -37,11 +37,11 @@ def test_a_hot_leading_value_is_spread_over_ranges(spark):
 
 def test_ranges_keep_their_size_when_the_sample_outgrows_one_task(spark, monkeypatch):
     monkeypatch.setattr(ordering, "TARGET_ROWS_PER_RANGE", 1000)
-    monkeypatch.setattr(ordering, "SAMPLES_PER_TASK", 2000)
-    table = spark.range(200_000)
+    monkeypatch.setattr(ordering, "SAMPLES_PER_TASK", 1000)
+    table = spark.range(40_000)
     ranges = KeyRanges.sample(table, ["id"])
     sizes = [size for _, size in ranges.assign(table).groupBy(RANGE).count().collect()]
-    assert 190 < len(sizes) < 210
+    assert 38 <= len(sizes) <= 42
     assert max(sizes) < 1300
 
 
