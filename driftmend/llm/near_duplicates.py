@@ -12,6 +12,7 @@
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from driftmend.errors import OptionError
 from driftmend.joins.bloom import Sieve
-from driftmend.llm.batches import as_text, lists, structs, text_function
+from driftmend.llm.batches import as_text, lists, owners, slices, structs, text_function
 from driftmend.llm.components import LINKS, connected_components, union_find
 from driftmend.llm.superminhash import ShingleSets
 from driftmend.sources.scratch import Scratch, store
@@ -34,6 +35,9 @@ DOCUMENT_WEIGHT = 1 << 10
 _SKETCH = "n_shingles bigint, digest binary, buckets array<bigint>"
 _SKETCH_SLICE_BYTES = 1 << 18
 
+# A shingle, one document that has it, and how many do.
+_HOLDERS = ["shingle", "doc_id", "n_shingles", "holders"]
+
 
 @dataclass(frozen=True)
 class Resemblance:
@@ -176,12 +180,21 @@ class _Search:
 
     def _loners(self, texts: DataFrame) -> DataFrame:
         """The documents that share too few shingles with all the others to link with any one."""
-        sets = texts.select("doc_id", _shingle_set(self.resemblance).alias("set"))
+        shingle_words = self.resemblance.shingle_words
+
+        def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for some in (batch[part] for batch in batches for part in slices(batch["text"])):
+                sets = ShingleSets.of(some["text"], shingle_words)
+                hashes, firsts, _, counts = np.unique_all(sets.hashes)
+                holder = owners(sets.bounds)[firsts]
+                columns = [hashes.view(np.int64), some["doc_id"].take(holder), sets.sizes[holder]]
+                yield pa.record_batch([*columns, counts], _HOLDERS)
+
         holders = (
-            sets.select("doc_id", F.size("set").alias("size"), F.explode_outer("set").alias("hash"))
-            .groupBy("hash")
-            .agg(F.min("doc_id"), F.min("size").cast("bigint"), F.count("*"))
-            .toDF("hash", "doc_id", "n_shingles", "holders")
+            texts.mapInArrow(count_holders, ", ".join(f"{name} bigint" for name in _HOLDERS))
+            .groupBy("shingle")
+            .agg(F.min("doc_id"), F.min("n_shingles"), F.sum("holders"))
+            .toDF(*_HOLDERS)
         )
         own = holders.where("holders = 1").groupBy("doc_id", "n_shingles").count()
         size = F.col("n_shingles")
@@ -223,11 +236,3 @@ def _sketch(resemblance: Resemblance) -> Column:
         return structs(n_shingles=sets.sizes, digest=sets.digests(), buckets=per_text)
 
     return text_function(sketch, _SKETCH, _SKETCH_SLICE_BYTES)("text")
-
-
-def _shingle_set(resemblance: Resemblance) -> Column:
-    def shingle_set(texts: pa.Array) -> pa.Array:
-        sets = ShingleSets.of(texts, resemblance.shingle_words)
-        return lists(sets.hashes.view(np.int64), sets.bounds)
-
-    return text_function(shingle_set, "array<bigint>")("text")
