@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftmend.errors import OptionError
+from driftmend.frames import stack
 from driftmend.joins.bloom import Sieve
 from driftmend.llm.batches import as_text, lists, owners, slices, structs, text_function
 from driftmend.llm.components import LINKS, connected_components, union_find
@@ -115,7 +116,8 @@ class _Search:
         sketches = self.scratch.store(sketched.select("doc_id", "sketch.*"))
         linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
         copies = self._copies(linkable)
-        members = self._circles(linkable.join(copies, ["doc_id", "digest"], "left_anti"))
+        near, far = Sieve(copies, ["doc_id"]).split(linkable)
+        members = self._circles(stack(far, near.join(copies, ["doc_id", "digest"], "left_anti")))
 
         links = self._links_within_blocks(members)
         split = members.where("blocks > 1")
