@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from driftmend.errors import OptionError
 from driftmend.llm.batches import (
@@ -32,7 +33,7 @@ from driftmend.llm.batches import (
     text_function,
 )
 from driftmend.llm.spans import merge_spans
-from driftmend.llm.words import NON_SPACE, count_words, hash_strings
+from driftmend.llm.words import NON_SPACE, count_words
 from driftmend.sources.scratch import Scratch, store
 
 _WHITE_SPACE = " \t\n\v\f\r"
@@ -156,7 +157,8 @@ def _windows(lines: _Lines, min_lines: int, min_words: int) -> tuple[np.ndarray,
 
 def _winnow(texts: pa.Array, min_lines: int, min_words: int) -> pa.Array:
     lines = _Lines.of(texts)
-    hashes = hash_strings(lines.trimmed).view(np.int64)
+    contents = lines.trimmed.cast(pa.large_binary()).to_pylist()
+    hashes = np.fromiter(map(xxh3_64_intdigest, contents), np.uint64).view(np.int64)
     firsts, lasts = _windows(lines, min_lines, min_words)
     picks = firsts
     for step in range(1, (lasts - firsts).max(initial=0) + 1):

@@ -7,7 +7,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh3_64_intdigest
 
 from driftmend.llm.batches import bounds_of, lists, ranges, strings, utf8_bytes
 
@@ -75,11 +74,19 @@ def split_words(texts: pa.Array, word_bytes: bytes) -> Words:
 
 
 def hash_strings(values: pa.Array) -> np.ndarray:
-    """A hash of each string. Each distinct one is hashed once."""
-    encoded = values.dictionary_encode()
-    distinct = encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return hashes[encoded.indices.to_numpy()]
+    """A hash of each string. They must not be empty.
+
+    Each eight bytes are mixed with their distance from the string's end, and the results added up.
+    """
+    data, bounds = utf8_bytes(values)
+    padded = np.append(data, np.zeros(8, np.uint8))
+    from_each_byte = np.ndarray(len(data), "<u8", padded, strides=(1,))
+    counts = (np.diff(bounds) + 7) >> 3
+    firsts = bounds_of(counts)
+    starts = np.repeat(bounds[:-1] - 8 * firsts[:-1], counts) + np.arange(0, 8 * firsts[-1], 8)
+    remaining = (np.repeat(bounds[1:], counts) - starts).view(np.uint64)
+    own_bytes = from_each_byte[starts] << (64 - 8 * np.minimum(remaining, 8))
+    return np.add.reduceat(scramble(scramble(own_bytes) + remaining), firsts[:-1])
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
