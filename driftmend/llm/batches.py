@@ -10,13 +10,18 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+type Batches = Iterator[pa.RecordBatch]
+
 # A task works on about this much text at a time, or on one text if that is longer.
 SLICE_BYTES = 1 << 20
 
+# Spark's default batches are four times as large, and a task holds several copies of one.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 15 << 20
+
 # Even an empty text takes some memory.
 _BYTES_PER_ROW = 128
 
@@ -34,9 +39,22 @@ def text_function(
     def over_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part]) for part in slices(texts, slice_bytes)])
 
+    _bound_batches(SparkSession.active())
     return F.arrow_udf(over_slices, returns)
 
 
+def map_texts(rows: DataFrame, task: Callable[[Batches], Batches], returns: str) -> DataFrame:
+    """``mapInArrow`` over rows that hold texts."""
+    _bound_batches(rows.sparkSession)
+    return rows.mapInArrow(task, returns)
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Choose the size of the session's Arrow batches, unless its owner has."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into even runs of whole texts that exceed ``slice_bytes`` by one text at most."""
     bounds = bounds_of(pc.binary_length(texts).to_numpy() + _BYTES_PER_ROW)

@@ -15,7 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftmend.errors import OptionError
-from driftmend.llm.batches import as_text, bounds_of, slices, structs, text_function, utf8_bytes
+from driftmend.llm.batches import (
+    as_text,
+    bounds_of,
+    map_texts,
+    slices,
+    structs,
+    text_function,
+    utf8_bytes,
+)
 from driftmend.llm.words import GOLDEN_RATIO, LETTERS, split_words
 
 UNDETERMINED = "und"
@@ -116,7 +124,7 @@ def _count_ngrams(examples: DataFrame, languages: list[str], hasher: NgramHasher
         cells = np.flatnonzero(totals)
         yield pa.record_batch({"cell": cells, "n": totals[cells]})
 
-    partial = examples.mapInArrow(count, "cell bigint, n bigint")
+    partial = map_texts(examples, count, "cell bigint, n bigint")
     filled = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(shape)
     counts.flat[filled["cell"].to_numpy()] = filled["n"].to_numpy()

@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 
 from driftmend.errors import OptionError
 from driftmend.frames import literal_rows, stack, total
-from driftmend.llm.batches import as_text, slices, text_function
+from driftmend.llm.batches import as_text, map_texts, slices, text_function
 from driftmend.llm.postings import IMPACTS_PER_POINT, SHARD, Bm25, Shard, TopK, build_shard
 from driftmend.llm.words import ALPHANUMERIC, split_words
 from driftmend.plans.ordering import running_totals
 from driftmend.sources.scratch import Scratch, store
 
-SHARD_BYTES = 12 << 20
+SHARD_BYTES = 16 << 20
 
 # A block of queries has this many terms at most, plus those of one query.
 BLOCK_TERMS = 1 << 21
@@ -62,7 +62,7 @@ def build_index(
                 yield build_shard(batch["doc_id"][part], batch["text"][part])
 
     texts = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), as_text(text).alias("text"))
-    shards = texts.where("doc_id IS NOT NULL").mapInArrow(index, SHARD)
+    shards = map_texts(texts.where("doc_id IS NOT NULL"), index, SHARD)
     draw = F.shiftrightunsigned(F.xxhash64("doc_ids"), 11) / 2.0**53
     shards = store(shards.withColumn("draw", draw), "index-shards")
 

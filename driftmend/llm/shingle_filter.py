@@ -9,7 +9,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftmend.llm.batches import slices
+from driftmend.llm.batches import map_texts, slices
 from driftmend.llm.words import ALPHANUMERIC, Words, shingles_by_width, split_words
 
 # The filter has at most 32 MB. Beyond a million shingles it merely lets more others through.
@@ -62,5 +62,5 @@ def count_shingles(texts: DataFrame, wanted: ShingleFilter) -> DataFrame:
                 _, hashes = wanted.find(split_words(batch["text"][part], ALPHANUMERIC))
                 yield pa.record_batch(list(np.unique_counts(hashes)), ["shingle", "occurrences"])
 
-    counts = texts.select("text").mapInArrow(count, "shingle bigint, occurrences bigint")
+    counts = map_texts(texts.select("text"), count, "shingle bigint, occurrences bigint")
     return counts.groupBy("shingle").agg(F.sum("occurrences").alias("occurrences"))
