@@ -37,11 +37,14 @@ _HITS = "query_id bigint, doc_id bigint, impact double"
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """Stored ``shards``, the ``vocabulary`` (term, frequency) and the totals of a corpus."""
+    """Stored ``shards``, the ``vocabulary`` (term, frequency) and the totals of a corpus.
+
+    The shards that one task built form a ``part``, numbered from 0, and share a file.
+    """
 
     shards: DataFrame
     vocabulary: DataFrame
-    shard_count: int
+    part_count: int
     document_count: int
     word_count: int
 
@@ -63,13 +66,13 @@ def build_index(
 
     texts = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), as_text(text).alias("text"))
     shards = map_texts(texts.where("doc_id IS NOT NULL"), index, SHARD)
-    draw = F.shiftrightunsigned(F.xxhash64("doc_ids"), 11) / 2.0**53
-    shards = store(shards.withColumn("draw", draw), "index-shards")
+    shards = store(shards.withColumn("part", F.spark_partition_id()), "index-shards")
 
     terms = shards.select(F.inline(F.arrays_zip("terms", "frequencies"))).toDF("term", "frequency")
     vocabulary = terms.groupBy("term").agg(F.sum("frequency").alias("frequency"))
     words = F.expr("aggregate(lengths, 0L, (n, length) -> n + length)")
-    counts = shards.agg(F.count("*"), total(F.size("lengths")), total(words)).first()
+    parts = F.zeroifnull(F.max("part") + 1)
+    counts = shards.agg(parts, total(F.size("lengths")), total(words)).first()
     return SearchIndex(shards, store(vocabulary, "index-vocabulary"), *counts)
 
 
@@ -130,7 +133,7 @@ def _search_block(
 
     shared = spark.sparkContext.broadcast(_pack(queries))
     floors = np.zeros(queries.num_rows)
-    for wave in _waves(index.shard_count, spark.sparkContext.defaultParallelism):
+    for wave in _waves(index.part_count, spark.sparkContext.defaultParallelism):
         hits = _hits(index, wave, shared, spark.sparkContext.broadcast(floors), k, bm25)
         best = scratch.store(_best(best.drop("rank").union(hits), k))
         last = best.where(F.col("rank") == k).toArrow()
@@ -150,11 +153,11 @@ def _pack(queries: pa.Table) -> tuple:
     return queries["query_id"].to_numpy(), terms.dictionary, idf, numbers, bounds
 
 
-def _waves(shard_count: int, first_size: int) -> Iterator[Column]:
-    """Conditions that divide the shards, at random, into ever larger groups."""
-    low, high = 0.0, first_size / shard_count
-    while low < 1:
-        yield (F.col("draw") >= low) & (F.col("draw") < high)
+def _waves(part_count: int, first_size: int) -> Iterator[Column]:
+    """Conditions that divide the parts into ever larger groups."""
+    low, high = 0, first_size
+    while low < part_count:
+        yield F.col("part").between(low, high - 1)
         low, high = high, high * WAVE_GROWTH
 
 

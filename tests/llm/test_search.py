@@ -61,8 +61,10 @@ def test_shards_waves_and_blocks_change_no_hit_and_no_tie(spark):
     docs = [*enumerate(texts, start=-5), *[(9000, "repeated row")] * 2]
     asked = list(enumerate([*zipf_texts(chance, 30, 9), "FLOOD", "needle", "row", "unknown", None]))
 
-    index = build_index(documents(spark, [*docs, (None, "needle")]), shard_bytes=8000)
-    assert index.shard_count > 30
+    parts = 2 * spark.sparkContext.defaultParallelism
+    table = documents(spark, [*docs, (None, "needle")]).repartition(parts)
+    index = build_index(table, shard_bytes=8000)
+    assert index.shards.count() > 30
     found = search(index, documents(spark, [*asked, (None, "w1")], QUERIES), k=5, block_terms=200)
     assert_exhaustive(found, docs, asked, 5)
 
