@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftmend.errors import OptionError
+from driftmend.llm.affected import split_off_unaffected
 from driftmend.llm.batches import as_text, bounds_of, lists, owners, ranges, structs, text_function
 from driftmend.llm.shingle_filter import ShingleFilter, build_filter, count_shingles
 from driftmend.llm.spans import merge_spans
@@ -101,8 +102,9 @@ def drop_contaminated(
     """The rows, unchanged, that ``find_contamination`` does not call contaminated."""
     found = find_contamination(docs, benchmark, rule, doc_id=doc_id, text=text)
     bad = store(found.where("contaminated").select("doc_id", "text_hash"), "contaminated")
-    same_text = F.xxhash64(docs[text]) == bad["text_hash"]
-    return docs.join(bad, docs[doc_id].eqNullSafe(bad["doc_id"]) & same_text, "left_anti")
+    near, far = split_off_unaffected(docs, F.xxhash64(text), bad.select("text_hash"))
+    is_bad = near[doc_id].eqNullSafe(bad["doc_id"]) & (F.xxhash64(near[text]) == bad["text_hash"])
+    return far.union(near.join(bad, is_bad, "left_anti"))
 
 
 def _at_least(share: float, of: Column) -> Column:

@@ -8,7 +8,7 @@ Each position of a fingerprint is joined to the earliest one, and the match is e
 position carries only the neighbours in its own windows; longer runs come from merging. A common
 line stands in many surroundings, so the windows that the extension does not reach are matched once
 more, with the earliest position that has the same window. Both joins have one row per key on one
-side, so even a line in every document makes no pairs.
+side, so even a line in every document makes no pairs. Only the texts that change are shuffled.
 """
 
 from typing import NamedTuple, Self
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from driftmend.errors import OptionError
+from driftmend.llm.affected import split_off_unaffected
 from driftmend.llm.batches import (
     as_text,
     bounds_of,
@@ -73,16 +74,19 @@ def dedup_lines(
         positions = scratch.store(docs.select(doc, F.inline(winnow(as_text(text)))))
         runs = store(merge_spans(_repeated_windows(positions, scratch), "doc"), "repeated-runs")
 
-    rows = docs.select(doc, F.struct("*").alias("row")).join(runs, "doc", "left")
-    has_runs, original = F.col("spans").isNotNull(), F.col("row")[text].cast("string")
+    docs = docs.drop("lines_removed").withColumn(text, F.col(text).cast("string"))
+    near, far = split_off_unaffected(docs, doc, runs.select("doc"))
+    rows = near.select(doc, F.struct("*").alias("row")).join(runs, "doc", "left")
+    has_runs, original = F.col("spans").isNotNull(), F.col("row")[text]
     # Spark would run a deterministic function once more for a later filter on the text.
     cut = F.arrow_udf(_delete_runs, "string").asNondeterministic()(
         F.when(has_runs, F.make_valid_utf8(original)).otherwise(""), F.coalesce("spans", F.array())
     )
-    columns = {name: F.col("row")[name] for name in docs.drop("lines_removed").columns}
+    columns = {name: F.col("row")[name] for name in docs.columns}
     columns[text] = F.when(has_runs, cut).otherwise(original)
     columns["lines_removed"] = F.expr("nvl(aggregate(spans, 0L, (n, s) -> n + s.end - s.start), 0)")
-    return rows.select(*(column.alias(name) for name, column in columns.items()))
+    changed = rows.select(*(column.alias(name) for name, column in columns.items()))
+    return changed.union(far.withColumn("lines_removed", F.lit(0)))
 
 
 def _repeated_windows(positions: DataFrame, scratch: Scratch) -> DataFrame:

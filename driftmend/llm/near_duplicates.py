@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from driftmend.errors import OptionError
 from driftmend.frames import stack
 from driftmend.joins.bloom import Sieve
+from driftmend.llm.affected import split_off_unaffected
 from driftmend.llm.batches import as_text, lists, owners, slices, structs, text_function
 from driftmend.llm.components import LINKS, connected_components, union_find
 from driftmend.llm.superminhash import ShingleSets
@@ -99,9 +100,12 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that ``find_near_duplicates`` keeps, and of rows equal in id and text only one."""
     groups = find_near_duplicates(docs, resemblance, doc_id=doc_id, text=text)
-    dropped = groups.where("NOT kept").select(F.col("doc_id").alias(doc_id))
-    kept = docs.join(dropped, docs[doc_id] == dropped[doc_id], "left_anti")
-    return kept.dropDuplicates([doc_id, text])
+    ids = groups.groupBy("doc_id", "kept").count()
+    affected = store(ids.where("NOT kept OR count > 1"), "duplicates")
+    near, far = split_off_unaffected(docs, F.col(doc_id), affected.select("doc_id"))
+    dropped = affected.where("NOT kept")
+    kept = near.join(dropped, near[doc_id] == dropped["doc_id"], "left_anti")
+    return far.union(kept.dropDuplicates([doc_id, text]))
 
 
 @dataclass(frozen=True)
