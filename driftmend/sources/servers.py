@@ -22,7 +22,7 @@ from driftmend.sources.workspace import materialize
 from driftmend.spec import CompareSpec
 
 # One statement asks for this many ranges at most. A table with more takes several turns.
-RANGES_PER_STATEMENT = 256
+RANGES_PER_STATEMENT = 128
 
 # Rows per range when a whole table is fetched.
 SCAN_RANGE_ROWS = 500_000
