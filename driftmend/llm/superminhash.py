@@ -54,22 +54,32 @@ class ShingleSets(NamedTuple):
         done after one draw per element, whatever the signature's length.
         """
         signatures = np.full((len(self.sizes), length), _UNFILLED)
-        states, sets = self.hashes, owners(self.bounds)
+
+        def offer(rank: int, draws: np.ndarray, sets: np.ndarray, slots: np.ndarray) -> np.ndarray:
+            """Make one offer per element, and tell whose sets still have an unfilled slot."""
+            offers = (rank << 32) | (draws & 0xFFFFFFFF)
+            np.minimum.at(signatures.ravel(), sets * length + slots, offers)
+            return (signatures == _UNFILLED).any(axis=1)[sets]
+
+        # The first draw needs no shuffle yet, so a very long text never holds one per element.
+        states, sets = self.hashes + GOLDEN_RATIO, owners(self.bounds)
+        draws = scramble(states)
+        slots = _below(length, draws)
+        goes_on = offer(0, draws, sets, slots)
+        states, sets = states[goes_on], sets[goes_on]
         shuffles = np.tile(np.arange(length, dtype=np.min_scalar_type(length)), len(states))
         rows = np.arange(len(states)) * length
-        for rank in range(length):
-            states = states + GOLDEN_RATIO
+        shuffles[rows + slots[goes_on]] = 0
+
+        rank = 1
+        while len(states):
+            states += GOLDEN_RATIO
             draws = scramble(states)
-            swapped = rows + rank + ((draws >> 32) * (length - rank) >> 32).view(np.int64)
+            swapped = rows + rank + _below(length - rank, draws)
             slots = shuffles[swapped]
             shuffles[swapped] = shuffles[rows + rank]
-            offers = (rank << 32) | (draws & 0xFFFFFFFF)
-            np.minimum.at(signatures.ravel(), sets * length + slots, offers)
-
-            goes_on = (signatures == _UNFILLED).any(axis=1)[sets]
-            if not goes_on.any():
-                break
-            states, sets, rows = states[goes_on], sets[goes_on], rows[goes_on]
+            goes_on = offer(rank, draws, sets, slots)
+            states, sets, rows, rank = states[goes_on], sets[goes_on], rows[goes_on], rank + 1
         return signatures
 
     def buckets(self, bands: int, rows_per_band: int) -> np.ndarray:
@@ -97,3 +107,8 @@ class ShingleSets(NamedTuple):
             holds[sets[part], columns[part] - first] = 1
             overlaps += (holds @ holds.T).astype(np.int64)
         return np.triu(overlaps, 1)
+
+
+def _below(limit: int, draws: np.ndarray) -> np.ndarray:
+    """A number from 0 to before ``limit`` out of each draw's upper half."""
+    return ((draws >> 32) * limit >> 32).view(np.int64)
