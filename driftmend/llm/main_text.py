@@ -230,7 +230,8 @@ def _article_of(elements: list[Element], blocks: list[Block], template: Template
     prose = _prose_by_container(blocks)
     filled = {element.token: element for element in elements if prose[element]}
     slot = next((filled[token] for token in template.slots if token in filled), None)
-    richest = slot or max(prose, key=prose.get, default=None)
+    # Without a slot, prose inside an article counts double.
+    richest = slot or max(prose, key=lambda e: prose[e] * (1 + e.in_article), default=None)
     around = list(richest.containers()) if richest else []
     article, main = (next((e for e in around if e.tag == tag), None) for tag in ("article", "main"))
     return article or slot or main
