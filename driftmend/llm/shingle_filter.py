@@ -1,5 +1,6 @@
 """Looking for chosen shingles in a corpus without shuffling all the others."""
 
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -16,6 +17,9 @@ from driftmend.llm.words import ALPHANUMERIC, Words, shingles_by_width, split_wo
 MAX_CELLS = 1 << 22
 CELLS_PER_SHINGLE = 4
 
+# A task hands on its counts when it ends, or when it holds more than this many.
+MAX_COUNTS_PER_TASK = 1 << 19
+
 # Four groups of six bits of a hash each pick a bit of a 64-bit cell; the rest picks the cell.
 _BIT_SHIFTS, _CELL_SHIFT = (0, 6, 12, 18), 24
 
@@ -57,10 +61,21 @@ def count_shingles(texts: DataFrame, wanted: ShingleFilter) -> DataFrame:
     """(shingle, occurrences) for the wanted shingles that occur in the column ``text``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = Counter()
         for batch in batches:
             for part in slices(batch["text"]):
                 _, hashes = wanted.find(split_words(batch["text"][part], ALPHANUMERIC))
-                yield pa.record_batch(list(np.unique_counts(hashes)), ["shingle", "occurrences"])
+                shingles, counts = np.unique_counts(hashes)
+                totals.update(dict(zip(shingles.tolist(), counts.tolist(), strict=True)))
+            if len(totals) > MAX_COUNTS_PER_TASK:
+                yield _as_batch(totals)
+                totals.clear()
+        if totals:
+            yield _as_batch(totals)
 
     counts = map_texts(texts.select("text"), count, "shingle bigint, occurrences bigint")
     return counts.groupBy("shingle").agg(F.sum("occurrences").alias("occurrences"))
+
+
+def _as_batch(totals: Counter[int]) -> pa.RecordBatch:
+    return pa.record_batch({"shingle": list(totals), "occurrences": list(totals.values())})
