@@ -8,15 +8,18 @@ one scan without a shuffle. It broadcasts the tokenizer, whose size the corpus d
 
 import json
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import DataFrame
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, decoders
 
 from driftmend.errors import OptionError
@@ -32,19 +35,27 @@ _OTHER_ASCII = byte_class(rb"[^A-Za-z\x80-\xFF]")
 # In UTF-8, all white space beyond ASCII begins with C2, E1, E2 or E3.
 _BEGINS_NO_SPACE = byte_class(rb"[\x21-\x7E\xC3-\xE0\xE4-\xF4]")
 
+# How SentencePiece writes a space.
+_SPACE_MARK = "\u2581"
+
+# Protobuf fields that, appended to a SentencePiece model, override its normalizer (field 3) with
+# one that has no character map (2), adds no leading space (3) and removes no white space (4).
+_NO_NORMALIZING = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
+
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, *, text: str = "text") -> DataFrame:
     """Add ``n_tokens``, replacing a column of that name.
 
-    ``tokenizer_file`` is a BPE tokenizer in the JSON format of the ``tokenizers`` library. Counts
-    equal that library's, without truncation, padding or begin and end tokens; a special token's
-    string inside a text counts 1. Null and empty texts count 0. Texts of any length are read whole,
-    and each row is counted alone.
+    ``tokenizer_file`` is a BPE tokenizer of the ``tokenizers`` library (``.json``) or a model of
+    ``sentencepiece`` (``.model``). Counts equal that library's, without truncation, padding or
+    begin and end tokens. A special token's string inside a text thus counts 1 for the former, and
+    as ordinary text for the latter. Null and empty texts count 0. Texts of any length are read
+    whole, and each row is counted alone.
     """
-    definition = _read_definition(tokenizer_file)
-    whole = prove_whole_tokens(Tokenizer.from_str(definition))
-    share = docs.sparkSession.sparkContext.broadcast
-    counter = _TokenCounter(share(definition), share(whole))
+    kind = {".json": _TokenCounter, ".model": _PieceCounter}.get(Path(tokenizer_file).suffix)
+    if kind is None:
+        raise OptionError(f"{tokenizer_file} is neither a .json nor a .model tokenizer")
+    counter = kind.load(tokenizer_file, docs.sparkSession.sparkContext)
     count = text_function(counter.count, "bigint", _SLICE_BYTES)
     return docs.withColumn("n_tokens", count(as_text(text)))
 
@@ -57,9 +68,20 @@ def prove_whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
     return frozenset(token for token in pre_tokens if len(model.tokenize(token)) == 1)
 
 
+def prove_whole_pieces(model: bytes) -> list[str]:
+    """``prove_whole_tokens`` for a SentencePiece model, whose pre-tokens are spaces and a word.
+
+    Raises ``OptionError`` if a piece reaches from a word into the space after it, since words can
+    then not be counted apart.
+    """
+    merger = SentencePieceProcessor(model_proto=model + _NO_NORMALIZING)
+    pieces = [merger.id_to_piece(number) for number in range(len(merger))]
+    if spanning := [piece for piece in pieces if _SPACE_MARK in piece.lstrip(_SPACE_MARK)]:
+        raise OptionError(f"the piece {spanning[0]} reaches past the end of a word")
+    return [piece for piece in pieces if len(merger.encode(piece)) == 1]
+
+
 def _read_definition(tokenizer_file: str) -> str:
-    if Path(tokenizer_file).suffix != ".json":
-        raise OptionError(f"{tokenizer_file} is not a tokenizer in JSON format")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     settings = json.loads(definition)
     if settings["model"].get("type") != "BPE" or settings["model"].get("dropout"):
@@ -77,6 +99,12 @@ class _TokenCounter:
     definition: Broadcast
     whole: Broadcast
 
+    @classmethod
+    def load(cls, tokenizer_file: str, context: SparkContext) -> Self:
+        definition = _read_definition(tokenizer_file)
+        whole = prove_whole_tokens(Tokenizer.from_str(definition))
+        return cls(context.broadcast(definition), context.broadcast(whole))
+
     @cached_property
     def tokenizer(self) -> Tokenizer:
         return Tokenizer.from_str(self.definition.value)
@@ -110,11 +138,7 @@ class _TokenCounter:
         if not self.splits_plain_bytes:
             return self._count_each(texts)
         pieces, bounds = _cut_between_pre_tokens(texts)
-        encoded = pieces.dictionary_encode()
-        unproven = pc.invert(pc.is_in(encoded.dictionary, self.whole_texts))
-        counts = np.ones(len(encoded.dictionary), np.int64)
-        counts[np.asarray(unproven)] = self._count_each(encoded.dictionary.filter(unproven))
-        return list_sums(counts[encoded.indices.to_numpy()], bounds)
+        return list_sums(_with_shortcut(pieces, self.whole_texts, self._count_each), bounds)
 
     def _count_each(self, texts: pa.Array) -> np.ndarray:
         whole, merge = self.whole.value, self.tokenizer.model.tokenize
@@ -133,6 +157,60 @@ class _TokenCounter:
         return [token for token, _ in splitter.pre_tokenize_str(text)]
 
 
+@dataclass
+class _PieceCounter:
+    """Counts in a task by a SentencePiece model, which normalizes a text before it is cut."""
+
+    model: Broadcast
+    whole: Broadcast
+
+    @classmethod
+    def load(cls, tokenizer_file: str, context: SparkContext) -> Self:
+        model = Path(tokenizer_file).read_bytes()
+        return cls(context.broadcast(model), context.broadcast(pa.array(prove_whole_pieces(model))))
+
+    @cached_property
+    def normalizer(self) -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=self.model.value)
+
+    @cached_property
+    def merger(self) -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=self.model.value + _NO_NORMALIZING)
+
+    def count(self, texts: pa.Array) -> pa.Array:
+        """The tokens of each text."""
+        normalized = pa.array(map(self.normalizer.normalize, texts.to_pylist()), pa.string())
+        words, bounds = _cut_before_spaces(normalized)
+        return pa.array(list_sums(_with_shortcut(words, self.whole.value, self._merge), bounds))
+
+    def _merge(self, words: pa.Array) -> np.ndarray:
+        return np.fromiter(map(len, map(self.merger.encode, words.to_pylist())), np.int64)
+
+
+def _with_shortcut(
+    pieces: pa.Array, whole: pa.Array, count_others: Callable[[pa.Array], np.ndarray]
+) -> np.ndarray:
+    """The tokens of each piece: 1 if it is ``whole``. Each distinct other one is counted once."""
+    encoded = pieces.dictionary_encode()
+    unproven = pc.invert(pc.is_in(encoded.dictionary, whole))
+    counts = np.ones(len(encoded.dictionary), np.int64)
+    counts[np.asarray(unproven)] = count_others(encoded.dictionary.filter(unproven))
+    return counts[encoded.indices.to_numpy()]
+
+
+def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut normalized texts before each run of ``_SPACE_MARK``."""
+    data, bounds = utf8_bytes(texts)
+    first, second, third = _SPACE_MARK.encode()
+    is_mark = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
+    cuts = np.zeros(len(data) + 1, np.bool_)
+    cuts[:-3] = is_mark
+    cuts[3:] &= ~is_mark
+    cuts[bounds] = True
+    starts = np.flatnonzero(cuts)
+    return strings(data, starts), np.searchsorted(starts, bounds)
+
+
 def _cut_between_pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts where the byte-level pre-tokenizer cuts too, whatever else stands around.
 

@@ -5,17 +5,18 @@ import random
 from pathlib import Path
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from driftmend.errors import OptionError
 from driftmend.llm import queries
-from driftmend.llm.tokens import count_tokens, prove_whole_tokens
+from driftmend.llm.tokens import count_tokens, prove_whole_pieces, prove_whole_tokens
 from tests.llm.corpus import documents, sample_rows
 from tests.support import rows_of
 
 PIECES = [
     *["the", "Word", "ération", "Привет", "漢字", "\U0001f600", "é", "�", "42", "٣", "\0"],
-    *["'s", "'ll", "'", "!!", ".", "<|endoftext|>", "<|", "|>"],
+    *["'s", "'ll", "'", "!!", ".", "<|endoftext|>", "<|", "|>", "<s>", "<0x41>", "\u2581"],
     *[" ", " ", " ", "  ", "\n", "\r\n", "\t", "\x1f", "\x85", "\xa0", " ", "　"],
 ]
 
@@ -25,11 +26,14 @@ def tokenizer_file(name: str) -> str:
 
 
 def library_counts(file: str, texts: list[str | None]) -> list[int]:
+    if file.endswith(".model"):
+        encode = SentencePieceProcessor(model_file=file).encode
+        return [len(encode(text or "")) for text in texts]
     encode = Tokenizer.from_file(file).encode
     return [len(encode(text or "", add_special_tokens=False)) for text in texts]
 
 
-@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_awkward_texts_count_as_in_the_library(spark, name):
     chance, file = random.Random(4), tokenizer_file(name)
     texts = ["".join(chance.choices(PIECES, k=chance.randrange(12))) for _ in range(3000)]
@@ -58,6 +62,17 @@ def test_a_vocabulary_string_that_the_merges_never_reach_is_not_whole(spark, tmp
     assert count_tokens(documents(spark, []), file).collect() == []
 
 
+def test_the_names_of_control_and_byte_pieces_are_not_whole():
+    whole = set(prove_whole_pieces(Path(tokenizer_file("piece_bpe_32k.model")).read_bytes()))
+    assert whole & {"\u2581the", "<s>", "<unk>", "<0x41>"} == {"\u2581the"}
+
+
+def test_a_piece_model_counts_a_table_of_empty_texts(spark):
+    docs = documents(spark, [(1, None), (2, "")])
+    counted = count_tokens(docs, tokenizer_file("piece_bpe_32k.model"))
+    assert rows_of(counted, "doc_id", "n_tokens") == [(1, 0), (2, 0)]
+
+
 def test_another_kind_of_tokenizer_is_refused(spark):
-    with pytest.raises(OptionError, match="JSON format"):
-        count_tokens(documents(spark, []), tokenizer_file("piece_bpe_32k.model"))
+    with pytest.raises(OptionError, match="neither"):
+        count_tokens(documents(spark, []), tokenizer_file("byte_bpe_50k.tiktoken"))
