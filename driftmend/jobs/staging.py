@@ -7,7 +7,7 @@ including the columns that a comparison ignored.
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -93,14 +93,17 @@ def transfer_staging(
     """Dump staging tables as CSV and load them into ``output``, replacing the tables there.
 
     Raises ``VerificationError`` if a loaded table has another row count than the dumped one.
+    The rows are counted as they are written, so that check reads nothing again.
     """
     spark = next(iter(staging.values())).sparkSession
 
     def transfer(op: str) -> DataFrame:
         name, rows = staging_name(table_name, op), staging[op]
-        write_dump(rows, dump_folder, name)
-        loaded = write_table(read_dump(spark, f"{dump_folder}/{name}", rows.schema), output, name)
-        dumped_rows, loaded_rows = concurrently(spark, rows.count, loaded.count)
+        sent, received, count = Observation(), Observation(), F.count("*").alias("rows")
+        write_dump(rows.observe(sent, count), dump_folder, name)
+        arrived = read_dump(spark, f"{dump_folder}/{name}", rows.schema)
+        loaded = write_table(arrived.observe(received, count), output, name)
+        dumped_rows, loaded_rows = sent.get["rows"], received.get["rows"]
         if dumped_rows != loaded_rows:
             raise VerificationError(f"{name}: dumped {dumped_rows} rows but loaded {loaded_rows}")
         return loaded
