@@ -3,7 +3,7 @@
 Files declare no primary key, and a copy may have lost its own, so keys are tested on the data.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from itertools import combinations
 
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftmend.errors import KeyViolation
-from driftmend.frames import example_of, literal_rows, stack, total
+from driftmend.frames import example_of, literal_rows, stack, total, totals
 from driftmend.functions.hashes import fingerprint
 from driftmend.functions.keys import key_is_complete
 from driftmend.functions.text import value_text
@@ -22,6 +22,11 @@ from driftmend.spec import MIN_CHUNK_SIZE, CompareSpec
 # The rows on which a search for keys tries its candidates first. This changes no result.
 REFUTING_ROWS = 20_000
 
+# Rows are never shuffled by a column in which more share a value. This changes no result either.
+HOT_GROUP_ROWS = 1_000_000
+
+_TIES = "key_sequence string, group_count bigint, max_group_count bigint"
+
 
 def _key_counts(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return table.groupBy(*keys).agg(F.count("*").alias("_rows"))
@@ -111,19 +116,58 @@ def key_profile(table: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def chunk_size_guard(table: DataFrame, keys: Sequence[str], chunk_size: int) -> DataFrame:
-    """Per shortened key sequence, the largest group of tied rows and whether chunks exceed it."""
+    """Per shortened key sequence, the largest group of tied rows and whether chunks exceed it.
+
+    Single columns are counted first. The sequences that contain the finest of them have the most
+    groups, and hardly shrink before a shuffle. So the keys are shuffled once, by that column, and
+    all those sequences are counted where they arrive. If even the finest column has a hot value,
+    they are counted like the other sequences: within each task first.
+    """
     sequences = shortened_sequences(keys)
-    return _per_choice(
-        _group_sizes(table, keys, list(sequences.values())),
-        len(sequences),
-        F.count("size").alias("group_count"),
-        F.zeroifnull(F.max("size")).alias("max_group_count"),
-    ).select(
-        F.get(F.lit(list(sequences)), "choice").alias("key_sequence"),
-        "group_count",
-        "max_group_count",
-        F.expr(f"{chunk_size} > max_group_count AS allowed"),
-        F.expr(f"greatest(max_group_count + 1, {MIN_CHUNK_SIZE}) AS min_chunk_size"),
+    singles = {name: columns for name, columns in sequences.items() if len(columns) == 1}
+    longer = {name: columns for name, columns in sequences.items() if len(columns) > 1}
+    counted = [row.asDict() for row in _ties(table, singles).collect()] if singles else []
+    # A row for each sequence keeps it in the result of an empty table.
+    known = [*counted, *({"key_sequence": name} for name in sequences)]
+    parts = [literal_rows(table.sparkSession, known, _TIES)]
+
+    finest = min(counted, key=lambda ties: ties["max_group_count"], default=None)
+    if longer and finest and finest["max_group_count"] <= HOT_GROUP_ROWS:
+        [column] = singles[finest["key_sequence"]]
+        finer = {name: longer.pop(name) for name in list(longer) if column in longer[name]}
+        parts.append(_ties(table.select(*keys).repartition(column), finer))
+    if longer:
+        parts.append(_ties(table, longer))
+    return (
+        stack(*parts)
+        .groupBy("key_sequence")
+        .agg(*totals("group_count", "max_group_count"))
+        .selectExpr(
+            "*",
+            f"{chunk_size} > max_group_count AS allowed",
+            f"greatest(max_group_count + 1, {MIN_CHUNK_SIZE}) AS min_chunk_size",
+        )
+    )
+
+
+def _ties(table: DataFrame, sequences: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The ``_TIES`` of each sequence.
+
+    Unlike grouping sets, this keeps a partitioning by a column that all the sequences share.
+    """
+    used = [column for column in table.columns if any(column in s for s in sequences.values())]
+    shared = [column for column in used if all(column in s for s in sequences.values())]
+
+    def masked(name: str) -> Column:
+        own = sequences[name]
+        values = [F.when(F.lit(c in own), F.col(c)).alias(c) for c in used if c not in shared]
+        return F.struct(F.lit(name).alias("_sequence"), *values)
+
+    rows = table.select(*shared, F.inline(F.array(*map(masked, sequences))))
+    return (
+        _key_counts(rows, ["_sequence", *used])
+        .groupBy(F.col("_sequence").alias("key_sequence"))
+        .agg(F.count("*").alias("group_count"), F.max("_rows").alias("max_group_count"))
     )
 
 

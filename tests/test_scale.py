@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job survives large, skewed tables."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -11,6 +12,7 @@ from driftmend import CompareSpec, TablePair, row_diff
 from driftmend.errors import OptionError
 from driftmend.joins import bloom, skew
 from driftmend.joins.skew import skew_join
+from driftmend.operators import profile
 from driftmend.operators.apply import apply_deletes, apply_inserts, apply_updates
 from driftmend.operators.cells import cell_diff, changed_columns, column_mismatch_counts
 from driftmend.operators.checksums import narrow_to_mismatches, table_checksums
@@ -176,6 +178,23 @@ def test_a_key_that_is_hot_on_both_sides_is_joined_in_many_tasks(spark, monkeypa
     assert len({row.task for row in found}) > 2
 
 
+@pytest.mark.parametrize(("hot_group_rows", "shared_shuffles"), [(2, 1), (1, 0)])
+def test_key_sequences_share_a_shuffle_unless_every_column_is_hot(
+    spark, monkeypatch, plan_of, hot_group_rows, shared_shuffles
+):
+    monkeypatch.setattr(profile, "HOT_GROUP_ROWS", hot_group_rows)
+    table = spark.range(60).selectExpr("nullif(id % 3, 0) a", "id div 2 b", "string(id div 7) c")
+    guard = profile.chunk_size_guard(table, table.columns, 5)
+    assert len(re.findall(r"hashpartitioning\(b#\w+, \d+\)", plan_of(guard))) == shared_shuffles
+    assert sum("b" in columns for columns in shuffled_columns(plan_of(guard))) == 1
+
+    rows, expected = table.collect(), []
+    for name, columns in profile.shortened_sequences(table.columns).items():
+        groups = Counter(tuple(row[column] for column in columns) for row in rows)
+        expected.append((name, len(groups), max(groups.values())))
+    assert rows_of(guard, "key_sequence", "group_count", "max_group_count") == sorted(expected)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(OptionError, match="spark.checkpoint.dir"):
