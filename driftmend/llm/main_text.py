@@ -190,7 +190,7 @@ def _tokenize(parts: list[Element | Block]) -> tuple[int, list[tuple]]:
         else:
             token, inside = part.token, part.parent
             kind = "container" if part.tag in CONTAINERS else "element"
-        counts[token, next(inside.containers()).token, kind] += 1
+        counts[token, inside.container.token, kind] += 1
     content = xxh3_64_intdigest("\n".join(block.text for block in blocks).encode()) >> 1
     return content, [(*key, count, prose[key[0]]) for key, count in counts.items()]
 

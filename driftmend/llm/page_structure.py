@@ -54,29 +54,44 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _LETTERS = re.compile(r"[a-z]+")
 
+# Python refuses to read a number of thousands of digits. Eight already lie beyond Unicode.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 
 def _hash(text: str, seed: int) -> int:
     return xxh3_64_intdigest(text.encode(), seed) >> 1
 
 
+def _decode(text: str) -> str:
+    return unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)
+
+
 @dataclass(slots=True, eq=False)
 class Element:
-    """Elements that are reached by the same path of tags and names, on any page, share a token."""
+    """Elements that are reached by the same path of tags and names, on any page, share a token.
+
+    ``around`` is the nearest container above, however many unclosed elements lie between.
+    """
 
     tag: str
     token: int
     parent: Self | None = None
+    around: Self | None = None
     is_furniture: bool = False
     in_article: bool = False
     nameless_children: int = 0
 
+    @property
+    def container(self) -> Self:
+        """The first of its ``containers``."""
+        return self if self.tag in CONTAINERS or not self.parent else self.around
+
     def containers(self) -> Iterator[Self]:
         """The containers from this element outwards, ending with the page itself."""
-        element = self
+        element = self.container
         while element:
-            if element.tag in CONTAINERS or not element.parent:
-                yield element
-            element = element.parent
+            yield element
+            element = element.around
 
 
 class Block(NamedTuple):
@@ -118,7 +133,7 @@ class _PageBuilder:
 
     def add_text(self, text: str) -> None:
         if text and not self._current.is_furniture:
-            self._pieces.append(unescape(text))
+            self._pieces.append(_decode(text))
             self._prose += 0 if self._in_link else len(text.strip())
 
     def end_block(self) -> None:
@@ -170,7 +185,8 @@ def _child_of(parent: Element, tag: str, attributes: str) -> Element:
         or any(QUALIFIERS.isdisjoint(name) and FURNITURE_NAMES & set(name) for name in names)
     )
     in_article = parent.in_article or tag == "article"
-    return Element(tag, _hash(label, parent.token), parent, is_furniture, in_article)
+    token = _hash(label, parent.token)
+    return Element(tag, token, parent, parent.container, is_furniture, in_article)
 
 
 def _read_attributes(attributes: str) -> tuple[list[list[str]], bool]:

@@ -66,6 +66,8 @@ SINGLE_PAGES = {
     "<div class='has-sidebar'>yes<div class='cookie-notice'>no</div></div>": "yes",
     "<p>an <svg/>icon<button>no</button>.</p><script>never closed": "an icon.",
     "<div>" * 5000 + "deep": "deep",
+    "<ul><li>unclosed" * 30_000: "\n".join(["unclosed"] * 30_000),
+    f"<p>&#{'9' * 5000}; &#{'0' * 5000}66; &#0; &#065": "\ufffd B \ufffd A",
     "<p>long</p>" * 20_000: "\n".join(["long"] * 20_000),
 }
 
