@@ -33,6 +33,7 @@ from driftmend.operators.checksums import table_checksums
 from driftmend.operators.profile import with_room_for_ties
 from driftmend.queries.sql import with_views
 from driftmend.queries.sync_jobs import sync_script_job
+from driftmend.sources.dumps import read_dump
 from driftmend.sources.workspace import read_note, write_table
 from driftmend.spec import OPS
 from tests.awkward_tables import report_line, write_awkward_tables
@@ -246,6 +247,23 @@ def test_only_differing_partitions_are_touched(spark):
     assert (set(rows_of(again, "action")), files()) == ({("kept",)}, after)
 
 
+def test_a_transfer_that_loses_a_row_fails(spark, output, monkeypatch):
+    def read_all_but_one(*arguments):
+        return read_dump(*arguments).where("id <> 3")
+
+    monkeypatch.setattr("driftmend.jobs.staging.read_dump", read_all_but_one)
+    with pytest.raises(VerificationError, match="dumped 10 rows but loaded 9"):
+        transfer_staging({"insert": spark.range(10)}, "items", f"{output}/dumps", output)
+
+
+def test_empty_staging_tables_are_transferred(spark, output):
+    known_empty = spark.range(5).limit(0)
+    found_empty = spark.range(5).join(spark.range(5).where("id * id < 0"), "id")
+    staging = {"insert": known_empty, "update": found_empty}
+    loaded = transfer_staging(staging, "items", f"{output}/dumps", output)
+    assert [table.count() for table in loaded.values()] == [0, 0]
+
+
 def test_every_value_survives_the_transfer_through_csv(spark, output):
     texts = [None, "", "NULL", " ", '"', '""', ",", "\\", '\\"', "#"]
     texts += ["\n", "\r", "a\r\nb", "\0", "﻿é"]
