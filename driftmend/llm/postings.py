@@ -10,12 +10,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from driftmend.llm.batches import bounds_of, lists, owners, ranges
+from driftmend.llm.batches import bounds_of, lists, owners, ranges, slices
 from driftmend.llm.words import ALPHANUMERIC, split_words
 
-# A shard is one row. The postings of each term follow each other, ``frequencies`` many.
+# A shard is one row. The postings of each term follow each other, ``frequencies`` many. They are
+# packed into bytes, as Spark's Parquet reader takes several times a number's size per array element.
 SHARD = """doc_ids array<bigint>, lengths array<int>, terms array<string>, frequencies array<int>,
-    posting_docs array<int>, posting_counts array<int>"""
+    posting_docs binary, posting_counts binary"""
 
 IMPACTS_PER_POINT = 1 << 30
 
@@ -25,6 +26,9 @@ BLOCK_DOCS = 8
 # A list that holds more than this share of a shard's documents is long, and is never walked.
 LONG_LIST_SHARE = 1 / 8
 
+# Impacts are computed for this many postings at a time.
+_POSTINGS_PER_STEP = 1 << 16
+
 
 @dataclass(frozen=True)
 class Bm25:
@@ -41,21 +45,50 @@ class Bm25:
 
 def build_shard(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
     """The ``SHARD`` of some documents. Numbering them by length keeps a block's impacts alike."""
-    words = split_words(texts, ALPHANUMERIC)
-    by_length = np.argsort(words.counts, kind="stable")
-    terms = words.values.dictionary_encode()
-    pairs = terms.indices.to_numpy() * np.int64(len(texts))
-    pairs += np.repeat(np.argsort(by_length), words.counts)
-    pairs, counts = np.unique_counts(pairs)
+    terms, words, lengths = _numbered_words(texts)
+    by_length = np.argsort(lengths, kind="stable")
+    pair_type = np.min_scalar_type((len(terms) + 1) * len(texts))
+    pairs = words.astype(pair_type) * len(texts)
+    pairs += np.repeat(np.argsort(by_length).astype(pair_type), lengths)
+    pairs, counts = _count_in_place(pairs)
     columns = {
         "doc_ids": doc_ids.take(by_length),
-        "lengths": words.counts[by_length].astype(np.int32),
-        "terms": terms.dictionary,
-        "frequencies": np.bincount(pairs // len(texts)).astype(np.int32),
-        "posting_docs": (pairs % len(texts)).astype(np.int32),
-        "posting_counts": counts.astype(np.int32),
+        "lengths": lengths[by_length].astype(np.int32),
+        "terms": terms,
+        "frequencies": _count_in_place(pairs // len(texts))[1],
     }
-    return pa.record_batch({name: lists(part, [0, len(part)]) for name, part in columns.items()})
+    row = {name: lists(part, [0, len(part)]) for name, part in columns.items()}
+    postings = {"posting_docs": _packed(pairs % len(texts)), "posting_counts": _packed(counts)}
+    return pa.record_batch(row | postings)
+
+
+def _numbered_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct terms, the term number of every word, and how many words each text has."""
+    words = [split_words(texts[part], ALPHANUMERIC) for part in slices(texts)]
+    terms = pa.chunked_array([some.values for some in words]).dictionary_encode().combine_chunks()
+    lengths = np.concatenate([some.counts for some in words])
+    return terms.dictionary, terms.indices.to_numpy(), lengths
+
+
+def _count_in_place(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``np.unique_counts`` without its copies; ``values`` end up sorted."""
+    values.sort()
+    is_bound = np.ones(len(values) + 1, np.bool_)
+    is_bound[1:-1] = values[1:] != values[:-1]
+    counts = np.diff(np.flatnonzero(is_bound).astype(np.int32))
+    return values[is_bound[:-1]], counts
+
+
+def _packed(numbers: np.ndarray) -> pa.Array:
+    """One binary value that holds the numbers in the narrowest unsigned type that fits them all."""
+    width = np.min_scalar_type(numbers.max(initial=0)).itemsize
+    return pa.array([numbers.astype(f"<u{width}").tobytes()], pa.binary())
+
+
+def _unpacked(packed: pa.Array, count: int) -> np.ndarray:
+    """The ``count`` numbers that were ``_packed``, not copied."""
+    data = packed[0].as_buffer()
+    return np.frombuffer(data, f"<u{len(data) // count}") if count else np.zeros(0, np.uint8)
 
 
 class TopK:
@@ -101,10 +134,16 @@ class Shard:
         sizes[numbers[is_asked]] = column("frequencies")[is_asked]
 
         asked, bounds = ranges(starts, sizes), bounds_of(sizes)
-        self._docs = column("posting_docs")[asked].astype(np.intp)
-        lengths = column("lengths")[self._docs] / mean_length
-        counts = column("posting_counts")[asked]
-        self._impacts = bm25.impacts(np.repeat(idf, sizes), counts, lengths)
+        stored = column("frequencies").sum()
+        self._docs = _unpacked(row["posting_docs"], stored)[asked].astype(np.intp)
+        counts = _unpacked(row["posting_counts"], stored)[asked]
+        del asked
+        lengths = column("lengths") / mean_length
+        self._impacts = np.repeat(idf, sizes)
+        for start in range(0, len(counts), _POSTINGS_PER_STEP):
+            some = slice(start, start + _POSTINGS_PER_STEP)
+            weights = self._impacts[some]
+            weights[:] = bm25.impacts(weights, counts[some], lengths[self._docs[some]])
 
         is_long = sizes > LONG_LIST_SHARE * len(self._doc_ids)
         self._starts, self._short_sizes = bounds[:-1], np.where(is_long, 0, sizes)

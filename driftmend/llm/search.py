@@ -39,7 +39,8 @@ _HITS = "query_id bigint, doc_id bigint, impact double"
 class SearchIndex:
     """Stored ``shards``, the ``vocabulary`` (term, frequency) and the totals of a corpus.
 
-    The shards that one task built form a ``part``, numbered from 0, and share a file.
+    The shards that one task built form a ``part``, numbered from 0. Each has a file of its own:
+    Parquet is written and read in batches of many rows, and a shard is a row of many megabytes.
     """
 
     shards: DataFrame
@@ -66,7 +67,7 @@ def build_index(
 
     texts = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), as_text(text).alias("text"))
     shards = map_texts(texts.where("doc_id IS NOT NULL"), index, SHARD)
-    shards = store(shards.withColumn("part", F.spark_partition_id()), "index-shards")
+    shards = store(shards.withColumn("part", F.spark_partition_id()), "index-shards", file_rows=1)
 
     terms = shards.select(F.inline(F.arrays_zip("terms", "frequencies"))).toDF("term", "frequency")
     vocabulary = terms.groupBy("term").agg(F.sum("frequency").alias("frequency"))
@@ -175,6 +176,8 @@ def _hits(
                 shard = Shard(batch.slice(row, 1), terms, idf, mean_length, bm25)
                 for query, query_terms in enumerate(np.split(numbers, bounds[1:-1])):
                     shard.search(query, query_terms, top)
+                # Otherwise it stays in memory while the next one is opened.
+                del shard
         yield top.rows(query_ids)
 
     return index.shards.where(wave).mapInArrow(search_shards, _HITS)

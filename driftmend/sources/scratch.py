@@ -14,9 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from driftmend.sources.workspace import hadoop_path, new_folder
 
 
-def store(rows: DataFrame, label: str) -> DataFrame:
-    """Write rows to a new table that stays, for lazy results to read."""
-    return _write_and_read(rows, new_folder(rows.sparkSession, label))
+def store(rows: DataFrame, label: str, *, file_rows: int | None = None) -> DataFrame:
+    """Write rows to a new table that stays, for lazy results to read.
+
+    A new file begins after ``file_rows`` rows, so no writer or reader holds more of them at once.
+    """
+    options = {"maxRecordsPerFile": file_rows} if file_rows else {}
+    return _write_and_read(rows, new_folder(rows.sparkSession, label), **options)
 
 
 def store_each(parts: Iterator[DataFrame], label: str) -> DataFrame:
@@ -45,6 +49,6 @@ class Scratch(AbstractContextManager):
         file_system.delete(path, True)
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_read(rows: DataFrame, path: str, **options: int) -> DataFrame:
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -69,6 +70,47 @@ def test_shards_waves_and_blocks_change_no_hit_and_no_tie(spark):
     assert_exhaustive(found, docs, asked, 5)
 
 
+def test_no_file_holds_two_shards_however_many_one_task_builds(spark):
+    docs = list(enumerate(zipf_texts(random.Random(3), 300, 30)))
+    index = build_index(documents(spark, docs).coalesce(1), shard_bytes=8000)
+    files = Counter(rows_of(index.shards, "input_file_name()"))
+    assert index.part_count == 1 and files.total() > 5
+    assert set(files.values()) == {1}
+    assert_exhaustive(search(index, documents(spark, docs[:5], QUERIES)), docs, docs[:5], 10)
+
+
+def test_a_shard_is_built_and_opened_in_a_few_bytes_per_posting():
+    texts = pa.array(
+        " ".join(f"word{(31 * doc + 7 * i) % 5000}" for i in range(200)) for doc in range(4000)
+    )
+    tracemalloc.start()
+    try:
+        row = build_shard(pa.array(range(len(texts))), texts)
+        building = tracemalloc.get_traced_memory()[1]
+        tracemalloc.reset_peak()
+        Shard(row, row["terms"].flatten(), np.ones(5000), 200, Bm25())
+        opening = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert max(building, opening) < 32 * 200 * len(texts)
+
+
+@pytest.mark.parametrize("size", [255, 256, 257, 65_535, 65_536, 65_537])
+def test_counts_and_document_numbers_of_every_width_are_kept(size):
+    texts = [*(f"w{doc}" for doc in range(size - 1)), "needle " * size]
+    row = build_shard(pa.array(range(size)), pa.array(texts))
+    top = TopK(2, np.zeros(1))
+    Shard(row, pa.array(["needle"]), np.ones(1), 2, Bm25()).search(0, np.arange(1), top)
+    hit = {"query_id": 0, "doc_id": size - 1, "impact": Bm25().impacts(1, size, size / 2)}
+    assert top.rows(np.arange(1)).to_pylist() == [hit]
+
+
+def test_shards_without_a_word_are_searched_like_the_others(spark):
+    docs = list(enumerate([None, "", "?!"] * 20 + ["needle"]))
+    index = build_index(documents(spark, docs), shard_bytes=1000)
+    assert_exhaustive(search(index, documents(spark, docs[-2:], QUERIES)), docs, docs[-2:], 10)
+
+
 def test_an_empty_index_has_no_hits(spark):
     index = build_index(documents(spark, []))
     assert search(index, documents(spark, [(1, "word")], QUERIES)).collect() == []
