@@ -3,6 +3,7 @@
 Files declare no primary key, and a copy may have lost its own, so keys are tested on the data.
 """
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from itertools import combinations
@@ -25,7 +26,10 @@ REFUTING_ROWS = 20_000
 # Rows are never shuffled by a column in which more share a value. This changes no result either.
 HOT_GROUP_ROWS = 1_000_000
 
-_TIES = "key_sequence string, group_count bigint, max_group_count bigint"
+# Shuffled keys go to enough tasks that each counts about this many groups at most.
+GROUPS_PER_TASK = 1_000_000
+
+_TIES = "key_sequence string, group_count bigint, max_group_count bigint, row_count bigint"
 
 
 def _key_counts(table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -121,7 +125,11 @@ def chunk_size_guard(table: DataFrame, keys: Sequence[str], chunk_size: int) ->
     Single columns are counted first. The sequences that contain the finest of them have the most
     groups, and hardly shrink before a shuffle. So the keys are shuffled once, by that column, and
     all those sequences are counted where they arrive. If even the finest column has a hot value,
-    they are counted like the other sequences: within each task first.
+    they are counted like the other sequences: within each task first, after the keys of a large
+    table have been dealt out evenly.
+
+    The number of tasks follows the rows. Spark would choose it by the shuffled bytes, which are far
+    fewer than a task needs to hold a group for each key in each sequence.
     """
     sequences = shortened_sequences(keys)
     singles = {name: columns for name, columns in sequences.items() if len(columns) == 1}
@@ -132,10 +140,14 @@ def chunk_size_guard(table: DataFrame, keys: Sequence[str], chunk_size: int) ->
     parts = [literal_rows(table.sparkSession, known, _TIES)]
 
     finest = min(counted, key=lambda ties: ties["max_group_count"], default=None)
+    cores = max(2, table.sparkSession.sparkContext.defaultParallelism)
     if longer and finest and finest["max_group_count"] <= HOT_GROUP_ROWS:
         [column] = singles[finest["key_sequence"]]
         finer = {name: longer.pop(name) for name in list(longer) if column in longer[name]}
-        parts.append(_ties(table.select(*keys).repartition(column), finer))
+        tasks = max(cores, _task_count(finest["row_count"], len(finer)))
+        parts.append(_ties(table.select(*keys).repartition(tasks, column), finer))
+    elif finest and (tasks := _task_count(finest["row_count"], len(longer))) > cores:
+        table = table.select(*keys).repartition(tasks)
     if longer:
         parts.append(_ties(table, longer))
     return (
@@ -150,6 +162,11 @@ def chunk_size_guard(table: DataFrame, keys: Sequence[str], chunk_size: int) ->
     )
 
 
+def _task_count(rows: int, sequences: int) -> int:
+    """How many tasks it takes if every row is a group of its own in every sequence."""
+    return math.ceil(rows * sequences / GROUPS_PER_TASK)
+
+
 def _ties(table: DataFrame, sequences: Mapping[str, Sequence[str]]) -> DataFrame:
     """The ``_TIES`` of each sequence.
 
@@ -167,7 +184,11 @@ def _ties(table: DataFrame, sequences: Mapping[str, Sequence[str]]) -> DataFrame
     return (
         _key_counts(rows, ["_sequence", *used])
         .groupBy(F.col("_sequence").alias("key_sequence"))
-        .agg(F.count("*").alias("group_count"), F.max("_rows").alias("max_group_count"))
+        .agg(
+            F.count("*").alias("group_count"),
+            F.max("_rows").alias("max_group_count"),
+            F.sum("_rows").alias("row_count"),
+        )
     )
 
 

@@ -195,6 +195,30 @@ def test_key_sequences_share_a_shuffle_unless_every_column_is_hot(
     assert rows_of(guard, "key_sequence", "group_count", "max_group_count") == sorted(expected)
 
 
+@pytest.mark.parametrize(
+    ("hot_group_rows", "shuffle", "sequences"),
+    [(2, r"hashpartitioning\(b#\w+, ", 2), (1, r"RoundRobinPartitioning\(", 3)],
+)
+def test_more_keys_are_counted_in_more_tasks_not_in_larger_ones(
+    spark, monkeypatch, plan_of, hot_group_rows, shuffle, sequences
+):
+    monkeypatch.setattr(profile, "HOT_GROUP_ROWS", hot_group_rows)
+    monkeypatch.setattr(profile, "GROUPS_PER_TASK", 30, raising=False)
+    cores = spark.sparkContext.defaultParallelism
+    for size in (30 * cores, 60 * cores):
+        table = spark.range(size).selectExpr("nullif(id % 3, 0) a", "id div 2 b", "id div 7 c")
+        guard = profile.chunk_size_guard(table, table.columns, 5)
+        # Adaptive execution merges the partitions of a shuffle unless their number was given.
+        tasks = re.findall(shuffle + r"(\d+)\), REPARTITION_BY_NUM", plan_of(guard))
+        assert tasks == [str(size * sequences // 30)]
+
+    rows, expected = table.collect(), []
+    for name, columns in profile.shortened_sequences(table.columns).items():
+        groups = Counter(tuple(row[column] for column in columns) for row in rows)
+        expected.append((name, len(groups), max(groups.values())))
+    assert rows_of(guard, "key_sequence", "group_count", "max_group_count") == sorted(expected)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(OptionError, match="spark.checkpoint.dir"):
